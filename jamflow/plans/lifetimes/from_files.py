@@ -13,16 +13,15 @@ from jamflow.operators.columns import lowercase_columns, select_columns
 from jamflow.operators.lifetimes import reduce_lifetimes
 from jamflow.plans import sql
 from jamflow.schemas import ENDPOINTS, JAM_TYPES, LIFETIME_COLUMNS, LIFETIME_KEYS, TIME_BOUNDS
-from jamflow.scratch import scratch_path
+from jamflow.scratch import materialize, scratch_path
 from jamflow.session import using_settings
 from jamflow.sinks.folders import write_csv
 from jamflow.sources.files import scan_globs, select_by_globs, skip_small_files
 from jamflow.sources.snapshots import (
     ANY_JAM,
-    OK,
     line_sightings,
     read_json_lines,
-    syntax_only,
+    skipped_files,
     typed_parser,
 )
 from jamflow.sources.tables import load_archive, spread
@@ -57,12 +56,12 @@ def lifetimes_from_globs(
     ``block_mb`` is the most input that one task takes; it never changes the result. ``verbose``
     logs every skipped file, which takes another look at each file's syntax.
     """
-    files = scan_globs(spark, patterns)
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_mb * 10**6)}):
-        lifetimes = build_lifetimes(files, keys, time_format, strict_types)
         if verbose:
-            for path, size, status in skipped_files(files).toLocalIterator(prefetchPartitions=True):
+            skipped = skipped_files(scan_globs(spark, patterns, with_empty=True))
+            for path, size, status in materialize(skipped, "skipped").toLocalIterator():
                 log.warning("Skipped %s (%d bytes): %s", path, size, status)
+        lifetimes = build_lifetimes(scan_globs(spark, patterns), keys, time_format, strict_types)
         return write_csv(lifetimes, output)
 
 
@@ -113,12 +112,6 @@ def jam_schema(files: DataFrame, keys: Sequence[str]) -> StructType:
     return StructType([StructField(key, types[key]) for key in (*wanted, "line")])
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
-    """The ``file_path``, ``size_bytes`` and ``status`` of each file that lifetimes leave out."""
-    checked = read_json_lines(files, syntax_only)
-    return checked.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
-
-
 def jam_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the archive to one row per jam: first and last sighting, attributes and ends."""
     lifetimes = build_lifetimes(spread(load_archive(spark, data_dir), "file_path"))
@@ -166,11 +159,12 @@ SELECT {", ".join(LIFETIME_COLUMNS)}
 FROM ({sql.lifetimes("sightings", sql.ATTRIBUTE_LIST, ", ".join(FILE_ORDER))})
 """
 
-LIFETIMES_BY_GLOBS_SQL = rf"""
+STREET_GLOBS_SQL = r"""regexp_full_match(file_path,
+    '[^/]*/[^/]*/[^/]*\.json|[^/]*/0[12]/[^/]*|[^/]*/[^/]*/retry/[^/]*|old/[^/]*\.json')"""
+
+LIFETIMES_BY_GLOBS_SQL = f"""
 WITH sightings AS (
     SELECT *, {sql.jam_fields(JAM_TYPES)}, (jam -> 'heading')::BIGINT AS heading
-    FROM {sql.LINE_JAMS}
-    WHERE regexp_full_match(file_path,
-        '[^/]*/[^/]*/[^/]*\.json|[^/]*/0[12]/[^/]*|[^/]*/[^/]*/retry/[^/]*|old/[^/]*\.json'))
+    FROM {sql.LINE_JAMS} WHERE {STREET_GLOBS_SQL})
 {sql.lifetimes("sightings", "street, heading, level", ", ".join(FILE_ORDER))}
 """

@@ -9,6 +9,7 @@ POLYLINE_TYPE = "STRUCT(x DOUBLE, y DOUBLE)[]"
 SIGHTING_COLUMNS = ("tiempo", *JAM_COLUMNS)
 
 _TYPES = {key.lower(): kind.simpleString() for key, kind in JAM_TYPES.items()}
+_TYPES |= dict.fromkeys(("x1", "y1", "x2", "y2"), "double")
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:

@@ -3,7 +3,8 @@
 A *file table* has ``file_path``, ``modified_at``, ``size_bytes`` and ``file_text``. Every job on
 raw files takes one, so it runs alike on a live folder and on an archive packed into Parquet.
 
-Spark's file sources do not list zero-byte files, nor names that begin with ``_`` or ``.``.
+Spark ignores names that begin with ``_`` or ``.``, and gives no row for a zero-byte file. For
+audits, ``with_empty`` adds the latter from Spark's own listing, without a time.
 """
 
 import posixpath
@@ -11,14 +12,14 @@ from collections.abc import Sequence
 from itertools import takewhile
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow import filesystem
 from jamflow.functions.names import has_wildcard, in_tree, matches_globs
 from jamflow.functions.times import utc_time
 from jamflow.schemas import MIN_FILE_BYTES
-from jamflow.sources.tables import BATCH_BYTES, bounded_stream
+from jamflow.sources.tables import BATCH_BYTES, bounded_stream, small_table
 
 _WHOLE_FILES = {
     "wholetext": "true",
@@ -29,15 +30,15 @@ _WHOLE_FILES = {
 }
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
     """Every file below ``folder``. Paths begin with the folder's own name, as in ``2024/01/…``."""
-    return _file_table(spark.read.options(**_WHOLE_FILES).load(folder, "text"), within=folder)
+    return _relative_to_parent(_scan(spark, [folder], with_empty), folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """:func:`scan_folder` as a stream, in batches of about ``max_bytes`` at most."""
     texts = bounded_stream(spark, max_bytes).options(**_WHOLE_FILES).load(folder, "text")
-    return _file_table(texts, within=folder)
+    return _relative_to_parent(_file_table(texts), folder)
 
 
 def scan_tree(spark: SparkSession, year_folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def scan_tree(spark: SparkSession, year_folder: str) -> DataFrame:
     return scan_folder(spark, year_folder).where(in_tree("file_path"))
 
 
-def scan_globs(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+def scan_globs(spark: SparkSession, patterns: Sequence[str], with_empty: bool = False) -> DataFrame:
     """The files that match any shell pattern, each once, under their absolute paths.
 
     Hadoop's own globbing fails on names with a colon and on a pattern without matches. So the
@@ -61,8 +62,7 @@ def scan_globs(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     if not roots:
         raise _no_match(patterns)
     outermost = [root for path, root in roots.items() if roots.keys().isdisjoint(path.parents)]
-    texts = spark.read.options(**_WHOLE_FILES).load(outermost, "text")
-    return select_by_globs(_file_table(texts), globs)
+    return select_by_globs(_scan(spark, outermost, with_empty), globs)
 
 
 def select_by_globs(files: DataFrame, patterns: Sequence[str]) -> DataFrame:
@@ -78,20 +78,39 @@ def skip_small_files(files: DataFrame, min_bytes: int = MIN_FILE_BYTES) -> DataF
     return files.where(F.col("size_bytes") >= min_bytes)
 
 
-def _file_table(texts: DataFrame, within: str | None = None) -> DataFrame:
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    if within is not None:
-        parent = posixpath.dirname(filesystem.absolute(texts.sparkSession, within))
-        path = F.substr(path, F.lit(len(posixpath.join(parent, "")) + 1))
+def _scan(spark: SparkSession, roots: list[str], with_empty: bool) -> DataFrame:
+    files = _file_table(spark.read.options(**_WHOLE_FILES).load(roots, "text"))
+    if not with_empty:
+        return files
+    unopened = spark.read.options(**_WHOLE_FILES).load(roots, "binaryFile")
+    listed = small_table(spark, ([uri] for uri in unopened.inputFiles()), "uri string")
+    empty = listed.select(_plain_path("uri")).subtract(
+        unopened.select(_plain_path("_metadata.file_path"))
+    )
+    return files.union(empty.select("file_path", F.lit(None), F.lit(0), F.lit("")))
+
+
+def _file_table(texts: DataFrame) -> DataFrame:
     return texts.select(
-        path.alias("file_path"),
+        _plain_path("_metadata.file_path"),
         utc_time("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("file_text"),
     )
 
 
+def _plain_path(uri: str) -> Column:
+    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    # In a path, unlike in a web form, a plus sign is not a space.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
+def _relative_to_parent(files: DataFrame, folder: str) -> DataFrame:
+    parent = posixpath.dirname(filesystem.absolute(files.sparkSession, folder))
+    start = len(posixpath.join(parent, "")) + 1
+    return files.withColumn("file_path", F.substr("file_path", F.lit(start)))
+
+
 def _split_at_wildcard(pattern: str) -> tuple[str, str]:
     parts = pattern.split("/")
     fixed = list(takewhile(lambda part: not has_wildcard(part), parts))

@@ -83,6 +83,18 @@ def read_json_lines(files: DataFrame, parser: Parser = parse_object) -> DataFram
     )
 
 
+def skip_corrupt_files(files: DataFrame) -> DataFrame:
+    """Keep the files that are large enough and hold exactly one JSON object per non-blank line."""
+    checked = read_json_lines(files, syntax_only)
+    return checked.where(F.col("status") == OK).select(files.columns)
+
+
+def skipped_files(files: DataFrame) -> DataFrame:
+    """The ``file_path``, ``size_bytes`` and ``status`` of each file that gives no lines."""
+    checked = read_json_lines(files, syntax_only)
+    return checked.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
+
+
 def line_sightings(parsed: DataFrame, *carry: str, time_format: str | None = None) -> DataFrame:
     """Unnest typed :func:`read_json_lines` to ``line_number``, ``tiempo``, ``pos`` and ``jam``.
 
