@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from jamflow.plans.cleaning.archive import clean_year_folder
 from jamflow.plans.cleaning.joining import join_csv_files
 from jamflow.plans.cleaning.staging import StagingArea
 from jamflow.plans.lifetimes.from_files import BLOCK_MB, lifetimes_from_globs
-from jamflow.plans.models.end_to_end import run_chain
+from jamflow.plans.models.end_to_end import CHAIN_RECIPE, run_chain
 from jamflow.plans.models.scoring import run_scoring
 from jamflow.plans.models.training import train_from_csv
 from jamflow.schemas import LIFETIME_KEYS, SPARSE_THRESHOLD
@@ -137,4 +138,5 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from parsed snapshots to predictions, reusing the stages that are finished."""
-    run_chain(spark.read.parquet(args.source), args.output, Recipe(epochs=args.epochs, seed=args.seed))
+    recipe = replace(CHAIN_RECIPE, epochs=args.epochs, seed=args.seed)
+    run_chain(spark.read.parquet(args.source), args.output, recipe)

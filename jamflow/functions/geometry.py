@@ -16,18 +16,6 @@ def endpoints(line: ColumnOrName) -> dict[str, Column]:
     return {"x1": tail["x"], "y1": tail["y"], "x2": head["x"], "y2": head["y"]}
 
 
-def grid_cells(line: ColumnOrName, cells_per_degree: int) -> Column:
-    """The distinct grid cells that hold a finite point of the line."""
-
-    def cell(point: Column) -> Column:
-        return F.struct(
-            F.floor(point["x"] * cells_per_degree).alias("cell_x"),
-            F.floor(point["y"] * cells_per_degree).alias("cell_y"),
-        )
-
-    return F.array_distinct(F.transform(F.filter(line, _is_located), cell))
-
-
 def segments(line: ColumnOrName) -> Column:
     """The distinct steps between neighbouring points that are finite and differ."""
     line = as_column(line)

@@ -1,34 +1,46 @@
 """Parsing text that must be exactly one JSON value.
 
 Spark's JSON functions stop after the first value and ignore what follows, so they would accept a
-good snapshot with half of another behind it. The text is therefore wrapped in an object that
-ends with the text's own hash: the parser reaches that seal only if nothing else is in the way.
+good snapshot with half of another behind it. The text is therefore put in a list, followed by its
+own hash as a seal: that seal is the list's second element only if the text is one whole value.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from jamflow.schemas import POLYLINE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = " seal "
 
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one JSON object, else null."""
 
-    def unwrap(wrapper: Column) -> Column:
-        sealed = F.try_variant_get(wrapper, "$.seal", "long") == F.xxhash64(text)
-        return F.when(sealed, F.try_variant_get(wrapper, "$.value", "variant"))
+    def unwrap(pair: Column) -> Column:
+        sealed = F.try_variant_get(pair, f'$[1]["{_SEAL}"]', "string") == _hash(text)
+        return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(_opens_with("{", text), _once(F.try_parse_json(_wrap(text)), unwrap))
+    return F.when(_opens_an_object(text), _once(F.try_parse_json(_sealed(text)), unwrap))
 
 
 def parse_record(text: Column, record: StructType) -> Column:
     """The text as ``record`` if it is exactly one JSON object whose values fit, else null."""
-    return F.when(_opens_with("{", text), _parse_typed(text, record, _STRICT_JSON))
+    element = StructType([*record, StructField(_SEAL, StringType())])
+    # The parser skips over some faults, and reports that only for an object at the top.
+    wrapper = StructType().add(_SEAL, ArrayType(element)).add("fault", StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":'), _sealed(text), F.lit("}"))
+    parsed = F.from_json(wrapped, wrapper, {**_STRICT_JSON, "columnNameOfCorruptRecord": "fault"})
+
+    def unwrap(outcome: Column) -> Column:
+        value, seal = F.get(outcome[_SEAL], 0), F.get(outcome[_SEAL], 1)[_SEAL]
+        sound = outcome["fault"].isNull() & (seal == _hash(text))
+        return F.when(sound, F.struct([value[name].alias(name) for name in record.names]))
+
+    return F.when(_opens_an_object(text), _once(parsed, unwrap))
 
 
 def is_object(text: Column) -> Column:
@@ -38,18 +50,9 @@ def is_object(text: Column) -> Column:
 
 def parse_polyline(text: Column) -> Column:
     """A list of points written as JSON or with single quotes; null if it is unreadable."""
-    as_json = F.regexp_replace(text, r"\b(None|nan)\b", "null")
-    return F.when(_opens_with("[", text), _parse_typed(as_json, POLYLINE, {}))
-
-
-def members(value: Column) -> Column:
-    """A variant's keys and values as a map; null unless it is an object."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def elements(value: Column, path: str = "$") -> Column:
-    """The variants in the list at ``path``; null unless a list is there."""
-    return F.try_variant_get(value, path, "array<variant>")
+    as_json = F.regexp_replace(F.translate(text, "'", '"'), r"\b(None|nan)\b", "null")
+    as_object = F.concat(F.lit('{"points":'), as_json, F.lit("}"))
+    return parse_record(as_object, StructType().add("points", POLYLINE))["points"]
 
 
 def json_type(value: Column) -> Column:
@@ -62,24 +65,16 @@ def json_type(value: Column) -> Column:
     return F.coalesce(names[sql_type], F.lit("number"))
 
 
-def _parse_typed(text: Column, data_type: DataType, options: dict[str, str]) -> Column:
-    schema = StructType().add("value", data_type).add("seal", LongType()).add("error", StringType())
-
-    def unwrap(wrapper: Column) -> Column:
-        sealed = wrapper["seal"] == F.xxhash64(text)
-        return F.when(sealed & wrapper["error"].isNull(), wrapper["value"])
-
-    options = {**options, "columnNameOfCorruptRecord": "error"}
-    return _once(F.from_json(_wrap(text), schema, options), unwrap)
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _wrap(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _hash(text), F.lit('"}]'))
 
 
-def _opens_with(bracket: str, text: Column) -> Column:
-    return text.startswith(bracket) | F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+def _opens_an_object(text: Column) -> Column:
+    return text.startswith("{") | text.rlike(r"\A\s*\{")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

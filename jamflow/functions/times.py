@@ -28,6 +28,11 @@ def token_time(token: ColumnOrName) -> Column:
     return parse_timestamp(F.regexp_replace(digits, _FOURTEEN_DIGITS, "$1-$2-$3 $4:$5:$6"))
 
 
+def token_day(token: ColumnOrName) -> Column:
+    """The calendar day of :func:`token_time`."""
+    return day_of(token_time(token))
+
+
 def utc_time(instant: ColumnOrName) -> Column:
     """What a UTC clock shows at a timestamp that has a zone."""
     return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

@@ -43,7 +43,7 @@ def descend(
 ) -> Descent:
     """Bring a network to ``steps`` updates on a feature table, keeping its moments.
 
-    Weights and optimizer state go to ``progress`` now and then, and a later call goes on from there.
+    Weights and optimizer state go to ``progress`` now and then; a later call goes on from there.
     """
     n = examples.count()
     if n == 0:
@@ -58,7 +58,8 @@ def descend(
             optimizer.update(network.weights, sums["gradient"] / n, learning_rate)
             if optimizer.steps % save_every == 0 or optimizer.steps == steps:
                 state = (start.weights, network.weights, optimizer.first, optimizer.second)
-                progress.replace(small_table(progress.spark, [(n, *state, losses)], _PROGRESS_SCHEMA))
+                saved = small_table(progress.spark, [(n, *state, losses)], _PROGRESS_SCHEMA)
+                progress.replace(saved)
 
 
 def _restore(progress: VersionedTable, start: Network, n: int) -> tuple[Network, Adam, list[float]]:

@@ -78,6 +78,7 @@ class NetworkRegressor(
     keyCol = Param(Params._dummy(), "keyCol", "tells the rows apart", TypeConverters.toString)
     hidden = Param(Params._dummy(), "hidden", "units of each ReLU layer", TypeConverters.toListInt)
     batchSize = Param(Params._dummy(), "batchSize", "0 suits it to the data", TypeConverters.toInt)
+    keepBest = Param(Params._dummy(), "keepBest", "end on the best epoch", TypeConverters.toBoolean)
 
     def __init__(self, recipe: Recipe = Recipe(), **params):
         super().__init__()
@@ -91,6 +92,7 @@ class NetworkRegressor(
             maxIter=recipe.epochs,
             batchSize=recipe.batch_size or 0,
             seed=recipe.seed,
+            keepBest=recipe.keep_best,
         )
         self._set(**params)
 
@@ -101,17 +103,18 @@ class NetworkRegressor(
             epochs=self.getMaxIter(),
             batch_size=self.getOrDefault(self.batchSize) or None,
             seed=self.getSeed(),
+            keep_best=self.getOrDefault(self.keepBest),
         )
         features, label = self.getInputCols(), self.getLabelCol()
         fold = F.lit(0)
         if self.isDefined(self.validationIndicatorCol):
             fold = F.col(self.getValidationIndicatorCol()).cast("int")
-        scale = Scale.learn(dataset, features, label)
+        scale = Scale.learn(dataset, features, F.when(fold == 0, F.col(label)))
         trial = Trial(recipe, new_network(scale, recipe))
         examples, key = dataset.withColumn("_fold", fold), self.getOrDefault(self.keyCol)
         train(examples, [*features, label, "_fold"], scale.moments.n, [trial], key)
         return NetworkModel.of(
-            trial.network,
+            trial.best_network if recipe.keep_best else trial.network,
             inputCols=features,
             predictionCol=self.getPredictionCol(),
             losses=[list(epoch) for epoch in trial.history],

@@ -35,7 +35,8 @@ class Network:
         """Build a network, checking that its parts fit together and are finite."""
         sizes = (len(means), *(len(bias) for _, bias in layers))
         shapes = [matrix.shape for matrix, _ in layers]
-        if len(variances) != len(means) or sizes[1:][-1:] != (1,) or shapes != list(pairwise(sizes)):
+        chained = bool(layers) and shapes == list(pairwise(sizes)) and sizes[-1] == 1
+        if not chained or len(variances) != len(means):
             raise ValueError(f"Layers {shapes} do not lead from {len(means)} inputs to one output")
         weights = np.concatenate([part.ravel() for layer in layers for part in layer])
         means, variances = np.array([means, variances], dtype=float)
@@ -82,7 +83,9 @@ class Adam:
         weights -= rate / (1 - _FIRST_DECAY**self.steps) * self.first / (root + _EPSILON)
 
 
-def forward(layers: Layers, inputs: np.ndarray, shift: np.ndarray | None = None) -> list[np.ndarray]:
+def forward(
+    layers: Layers, inputs: np.ndarray, shift: np.ndarray | None = None
+) -> list[np.ndarray]:
     """The inputs and each layer's result. ``shift`` is added to the first layer's sums."""
     results = [inputs]
     for depth, (matrix, bias) in enumerate(layers, start=1):

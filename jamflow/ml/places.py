@@ -11,6 +11,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,35 +66,37 @@ class PlaceModel:
 def fit_place_model(split: Split, recipe: Recipe) -> PlaceModel:
     """Train on a split feature table that has the place columns.
 
-    Rare places are soon learnt by heart, so the pass with the least validation error is returned.
+    The model is validated after every pass, not every epoch; ``keep_best`` chooses among those.
     """
     slots = slot_table(split.only(FIT), PLACE_COLUMNS)
     training = split.only(FIT, VALIDATION).withColumn("fits", F.col("split") == FIT)
-    scale = Scale.learn(training, FEATURES, LABEL)
+    scale = Scale.learn(training, FEATURES, F.when(F.col("fits"), F.col(LABEL)))
     network, count = new_network(scale, recipe), shard_count(scale.moments.n)
     optimizer = Adam.at_rest(network.weights)
     vectors = slots.select("slot", F.array_repeat(F.lit(0.0), network.sizes[1]).alias("weights"))
 
     matrices = to_matrices(one_hot(training, slots, PLACE_COLUMNS), _MATRIX_COLUMNS, "uuid", count)
     candidates = []
-    with cached(matrices.repartition(count, "shard")) as shards:
-        usage = materialize(shards.mapInArrow(_slots_used, "shard long, slot long"), "usage")
+    with cached(matrices.repartitionById(count, "shard")) as shards:
+        usage = materialize(shards.mapInArrow(_slots_used, "shard int, slot long"), "usage")
         for epochs in [*recipe.passes(math.ceil(scale.moments.n / count)), range(0)]:
-            paired = shards.groupBy("shard").cogroup(usage.join(vectors, "slot").groupBy("shard"))
+            handed_out = usage.join(vectors, "slot").repartitionById(count, "shard")
+            paired = shards.groupBy("shard").cogroup(handed_out.groupBy("shard"))
             work = _shard_pass(network, optimizer, recipe, epochs)
             results = checkpoint(paired.applyInArrow(work, _PASS_SCHEMA))
             sums = add_up(results.where("slot IS NULL").select("shard", "payload"), count)
             candidates.append((sums["validation_error"], network, vectors))
             network = replace(network, weights=sums["weights"] / sums["rows"])
             optimizer = mean_optimizer(sums, sums["rows"])
-            vectors = _average_vectors(results.where("slot IS NOT NULL"), network.sizes[1])
-    _, network, vectors = min(reversed(candidates), key=lambda candidate: candidate[0])
+            vectors = _average_vectors(results.where("slot IS NOT NULL"))
+    best = min(reversed(candidates), key=lambda candidate: candidate[0])
+    _, network, vectors = best if recipe.keep_best else candidates[-1]
     return PlaceModel(network, slots.join(vectors, "slot"))
 
 
-def _average_vectors(fitted: DataFrame, width: int) -> DataFrame:
-    means = ", ".join(f"sum(n * weights[{unit}]) / sum(n)" for unit in range(width))
-    return fitted.groupBy("slot").agg(F.expr(f"array({means})").alias("weights"))
+def _average_vectors(fitted: DataFrame) -> DataFrame:
+    mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("n"))
+    return fitted.groupBy("slot").agg(vector_to_array(mean).alias("weights"))
 
 
 def _slots_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +104,7 @@ def _slots_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, matrix in unpack(batch):
             slots = matrix[:, -len(_SLOT_COLUMNS) :]
             used = np.unique(slots[~np.isnan(slots)]).astype(np.int64)
-            yield pa.record_batch({"shard": np.full(len(used), shard), "slot": used})
+            yield pa.record_batch({"shard": np.full(len(used), shard, np.int32), "slot": used})
 
 
 def _shard_pass(network: Network, optimizer: Adam, recipe: Recipe, epochs: range):
@@ -112,7 +116,8 @@ def _shard_pass(network: Network, optimizer: Adam, recipe: Recipe, epochs: range
         inputs = np.float32(network.standardize(features))
         labels, fits = np.float32(rest[:, 0]), rest[:, 1] == 1
         places = _LocalPlaces(vectors, rest[:, 2:], network.sizes[1])
-        errors = absolute_errors(network.layers(), inputs[~fits], labels[~fits], places.shift(~fits))
+        held = ~fits
+        errors = absolute_errors(network.layers(), inputs[held], labels[held], places.shift(held))
 
         fit, fit_rows = LocalFit(network, optimizer, recipe), np.flatnonzero(fits)
         for epoch in epochs:
@@ -151,7 +156,8 @@ class _LocalPlaces:
         state, weights = self._optimizer, self._weights[touched]
         part = Adam(state.first[touched], state.second[touched], state.steps)
         part.update(weights, np.float32(sums.reshape(-1, width)), rate)
-        state.first[touched], state.second[touched], state.steps = part.first, part.second, part.steps
+        state.first[touched], state.second[touched] = part.first, part.second
+        state.steps = part.steps
         self._weights[touched] = weights
         self._weights[-1] = 0
 

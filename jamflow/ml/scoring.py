@@ -57,7 +57,9 @@ def mean_absolute_error(
     """Per group, the scored rows ``n``, their ``mae`` and their signed ``mean_error``."""
     error = F.col(predicted) - F.col(label)
     return df.groupBy(*groups).agg(
-        F.count(error).alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("mean_error")
+        F.count(error).alias("n"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("mean_error"),
     )
 
 

@@ -27,7 +27,7 @@ _SHARD_MULTIPLE = 8
 # No task and no collect adds up more partial sums than this.
 _FAN_IN = 64
 
-PAYLOAD_SCHEMA = "shard long, payload binary"
+PAYLOAD_SCHEMA = "shard int, payload binary"
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def add_up(partials: DataFrame, count: int) -> Sums:
 
 def pack(shard: int, value: object) -> pa.Table:
     """One row of ``PAYLOAD_SCHEMA``."""
-    return pa.table({"shard": [shard], "payload": [pickle.dumps(value, protocol=5)]})
+    return pa.table({"shard": np.int32([shard]), "payload": [pickle.dumps(value, protocol=5)]})
 
 
 def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamflow.functions.columns import ColumnOrName
 from jamflow.ml.network import Adam, Network, absolute_errors, backward, chunks, forward
 from jamflow.ml.shards import Shards, Sums, shard_count, sharded
 from jamflow.operators.statistics import Moments
@@ -33,13 +34,18 @@ _MIN_BATCH, _MAX_BATCH = 32, 1_024
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train one network. Without a ``batch_size`` it grows from 32 with the table."""
+    """How to train one network.
+
+    Without a ``batch_size`` it grows from 32 with the table. With ``keep_best`` the result is the
+    network of the epoch with the least validation error rather than of the last.
+    """
 
     hidden: tuple[int, ...] = (64, 64)
     learning_rate: float = 0.001
     epochs: int = 100
     batch_size: int | None = None
     seed: int = 0
+    keep_best: bool = False
 
     def batch_for(self, rows: int) -> int:
         """The batch size in a shard of ``rows`` rows."""
@@ -59,9 +65,13 @@ class Scale(NamedTuple):
     typical_label: float
 
     @staticmethod
-    def aggregates(features: Sequence[str], label: str) -> list[Column]:
-        """The aggregates that :meth:`from_values` reads. Roots keep a few huge labels in check."""
-        return [Moments.aggregate(features), F.pow(F.avg(F.sqrt(F.abs(label))), 2)]
+    def aggregates(features: Sequence[str], fit_label: ColumnOrName) -> list[Column]:
+        """The aggregates that :meth:`from_values` reads.
+
+        ``fit_label`` must be null in validation rows, whose labels may not touch the weights. Its
+        geometric mean is taken, which a few jams that last for weeks do not sway.
+        """
+        return [Moments.aggregate(features), F.exp(F.avg(F.ln(F.abs(fit_label))))]
 
     @classmethod
     def from_values(cls, features: Sequence[str], moments, typical_label) -> "Scale":
@@ -69,9 +79,9 @@ class Scale(NamedTuple):
         return cls(Moments.from_row(features, moments), typical_label or 1.0)
 
     @classmethod
-    def learn(cls, df: DataFrame, features: Sequence[str], label: str) -> "Scale":
+    def learn(cls, df: DataFrame, features: Sequence[str], fit_label: ColumnOrName) -> "Scale":
         """Measure a table in one pass."""
-        return cls.from_values(features, *df.agg(*cls.aggregates(features, label)).first())
+        return cls.from_values(features, *df.agg(*cls.aggregates(features, fit_label)).first())
 
 
 class Epoch(NamedTuple):
@@ -155,7 +165,8 @@ class LocalFit:
     """Mini-batch Adam on a task's own copy of a network, in single precision."""
 
     def __init__(self, network: Network, optimizer: Adam, recipe: Recipe):
-        self.weights, first, second = np.float32([network.weights, optimizer.first, optimizer.second])
+        self.weights = network.weights.astype(np.float32)
+        first, second = np.float32([optimizer.first, optimizer.second])
         self._optimizer = Adam(first, second, optimizer.steps)
         self._recipe = recipe
         self._gradient = np.empty_like(self.weights)

@@ -30,11 +30,11 @@ class Cleaned:
         Those of ``columns`` that were dropped are null, and ``kept_columns`` names all that stayed.
         """
         values = [
-            named(f.name) if f.name in self.kept else F.lit(None).cast(f.dataType).alias(f.name)
+            (named(f.name) if f.name in self.kept else F.lit(None)).try_cast(f.dataType)
             for f in columns
         ]
-        kept_columns = F.lit(",".join(sorted(self.kept))).alias("kept_columns")
-        return self.rows.select("row_index", *values, kept_columns)
+        shaped = self.rows.select("row_index", *values, F.lit(",".join(sorted(self.kept))))
+        return shaped.toDF("row_index", *columns.names, "kept_columns")
 
 
 def clean_observations(

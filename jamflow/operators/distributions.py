@@ -24,7 +24,8 @@ def pairwise_histogram(df: DataFrame, moments: Moments, bins: int = 20) -> DataF
     pairs = list(combinations(sorted(moments.columns), 2))
     # One integer per panel and cell keeps the aggregate, which sees every row once a panel, lean.
     cells = (f"{panel * bins**2} + `{a}` * {bins} + `{b}`" for panel, (a, b) in enumerate(pairs))
-    counts = binned.selectExpr(f"explode(array({', '.join(cells)})) AS cell").groupBy("cell").count()
+    hits = binned.selectExpr(f"explode(array({', '.join(cells)})) AS cell")
+    counts = hits.groupBy("cell").count()
     panel = F.expr(f"int(cell div {bins**2})")
     return counts.select(
         F.get(F.lit([a for a, _ in pairs]), panel).alias("variable_a"),

@@ -102,7 +102,8 @@ def _collapse_to_stars(seed: int):
         if not (received := list(batches)):
             return
         # Sorted, so that a task that runs again picks the same centres.
-        edges = pa.Table.from_batches(received).sort_by([(n, "ascending") for n in ("at", "a", "b")])
+        order = [(name, "ascending") for name in ("at", "a", "b")]
+        edges = pa.Table.from_batches(received).sort_by(order)
         ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
         # Centres are picked at random, so that no layout of the edges can stall the passes.
         number = np.random.default_rng(seed).permutation(len(ends.dictionary))

@@ -22,8 +22,9 @@ _SWEEP_SCALE = 32
 
 def starts_within(spans: DataFrame, starters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each span to the ``starters`` of the same key whose instant ``at`` lies in it."""
-    covers = _in_slots(spans)
-    probes = _at_every_scale(starters, _scales_in(spans))
+    # Slots a step longer than the spans mean a few more comparisons, but far fewer rows to shuffle.
+    scale = _scale(steps_up=1)
+    covers, probes = _in_slots(spans, scale), _at_scales_of(spans, scale, starters)
     # Both sides have been multiplied, which size estimates miss; neither may be broadcast on them.
     joined = covers.hint("merge").join(probes, [*keys, "scale", "slot"])
     return joined.where(F.col("at").between(F.col("first"), F.col("last"))).drop("scale", "slot")
@@ -42,22 +43,21 @@ def least_covering(
     slot_last = F.expr("shiftleft(slot + 1, scale) - 1")
     begins_inside = F.col("first") > slot_first
     place = [*keys, "scale", "slot"]
-    pieces = _in_slots(spans).select(
+    pieces = _in_slots(spans, _scale()).select(
         *place,
         F.when(begins_inside, F.col("first")).otherwise(F.least("last", slot_last)).alias("at"),
         F.when(begins_inside, F.col(value)).alias("from_here"),
         F.when(~begins_inside, F.col(value)).alias("up_to_here"),
     )
-    probes = _at_every_scale(instants, _scales_in(spans))
     in_slot = Window.partitionBy(*place)
     least = F.least(
         F.min("from_here").over(in_slot.orderBy("at")),
         F.min("up_to_here").over(in_slot.orderBy(F.desc("at"))),
     )
     answers = (
-        pieces.unionByName(probes, allowMissingColumns=True)
-        .groupBy(*place, "at")
-        .agg(*(F.min(name).alias(name) for name in ("from_here", "up_to_here", "n")))
+        pieces.groupBy(*place, "at")
+        .agg(*(F.min(name).alias(name) for name in ("from_here", "up_to_here")))
+        .unionByName(_at_scales_of(spans, _scale(), instants), allowMissingColumns=True)
         .withColumn(value, least)
         .where(F.col("n").isNotNull() & F.col(value).isNotNull())
         .groupBy(*keys, "at", "n")
@@ -99,21 +99,20 @@ def overlap_links(spans: DataFrame, keys: Sequence[str], node: str) -> DataFrame
     return ties.union(chains).where(F.col("a") != F.col("b"))
 
 
-def _scale() -> Column:
-    """The largest scale whose slots are no longer than the span."""
+def _scale(steps_up: int = 0) -> Column:
+    """The largest scale whose slots are no longer than the span, or so many steps above it."""
     highest_bit = F.length(F.bin(F.col("last") - F.col("first") + 1)) - 1
-    return F.least(highest_bit - highest_bit % _SCALE_STEP, F.lit(_LARGEST_SCALE))
+    scale = highest_bit - highest_bit % _SCALE_STEP + steps_up * _SCALE_STEP
+    return F.least(scale, F.lit(_LARGEST_SCALE))
 
 
-def _scales_in(spans: DataFrame) -> list[int]:
-    return [row[0] for row in spans.select(_scale()).distinct().collect()]
-
-
-def _in_slots(spans: DataFrame) -> DataFrame:
+def _in_slots(spans: DataFrame, scale: Column) -> DataFrame:
     slots = F.expr("sequence(shiftright(first, scale), shiftright(last, scale))")
-    return spans.withColumn("scale", _scale()).withColumn("slot", F.explode(slots))
+    return spans.withColumn("scale", scale).withColumn("slot", F.explode(slots))
 
 
-def _at_every_scale(points: DataFrame, scales: list[int]) -> DataFrame:
-    scaled = points.withColumn("scale", F.explode(F.lit(scales).cast("array<int>")))
+def _at_scales_of(spans: DataFrame, scale: Column, points: DataFrame) -> DataFrame:
+    """Each point in its slot of every scale that the spans use, of which there are ten at most."""
+    in_use = [row[0] for row in spans.select(scale).distinct().collect()]
+    scaled = points.withColumn("scale", F.explode(F.lit(in_use).cast("array<int>")))
     return scaled.withColumn("slot", F.expr("shiftright(at, scale)"))

@@ -28,7 +28,8 @@ def audit(files: DataFrame) -> DataFrame:
     """Each file's size, and its status both as one document and as lines of snapshots."""
     snapshots = F.coalesce(F.array_size("lines"), F.lit(0))
     # Sound lines are one document exactly if there is one of them; only the rest is parsed again.
-    is_document = F.when(F.col("status") == OK, snapshots == 1).otherwise(is_object(F.col("file_text")))
+    as_a_whole = is_object(F.col("file_text"))
+    is_document = F.when(F.col("status") == OK, snapshots == 1).otherwise(as_a_whole)
     document_status = F.when(F.col("status") == TOO_SMALL, TOO_SMALL).when(is_document, OK)
     return read_json_lines(files, syntax_only).select(
         "file_path",
@@ -88,23 +89,32 @@ def jam_key_census(files: DataFrame) -> DataFrame:
     """
 
     def typed_keys(jam: Column) -> Column:
-        entries = F.map_entries(F.transform_values(jam, lambda _, value: json_type(value)))
+        labels = F.transform_values(jam, lambda key, value: F.concat_ws(":", json_type(value), key))
         # A null entry stands for the jam itself, so the same aggregate counts each month's jams.
-        return F.array_append(entries, F.lit(None))
+        return F.array_append(F.map_values(labels), F.lit(None))
 
     jams = F.array_compact(F.flatten(F.array_compact("lines.snapshot.jams")))
     parsed = read_json_lines(skip_small_files(files), typed_parser(ANY_JAM))
-    found = with_computed(parsed, "entries", F.flatten(F.transform(jams, typed_keys)))
-    month = month_of("modified_at").alias("arrival_month")
-    counts = (
-        found.select(month, F.posexplode(F.array("entries", F.array_distinct("entries"))))
-        .select("arrival_month", (F.col("pos") == 1).alias("per_file"), F.inline("col"))
-        .groupBy("arrival_month", F.col("key").alias("jam_key"), F.col("value").alias("json_type"))
-        .agg(F.count_if(~F.col("per_file")).alias("sightings"), F.count_if("per_file").alias("files"))
+    found = with_computed(parsed, "labels", F.flatten(F.transform(jams, typed_keys)))
+    twice = F.expr("stack(2, false, labels, true, array_distinct(labels)) AS (per_file, labels)")
+    all_jams = F.max(F.when(F.col("label").isNull(), F.col("sightings")))
+    whole_month = Window.partitionBy("arrival_month")
+    parts = F.split("label", ":", 2)
+    return (
+        found.select(month_of("modified_at").alias("arrival_month"), twice)
+        .withColumn("label", F.explode("labels"))
+        .groupBy("arrival_month", "label")
+        .agg(F.expr("count_if(NOT per_file) AS sightings"), F.expr("count_if(per_file) AS files"))
+        .select(
+            "arrival_month",
+            parts[1].alias("jam_key"),
+            parts[0].alias("json_type"),
+            "sightings",
+            "files",
+            (F.col("sightings") / all_jams.over(whole_month)).alias("share"),
+        )
+        .where(F.col("jam_key").isNotNull())
     )
-    all_jams = F.max(F.when(F.col("jam_key").isNull(), F.col("sightings")))
-    share = F.col("sightings") / all_jams.over(Window.partitionBy("arrival_month"))
-    return counts.withColumn("share", share).where(F.col("jam_key").isNotNull())
 
 
 def infer_jam_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,14 @@ from jamflow.operators.ordering import number_rows, order_by_snapshot
 from jamflow.plans import sql
 from jamflow.plans.cleaning.pruning import run_pruning
 from jamflow.plans.cleaning.sightings import save_clean
-from jamflow.schemas import JAM_COLUMNS, JAM_TYPES, SPARSE_THRESHOLD, UNWANTED_JAM_KEYS, jam_struct
+from jamflow.schemas import (
+    JAM_COLUMNS,
+    JAM_TYPES,
+    SPARSE_THRESHOLD,
+    UNWANTED_JAM_KEYS,
+    jam_struct,
+    known_keys_first,
+)
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import DAY_FOLDER, write_indexed_csv, write_snapshot_csv
 from jamflow.sources.files import scan_tree
@@ -51,7 +58,7 @@ def run_cleaning(
     ordered = order_by_snapshot(files.withColumn("file_name", file_name("file_path")), "file_path")
     sightings = number_rows(_flatten(run_pruning(ordered, output, strict)))
     columns = [name for name in sightings.columns if name not in _BOOKKEEPING]
-    write_snapshot_csv(sightings, f"{output}/snapshots", "_file", "_pos", columns)
+    write_snapshot_csv(sightings, f"{output}/snapshots", "_file", "_pos", columns, regroup=False)
     write_indexed_csv(sightings, f"{output}/joined", columns)
     return save_clean(sightings, columns, output, threshold)
 
@@ -66,8 +73,7 @@ def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def _flatten(snapshots: DataFrame) -> DataFrame:
     """One row per jam, with a column for every key that any jam has, and ``time``."""
     found = collect_names(snapshots.select(F.explode("jam_keys")))
-    keys = [key for key in JAM_TYPES if key in found]
-    keys += [key for key in found if key not in (*JAM_TYPES, "time")]
+    keys = known_keys_first(set(found) - {"time"})
     names = distinct_names(keys, reserved=(*_BOOKKEEPING, "time", DAY_FOLDER))
     as_read = jam_struct(keys)
     as_named = StructType([StructField(names[field.name], field.dataType) for field in as_read])

@@ -1,18 +1,18 @@
 """Unnesting parsed snapshots into flat Parquet and CSV tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jamflow.functions.geometry import endpoints
 from jamflow.functions.times import day_of, parse_timestamp
 from jamflow.operators.nesting import (
     drop_nested_fields,
     explode_with_parent,
     flatten_records,
+    keep_nested_fields,
+    line_endpoints,
     stamp_snapshot,
 )
 from jamflow.plans import sql
-from jamflow.schemas import ATTRIBUTES, JAM_COLUMNS
+from jamflow.schemas import ATTRIBUTES, ENDPOINTS, JAM_COLUMNS, SIGHTING_ID
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import DAY_FOLDER, read_snapshot_csv, write_parquet, write_snapshot_csv
 from jamflow.sources.tables import load_table
@@ -23,18 +23,10 @@ def typed_sightings(snapshots: DataFrame) -> DataFrame:
 
     A snapshot without jams leaves a row at ``pos`` -1, so that a quiet poll differs from an outage.
     """
-    slim_jams = F.transform(
-        "jams",
-        lambda jam: F.struct(
-            *(jam[name].alias(name) for name in ("uuid", *ATTRIBUTES)),
-            *(value.alias(name) for name, value in endpoints(jam["line"]).items()),
-        ),
-    )
-    slim = snapshots.select(
-        "snapshot_id", parse_timestamp("tiempo").alias("tiempo"), slim_jams.alias("jams")
-    )
-    sightings = explode_with_parent(slim.dropDuplicates(["snapshot_id"]))
-    return sightings.select("snapshot_id", "pos", *sightings.drop("snapshot_id", "pos").columns)
+    narrow = keep_nested_fields(snapshots, ["uuid", *ATTRIBUTES, "line"])
+    timed = narrow.select("snapshot_id", parse_timestamp("tiempo").alias("tiempo"), "jams")
+    sightings = line_endpoints(explode_with_parent(timed))
+    return sightings.select(*SIGHTING_ID, "tiempo", "uuid", *ATTRIBUTES, *ENDPOINTS).distinct()
 
 
 def save_sightings(snapshots: DataFrame, output: str) -> DataFrame:
@@ -51,11 +43,12 @@ def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csvs(snapshots: DataFrame, output: str) -> DataFrame:
-    """Write the jams of each distinct snapshot as CSV, without unwanted keys, and read them back."""
+    """Write each distinct snapshot's jams as CSV, without unwanted keys, and read them back."""
     stamped = stamp_snapshot(snapshots).select("snapshot_id", "time", "jams")
-    flat = flatten_records(drop_nested_fields(stamped).dropDuplicates(["snapshot_id"]))
-    sightings = flat.select("snapshot_id", "pos", *flat.drop("snapshot_id", "pos").columns)
-    write_snapshot_csv(sightings, output)
+    distinct = drop_nested_fields(stamped).dropDuplicates(["snapshot_id"])
+    flat = flatten_records(distinct.repartitionByRange("time", "snapshot_id"))
+    sightings = flat.select(*SIGHTING_ID, *flat.drop(*SIGHTING_ID).columns)
+    write_snapshot_csv(sightings, output, regroup=False)
     return read_snapshot_csv(snapshots.sparkSession, output, sightings.schema)
 
 

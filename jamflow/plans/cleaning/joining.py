@@ -4,50 +4,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from jamflow.functions.columns import named
 from jamflow.functions.values import parse_number
 from jamflow.operators.columns import distinct_names
 from jamflow.operators.ordering import number_rows, order_by_snapshot
 from jamflow.plans import sql
-from jamflow.schemas import CSV_MISSING_MARKERS, JAM_TYPES
+from jamflow.schemas import CSV_MISSING_MARKERS, JAM_TYPES, known_keys_first
 from jamflow.scratch import scratch_path
-from jamflow.sinks.folders import write_csv
+from jamflow.sinks.folders import write_indexed_csv
 from jamflow.sources.csv_files import csv_header_names, csv_records
 from jamflow.sources.tables import load_table
 
+_BOOKKEEPING = ("row_index", "file_name", "pos")
 
-def join_csv_files(files: DataFrame, output: str) -> DataFrame:
+
+def join_csv_files(files: DataFrame, output: str) -> tuple[DataFrame, dict[str, str]]:
     """Write all records of ``files`` (``file_name``, ``file_text``) as one CSV table, by name.
 
-    The table has every column that any header names. Returns the records with their ``row_index``
-    and a map of their filled ``cells``. ``NONE`` counts as filled: judging it is left to cleaning.
+    The table has ``row_index`` and every column that any header names, as text. Missing markers
+    become null, except ``NONE``, which is left for cleaning to judge. Returns the table with each
+    row's ``file_name``, and the column that holds each header name.
     """
-    filled = F.map_filter("cells", lambda _, text: ~text.isin(*CSV_MISSING_MARKERS))
-    records = csv_records(order_by_snapshot(files.select("file_name", "file_text")))
-    numbered = number_rows(records.select("file_name", filled.alias("cells")))
-    found = csv_header_names(files)
-    header = [key for key in JAM_TYPES if key in found] + [k for k in found if k not in JAM_TYPES]
-    names = distinct_names(header, reserved=["row_index"])
-    cells = [F.col("cells")[key].alias(name) for key, name in names.items()]
-    write_csv(numbered.select("row_index", *cells), output)
-    return numbered
+    columns = distinct_names(known_keys_first(csv_header_names(files)), reserved=_BOOKKEEPING)
+    ordered = order_by_snapshot(files.select("file_name", "file_text"))
+    joined = number_rows(csv_records(ordered, columns, CSV_MISSING_MARKERS))
+    write_indexed_csv(joined, output, list(columns.values()))
+    return joined, columns
 
 
 def concat_snapshot_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the staged CSV files into one ordered table, and give the known columns their types."""
     files = load_table(spark, data_dir, "snapshot_csvs")
-    return join_csv_files(files, scratch_path(spark, "joined")).select(
+    joined, columns = join_csv_files(files, scratch_path(spark, "joined"))
+
+    def typed(key: str) -> Column:
+        text = named(columns[key]) if key in columns else F.lit(None).cast("string")
+        kind = JAM_TYPES.get(key)
+        return parse_number(text, kind) if isinstance(kind, NumericType) else text
+
+    filled = (F.when(named(columns[key]).isNotNull(), key) for key in sorted(columns))
+    return joined.select(
         "row_index",
         "file_name",
-        *(_typed_cell(key).alias(key.lower()) for key in ("time", *JAM_TYPES)),
-        F.array_join(F.sort_array(F.map_keys("cells")), ",").alias("filled_columns"),
+        *(typed(key).alias(key.lower()) for key in ("time", *JAM_TYPES)),
+        F.concat_ws(",", *filled).alias("filled_columns"),
     )
 
 
-def _typed_cell(key: str) -> Column:
-    text, kind = F.col("cells")[key], JAM_TYPES.get(key)
-    return parse_number(text, kind) if isinstance(kind, NumericType) else text
-
-
 def _cell_sql(key: str) -> str:
     text, kind = f"cells['{key}']", JAM_TYPES[key].simpleString()
     typed = {"double": f"try_cast({text} AS DOUBLE)", "bigint": sql.whole_number(text)}

@@ -7,7 +7,6 @@ pass through untouched.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamflow.functions.json_text import elements, members
 from jamflow.functions.names import file_name, file_name_token, in_tree
 from jamflow.operators.columns import with_computed
 from jamflow.plans import sql
@@ -28,19 +27,23 @@ def prune_files(files: DataFrame) -> DataFrame:
     ``fecha``, ``jam_count``, ``snapshot_keys`` and ``jam_keys`` describe that snapshot.
     """
     parsed = read_json_documents(files).withColumn("fecha", file_name_token(file_name("file_path")))
-    listed = with_computed(parsed, "jams", elements(F.col("snapshot"), "$.jams"))
-    wanted = F.transform("jams", lambda jam: _without(jam, UNWANTED_JAM_KEYS))
-    pruned = with_computed(with_computed(listed, "wanted", wanted), "pruned", _pruned_snapshot())
-    keys_of_jams = F.flatten(F.transform(F.array_compact("wanted"), F.map_keys))
+    jams = F.try_variant_get("snapshot", "$.jams", "array<map<string,variant>>")
+    pruned = with_computed(parsed, "jams", F.transform(jams, _without_unwanted_keys))
+    pruned = with_computed(pruned, "rest", _other_members())
+    has_jams = F.col("jams").isNotNull()
+    snapshot_keys = F.array_compact(F.array_append(F.map_keys("rest"), F.when(has_jams, "jams")))
+    jam_keys = F.array_distinct(F.flatten(F.transform(F.array_compact("jams"), F.map_keys)))
+    rest = F.to_json("rest")
+    with_jams = F.concat(F.lit('{"jams":'), _jams_text(), F.lit(","), F.substr(rest, F.lit(2)))
     return pruned.select(
         "file_path",
         "size_bytes",
         "status",
         "fecha",
         F.coalesce(F.array_size("jams"), F.lit(0)).cast("long").alias("jam_count"),
-        F.sort_array(F.map_keys("pruned")).alias("snapshot_keys"),
-        F.sort_array(F.array_distinct(keys_of_jams)).alias("jam_keys"),
-        F.to_json("pruned").alias("snapshot_json"),
+        F.sort_array(snapshot_keys).alias("snapshot_keys"),
+        F.sort_array(jam_keys).alias("jam_keys"),
+        F.when(has_jams, with_jams).otherwise(rest).alias("snapshot_json"),
     )
 
 
@@ -67,19 +70,31 @@ def prune_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.withColumns({n: F.concat_ws(",", n) for n in ("snapshot_keys", "jam_keys")})
 
 
-def _without(value: Column, keys: tuple[str, ...]) -> Column:
-    return F.map_filter(members(value), lambda key, _: ~key.isin(*keys))
+def _without_unwanted_keys(jam: Column) -> Column:
+    return F.map_filter(jam, lambda key, _: ~key.isin(*UNWANTED_JAM_KEYS))
 
 
-def _pruned_snapshot() -> Column:
-    """Whatever is not an object in a list of jams stays as it is."""
-    jams = F.zip_with("wanted", "jams", lambda kept, jam: F.coalesce(F.to_variant_object(kept), jam))
-    has_list = F.col("jams").isNotNull()
-    rest = F.transform_values(
-        _without(F.col("snapshot"), (*ENVELOPE_KEYS, "fecha")),
-        lambda key, old: F.when(has_list & (key == "jams"), F.to_variant_object(jams)).otherwise(old),
-    )
-    return F.map_concat(rest, F.create_map(F.lit("fecha"), F.col("fecha").cast("variant")))
+def _other_members() -> Column:
+    """The snapshot without its envelope and its list of jams, and with ``fecha``."""
+
+    def stays(key: Column, _: Column) -> Column:
+        return ~key.isin(*ENVELOPE_KEYS, "fecha") & ((key != "jams") | F.col("jams").isNull())
+
+    members = F.map_filter(F.try_variant_get("snapshot", "$", "map<string,variant>"), stays)
+    return F.map_concat(members, F.create_map(F.lit("fecha"), F.col("fecha").cast("variant")))
+
+
+def _jams_text() -> Column:
+    """The pruned list as JSON, in which whatever is not an object stays as it was.
+
+    Joining the jams' texts spares encoding the bulk of the snapshot as a variant once more.
+    """
+
+    def as_text(jam: Column, place: Column) -> Column:
+        original = F.try_variant_get("snapshot", F.format_string("$.jams[%d]", place), "variant")
+        return F.coalesce(F.to_json(jam), F.to_json(original))
+
+    return F.concat(F.lit("["), F.array_join(F.transform("jams", as_text), ","), F.lit("]"))
 
 
 # All but snapshot_json, whose spelling is not fixed.
@@ -87,7 +102,8 @@ PRUNED_KEYS_SQL = f"""
 SELECT file_path, {sql.token("file_name")} AS fecha,
        coalesce(json_array_length(file_text, '$.jams'), 0)::BIGINT AS jam_count,
        array_to_string(list_sort(list_distinct(list_append(list_filter(json_keys(file_text),
-           lambda k: k NOT IN ({sql.each("'@'", ENVELOPE_KEYS)})), 'fecha'))), ',') AS snapshot_keys,
+           lambda k: k NOT IN ({sql.each("'@'", ENVELOPE_KEYS)})), 'fecha'))), ',')
+           AS snapshot_keys,
        coalesce(array_to_string(list_sort(list_distinct(list_filter(
            flatten(json_keys(file_text, '$.jams[*]')),
            lambda k: k NOT IN ({sql.each("'@'", UNWANTED_JAM_KEYS)})))), ','), '') AS jam_keys

@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.functions.times import duration_seconds
-from jamflow.functions.values import text_or_null
+from jamflow.functions.values import all_of, text_or_null
 from jamflow.operators import cleaning
-from jamflow.operators.cleaning import Cleaned, dense_columns, is_complete, missing_fractions
+from jamflow.operators.cleaning import (
+    Cleaned,
+    dense_columns,
+    is_complete,
+    missing_fractions,
+    missing_in,
+)
 from jamflow.operators.ordering import with_row_index
 from jamflow.plans import sql
 from jamflow.schemas import SIGHTING_ID, SPARSE_THRESHOLD
@@ -30,9 +36,10 @@ def data_columns(sightings: DataFrame) -> list[str]:
 def save_clean(
     numbered: DataFrame, columns: Sequence[str], output: str, threshold: float = SPARSE_THRESHOLD
 ) -> Cleaned:
-    """Clean rows that have a ``row_index``; write ``output/null_fractions`` and ``output/clean``."""
+    """Clean rows with a ``row_index``; write ``output/null_fractions`` and ``output/clean``."""
     cleaned = cleaning.clean_observations(numbered, columns, threshold)
-    report = [(name, share, name.lower() in cleaned.kept) for name, share in cleaned.fractions.items()]
+    dense = dense_columns(cleaned.fractions, threshold)
+    report = [(name, share, name in dense) for name, share in cleaned.fractions.items()]
     for name, share, kept in report:
         log.info("%s: missing fraction %s, %s", name, share, "kept" if kept else "dropped")
     schema = "column_name string, null_fraction double, kept boolean"
@@ -65,8 +72,9 @@ def sweep_thresholds(sightings: DataFrame, percents: Sequence[int] = SWEEP_PERCE
     """The columns, rows and jams that survive under each threshold, all from the same two scans."""
     fractions = missing_fractions(sightings, data_columns(sightings))
     kept = {percent: dense_columns(fractions, percent / 100) for percent in percents}
+    filled = {name: ~missing_in(sightings, name) for name in fractions}
     survivors = [
-        F.count_if(is_complete(sightings, columns)).alias(f"rows_{percent}")
+        F.count_if(all_of(filled[name] for name in columns)).alias(f"rows_{percent}")
         for percent, columns in kept.items()
     ]
     outcomes = [
@@ -123,7 +131,8 @@ _TEXT_COLUMNS = ("uuid", "city", "endnode", "street", "extratag")
 _COUNTS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS total_rows,
                count(*) FILTER ({sql.is_missing(name)}) AS missing,
-               count(*) FILTER ({sql.is_marker(name) if name in _TEXT_COLUMNS else "false"}) AS markers
+               count(*) FILTER ({sql.is_marker(name) if name in _TEXT_COLUMNS else "false"})
+                   AS markers
         FROM jam_sightings"""
     for name in sql.SIGHTING_COLUMNS
 )

@@ -81,7 +81,8 @@ def _flatten(files: DataFrame) -> DataFrame:
 STAGE_NEW_FILES_SQL = f"""
 WITH staying AS (
     SELECT * FROM {sql.DOCUMENTS}
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, file_path DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY file_name ORDER BY modified_at DESC, file_path DESC) = 1)
 SELECT file_name, pos, file_path, {sql.token("file_name")} AS time, uuid, {sql.ATTRIBUTE_LIST}
 FROM (SELECT *, {sql.jam_fields(LIFETIME_KEYS)} FROM ({sql.unnest_jams("staying", "file_text")}))
 """

@@ -19,7 +19,7 @@ from jamflow.sources.tables import load_table
 
 
 def encode_as_codes(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
-    """Add a dense code ``<column>num`` for each column; its code table goes to ``output/<column>``."""
+    """Add a dense code ``<column>num`` per column, and write its table to ``output/<column>``."""
     encoded = df
     for column in columns:
         codes = write_parquet(code_table(df, column), f"{output}/{column}")

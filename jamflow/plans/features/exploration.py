@@ -60,7 +60,8 @@ def measure_drift(lifetimes: DataFrame, network: Network, outlier_z: float = 3.0
     scores = F.array([(value - mean) / deviation for value, mean, deviation in scales])
     return (
         lifetimes.where(has_features())
-        .select(month_of("tiempo_min").alias("start_month"), F.posexplode(scores).alias("place", "z"))
+        .withColumn("start_month", month_of("tiempo_min"))
+        .select("start_month", F.posexplode(scores).alias("place", "z"))
         .groupBy("start_month", "place")
         .agg(
             F.get(F.lit(list(FEATURES)), F.col("place")).alias("feature"),

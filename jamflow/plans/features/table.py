@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 TRIAL_ROWS = 2_000
 
 _MOMENTS_SCHEMA = (
-    "place int, feature string, n long, minimum double, maximum double, mean double, variance double"
+    "place int, feature string, n long,"
+    " minimum double, maximum double, mean double, variance double"
 )
 
 
@@ -52,7 +53,7 @@ def save_split(
     train_fraction: float = 0.8,
     validation_fraction: float = 0.2,
 ) -> DataFrame:
-    """Write a feature table as the folders ``split=fit``, ``split=validation`` and ``split=test``."""
+    """Write a feature table as ``split=fit``, ``split=validation`` and ``split=test``."""
     split = split_exact(examples, "uuid", train_fraction, validation_fraction, seed)
     return write_parquet(split.rows, output, partition_by="split")
 

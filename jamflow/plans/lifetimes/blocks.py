@@ -36,7 +36,7 @@ def append_blocks(
     """Append one block of lifetimes, ``block_day``, for each calendar day of ``loaded_at``.
 
     A fresh run empties the table first; ``resume`` adds only the days it lacks. Blocks are
-    committed whole, ``blocks_per_commit`` at a time, and never touched again, so pass complete days.
+    committed whole, ``blocks_per_commit`` at a time, and never touched again: pass complete days.
     """
     snapshots = snapshots.withColumn("block_day", day_of("loaded_at"))
     blocks = snapshot_lifetimes(snapshots, "block_day")
@@ -96,7 +96,8 @@ FROM ({sql.lifetimes("sightings", sql.ATTRIBUTE_LIST, "snapshot_id, pos", "block
 
 MERGE_LIFETIMES_SQL = f"""
 SELECT {", ".join(LIFETIME_COLUMNS)} FROM (
-    SELECT * REPLACE (min(tiempo_min) OVER jam AS tiempo_min, max(tiempo_max) OVER jam AS tiempo_max)
+    SELECT * REPLACE (min(tiempo_min) OVER jam AS tiempo_min,
+                      max(tiempo_max) OVER jam AS tiempo_max)
     FROM block_lifetimes WHERE uuid IS NOT NULL
     WINDOW jam AS (PARTITION BY uuid)
     QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY block_id) = 1)

@@ -1,12 +1,12 @@
 """Recovering lifetimes from staged CSV files, for when the raw JSON is gone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from jamflow.functions.json_text import parse_polyline
 from jamflow.functions.times import token_time
-from jamflow.functions.values import parse_number, text_or_null
+from jamflow.functions.values import parse_number
 from jamflow.operators.columns import with_computed
 from jamflow.operators.lifetimes import reduce_lifetimes
 from jamflow.operators.nesting import line_endpoints
@@ -21,12 +21,9 @@ def recover_lifetimes(files: DataFrame) -> DataFrame:
 
     Only the one polyline that each jam keeps is parsed.
     """
-    sightings = csv_records(files).select(
-        "file_name",
-        "pos",
-        token_time(_cell("time")).alias("tiempo"),
-        *(_cell(name).alias(name) for name in ("uuid", "city", "level", "line")),
-    )
+    columns = {name: name for name in ("time", "uuid", "city", "level", "line")}
+    records = csv_records(files, columns, MISSING_MARKERS)
+    sightings = records.withColumn("tiempo", token_time("time")).drop("time")
     identified = sightings.where(F.col("uuid").isNotNull())
     lifetimes = reduce_lifetimes(identified, ["file_name", "pos"], sightings=F.count("*"))
     located = with_computed(lifetimes, "points", parse_polyline(F.col("line")))
@@ -41,10 +38,6 @@ def lifetimes_from_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_lifetimes(spread(load_table(spark, data_dir, "snapshot_csvs"), "file_name"))
 
 
-def _cell(name: str) -> Column:
-    return text_or_null(F.col("cells")[name])
-
-
 _PAYLOAD_SQL = "city, level, count(*) OVER jam AS sightings"
 
 LIFETIMES_FROM_CSVS_SQL = f"""

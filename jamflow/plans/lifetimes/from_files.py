@@ -3,22 +3,32 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
+from jamflow.functions.columns import named
 from jamflow.functions.geometry import endpoints
 from jamflow.functions.json_text import json_type
 from jamflow.operators.columns import lowercase_columns, select_columns
 from jamflow.operators.lifetimes import reduce_lifetimes
 from jamflow.plans import sql
-from jamflow.schemas import ENDPOINTS, JAM_TYPES, LIFETIME_COLUMNS, LIFETIME_KEYS, TIME_BOUNDS
-from jamflow.scratch import materialize, scratch_path
+from jamflow.schemas import (
+    ENDPOINTS,
+    JAM_TYPES,
+    LIFETIME_COLUMNS,
+    LIFETIME_HEADER,
+    LIFETIME_KEYS,
+    POLYLINE,
+    TIME_BOUNDS,
+    jam_struct,
+)
+from jamflow.scratch import checkpoint, materialize, scratch_path
 from jamflow.session import using_settings
 from jamflow.sinks.folders import write_csv
 from jamflow.sources.files import scan_globs, select_by_globs, skip_small_files
 from jamflow.sources.snapshots import (
-    ANY_JAM,
+    OK,
     line_sightings,
     read_json_lines,
     skipped_files,
@@ -38,7 +48,11 @@ FILE_ORDER = ("file_path", "line_number", "pos")
 STREET_GLOBS = ("*/*/*.json", "*/0[12]/*", "*/*/retry/*", "old/*.json")
 STREET_KEYS = ("uuid", "street", "heading", "level")
 
-_RESERVED = ("line", "tiempo", *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS)
+_RESERVED = ("uuid", "line", "tiempo", "skipped", *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS)
+
+# The kinds of value that a key has held, as bits, and the mixes that are not read as text.
+_NULL, _WHOLE, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
+_TYPE_FOR = {_WHOLE: "long", _FRACTION: "double", _WHOLE | _FRACTION: "double", _BOOLEAN: "boolean"}
 
 
 def lifetimes_from_globs(
@@ -73,45 +87,47 @@ def build_lifetimes(
 ) -> DataFrame:
     """One row per jam of a file table: ``keys`` as the files spell them, both times and both ends.
 
-    Each line of a file is a snapshot. Tiny files are skipped, and corrupt ones as a whole.
+    Each line is a snapshot. Tiny files are skipped, and corrupt ones as a whole. A list of
+    the caller's own is checked: ValueError names a key that cannot be a column or that no jam has.
     """
-    files = skip_small_files(files)
-    jam = jam_schema(files, keys)
-    parsed = read_json_lines(files, typed_parser(jam, strict_types))
-    sightings = file_sightings(parsed, jam, time_format=time_format)
-    lifetimes = reduce_lifetimes(sightings.where(F.col("uuid").isNotNull()), FILE_ORDER)
-    return select_columns(lifetimes, [*keys, *TIME_BOUNDS, *ENDPOINTS])
+    if tuple(keys) == LIFETIME_KEYS:
+        sightings = _identified_sightings(files, jam_struct(keys), time_format, strict_types)
+        return select_columns(reduce_lifetimes(sightings, FILE_ORDER), LIFETIME_HEADER)
+
+    chosen = [key for key in keys if key != "uuid"]
+    folded = [*(key.lower() for key in chosen), *_RESERVED]
+    if refused := [key for key in chosen if folded.count(key.lower()) > 1]:
+        raise ValueError(f"Repeated or reserved, so not available as columns: {', '.join(refused)}")
+    # The keys are read as variants, and the kinds of their values are gathered on the way. That
+    # tells whether and as what they occur without parsing the files a second time.
+    jam = StructType([*jam_struct(["uuid"]), *(StructField(key, VariantType()) for key in chosen)])
+    kinds = {f"_kinds_{place}": F.bit_or(_kind(named(key))) for place, key in enumerate(chosen)}
+    sightings = _identified_sightings(files, jam, time_format, strict_types)
+    lifetimes = checkpoint(reduce_lifetimes(sightings, FILE_ORDER, **kinds))
+    found = lifetimes.agg(F.count("*"), *map(F.bit_or, kinds)).first()[1:]
+    typed = {key: _typed(key, seen, strict_types) for key, seen in zip(chosen, found, strict=True)}
+    return select_columns(lifetimes.withColumns(typed), [*keys, *TIME_BOUNDS, *ENDPOINTS])
 
 
 def file_sightings(
-    parsed: DataFrame, jam: StructType, *carry: str, time_format: str | None = None
+    files: DataFrame, fields: StructType, time_format: str | None = None, strict_types: bool = False
 ) -> DataFrame:
-    """The jams of parsed lines as flat rows, with their polylines already cut to the ends."""
-    return line_sightings(parsed, "file_path", *carry, time_format=time_format).select(
-        *carry,
+    """The jams of a file table as flat rows of ``fields``, with polylines cut to their ends.
+
+    A file that is left out gives one row of nulls, in which ``skipped`` says which and why.
+    """
+    jam = StructType([*fields, StructField("line", POLYLINE)])
+    skipped = F.when(F.col("status") != OK, F.struct("file_path", "size_bytes", "status"))
+    parsed = read_json_lines(files, typed_parser(jam, strict_types)).withColumn("skipped", skipped)
+    return line_sightings(parsed, "file_path", "skipped", time_format=time_format).select(
+        "skipped",
         *FILE_ORDER,
         "tiempo",
-        *(F.col("jam")[key].alias(key) for key in jam.names if key != "line"),
+        *(F.col("jam")[key].alias(key) for key in fields.names),
         *(value.alias(name) for name, value in endpoints("jam.line").items()),
     )
 
 
-def jam_schema(files: DataFrame, keys: Sequence[str]) -> StructType:
-    """The narrowest type that reads ``keys``. Only keys of unknown type cost a look at the files.
-
-    Raises ValueError for a key that cannot be a column, or that no jam has.
-    """
-    wanted = ["uuid", *(key for key in keys if key != "uuid")]
-    folded = [*(key.lower() for key in wanted), *_RESERVED]
-    if refused := [key for key in wanted if folded.count(key.lower()) > 1]:
-        raise ValueError(f"Repeated or reserved, so not available as columns: {', '.join(refused)}")
-    unknown = [key for key in wanted if key not in JAM_TYPES]
-    types = {**JAM_TYPES, **(_infer_types(files, unknown) if unknown else {})}
-    if absent := [key for key in wanted if key not in types]:
-        raise ValueError(f"No jam has a key named {', '.join(absent)}")
-    return StructType([StructField(key, types[key]) for key in (*wanted, "line")])
-
-
 def jam_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the archive to one row per jam: first and last sighting, attributes and ends."""
     lifetimes = build_lifetimes(spread(load_archive(spark, data_dir), "file_path"))
@@ -130,27 +146,31 @@ def lifetimes_by_globs(
     return lowercase_columns(write_csv(lifetimes, scratch_path(spark, "lifetimes")))
 
 
-def _infer_types(files: DataFrame, keys: Sequence[str]) -> dict:
-    """The type of each of ``keys`` that occurs: whole number, number, boolean or else text."""
-    jams = line_sightings(read_json_lines(files, typed_parser(ANY_JAM)))
-    kind = json_type(F.col("value"))
-    as_whole = F.to_json("value").try_cast("long")
-    found = (
-        jams.select(F.explode("jam"))
-        .where(F.col("key").isin(*keys))
-        .groupBy("key")
-        .agg(F.collect_set(F.when(as_whole.isNotNull(), "whole").otherwise(kind)))
-        .collect()
-    )
-    candidates = (
-        ({"null", "whole"}, LongType()),
-        ({"null", "whole", "number"}, DoubleType()),
-        ({"null", "boolean"}, BooleanType()),
+def _identified_sightings(
+    files: DataFrame, fields: StructType, time_format: str | None, strict_types: bool
+) -> DataFrame:
+    sightings = file_sightings(skip_small_files(files), fields, time_format, strict_types)
+    return sightings.where(F.col("uuid").isNotNull()).drop("skipped")
+
+
+def _kind(value: Column) -> Column:
+    kind = json_type(value)
+    return (
+        F.when(value.isNull(), 0)
+        .when(kind == "null", _NULL)
+        .when(kind == "boolean", _BOOLEAN)
+        .when(kind != "number", _TEXT)
+        .when(F.to_json(value).try_cast("long").isNotNull(), _WHOLE)
+        .otherwise(_FRACTION)
     )
-    return {
-        key: next((fit for allowed, fit in candidates if allowed >= set(kinds)), StringType())
-        for key, kinds in found
-    }
+
+
+def _typed(key: str, kinds: int | None, strict: bool) -> Column:
+    """A variant column in the key's known type, or else the narrowest that holds all its values."""
+    if not kinds:
+        raise ValueError(f"No jam has a key named {key}")
+    target = JAM_TYPES[key].simpleString() if key in JAM_TYPES else _TYPE_FOR.get(kinds & ~_NULL)
+    return (F.variant_get if strict else F.try_variant_get)(named(key), "$", target or "string")
 
 
 JAM_LIFETIMES_SQL = f"""

@@ -16,8 +16,11 @@ from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import is_finished, write_csv
 from jamflow.sources.tables import load_table
 
+# Nobody looks at the history before the chain predicts, so it stops at the best epoch by itself.
+CHAIN_RECIPE = Recipe(keep_best=True)
 
-def run_chain(snapshots: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
+
+def run_chain(snapshots: DataFrame, output: str, recipe: Recipe = CHAIN_RECIPE) -> DataFrame:
     """Go from parsed snapshots to a prediction for every usable jam.
 
     The stages write ``lifetimes`` (CSV), ``features``, ``history`` with ``network``, and

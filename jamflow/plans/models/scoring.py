@@ -35,7 +35,7 @@ def score_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_networks(lifetimes: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    """Each network's errors on the usable lifetimes, per ``level`` and over ``all``, in one scan."""
+    """Each network's errors on the usable lifetimes, by ``level`` and for ``all``, in one scan."""
     inputs = feature_values()
     outputs = F.array([prediction(network, inputs) for network in networks.values()])
     by_id = F.map_from_arrays(F.lit(list(networks)), outputs).cast("map<long,double>")
@@ -60,7 +60,8 @@ SCORE_LIFETIMES_SQL = f"""
 SELECT uuid, (SELECT max(model_id) FROM saved_networks) AS model_id, predicted_seconds,
        {sql.DURATION} AS duracion
 FROM stored_lifetimes LEFT JOIN (
-    SELECT uuid, predicted_seconds FROM ({sql.scored(sql.FEATURED, sql.NEWEST_NETWORK)})) USING (uuid)
+    SELECT uuid, predicted_seconds
+    FROM ({sql.scored(sql.FEATURED, sql.NEWEST_NETWORK)})) USING (uuid)
 """
 
 EVALUATE_NETWORKS_SQL = f"""

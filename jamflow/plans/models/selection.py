@@ -42,7 +42,7 @@ def run_tuning(
     """
     split = split_exact(examples, seed=base.seed)
     training = split.only(FIT, VALIDATION).withColumn("fold", F.col("split") == VALIDATION)
-    scale = Scale.learn(training, FEATURES, LABEL)
+    scale = Scale.learn(training, FEATURES, F.when(~F.col("fold"), F.col(LABEL)))
     recipes = [
         replace(base, hidden=(width, width), learning_rate=rate)
         for width, rate in product(widths, learning_rates)
@@ -78,10 +78,8 @@ def run_backtest(lifetimes: DataFrame, recipe: Recipe = BACKTEST_RECIPE) -> Data
     months = sorted(row[0] for row in examples.select("began").distinct().collect())
     pasts = examples.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
     pasts = pasts.where("ended < month")
-    scales = {
-        month: Scale.from_values(FEATURES, *values)
-        for month, *values in pasts.groupBy("month").agg(*Scale.aggregates(FEATURES, LABEL)).collect()
-    }
+    summaries = pasts.groupBy("month").agg(*Scale.aggregates(FEATURES, LABEL)).collect()
+    scales = {month: Scale.from_values(FEATURES, *values) for month, *values in summaries}
     medians = dict(exact_percentiles(pasts, ["month"], LABEL, {"median": 50}).collect())
     trials = [Trial(recipe, new_network(scale, recipe), month) for month, scale in scales.items()]
     if trials:

@@ -23,7 +23,7 @@ from jamflow.sources.tables import load_table, small_table
 log = logging.getLogger(__name__)
 
 # Indicators of rare places are learnt by heart early on, so long training gains nothing.
-PLACES_RECIPE = Recipe(epochs=30)
+PLACES_RECIPE = Recipe(epochs=30, keep_best=True)
 
 
 def train_from_csv(
@@ -35,7 +35,7 @@ def train_from_csv(
     epochs: int = Recipe.epochs,
     multiline: bool = True,
 ) -> DataFrame:
-    """:func:`run_training` on a lifetimes CSV, or for a quick trial on its ``limit`` earliest rows."""
+    """:func:`run_training` on a lifetimes CSV, or as a trial on its ``limit`` earliest rows."""
     lifetimes = read_lifetimes_csv(spark, lifetimes_csv, multiline)
     if limit is not None:
         lifetimes = earliest(lifetimes, limit)
@@ -73,7 +73,8 @@ def run_holdout(examples: DataFrame, output: str, recipe: Recipe = Recipe()) ->
     spark, path = examples.sparkSession, f"{output}/network"
     split = split_exact(examples, seed=recipe.seed)
     save_network(spark, fit_mlp_regressor(split, recipe).network(), path)
-    return save_predictions(NetworkModel.of(load_network(spark, path)).transform(split.rows), output)
+    reloaded = NetworkModel.of(load_network(spark, path))
+    return save_predictions(reloaded.transform(split.rows), output)
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +98,16 @@ def duration_model_with_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_predictions(scored: DataFrame, output: str) -> DataFrame:
     """Write ``output/predictions`` and log the mean absolute error of each split."""
-    table = write_parquet(scored.select("uuid", "split", LABEL, PREDICTION), f"{output}/predictions")
+    predictions = scored.select("uuid", "split", LABEL, PREDICTION)
+    table = write_parquet(predictions, f"{output}/predictions")
     for row in sorted(mean_absolute_error(table, "split").collect()):
         log.info("%s: mean absolute error %.1f s over %d jams", row["split"], row["mae"], row["n"])
     return table
 
 
-def continue_newest(examples: DataFrame, saved: DataFrame, output: str, steps: int = 20) -> DataFrame:
+def continue_newest(
+    examples: DataFrame, saved: DataFrame, output: str, steps: int = 20
+) -> DataFrame:
     """Give the newest saved network full-batch updates, and return the loss after each.
 
     The result goes to ``output/network`` under the next id. Called again with the same ``output``

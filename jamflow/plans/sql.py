@@ -36,7 +36,7 @@ def is_object(text: str) -> str:
 def readable_time(text: str) -> str:
     """The time that a text spells, or null."""
     pattern = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def token(name: str) -> str:
@@ -62,7 +62,7 @@ def whole_number(text: str) -> str:
 
 
 def csv_records(markers: Sequence[str]) -> str:
-    """The records of ``snapshot_csvs``, with a map of the ``cells`` that are none of ``markers``."""
+    """The records of ``snapshot_csvs``, with a map of the ``cells`` that are no ``markers``."""
     return rf"""
     WITH records AS (
         SELECT file_name, unnest(records) AS record, generate_subscripts(records, 1) - 2 AS pos
@@ -138,7 +138,7 @@ def scored(source: str, networks: str) -> str:
 def _relu_layer(source: str, depth: int) -> str:
     return f"""
     SELECT uuid, model_id,
-           list_append(list(greatest(list_dot_product(signal, unit), 0) ORDER BY place), 1) AS signal
+           list(greatest(list_dot_product(signal, unit), 0) ORDER BY place) || [1] AS signal
     FROM {source} JOIN weights USING (model_id) WHERE depth = {depth} GROUP BY ALL
     """
 

@@ -85,13 +85,15 @@ def sightings_with_street_codes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sightings_with_city_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicator that each sighting sets among the stored lifetimes' cities; none if it is new."""
+    """The indicator that each sighting sets among the stored jams' cities; none for a new city."""
     slots = encoding.slot_table(load_table(spark, data_dir, "stored_lifetimes"), ["city"])
     cities = load_table(spark, data_dir, "jam_sightings").select("snapshot_id", "pos", "city")
     return encoding.one_hot(cities, slots, ["city"])
 
 
-FEATURE_VECTORS_SQL = f"SELECT uuid, duracion, [{', '.join(FEATURES)}] AS features FROM {sql.USABLE}"
+FEATURE_VECTORS_SQL = f"""
+SELECT uuid, duracion, [{", ".join(FEATURES)}] AS features FROM {sql.USABLE}
+"""
 
 PREDICTED_AND_TRUE_DURATIONS_SQL = f"""
 SELECT uuid, city, duracion, predicted_seconds

@@ -50,7 +50,8 @@ def line_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jams of the sound files, with the feed's mixed-case keys as lower-case columns."""
     files = spread(load_archive(spark, data_dir), "file_path")
-    jams = line_sightings(read_json_lines(files, typed_parser(jam_struct(LIFETIME_KEYS))), "file_path")
+    parsed = read_json_lines(files, typed_parser(jam_struct(LIFETIME_KEYS)))
+    jams = line_sightings(parsed, "file_path")
     return lowercase_columns(expand_struct(jams.where(F.col("jam").isNotNull()), "jam"))
 
 
@@ -67,7 +68,8 @@ def file_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_in_joining_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive file's place in the order in which cleaning joins them."""
-    names = load_archive(spark, data_dir).select(file_name("file_path").alias("file_name"), "file_path")
+    files = load_archive(spark, data_dir)
+    names = files.select(file_name("file_path").alias("file_name"), "file_path")
     return number_rows(order_by_snapshot(names, "file_path"), "place")
 
 

@@ -51,7 +51,8 @@ def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sighting_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each jam was first and last seen, and how often."""
-    return time_bounds(load_table(spark, data_dir, "jam_sightings").where(F.col("uuid").isNotNull()))
+    sightings = load_table(spark, data_dir, "jam_sightings")
+    return time_bounds(sightings.where(F.col("uuid").isNotNull()))
 
 
 def lifetimes_in_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def longest_jams(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 SIGHTINGS_WITH_PLAIN_NULLS_SQL = f"""
 SELECT * REPLACE (
-    {", ".join(f"if({sql.is_missing(name)}, NULL, {name}) AS {name}" for name in sql.SIGHTING_COLUMNS)})
+    {", ".join(f"if({sql.is_missing(c)}, NULL, {c}) AS {c}" for c in sql.SIGHTING_COLUMNS)})
 FROM jam_sightings
 """
 

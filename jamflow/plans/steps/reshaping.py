@@ -76,10 +76,13 @@ def stored_and_block_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.union_by_name(*tables)
 
 
-SNAPSHOTS_WITHOUT_ENVELOPE_SQL = f"SELECT * EXCLUDE ({', '.join(ENVELOPE_KEYS)}) FROM feed_snapshots"
+SNAPSHOTS_WITHOUT_ENVELOPE_SQL = f"""
+SELECT * EXCLUDE ({", ".join(ENVELOPE_KEYS)}) FROM feed_snapshots
+"""
 
 SNAPSHOTS_WITHOUT_UNWANTED_KEYS_SQL = f"""
-SELECT snapshot_id, [CASE WHEN jam IS NOT NULL THEN struct_pack({sql.each("@ := jam.@", JAM_COLUMNS)})
+SELECT snapshot_id, [CASE WHEN jam IS NOT NULL
+                          THEN struct_pack({sql.each("@ := jam.@", JAM_COLUMNS)})
                      END FOR jam IN jams] AS jams
 FROM feed_snapshots
 """
@@ -104,7 +107,8 @@ SELECT snapshot_id, tiempo, -1, NULL, NULL FROM feed_snapshots WHERE coalesce(le
 
 JAM_CAUSES_SQL = """
 SELECT snapshot_id, pos, cause.uuid, cause.kind, cause.spot.x, cause.spot.y FROM (
-    SELECT snapshot_id, (generate_subscripts(jams, 1) - 1)::INT AS pos, unnest(jams).causealert AS cause
+    SELECT snapshot_id, (generate_subscripts(jams, 1) - 1)::INT AS pos,
+           unnest(jams).causealert AS cause
     FROM feed_snapshots)
 WHERE cause IS NOT NULL
 """

@@ -124,7 +124,8 @@ def _sweep_hours(lifetimes: DataFrame) -> DataFrame:
     """The hours with an event, and how far the count of jams ever ``rise``s above their start."""
     events = F.expr("stack(2, tiempo_min, 1, 0, tiempo_max, 0, 1)").alias("at", "begun", "ended")
     totals = [F.sum(name).alias(name) for name in ("begun", "ended")]
-    net = F.sum(F.col("begun") - F.col("ended")).over(Window.partitionBy("city", "hour").orderBy("at"))
+    in_hour = Window.partitionBy("city", "hour").orderBy("at")
+    net = F.sum(F.col("begun") - F.col("ended")).over(in_hour)
     return (
         lifetimes.select("city", events)
         .groupBy("city", "at")
@@ -138,10 +139,12 @@ def _sweep_hours(lifetimes: DataFrame) -> DataFrame:
 
 
 DURATION_SUMMARY_SQL = f"""
-SELECT ['city_roadtype', 'city', NULL, 'all'][grouping(city, roadtype) + 1] AS grain, city, roadtype,
+SELECT ['city_roadtype', 'city', NULL, 'all'][grouping(city, roadtype) + 1] AS grain,
+       city, roadtype,
        count(*) AS jams, count(*) FILTER (seconds = 0) AS seen_once, avg(seconds) AS mean_seconds,
        list_sort(list(seconds))[(count(*) + 1) // 2] AS median_seconds,
-       list_sort(list(seconds))[(9 * count(*) + 9) // 10] AS p90_seconds, max(seconds) AS max_seconds
+       list_sort(list(seconds))[(9 * count(*) + 9) // 10] AS p90_seconds,
+       max(seconds) AS max_seconds
 FROM (SELECT *, {sql.DURATION} AS seconds FROM stored_lifetimes) WHERE seconds IS NOT NULL
 GROUP BY ROLLUP (city, roadtype) HAVING count(*) > 0
 """

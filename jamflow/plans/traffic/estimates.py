@@ -58,12 +58,13 @@ def approx_distinct_jams(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_quantiles(sightings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per road type and measure, percentiles of the values that are finite and not negative."""
     numbers = sightings.select("roadtype", *(F.col(name).cast("double") for name in MEASURES))
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], _RANK_ACCURACY)
+    values = F.percentile_approx("value", [percent / 100 for percent in percents], _RANK_ACCURACY)
+    estimates = F.map_from_arrays(F.lit(list(percents)), values)
     return (
         numbers.unpivot("roadtype", list(MEASURES), "measure", "value")
         .where(is_finite("value") & (F.col("value") >= 0))
         .groupBy("roadtype", "measure")
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("all"))
+        .agg(F.count("*").alias("n"), estimates.alias("all"))
         .select("*", F.explode("all").alias("percent", "estimate"))
         .select("roadtype", "measure", "percent", "n", "estimate")
     )

@@ -59,7 +59,8 @@ def nearby_jam_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_clusters(lifetimes: DataFrame) -> DataFrame:
     """Each jam's cluster: all it reaches through jams that share an endpoint and an instant."""
     jams = lifetimes.where(_is_located() & (F.col("tiempo_min") <= F.col("tiempo_max")))
-    ends = _with_span(jams).selectExpr("uuid", "first", "last", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    both_ends = F.expr("stack(2, x1, y1, x2, y2) AS (x, y)")
+    ends = _with_span(jams).select("uuid", "first", "last", both_ends)
     components = connected_components(overlap_links(ends, ["x", "y"], "uuid"))
     members = jams.select("uuid", *TIME_BOUNDS).join(
         components.withColumnRenamed("node", "uuid"), "uuid", "left"
@@ -74,7 +75,8 @@ def find_clusters(lifetimes: DataFrame) -> DataFrame:
         F.max("tiempo_max").alias("cluster_end"),
     )
     together = salted_lookup(linked.select("uuid", "component"), clusters, ["component"])
-    alone = members.where(F.col("component").isNull()).select("uuid", "uuid", F.lit(1), *TIME_BOUNDS)
+    unlinked = members.where(F.col("component").isNull())
+    alone = unlinked.select("uuid", "uuid", F.lit(1), *TIME_BOUNDS)
     return together.drop("component").union(alone)
 
 
@@ -132,7 +134,8 @@ WITH jams AS (
     WHERE tiempo_min <= tiempo_max AND x2 BETWEEN -180 AND 180 AND y2 BETWEEN -90 AND 90)
 SELECT a.uuid AS uuid_a, b.uuid AS uuid_b,
        2 * 6371000 * asin(sqrt(least(1, sin(radians(b.y2 - a.y2) / 2) ** 2
-           + cos(radians(a.y2)) * cos(radians(b.y2)) * sin(radians(b.x2 - a.x2) / 2) ** 2))) AS metres,
+           + cos(radians(a.y2)) * cos(radians(b.y2)) * sin(radians(b.x2 - a.x2) / 2) ** 2)))
+           AS metres,
        {sql.seconds("greatest(a.tiempo_min, b.tiempo_min)", "least(a.tiempo_max, b.tiempo_max)")}
            AS overlap_seconds
 FROM jams a JOIN jams b ON a.tiempo_min <= b.tiempo_max AND b.tiempo_min <= a.tiempo_max
@@ -142,7 +145,7 @@ WHERE a.uuid < b.uuid AND metres <= 300
 CONGESTION_CLUSTERS_SQL = f"""
 WITH RECURSIVE jams AS (
     SELECT * FROM stored_lifetimes WHERE tiempo_min <= tiempo_max AND {_LOCATED_SQL}),
-ends AS (SELECT uuid, tiempo_min, tiempo_max, unnest([x1, x2]) AS x, unnest([y1, y2]) AS y FROM jams),
+ends AS (SELECT *, unnest([x1, x2]) AS x, unnest([y1, y2]) AS y FROM jams),
 links AS MATERIALIZED (
     SELECT DISTINCT a.uuid, b.uuid AS other FROM ends a JOIN ends b USING (x, y)
     WHERE a.tiempo_min <= b.tiempo_max AND b.tiempo_min <= a.tiempo_max),

@@ -16,7 +16,9 @@ from jamflow.sources.tables import load_table
 EPISODE_GAP_SECONDS = 1_800
 
 
-def split_into_episodes(sightings: DataFrame, max_gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+def split_into_episodes(
+    sightings: DataFrame, max_gap_seconds: int = EPISODE_GAP_SECONDS
+) -> DataFrame:
     """One row per unbroken episode of each jam, with the silence that came before it."""
     timed = distinct_sightings(sightings, "uuid", "tiempo").dropna()
     spans = as_spans(timed).withColumn("sightings", F.lit(1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamflow.functions.geometry import grid_cells, segments
+from jamflow.functions.geometry import segments
 from jamflow.functions.times import day_of
 from jamflow.functions.values import all_of, finite_or_null, is_finite
 from jamflow.operators.cleaning import distinct_sightings
@@ -45,10 +45,10 @@ def recurring_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heat_map(sightings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Per grid cell, the sightings with a point in it, their jams and their mean level."""
-    cells = grid_cells("line", cells_per_degree).alias("cells")
+    points = sightings.select("*", F.inline("line")).where(is_finite("x") & is_finite("y"))
+    cell = [F.floor(F.col(axis) * cells_per_degree).alias(f"cell_{axis}") for axis in "xy"]
     return (
-        distinct_sightings(sightings, "uuid", "level", cells)
-        .select("uuid", "level", F.inline("cells"))
+        distinct_sightings(points, "uuid", "level", *cell)
         .groupBy("cell_x", "cell_y")
         .agg(
             F.count("*").alias("sightings"),

@@ -3,7 +3,7 @@
 JSON and CSV text spell keys as the feed does (``speedKMH``); typed tables use lower case.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql.types import (
     ArrayType,
@@ -121,3 +121,9 @@ SIGHTING_ID = ("snapshot_id", "pos")
 def jam_struct(keys: Iterable[str]) -> StructType:
     """The type that reads ``keys`` from a jam. Keys without a known type are read as text."""
     return StructType([StructField(key, JAM_TYPES.get(key, StringType())) for key in keys])
+
+
+def known_keys_first(keys: Collection[str]) -> list[str]:
+    """Jam keys in column order: the known ones and ``time``, then the others by name."""
+    known = [key for key in (*JAM_TYPES, "time") if key in keys]
+    return known + sorted(set(keys) - set(known))

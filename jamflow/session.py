@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Snapshots are a few kilobytes each; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Where a JSON object repeats a key, the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

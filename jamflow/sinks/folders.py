@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from jamflow import filesystem
-from jamflow.functions.times import day_of, token_time
+from jamflow.functions.times import token_day
 from jamflow.operators.columns import select_columns
 from jamflow.operators.nesting import as_text_schema, nested_to_text, text_to_nested
 from jamflow.sources.csv_files import CSV_DIALECT, read_csv
@@ -27,7 +27,7 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace a Parquet table, with a folder per value of ``partition_by``; return it as written."""
+    """Replace a Parquet table, with a folder per ``partition_by`` value; return it as written."""
     _replacing(df, path).parquet(path, partitionBy=partition_by)
     return select_columns(df.sparkSession.read.schema(df.schema).parquet(path), df.columns)
 
@@ -64,17 +64,18 @@ def write_snapshot_csv(
     snapshot: str = "snapshot_id",
     position: str = "pos",
     columns: Sequence[str] | None = None,
+    regroup: bool = True,
 ) -> None:
     """Replace a CSV table that has a folder for each day named by the ``time`` tokens.
 
     The rows of a snapshot, which the column ``snapshot`` identifies, stand together in one file,
-    ordered by ``position``.
+    ordered by ``position``. Rows just unnested from snapshots that were arranged by time or day
+    need no shuffle for that: pass ``regroup=False``.
     """
-    arranged = (
-        sightings.withColumn(DAY_FOLDER, _token_day(F.col("time")))
-        .repartitionByRange(DAY_FOLDER, "time", snapshot)
-        .sortWithinPartitions(DAY_FOLDER, "time", snapshot, position)
-    )
+    if regroup:
+        sightings = sightings.repartitionByRange("time", snapshot)
+    dated = sightings.withColumn(DAY_FOLDER, token_day("time"))
+    arranged = dated.sortWithinPartitions(DAY_FOLDER, "time", snapshot, position)
     flat = nested_to_text(select_columns(arranged, [*(columns or sightings.columns), DAY_FOLDER]))
     _replacing(flat, path).partitionBy(DAY_FOLDER).options(**_CSV_OPTIONS).csv(path)
 
@@ -91,8 +92,8 @@ def read_snapshot_csv(
 
 
 def write_clean_json(snapshots: DataFrame, path: str) -> None:
-    """Replace a folder of JSON lines with each ``snapshot_json``, under the day of its ``fecha``."""
-    lines = snapshots.select("snapshot_json", _token_day(F.col("fecha")).alias(DAY_FOLDER))
+    """Replace a folder of JSON lines by each ``snapshot_json``, under the day of its ``fecha``."""
+    lines = snapshots.select("snapshot_json", token_day("fecha").alias(DAY_FOLDER))
     _replacing(lines.hint("rebalance", DAY_FOLDER), path).partitionBy(DAY_FOLDER).text(path)
 
 
@@ -105,12 +106,8 @@ def read_clean_json(spark: SparkSession, path: str, fecha: str | None = None) ->
     return snapshots.select("fecha", "snapshot_json")
 
 
-def _token_day(token: Column) -> Column:
-    return day_of(token_time(token))
-
-
 def _in_day_of(token: str) -> Column:
-    return F.col(DAY_FOLDER).eqNullSafe(_token_day(F.lit(token)))
+    return F.col(DAY_FOLDER).eqNullSafe(token_day(F.lit(token)))
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:

@@ -56,9 +56,10 @@ class VersionedTable:
             return self.spark.read.parquet(*folders).drop(_VERSION, _CLEARED)
         rows = self._scan(folders[:1], only)
         if folders[1:]:
-            changes = self._scan(folders[1:], only)
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-            latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            latest = changes = self._scan(folders[1:], only)
+            if folders[2:]:
+                age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+                latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
             rows = without_keys_in(rows, changes, self.keys).unionByName(latest)
         return rows.where(~F.col(_CLEARED)).drop(_VERSION, _CLEARED)
 

@@ -4,11 +4,14 @@
 :func:`csv_records` reads per-snapshot files, where every file has a header of its own.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jamflow.functions.columns import named
+from jamflow.functions.values import text_or_null
 from jamflow.operators.columns import collect_names, with_computed
 
 # Standard CSV: quotes are doubled, a backslash is plain text and outer spaces belong to the value.
@@ -57,36 +60,48 @@ def read_csv_columns(
     )
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(
+    files: DataFrame, columns: Mapping[str, str], markers: Sequence[str] = ()
+) -> DataFrame:
     """Split each ``file_text`` into records, keeping the files' order and other columns.
 
-    Adds ``pos``, the record's place in its file, and ``cells``, a map from header name to text.
+    Adds ``pos``, the record's place in its file, and text ``columns``, given as header name and
+    column name. A cell is null if its file lacks that name, or if it is one of ``markers``.
     Spark's CSV source would align files by position; this needs one pass for any mix of headers.
     """
+
+    def place_in_header(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
     carried = [name for name in files.columns if name != "file_text"]
-    split = with_computed(files, "records", F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
-    records = with_computed(split, "header", _cells(F.get("records", 0))).select(
-        *carried,
-        "header",
-        F.posexplode(F.slice("records", 2, F.size("records"))).alias("pos", "record"),
-    )
-    entries = F.arrays_zip("header", _cells(F.col("record")))
-    cells = F.map_from_entries(F.slice(entries, 1, F.size("header")))
-    return with_computed(records, "cells", cells).select(*carried, "pos", "cells")
+    files = with_computed(files, "records", F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
+    files = with_computed(files, "header", _header(F.get("records", 0)))
+    files = with_computed(files, "places", F.transform(F.lit(list(columns)), place_in_header))
+    body = F.posexplode(F.slice("records", 2, F.size("records"))).alias("pos", "record")
+    records = with_computed(files.select(*carried, "places", body), "raw", _cells(F.col("record")))
+    texts = F.transform("places", lambda place: _unquote(F.get("raw", place)))
+    cells = F.transform(texts, lambda text: text_or_null(text, markers))
+    picked = (F.get("cells", index).alias(name) for index, name in enumerate(columns.values()))
+    return with_computed(records, "cells", cells).select(*carried, "pos", *picked)
 
 
 def csv_header_names(files: DataFrame) -> list[str]:
     """Every name that stands in the header of some ``file_text``, sorted."""
-    headers = files.select(F.regexp_substr("file_text", F.lit(_RECORD)).alias("header"))
-    return collect_names(headers.select(F.explode(_cells(F.col("header")))))
+    headers = files.select(F.regexp_substr("file_text", F.lit(_RECORD)).alias("record"))
+    return collect_names(headers.select(F.explode(_header(F.col("record")))))
+
+
+def _header(record: Column) -> Column:
+    return F.transform(_cells(record), _unquote)
 
 
 def _cells(record: Column) -> Column:
-    def unquote(cell: Column) -> Column:
-        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inside).otherwise(cell)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL))
+
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL)), unquote)
+def _unquote(cell: Column) -> Column:
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
 def _reader(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
-from jamflow.functions.json_text import elements, is_object, parse_object, parse_record
+from jamflow.functions.json_text import is_object, parse_object, parse_record
 from jamflow.functions.times import parse_timestamp
 from jamflow.operators.columns import with_computed
 from jamflow.schemas import MIN_FILE_BYTES, TIME_KEY
@@ -42,9 +42,10 @@ def typed_parser(jam: StructType | MapType, strict_types: bool = False) -> Parse
         if strict_types:
             return F.raise_error(F.concat(F.lit("A value has the wrong type in "), "file_path"))
         value = parse_object(text)
+        jams = F.try_variant_get(value, "$.jams", "array<variant>")
         return F.struct(
             F.try_variant_get(value, f'$["{TIME_KEY}"]', "string").alias(TIME_KEY),
-            F.transform(elements(value, "$.jams"), read_jam).alias("jams"),
+            F.transform(jams, read_jam).alias("jams"),
         )
 
     return lambda text: F.coalesce(
@@ -73,7 +74,10 @@ def read_json_lines(files: DataFrame, parser: Parser = parse_object) -> DataFram
         line = F.struct((index + 1).alias("line_number"), parser(text).alias("snapshot"))
         return F.when(text.startswith("{") | text.rlike(r"\S"), line)
 
-    lines = F.array_compact(F.transform(F.split("file_text", "\n"), read_line))
+    # Splitting decodes the whole text, and most files are a single line.
+    whole = F.col("file_text")
+    texts = F.when(whole.contains("\n"), F.split(whole, "\n")).otherwise(F.array(whole))
+    lines = F.array_compact(F.transform(texts, read_line))
     bad_lines = F.filter("lines", lambda line: line["snapshot"].isNull())
     corrupt = F.col("first_bad_line").isNotNull()
     return (

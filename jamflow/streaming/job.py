@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jamflow.session import using_settings
 from jamflow.sinks.versioned import VersionedTable
 
-# State grows with history, so it stays off the heap unless the session has chosen otherwise.
+# State grows with history, so it is kept off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,8 +50,7 @@ class StreamJob(ABC):
             .foreachBatch(self.commit)
             .trigger(**trigger)
         )
-        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
-        with using_settings(self.spark, settings):
+        with using_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -59,5 +58,13 @@ class StreamJob(ABC):
         self.start(arrivals).awaitTermination()
         return self.result()
 
+    def _state_settings(self) -> dict[str, str]:
+        """Defaults for whatever the session has not chosen itself."""
+        context, settings = self.spark.sparkContext, dict(_STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Adaptive execution never merges state partitions, and 200 are a lot for one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return {key: value for key, value in settings.items() if not self.spark.conf.get(key, None)}
+
     def _table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", keys)

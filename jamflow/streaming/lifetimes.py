@@ -1,14 +1,12 @@
 """The lifetime table, kept current as snapshot files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jamflow.operators.columns import lowercase_columns
 from jamflow.operators.lifetimes import reduce_lifetimes
 from jamflow.plans.lifetimes.from_files import FILE_ORDER, file_sightings
 from jamflow.schemas import LIFETIME_COLUMNS, LIFETIME_KEYS, jam_struct
 from jamflow.scratch import cached, scratch_path
-from jamflow.sources.snapshots import OK, read_json_lines, typed_parser
 from jamflow.sources.tables import stream_table, with_file_size
 from jamflow.streaming.job import StreamJob
 
@@ -26,11 +24,9 @@ class LifetimeStream(StreamJob):
         self.skipped = self._table("skipped")
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        jam = jam_struct([*LIFETIME_KEYS, "line"])
         # A skipped file passes through the aggregate as a group of its own, so it is parsed once.
-        skipped = F.when(F.col("status") != OK, F.struct("file_path", "size_bytes", "status"))
-        parsed = read_json_lines(arrivals, typed_parser(jam)).withColumn("skipped", skipped)
-        rows = file_sightings(parsed, jam, "skipped").where("uuid IS NOT NULL OR skipped IS NOT NULL")
+        sightings = file_sightings(arrivals, jam_struct(LIFETIME_KEYS))
+        rows = sightings.where("uuid IS NOT NULL OR skipped IS NOT NULL")
         return reduce_lifetimes(rows, FILE_ORDER, keys=["uuid", "skipped"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,7 @@ _DECISION_SCHEMA = (
 class RetrainingStream(StreamJob):
     """Lets each batch of lifetimes challenge the current network, at first the newest of ``saved``.
 
-    One jam in ``holdout_every`` is never trained on; it is chosen by a hash of its id, so this holds
+    One jam in ``holdout_every`` is never trained on; a hash of its id chooses it, so this holds
     however often it arrives. A candidate is the current network trained further on the batch's
     other jams. It is published under the next id if its error on all held-out jams so far is lower.
     A decision and its network are one row of ``decisions``, so they are committed together.
@@ -55,11 +55,12 @@ class RetrainingStream(StreamJob):
         n_train, trial = examples.count(), Trial(self.recipe, current)
         if n_train:
             train(examples, [*VARIABLES, "held_out"], n_train, [trial])
-        n_holdout, current_mae, candidate_mae = self._held_out_errors(current, trial.network)
+        errors = self._held_out_errors(current, trial.network)
+        n_holdout, current_mae, candidate_mae = errors
         published = n_holdout > 0 and candidate_mae < current_mae
         model_id += published
         network = {"model_id": model_id, **to_record(trial.network)} if published else None
-        row = (batch_id, n_train, n_holdout, current_mae, candidate_mae, published, model_id, network)
+        row = (batch_id, n_train, *errors, published, model_id, network)
         self.decisions.append(small_table(self.spark, [row], _DECISION_SCHEMA), batch_id)
 
     def result(self) -> DataFrame:
@@ -78,7 +79,7 @@ class RetrainingStream(StreamJob):
 
 
 def stream_retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored lifetimes past the newest saved network, and report each batch's decision."""
+    """Stream the stored lifetimes past the newest saved network; report each batch's decision."""
     saved = load_table(spark, data_dir, "saved_networks")
     job = RetrainingStream(spark, scratch_path(spark, "stream"), saved)
     return job.catch_up(stream_table(spark, data_dir, "stored_lifetimes"))

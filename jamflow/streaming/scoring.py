@@ -29,7 +29,8 @@ class ScoringStream(StreamJob):
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         order = ("tiempo", *SIGHTING_ID)
-        scorable = line_endpoints(arrivals).where(F.col("uuid").isNotNull() & has_features("tiempo"))
+        identified = arrivals.where(F.col("uuid").isNotNull())
+        scorable = line_endpoints(identified).where(has_features("tiempo"))
         inputs = scorable.select("uuid", *order, *feature_values("tiempo"))
         return dedup_by_key(inputs, ["uuid"], order).select(
             "uuid",

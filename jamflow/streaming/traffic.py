@@ -64,7 +64,9 @@ class EpisodeStream(StreamJob):
     late sighting can extend an episode or join two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = EPISODE_GAP_SECONDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_gap_seconds: int = EPISODE_GAP_SECONDS
+    ):
         super().__init__(spark, folder)
         self.max_gap_seconds = max_gap_seconds
         self.episodes = self._table("episodes", keys=["uuid"])
