@@ -1,5 +1,7 @@
-"""Comparing Spark results with DuckDB's, whatever the order of their rows."""
+"""Reading results and comparing them, whatever the order of their rows."""
 
+import csv
+import io
 import math
 from pathlib import Path
 
@@ -32,6 +34,18 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def csv_parts(folder: Path) -> list[list[list[str]]]:
+    """The records of each part file below a folder, header first, as Python's reader sees them."""
+    parts = sorted(folder.rglob("part-*.csv"))
+    return [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in parts]
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV table in the order of its part files."""
+    parts = csv_parts(folder)
+    return [dict(zip(header, row, strict=True)) for header, *rows in parts for row in rows]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Require the same rows, allowing doubles to differ as much as the order of a sum can cause."""
     assert len(actual) == len(expected)
