@@ -23,9 +23,9 @@ from jamflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Shards are averaged after about this many updates each, and at least every ten epochs.
-_UPDATES_PER_PASS = 700
-_MAX_EPOCHS_PER_PASS = 10
+# Shards are averaged after about this many updates each, and at least every 20 epochs.
+_UPDATES_PER_PASS = 1_500
+_MAX_EPOCHS_PER_PASS = 20
 
 # Left to itself, the batch size aims for this many updates per shard and epoch.
 _UPDATES_PER_EPOCH = 64

@@ -4,18 +4,18 @@ Code tables are DataFrames and are joined, never collected; Spark ML's indexers
 value in one process.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamflow.operators.joins import salted_lookup
+from jamflow.operators.joins import key_counts, salted_lookup
 from jamflow.operators.ordering import with_row_index
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Each value of ``column``, null included, with its number of rows ``n``."""
-    return df.groupBy(column).agg(F.count("*").alias("n"))
+    return key_counts(df, [column])
 
 
 def code_table(df: DataFrame, column: str) -> DataFrame:
@@ -23,9 +23,12 @@ def code_table(df: DataFrame, column: str) -> DataFrame:
     return with_row_index(distinct_values(df, column), [F.asc_nulls_last(column)], f"{column}num")
 
 
-def join_dictionary(df: DataFrame, dictionary: DataFrame, column: str) -> DataFrame:
-    """Add the entry of a :func:`code_table` to each row; a value it does not list gets null."""
-    return salted_lookup(df, dictionary, [column])
+def join_dictionary(df: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each column's entry from its :func:`code_table`; a value that is not listed gets null."""
+    joined = df
+    for column, dictionary in dictionaries.items():
+        joined = salted_lookup(joined, dictionary, [column], counts=distinct_values(df, column))
+    return joined
 
 
 def slot_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,12 +54,13 @@ def one_hot(
 
     ``entry`` names another column of the slot table to fetch in its place.
     """
-    for column in columns:
-        dictionary = slots.where(F.col("source_column") == column).select(
-            F.col("value").alias(column), F.col(entry).alias(f"{column}_{entry}"), "n"
+    dictionaries = {
+        column: slots.where(F.col("source_column") == column).select(
+            F.col("value").alias(column), F.col(entry).alias(f"{column}_{entry}")
         )
-        df = join_dictionary(df, dictionary, column)
-    return df
+        for column in columns
+    }
+    return join_dictionary(df, dictionaries)
 
 
 def indicator_vector(width: Column, columns: Sequence[str]) -> Column:

@@ -1,14 +1,19 @@
-"""Following links of any length in a logarithmic number of passes.
+"""Following links of any length in a few passes.
 
-Every pass is written to the shared scratch folder, so plans stay short and a lost executor costs
-part of one pass at most.
+Links come with ``near``, a sortable value that tends to be close for links that touch, such as a
+place and time. They are range-partitioned by it, so each task can settle most of its own links and
+only those that cross a boundary need further passes. Without any such locality the number of
+passes grows with the logarithm of the longest chain. Every pass is written to the shared scratch
+folder, so plans stay short and a lost executor costs part of one pass at most.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +23,9 @@ from jamflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A task holds this many Arrow batches at a time: a million links with Spark's default batch size.
+_BATCHES_PER_BLOCK = 100
+
 _JUMPS_PER_PASS = 3
 
 # Each pass quadruples the distance covered, so only a cycle can outlast this many.
@@ -27,42 +35,35 @@ _MAX_PASSES = 24
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``a``, ``b`` a ``component``, named by one of its nodes.
 
-    Edges are range-partitioned by ``at``, a number that tends to be close for edges that touch,
-    such as a time. Each task collapses its own edges to stars. A node that several tasks saw links
-    their stars, and these few links are the edges of the next pass.
+    Each block of edges is collapsed to stars. A node that lies in several blocks links their
+    stars, and those links are the edges of the next pass.
     """
-    node_type = edges.schema["a"].dataType
-    star_schema = StructType().add("node", node_type).add("centre", node_type).add("at", "long")
-    edges = materialize(edges.select("a", "b", F.col("at").cast("long")), "edges")
+    edges = materialize(edges.select("a", "b", "near"), "edges")
+    star_schema = edges.toDF("node", "centre", "near").schema
+    nearest = F.min("near").alias("near")
     passes = []
     while not passes or not edges.isEmpty():
-        stars = edges.repartitionByRange("at", "a", "b").mapInArrow(
-            _collapse_to_stars(seed=len(passes)), star_schema
-        )
-        # A node has one centre per task at most, which bounds the set.
+        stars = _map_blocks(edges, partial(_collapse_to_stars, seed=len(passes)), star_schema)
+        # A node has one centre per block at most, which bounds the set.
         centres = F.array_sort(F.collect_set("centre")).alias("centres")
-        nodes = materialize(stars.groupBy("node").agg(centres, F.min("at").alias("at")), "stars")
-        first_centre = F.col("centres")[0]
-        passes.append(nodes.select("node", first_centre.alias("component")))
-        edges = nodes.select(first_centre.alias("a"), F.explode("centres").alias("b"), "at")
-        edges = edges.where("a <> b").groupBy("a", "b").agg(F.min("at").alias("at"))
+        nodes = materialize(stars.groupBy("node").agg(centres, nearest), "stars")
+        passes.append(nodes.selectExpr("node", "centres[0] AS component"))
+        between_stars = nodes.selectExpr("centres[0] AS a", "explode(centres) AS b", "near")
+        edges = between_stars.where("a <> b").groupBy("a", "b").agg(nearest)
     return reduce(_rename_components, reversed(passes))
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
-    """Follow each ``node``'s ``parent`` to the end, adding its ``root`` and ``depth``.
+    """Follow each ``node``'s ``parent`` to the end, giving its ``root`` and ``depth`` as well.
 
-    ``links`` has one row for each node that has a parent. A node points at an ancestor, and in
-    every pass jumps on to where that ancestor points. Nodes that have arrived take no further part.
+    ``links`` has one row for each node that has a parent. A node first climbs as far as its block
+    reaches. In every pass it then jumps on to where that ancestor has got, until it has arrived.
     """
-    inner = links.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    moved = links.join(inner, "parent", "left").select(
-        "node",
-        "parent",
-        F.col("parent").alias("root"),
-        F.lit(1).cast("long").alias("depth"),
-        F.col("has_parent").isNull().alias("arrived"),
-    )
+    links = links.select("node", "parent", "near")
+    schema = links.selectExpr("node", "parent", "parent AS root", "1L AS depth").schema
+    pointers = materialize(_map_blocks(links, _climb, schema), "pointers")
+    inner = pointers.selectExpr("node AS root", "false AS arrived")
+    moved = pointers.join(inner, "root", "left").fillna({"arrived": True})
     finished = []
     for _ in range(_MAX_PASSES):
         moved = materialize(moved, "pointers")
@@ -70,7 +71,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         finished.append(moved.where("arrived"))
         moved = moved.where("NOT arrived")
         if moved.isEmpty():
-            return pointers.drop("arrived")
+            return pointers.select(schema.names)
         for _ in range(_JUMPS_PER_PASS):
             moved = _jump(moved, pointers)
     raise ValueError("The parent links form a cycle")
@@ -78,43 +79,45 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 def _jump(moving: DataFrame, pointers: DataFrame) -> DataFrame:
     """Both sides shuffle only for this join, so adaptive execution splits a popular ancestor."""
-    onward = pointers.select(
-        F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("onward")
-    )
-    return moving.join(onward, "root", "left").select(
+    onward = pointers.selectExpr("node AS root", "struct(root, depth, arrived) AS onward")
+    return moving.join(onward, "root", "left").selectExpr(
         "node",
         "parent",
-        F.coalesce("onward.root", "root").alias("root"),
-        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-        F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+        "coalesce(onward.root, root) AS root",
+        "depth + coalesce(onward.depth, 0) AS depth",
+        "coalesce(onward.arrived, true) AS arrived",
     )
 
 
 def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    merged = later.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    return earlier.join(merged, "component", "left").select(
-        "node", F.coalesce("merged", "component").alias("component")
-    )
+    merged = later.selectExpr("node AS component", "component AS merged")
+    renamed = earlier.join(merged, "component", "left")
+    return renamed.selectExpr("node", "coalesce(merged, component) AS component")
 
 
-def _collapse_to_stars(seed: int):
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        # Sorted, so that a task that runs again picks the same centres.
-        order = [(name, "ascending") for name in ("at", "a", "b")]
-        edges = pa.Table.from_batches(received).sort_by(order)
-        ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-        # Centres are picked at random, so that no layout of the edges can stall the passes.
-        number = np.random.default_rng(seed).permutation(len(ends.dictionary))
-        a, b = np.split(number[ends.indices.to_numpy()], 2)
-        nodes = ends.dictionary.take(np.argsort(number))
-        at = np.empty(len(nodes), dtype=np.int64)
-        at[a] = at[b] = edges["at"].to_numpy()
-        centres = nodes.take(_least_connected(a, b, len(nodes)))
-        yield from pa.table({"node": nodes, "centre": centres, "at": at}).to_batches(65_536)
+def _map_blocks(
+    links: DataFrame, settle: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Apply ``settle`` to blocks of neighbouring links, which are the same if a task runs again."""
 
-    return collapse
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(batches, _BATCHES_PER_BLOCK):
+            yield from settle(pa.Table.from_batches(block)).to_batches(65_536)
+
+    order = ["near", *links.drop("near").columns]
+    return links.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+def _collapse_to_stars(edges: pa.Table, seed: int) -> pa.Table:
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    # Centres are picked at random, so that no layout of the edges can stall the passes.
+    number = np.random.default_rng(seed).permutation(len(ends.dictionary))
+    nodes = ends.dictionary.take(np.argsort(number))
+    a, b = np.split(number[ends.indices.to_numpy()], 2)
+    an_edge = np.empty(len(nodes), dtype=np.int64)
+    an_edge[a] = an_edge[b] = np.arange(len(edges))
+    centres = nodes.take(_least_connected(a, b, len(nodes)))
+    return pa.table({"node": nodes, "centre": centres, "near": edges["near"].take(an_edge)})
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -126,3 +129,14 @@ def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         while not np.array_equal(onward := least[least], least):
             least = onward
     return least
+
+
+def _climb(links: pa.Table) -> pa.Table:
+    """Point each node at its first ancestor that has no row in this block."""
+    parent_row = pc.index_in(links["parent"], links["node"]).fill_null(-1).to_numpy()
+    top = np.where(parent_row < 0, np.arange(len(links)), parent_row)
+    steps = (parent_row >= 0).astype(np.int64)
+    for _ in range(len(links).bit_length()):
+        steps, top = steps + steps[top], top[top]
+    reached = links.select(["node", "parent"]).append_column("root", links["parent"].take(top))
+    return reached.append_column("depth", pa.array(steps + 1))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamflow.operators.joins import salted_lookup
+from jamflow.operators.joins import key_counts, salted_lookup
 from jamflow.scratch import materialize
 
 # A slot of scale s is 2**s microseconds long. Scales go in steps of 4 up to 36, about 19 hours.
@@ -38,7 +38,7 @@ def least_covering(
     No pairs are formed. A span is at least a slot long, so its piece of any slot reaches one of
     the slot's edges, and the answer is a running minimum from each side.
     """
-    instants = materialize(points.groupBy(*keys, "at").agg(F.count("*").alias("n")), "instants")
+    instants = materialize(key_counts(points, [*keys, "at"]), "instants")
     slot_first = F.expr("shiftleft(slot, scale)")
     slot_last = F.expr("shiftleft(slot + 1, scale) - 1")
     begins_inside = F.col("first") > slot_first
@@ -60,14 +60,14 @@ def least_covering(
         .unionByName(_at_scales_of(spans, _scale(), instants), allowMissingColumns=True)
         .withColumn(value, least)
         .where(F.col("n").isNotNull() & F.col(value).isNotNull())
-        .groupBy(*keys, "at", "n")
+        .groupBy(*keys, "at")
         .agg(F.min(value).alias(value))
     )
-    return salted_lookup(points, materialize(answers, "covering"), [*keys, "at"])
+    return salted_lookup(points, answers, [*keys, "at"], counts=instants)
 
 
 def overlap_links(spans: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
-    """Edges ``a``, ``b``, ``at`` that connect just the nodes that all overlapping pairs would.
+    """Edges ``a``, ``b``, with key and instant, that connect what all overlapping pairs would.
 
     One edge per span is enough: spans that begin together are tied to the longest of them, and
     that one to the earlier span that reaches furthest, if it reaches this far.
@@ -75,9 +75,8 @@ def overlap_links(spans: DataFrame, keys: Sequence[str], node: str) -> DataFrame
     longest = F.max(F.struct("last", node)).alias("longest")
     starts = spans.groupBy(*keys, "first").agg(longest, F.count("*").alias("n"))
     starts = materialize(starts, "starts")
-    ties = salted_lookup(spans, starts.where("n > 1"), [*keys, "first"]).select(
-        F.col(node).alias("a"), F.col("longest")[node].alias("b"), F.col("first").alias("at")
-    )
+    tied = salted_lookup(spans, starts.where("n > 1"), [*keys, "first"], counts=starts)
+    ties = tied.select(*keys, "first", node, F.col("longest")[node])
 
     def furthest_before(partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order))
@@ -94,9 +93,9 @@ def overlap_links(spans: DataFrame, keys: Sequence[str], node: str) -> DataFrame
         slotted.unionByName(carried_in, allowMissingColumns=True)
         .withColumn("earlier", furthest_before([*keys, "slot"], "first"))
         .where(F.col("first") <= F.col("earlier.last"))
-        .select(F.col("longest")[node], F.col("earlier")[node], "first")
+        .select(*keys, "first", F.col("longest")[node], F.col("earlier")[node])
     )
-    return ties.union(chains).where(F.col("a") != F.col("b"))
+    return ties.union(chains).toDF(*keys, "at", "a", "b").where("a <> b")
 
 
 def _scale(steps_up: int = 0) -> Column:

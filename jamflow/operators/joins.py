@@ -2,44 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamflow.functions.values import all_of
 
 # A key with more rows than this is joined in several slices.
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 50_000
 MAX_SLICES = 10_000
 
 # The bound on what is broadcast. A key outside the heaviest 10,000 holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
 
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key, null included, with its number of rows ``n``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+
+
 def salted_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    weight: str = "n",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> DataFrame:
     """Left-join ``table``, which has one row per key, spreading hot keys over many tasks.
 
-    The column ``weight`` of ``table`` says how many of ``rows`` have the key; it is not returned.
-    The salt is a row's input partition. That separates even identical rows, and unlike a random
-    number it is the same when a lost task runs again.
+    Pass the :func:`key_counts` of ``rows`` as ``counts`` if they are at hand. They may be a column
+    ``n`` of ``table`` itself, which is not returned. The salt is a row's input partition: that
+    separates even identical rows, and unlike a random number it is the same when a task runs again.
     """
-    needed = F.least(F.ceil(F.col(weight) / rows_per_slice), F.lit(MAX_SLICES))
-    slices = F.greatest(needed, F.lit(1)).cast("int")
-    hot = (
-        table.where(F.col(weight) > rows_per_slice)
-        .orderBy(F.desc(weight))
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, slices.alias("_slices"))
-    )
-    salt = F.spark_partition_id() % F.coalesce("_slices", F.lit(1))
-    salted = join_null_safe(rows, F.broadcast(hot), keys, "left").withColumn("_salt", salt)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop(weight)
-    return join_null_safe(salted, copies, [*keys, "_salt"], "left").drop("_slices", "_salt")
+    hot = _hot_keys(key_counts(rows, keys) if counts is None else counts, keys)
+    if hot is None:
+        return join_null_safe(rows, table.drop("n"), keys, "left")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = join_null_safe(side, F.broadcast(hot), keys, "left").fillna({"_slices": 1})
+        return sliced.withColumn("_salt", salt).drop("_slices")
+
+    spread = salted(rows, F.spark_partition_id() % F.col("_slices"))
+    copied = salted(table.drop("n"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    return join_null_safe(spread, copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -57,3 +57,12 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return join_null_safe(rows, other.select(*keys), keys, "left_anti")
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The heaviest keys with their number of slices, collected so that both sides agree on them."""
+    slices = F.least(F.ceil(F.col("n") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
+    heaviest = counts.where(F.col("n") > ROWS_PER_SLICE).orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
+    hot = heaviest.select(*keys, slices.alias("_slices"))
+    found = hot.toArrow()
+    return counts.sparkSession.createDataFrame(found, hot.schema) if len(found) else None

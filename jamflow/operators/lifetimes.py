@@ -61,8 +61,8 @@ def time_bounds(df: DataFrame, key: str = "uuid", time: str = "tiempo") -> DataF
 
 
 def attach_time_bounds(rows: DataFrame, bounds: DataFrame, key: str = "uuid") -> DataFrame:
-    """Give each row the :func:`time_bounds` of its key."""
-    return salted_lookup(rows, bounds, [key])
+    """Give each row its key's times, from the :func:`time_bounds` of these same rows."""
+    return salted_lookup(rows, bounds, [key], counts=bounds)
 
 
 def _bounds(start: str, end: str) -> dict[str, Column]:

@@ -87,8 +87,8 @@ def spearman_matrix(df: DataFrame, moments: Moments, key: str) -> np.ndarray:
         F.max(F.when(F.col("variable") == index, F.col("rank"))).alias(name)
         for index, name in enumerate(columns)
     ]
-    ranked = salted_lookup(values, ranks, ["variable", "value"]).groupBy(key).agg(*by_column)
-    return _correlations(cross_products(ranked, columns))
+    ranked = salted_lookup(values, ranks, ["variable", "value"], counts=ranks)
+    return _correlations(cross_products(ranked.groupBy(key).agg(*by_column), columns))
 
 
 def exact_percentiles(

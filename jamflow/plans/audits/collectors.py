@@ -7,7 +7,6 @@ from jamflow.functions.names import collector, file_name_token
 from jamflow.functions.times import day_of, duration_seconds, parse_timestamp, token_time
 from jamflow.operators.sequences import as_spans, merge_episodes
 from jamflow.plans import sql
-from jamflow.scratch import materialize
 from jamflow.sources.tables import load_table
 
 
@@ -51,7 +50,8 @@ def find_outages(snapshots: DataFrame, max_silence_seconds: int = 450) -> DataFr
         collector("file_name").alias("collector"),
         parse_timestamp("tiempo").alias("tiempo"),
         F.col("jams.uuid").alias("uuids"),
-    ).where(F.col("tiempo").isNotNull())
+    )
+    polls = polls.where(F.col("tiempo").isNotNull())
     gap = ("collector", "gap_start", "gap_end")
     edges = (
         merge_episodes(as_spans(polls), "collector", max_silence_seconds)
@@ -60,7 +60,8 @@ def find_outages(snapshots: DataFrame, max_silence_seconds: int = 450) -> DataFr
         .withColumn("tiempo", F.explode(F.array("gap_start", "gap_end")))
     )
     return (
-        polls.join(materialize(edges, "gaps"), ["collector", "tiempo"])
+        polls.distinct()
+        .join(edges, ["collector", "tiempo"])
         .select(*gap, "tiempo", F.explode_outer("uuids").alias("uuid"))
         .groupBy(*gap, "uuid")
         .agg(

@@ -61,15 +61,15 @@ def find_repeats(files: DataFrame) -> DataFrame:
     )
     fingerprints = materialize(fingerprints, "fingerprints")
 
-    def shared(key: str, count_as: str, fact: Column) -> DataFrame:
-        groups = fingerprints.groupBy(key).agg(F.count("*").alias("n"), fact)
-        return groups.where("n > 1").withColumn(count_as, F.col("n"))
+    def with_group(rows: DataFrame, key: str, size: str, fact: Column) -> DataFrame:
+        groups = fingerprints.groupBy(key).agg(F.count("*").alias("n"), fact).where("n > 1")
+        return salted_lookup(rows, groups.withColumn(size, F.col("n")), [key], counts=groups)
 
     conflict = (F.min("digest") != F.max("digest")).alias("name_conflict")
     original = F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original_path")
-    named = salted_lookup(fingerprints, shared("name", "same_name", conflict), ["name"])
+    named = with_group(fingerprints, "name", "same_name", conflict)
     return (
-        salted_lookup(named, shared("digest", "same_text", original), ["digest"])
+        with_group(named, "digest", "same_text", original)
         .where("same_name > 1 OR same_text > 1")
         .fillna({"same_name": 1, "same_text": 1, "name_conflict": False})
         .withColumn("original_path", F.coalesce("original_path", "file_path"))

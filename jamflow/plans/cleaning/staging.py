@@ -32,30 +32,21 @@ class StagingArea:
         Of the snapshots with one name only the last to arrive stays, in whatever order they are
         loaded. The ledger is written last: after a stop, the same files are simply staged again.
         """
-        unseen = self._unseen(files.where(in_tree("file_path")))
-        if unseen is None:
-            return
-        documents = read_json_documents(unseen, typed_parser(jam_struct(LIFETIME_KEYS)))
+        files = files.where(in_tree("file_path"))
+        seen = self.ledger.read() if self.ledger.exists() else None
+        if seen is not None:
+            files = without_keys_in(files, seen, _ARRIVAL)
+            earliest = files.agg(F.min("modified_at").cast("string")).first()[0]
+            if earliest is None:
+                return
+            # A join cannot keep the scan from opening old files, but a bound on their time can.
+            files = files.where(F.col("modified_at") >= earliest)
+        documents = read_json_documents(files, typed_parser(jam_struct(LIFETIME_KEYS)))
         name = file_name("file_path").alias("file_name")
         parsed = materialize(documents.select(name, *_ARRIVAL, "status", "snapshot.jams"), "load")
-        entries = parsed.drop("jams")
-        staying = with_keys_in(parsed, self._last_of_each_name(entries), _ARRIVAL)
+        staying = _last_of_their_names(parsed, seen)
         self.sightings.upsert(_flatten(staying), cleared=staying)
-        self.ledger.append(entries)
-
-    def _unseen(self, files: DataFrame) -> DataFrame | None:
-        if not self.ledger.exists():
-            return files
-        unseen = without_keys_in(files, self.ledger.read(), _ARRIVAL)
-        # A join cannot keep the scan from opening old files, but a bound on their time can.
-        earliest = unseen.agg(F.min("modified_at").cast("string")).first()[0]
-        return None if earliest is None else unseen.where(F.col("modified_at") >= earliest)
-
-    def _last_of_each_name(self, entries: DataFrame) -> DataFrame:
-        if self.ledger.exists():
-            entries = entries.unionByName(with_keys_in(self.ledger.read(), entries, ["file_name"]))
-        snapshots = entries.where(F.col("status") == OK).groupBy("file_name")
-        return snapshots.agg(F.max(F.struct(*_ARRIVAL)).alias("last")).select("last.*")
+        self.ledger.append(parsed.drop("jams"))
 
 
 def stage_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +62,16 @@ def stage_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.sightings.read()
 
 
+def _last_of_their_names(parsed: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The snapshots of a load that no namesake follows, in this load or in an earlier one."""
+    rivals = parsed.drop("jams")
+    if seen is not None:
+        rivals = rivals.unionByName(with_keys_in(seen, parsed, ["file_name"]))
+    last = F.max(F.struct(*_ARRIVAL)).alias("last")
+    winners = rivals.where(F.col("status") == OK).groupBy("file_name").agg(last).select("last.*")
+    return with_keys_in(parsed, winners, _ARRIVAL)
+
+
 def _flatten(files: DataFrame) -> DataFrame:
     jams = stamp_snapshot(files).select("*", F.posexplode("jams").alias("pos", "jam"))
     place = ("file_name", "pos", "file_path", "time")

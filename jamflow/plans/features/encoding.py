@@ -20,11 +20,8 @@ from jamflow.sources.tables import load_table
 
 def encode_as_codes(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
     """Add a dense code ``<column>num`` per column, and write its table to ``output/<column>``."""
-    encoded = df
-    for column in columns:
-        codes = write_parquet(code_table(df, column), f"{output}/{column}")
-        encoded = join_dictionary(encoded, codes, column)
-    return encoded
+    codes = {name: write_parquet(code_table(df, name), f"{output}/{name}") for name in columns}
+    return join_dictionary(df, codes)
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:

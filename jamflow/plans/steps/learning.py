@@ -81,7 +81,7 @@ def distinct_end_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sightings_with_street_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting with the integer code of its street."""
     streets = load_table(spark, data_dir, "jam_sightings").select("snapshot_id", "pos", "street")
-    return encoding.join_dictionary(streets, encoding.code_table(streets, "street"), "street")
+    return encoding.join_dictionary(streets, {"street": encoding.code_table(streets, "street")})
 
 
 def sightings_with_city_slots(spark: SparkSession, data_dir: str) -> DataFrame:

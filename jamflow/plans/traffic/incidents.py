@@ -8,7 +8,7 @@ from jamflow.functions.times import epoch_micros
 from jamflow.functions.values import all_of, is_finite
 from jamflow.operators.graphs import connected_components, trace_roots
 from jamflow.operators.intervals import least_covering, overlap_links, starts_within
-from jamflow.operators.joins import salted_lookup
+from jamflow.operators.joins import key_counts, salted_lookup
 from jamflow.plans import sql
 from jamflow.schemas import ENDPOINTS, TIME_BOUNDS
 from jamflow.scratch import materialize
@@ -19,6 +19,9 @@ _CUBE = ("cube_0", "cube_1", "cube_2")
 # With cubes four radii wide, the surroundings of a point touch about three of them.
 _RADII_PER_CUBE = 4
 
+# Linked jams mostly lie in the same square degree and follow each other closely in time.
+_NEAR = "struct(floor(x), floor(y), at) AS near"
+
 
 def find_neighbours(lifetimes: DataFrame, radius_metres: float = 300) -> DataFrame:
     """Every two jams that were alive together with their heads at most ``radius_metres`` apart.
@@ -61,7 +64,8 @@ def find_clusters(lifetimes: DataFrame) -> DataFrame:
     jams = lifetimes.where(_is_located() & (F.col("tiempo_min") <= F.col("tiempo_max")))
     both_ends = F.expr("stack(2, x1, y1, x2, y2) AS (x, y)")
     ends = _with_span(jams).select("uuid", "first", "last", both_ends)
-    components = connected_components(overlap_links(ends, ["x", "y"], "uuid"))
+    links = overlap_links(ends, ["x", "y"], "uuid")
+    components = connected_components(links.selectExpr("a", "b", _NEAR))
     members = jams.select("uuid", *TIME_BOUNDS).join(
         components.withColumnRenamed("node", "uuid"), "uuid", "left"
     )
@@ -74,7 +78,7 @@ def find_clusters(lifetimes: DataFrame) -> DataFrame:
         F.min("tiempo_min").alias("cluster_start"),
         F.max("tiempo_max").alias("cluster_end"),
     )
-    together = salted_lookup(linked.select("uuid", "component"), clusters, ["component"])
+    together = salted_lookup(linked.select("uuid", "component"), clusters, ["component"], clusters)
     unlinked = members.where(F.col("component").isNull())
     alone = unlinked.select("uuid", "uuid", F.lit(1), *TIME_BOUNDS)
     return together.drop("component").union(alone)
@@ -97,13 +101,14 @@ def trace_spillback(lifetimes: DataFrame) -> DataFrame:
         "x1 AS x", "y1 AS y", "first + 1 AS first", "last", "struct(-first, uuid) AS candidate"
     )
     links = least_covering(heads, tails, ["x", "y"], "candidate").selectExpr(
-        "uuid AS node", "candidate.uuid AS parent"
+        "uuid AS node", "candidate.uuid AS parent", _NEAR
     )
     links = materialize(links, "parents")
     descendants = trace_roots(links.where(F.col("parent").isNotNull()))
-    trees = descendants.groupBy("root").agg(F.count("*").alias("n"), F.count("*").alias("others"))
-    roots = links.where(F.col("parent").isNull()).selectExpr("*", "node AS root", "0L AS depth")
-    return salted_lookup(descendants.unionByName(roots), trees, ["root"]).selectExpr(
+    trees = key_counts(descendants, ["root"]).withColumn("others", F.col("n"))
+    orphans = links.where(F.col("parent").isNull())
+    roots = orphans.selectExpr("node", "parent", "node AS root", "0L AS depth")
+    return salted_lookup(descendants.unionByName(roots), trees, ["root"], counts=trees).selectExpr(
         "node AS uuid",
         "parent AS parent_uuid",
         "root AS root_uuid",

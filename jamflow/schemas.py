@@ -28,7 +28,7 @@ CLOSURE_LEVEL = 5
 TIME_KEY = "tiempo "
 
 # Snapshot keys that describe the poll rather than the jams.
-ENVELOPE_KEYS = ("alerts", "users", "startTime", "endTime", "startTimeMillis", "endTimeMillis")
+ENVELOPE_KEYS = ("alerts", "endTimeMillis", "startTimeMillis", "startTime", "endTime", "users")
 
 # Jam keys that cleaning removes.
 UNWANTED_JAM_KEYS = (

@@ -94,7 +94,12 @@ class VersionedTable:
         return [commit.folder for commit in self._commits() if commit not in current]
 
     def _add(self, changes: DataFrame, version: int | None) -> None:
-        reached = self.version()
+        commits = self._commits()
+        reached = commits[-1].version if commits else -1
+        if commits:
+            expected = self.spark.read.parquet(commits[-1].folder).drop(_VERSION).dtypes
+            if changes.dtypes != expected:
+                raise ValueError(f"{self.path} has the columns {expected}, not {changes.dtypes}")
         if version is None or version > reached:
             self._write(changes, reached + 1 if version is None else version, is_full=False)
         else:

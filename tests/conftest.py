@@ -40,8 +40,12 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    """Keep tiny data in several partitions, broadcast nothing unasked, and use a zone with DST."""
+def like_a_cluster(spark, monkeypatch):
+    """Treat tiny data as large: several partitions, hot keys and no automatic broadcasts.
+
+    The session's zone is one with daylight saving time.
+    """
+    monkeypatch.setattr("jamflow.operators.joins.ROWS_PER_SLICE", 3)
     cluster = {
         "spark.sql.shuffle.partitions": "5",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

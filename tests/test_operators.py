@@ -68,13 +68,14 @@ def test_running_total(spark):
     assert [row["total"] for row in totals] == list(accumulate(weight for _, weight in rows))
 
 
-def test_lookup_spreads_hot_keys_and_loses_no_row(spark):
+@pytest.mark.parametrize("unlisted", [7, 0], ids=["hot_key_listed", "hot_key_unlisted"])
+def test_lookup_spreads_hot_keys_and_loses_no_row(spark, unlisted):
     key = "CASE WHEN id % 10 < 7 THEN 0 WHEN id % 10 < 9 THEN id END AS key"
     rows = spark.range(4_000, numPartitions=40).selectExpr(key)
-    table = rows.groupBy("key").agg(F.count("*").alias("n"), F.count("*").alias("size"))
-    joined = salted_lookup(rows, table.where("NOT key <=> 7"), ["key"], rows_per_slice=50)
+    table = rows.groupBy("key").count()
+    joined = salted_lookup(rows, table.where(f"NOT key <=> {unlisted}"), ["key"])
     keys = [row[0] for row in rows.collect()]
-    sizes = {**Counter(keys), 7: None}
+    sizes = {**Counter(keys), unlisted: None}
     assert_same_rows(rows_of(joined), [(key, sizes[key]) for key in keys])
     assert largest_partition(joined) < 1_600
 
@@ -111,7 +112,7 @@ def test_the_draw_depends_on_the_seed_alone(spark):
 def test_codes_and_indicators(spark):
     rows = [(0, "B", "x"), (1, "A", None), (2, None, None), (3, "B", "A")]
     df = spark.createDataFrame(rows, "id int, city string, endnode string")
-    coded = encoding.join_dictionary(df, encoding.code_table(df, "city"), "city")
+    coded = encoding.join_dictionary(df, {"city": encoding.code_table(df, "city")})
     assert [row["citynum"] for row in coded.orderBy("id").collect()] == [1, 0, 2, 1]
 
     places = ["endnode", "city"]
@@ -218,14 +219,15 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark):
     edges = list(pairwise(rng.sample(range(400), 400))) + [(400, leaf) for leaf in range(401, 600)]
     edges += [(rng.randrange(600, 900), rng.randrange(600, 900)) for _ in range(200)]
     rows = [(str(a), str(b), rng.randrange(1_000)) for a, b in edges]
-    labels = graphs.connected_components(spark.createDataFrame(rows, "a string, b string, at long"))
+    labels = graphs.connected_components(spark.createDataFrame(rows, ["a", "b", "near"]))
     found = labels.groupBy("component").agg(F.collect_list(F.col("node").cast("int"))).collect()
     assert {frozenset(members) for _, members in found} == groups_of(edges)
     assert labels.count() == len({node for edge in edges for node in edge})
 
 
-def test_roots_of_deep_and_wide_trees(spark):
+@pytest.mark.parametrize("near", ["node", "hash(node)"])
+def test_roots_of_deep_and_wide_trees(spark, near):
     parents = {node: node - 1 for node in range(1, 300)} | dict.fromkeys(range(301, 400), 300)
     links = spark.createDataFrame(parents.items(), "node int, parent int")
     expected = [(n, p, 0, n) if n < 300 else (n, p, 300, 1) for n, p in parents.items()]
-    assert_same_rows(rows_of(graphs.trace_roots(links)), expected)
+    assert_same_rows(rows_of(graphs.trace_roots(links.withColumn("near", F.expr(near)))), expected)

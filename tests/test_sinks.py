@@ -103,6 +103,13 @@ def test_a_replayed_version_is_applied_once(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
+def test_a_change_with_other_columns_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(pairs(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.append(pairs(spark, ("a", 1)).select("value", "key"))
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), keys=["key"])
     table.replace(pairs(spark, ("a", 1)))
