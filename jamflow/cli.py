@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("jamflow").setLevel(logging.INFO)
     try:
         args.run(build_session(f"jamflow {args.command}"), args)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"jamflow {args.command}: {error}\n")
 
 

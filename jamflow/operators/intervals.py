@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamflow.operators.joins import key_counts, salted_lookup
+from jamflow.operators.joins import SALT, key_counts, salt_hot_keys, salted_lookup
 from jamflow.scratch import materialize
 
 # A slot of scale s is 2**s microseconds long. Scales go in steps of 4 up to 36, about 19 hours.
@@ -19,15 +19,24 @@ _SCALE_STEP = 4
 _LARGEST_SCALE = 36
 _SWEEP_SCALE = 32
 
+# Every starter can match every span of its slot, so slices are much smaller than a lookup's.
+STARTERS_PER_SLICE = 500
+
 
 def starts_within(spans: DataFrame, starters: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each span to the ``starters`` of the same key whose instant ``at`` lies in it."""
+    """Join each span to the ``starters`` of the same key whose instant ``at`` lies in it.
+
+    Where a crowd shares a slot, its many matches are split among tasks.
+    """
     # Slots a step longer than the spans mean a few more comparisons, but far fewer rows to shuffle.
-    scale = _scale(steps_up=1)
+    scale, on = _scale(steps_up=1), [*keys, "scale", "slot"]
     covers, probes = _in_slots(spans, scale), _at_scales_of(spans, scale, starters)
+    if _may_be_crowded(starters, keys):
+        counts, by = key_counts(probes, on), F.hash(*starters.columns)
+        probes, covers, on = salt_hot_keys(probes, covers, on, counts, STARTERS_PER_SLICE, by)
     # Both sides have been multiplied, which size estimates miss; neither may be broadcast on them.
-    joined = covers.hint("merge").join(probes, [*keys, "scale", "slot"])
-    return joined.where(F.col("at").between(F.col("first"), F.col("last"))).drop("scale", "slot")
+    joined = covers.hint("merge").join(probes, on).drop("scale", "slot", SALT)
+    return joined.where(F.col("at").between(F.col("first"), F.col("last")))
 
 
 def least_covering(
@@ -98,6 +107,12 @@ def overlap_links(spans: DataFrame, keys: Sequence[str], node: str) -> DataFrame
     return ties.union(chains).toDF(*keys, "at", "a", "b").where("a <> b")
 
 
+def _may_be_crowded(starters: DataFrame, keys: Sequence[str]) -> bool:
+    """A cheap look at the largest slots: no smaller one can hold more starters than they do."""
+    largest = starters.withColumn("slot", F.shiftright("at", _LARGEST_SCALE))
+    return not key_counts(largest, [*keys, "slot"]).where(F.col("n") > STARTERS_PER_SLICE).isEmpty()
+
+
 def _scale(steps_up: int = 0) -> Column:
     """The largest scale whose slots are no longer than the span, or so many steps above it."""
     highest_bit = F.length(F.bin(F.col("last") - F.col("first") + 1)) - 1

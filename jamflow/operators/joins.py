@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jamflow.functions.values import all_of
 
+SALT = "_salt"
+
 # A key with more rows than this is joined in several slices.
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 10_000
@@ -26,20 +28,42 @@ def salted_lookup(
     """Left-join ``table``, which has one row per key, spreading hot keys over many tasks.
 
     Pass the :func:`key_counts` of ``rows`` as ``counts`` if they are at hand. They may be a column
-    ``n`` of ``table`` itself, which is not returned. The salt is a row's input partition: that
-    separates even identical rows, and unlike a random number it is the same when a task runs again.
+    ``n`` of ``table`` itself, which is not returned.
+    """
+    counts = key_counts(rows, keys) if counts is None else counts
+    rows, table, on = salt_hot_keys(rows, table.drop("n"), keys, counts, ROWS_PER_SLICE)
+    return join_null_safe(rows, table, on, "left").drop(SALT)
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame,
+    rows_per_slice: int,
+    by: Column | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and the columns to join on, with ``SALT`` added if any key is hot.
+
+    The ``rows`` of a hot key are dealt into slices, and ``other`` is copied to each slice. Rows are
+    dealt by the number ``by``, or else by their input partition: that separates even identical
+    rows, and unlike a random number it is the same when a lost task runs again.
     """
-    hot = _hot_keys(key_counts(rows, keys) if counts is None else counts, keys)
-    if hot is None:
-        return join_null_safe(rows, table.drop("n"), keys, "left")
+    slices = F.least(F.ceil(F.col("n") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+    heaviest = counts.where(F.col("n") > rows_per_slice).orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
+    heaviest = heaviest.select(*keys, slices.alias("_slices"))
+    # Collected, so that both sides see the very same keys.
+    if not len(found := heaviest.toArrow()):
+        return rows, other, list(keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, heaviest.schema))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sliced = join_null_safe(side, F.broadcast(hot), keys, "left").fillna({"_slices": 1})
-        return sliced.withColumn("_salt", salt).drop("_slices")
+        sliced = join_null_safe(side, hot, keys, "left").fillna({"_slices": 1})
+        return sliced.withColumn(SALT, salt).drop("_slices")
 
-    spread = salted(rows, F.spark_partition_id() % F.col("_slices"))
-    copied = salted(table.drop("n"), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return join_null_safe(spread, copied, [*keys, "_salt"], "left").drop("_salt")
+    one_slice = F.pmod(F.spark_partition_id() if by is None else by, "_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return salted(rows, one_slice), salted(other, every_slice), [*keys, SALT]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -57,12 +81,3 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return join_null_safe(rows, other.select(*keys), keys, "left_anti")
-
-
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The heaviest keys with their number of slices, collected so that both sides agree on them."""
-    slices = F.least(F.ceil(F.col("n") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
-    heaviest = counts.where(F.col("n") > ROWS_PER_SLICE).orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
-    hot = heaviest.select(*keys, slices.alias("_slices"))
-    found = hot.toArrow()
-    return counts.sparkSession.createDataFrame(found, hot.schema) if len(found) else None

@@ -22,9 +22,7 @@ def with_row_index(
     df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "row_index"
 ) -> DataFrame:
     """Number the rows from 0 in the given order. Tied rows get consecutive numbers."""
-    # Sorting ties by where they came from lets a flood of copies span several partitions.
-    ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
-    return number_rows(ordered.drop("_origin"), name)
+    return number_rows(_sorted(df, order_by), name)
 
 
 def number_rows(ordered: DataFrame, name: str = "row_index") -> DataFrame:
@@ -34,7 +32,8 @@ def number_rows(ordered: DataFrame, name: str = "row_index") -> DataFrame:
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     fixed = checkpoint(ordered.withColumns({"_part": F.spark_partition_id(), name: place}))
-    return fixed.withColumn(name, F.col(name) + _earlier_parts(fixed, F.lit(1))).drop("_part")
+    offset = _of_part(_offsets(fixed, F.lit(1)))
+    return fixed.withColumn(name, F.col(name) + offset).drop("_part")
 
 
 def with_running_total(
@@ -47,13 +46,14 @@ def with_running_total(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    total = F.sum(weight).over(so_far) + _earlier_parts(fixed, F.col(weight))
-    return fixed.withColumn(name, total).drop("_part")
+    offsets = _offsets(fixed, F.col(weight))
+    total = F.sum(weight).over(so_far) + _of_part(offsets)
+    return fixed.repartitionById(len(offsets), "_part").withColumn(name, total).drop("_part")
 
 
 def order_by_snapshot(df: DataFrame, *then_by: ColumnOrName) -> DataFrame:
     """Sort by ``file_name`` as text, in which the month folder plays no part."""
-    return df.orderBy("file_name", *then_by)
+    return _sorted(df, ["file_name", *then_by])
 
 
 def take_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -61,8 +61,19 @@ def take_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFr
     return df.orderBy(*order_by).limit(n)
 
 
-def _earlier_parts(fixed: DataFrame, weight: Column) -> Column:
+def _sorted(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Ties are sorted by where they came from, so that a flood of copies can span partitions."""
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order_by, "_origin").drop("_origin")
+
+
+def _offsets(fixed: DataFrame, weight: Column) -> list[int]:
+    """For each partition, the weight of all partitions before it."""
     totals = dict(fixed.groupBy("_part").agg(F.sum(weight)).collect())
     in_order = (totals.get(part, 0) for part in range(max(totals, default=0)))
-    offsets = json.dumps(list(accumulate(in_order, initial=0)))
-    return F.get(F.from_json(F.lit(offsets), "array<long>"), F.col("_part"))
+    return list(accumulate(in_order, initial=0))
+
+
+def _of_part(values: list[int]) -> Column:
+    """One literal for the whole list, where ``F.lit`` would make an expression of each value."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), "array<long>"), F.col("_part"))

@@ -23,7 +23,7 @@ def find_faults(snapshots: DataFrame) -> DataFrame:
 
     Rules are checked within each row, so only the findings are shuffled to drop repeats.
     """
-    uuids, lines = F.col("uuids"), F.col("lines")
+    uuids = F.col("jams.uuid")
     snapshot_rules = {
         "bad_time": parse_timestamp("tiempo").isNull(),
         "no_jams": uuids.isNull(),
@@ -31,18 +31,19 @@ def find_faults(snapshots: DataFrame) -> DataFrame:
         "no_envelope": ~all_of(F.col(key.lower()).isNotNull() for key in ENVELOPE_KEYS),
     }
 
-    def jam_faults(uuid: Column, pos: Column) -> Column:
+    def jam_faults(jam: Column, place: Column) -> Column:
         rules = {
-            "no_uuid": uuid.isNull(),
-            "repeated_uuid": F.array_position(uuids, uuid) <= pos,
-            "no_line": F.coalesce(F.array_size(F.get(lines, pos)), F.lit(0)) == 0,
+            "no_uuid": jam["uuid"].isNull(),
+            "repeated_uuid": jam["uuid"] == F.get("by_uuid", place - 1)["uuid"],
+            "no_line": F.coalesce(F.array_size(F.get("lines", jam["pos"])), F.lit(0)) == 0,
         }
-        return _broken(rules, pos)
+        return _broken(rules, jam["pos"])
 
-    of_jams = F.coalesce(F.flatten(F.transform(uuids, jam_faults)), F.array())
+    placed = F.transform(uuids, lambda uuid, pos: F.struct(uuid.alias("uuid"), pos.alias("pos")))
+    of_jams = F.coalesce(F.flatten(F.transform("by_uuid", jam_faults)), F.array())
     faults = F.concat(_broken(snapshot_rules, F.lit(NO_POSITION)), of_jams)
     return (
-        snapshots.withColumns({"uuids": F.col("jams.uuid"), "lines": F.col("jams.line")})
+        snapshots.withColumns({"by_uuid": F.sort_array(placed), "lines": F.col("jams.line")})
         .select("snapshot_id", F.inline(faults), "file_name")
         .distinct()
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from jamflow.functions.names import file_name
+from jamflow.functions.names import file_name, in_tree
 from jamflow.operators.cleaning import Cleaned
 from jamflow.operators.columns import collect_names, distinct_names
 from jamflow.operators.ordering import number_rows, order_by_snapshot
@@ -55,7 +55,8 @@ def run_cleaning(
     clean          the complete rows in the columns that are not sparse
     ============== ==============================================================
     """
-    ordered = order_by_snapshot(files.withColumn("file_name", file_name("file_path")), "file_path")
+    named = files.where(in_tree("file_path")).withColumn("file_name", file_name("file_path"))
+    ordered = order_by_snapshot(named, "file_path")
     sightings = number_rows(_flatten(run_pruning(ordered, output, strict)))
     columns = [name for name in sightings.columns if name not in _BOOKKEEPING]
     write_snapshot_csv(sightings, f"{output}/snapshots", "_file", "_pos", columns, regroup=False)

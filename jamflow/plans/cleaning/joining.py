@@ -22,7 +22,7 @@ def join_csv_files(files: DataFrame, output: str) -> tuple[DataFrame, dict[str,
     """Write all records of ``files`` (``file_name``, ``file_text``) as one CSV table, by name.
 
     The table has ``row_index`` and every column that any header names, as text. Missing markers
-    become null, except ``NONE``, which is left for cleaning to judge. Returns the table with each
+    become null, except ``NONE``, which is left to the cleaning job. Returns the table with each
     row's ``file_name``, and the column that holds each header name.
     """
     columns = distinct_names(known_keys_first(csv_header_names(files)), reserved=_BOOKKEEPING)

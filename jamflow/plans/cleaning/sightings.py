@@ -29,7 +29,7 @@ SWEEP_PERCENTS = (1, 2, 5, 10, 20, 50, 100)
 
 
 def data_columns(sightings: DataFrame) -> list[str]:
-    """The columns that cleaning judges: all but those that identify a sighting."""
+    """The columns that cleaning looks at: all but those that identify a sighting."""
     return [name for name in sightings.columns if name not in SIGHTING_ID]
 
 

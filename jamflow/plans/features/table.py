@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamflow.ml import features
-from jamflow.ml.features import FEATURES, is_usable, label_value
+from jamflow.ml.features import FEATURES, label_value
 from jamflow.operators import statistics
 from jamflow.operators.ordering import take_rows
 from jamflow.operators.sampling import split_exact
@@ -32,11 +32,10 @@ def load_examples(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def save_features(lifetimes: DataFrame, output: str) -> DataFrame:
-    """Write the feature table of the usable lifetimes, counting the others in the same pass."""
-    counts = Observation()
-    watched = lifetimes.observe(counts, (F.count("*") - F.count_if(is_usable())).alias("unusable"))
-    table = write_parquet(features.duration_features(watched), output)
-    log.info("Left out %d lifetimes that lack a feature or a time", counts.get["unusable"])
+    """Write the feature table of the usable lifetimes, and log how many others there were."""
+    table = write_parquet(features.duration_features(lifetimes), output)
+    unusable = lifetimes.count() - table.count()
+    log.info("Left out %d lifetimes that lack a feature or a time", unusable)
     return table
 
 

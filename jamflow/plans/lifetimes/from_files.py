@@ -7,52 +7,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from jamflow.functions.columns import named
-from jamflow.functions.geometry import endpoints
-from jamflow.functions.json_text import json_type
 from jamflow.operators.columns import lowercase_columns, select_columns
+from jamflow.operators.inference import kinds_seen, settle_types
 from jamflow.operators.lifetimes import reduce_lifetimes
 from jamflow.plans import sql
 from jamflow.schemas import (
     ENDPOINTS,
     JAM_TYPES,
     LIFETIME_COLUMNS,
-    LIFETIME_HEADER,
     LIFETIME_KEYS,
-    POLYLINE,
     TIME_BOUNDS,
     jam_struct,
 )
-from jamflow.scratch import checkpoint, materialize, scratch_path
+from jamflow.scratch import materialize, scratch_path
 from jamflow.session import using_settings
 from jamflow.sinks.folders import write_csv
 from jamflow.sources.files import scan_globs, select_by_globs, skip_small_files
-from jamflow.sources.snapshots import (
-    OK,
-    line_sightings,
-    read_json_lines,
-    skipped_files,
-    typed_parser,
-)
+from jamflow.sources.snapshots import FILE_ORDER, file_sightings, skipped_files
 from jamflow.sources.tables import load_archive, spread
 
 log = logging.getLogger(__name__)
 
 BLOCK_MB = 1_500
 
-# Of sightings at the same time, the first in this order stands for the jam.
-FILE_ORDER = ("file_path", "line_number", "pos")
-
 # The selection of the street report: all month folders, stray files of January and February,
 # retries and the old layout.
 STREET_GLOBS = ("*/*/*.json", "*/0[12]/*", "*/*/retry/*", "old/*.json")
 STREET_KEYS = ("uuid", "street", "heading", "level")
 
-_RESERVED = ("uuid", "line", "tiempo", "skipped", *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS)
-
-# The kinds of value that a key has held, as bits, and the mixes that are not read as text.
-_NULL, _WHOLE, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
-_TYPE_FOR = {_WHOLE: "long", _FRACTION: "double", _WHOLE | _FRACTION: "double", _BOOLEAN: "boolean"}
+_RESERVED = ("uuid", "line", "tiempo", "skipped", "kinds", *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS)
 
 
 def lifetimes_from_globs(
@@ -87,45 +70,23 @@ def build_lifetimes(
 ) -> DataFrame:
     """One row per jam of a file table: ``keys`` as the files spell them, both times and both ends.
 
-    Each line is a snapshot. Tiny files are skipped, and corrupt ones as a whole. A list of
-    the caller's own is checked: ValueError names a key that cannot be a column or that no jam has.
+    Each line is a snapshot. Tiny files are skipped, and corrupt ones as a whole. Unusual ``keys``
+    are checked: ValueError names one that cannot be a column or that no jam has.
     """
-    if tuple(keys) == LIFETIME_KEYS:
-        sightings = _identified_sightings(files, jam_struct(keys), time_format, strict_types)
-        return select_columns(reduce_lifetimes(sightings, FILE_ORDER), LIFETIME_HEADER)
 
-    chosen = [key for key in keys if key != "uuid"]
-    folded = [*(key.lower() for key in chosen), *_RESERVED]
-    if refused := [key for key in chosen if folded.count(key.lower()) > 1]:
-        raise ValueError(f"Repeated or reserved, so not available as columns: {', '.join(refused)}")
-    # The keys are read as variants, and the kinds of their values are gathered on the way. That
-    # tells whether and as what they occur without parsing the files a second time.
-    jam = StructType([*jam_struct(["uuid"]), *(StructField(key, VariantType()) for key in chosen)])
-    kinds = {f"_kinds_{place}": F.bit_or(_kind(named(key))) for place, key in enumerate(chosen)}
-    sightings = _identified_sightings(files, jam, time_format, strict_types)
-    lifetimes = checkpoint(reduce_lifetimes(sightings, FILE_ORDER, **kinds))
-    found = lifetimes.agg(F.count("*"), *map(F.bit_or, kinds)).first()[1:]
-    typed = {key: _typed(key, seen, strict_types) for key, seen in zip(chosen, found, strict=True)}
-    return select_columns(lifetimes.withColumns(typed), [*keys, *TIME_BOUNDS, *ENDPOINTS])
-
-
-def file_sightings(
-    files: DataFrame, fields: StructType, time_format: str | None = None, strict_types: bool = False
-) -> DataFrame:
-    """The jams of a file table as flat rows of ``fields``, with polylines cut to their ends.
+    def lifetimes_of(fields: StructType, **aggregates: Column) -> DataFrame:
+        sightings = file_sightings(skip_small_files(files), fields, time_format, strict_types)
+        identified = sightings.where(F.col("uuid").isNotNull()).drop("skipped")
+        return reduce_lifetimes(identified, FILE_ORDER, **aggregates)
 
-    A file that is left out gives one row of nulls, in which ``skipped`` says which and why.
-    """
-    jam = StructType([*fields, StructField("line", POLYLINE)])
-    skipped = F.when(F.col("status") != OK, F.struct("file_path", "size_bytes", "status"))
-    parsed = read_json_lines(files, typed_parser(jam, strict_types)).withColumn("skipped", skipped)
-    return line_sightings(parsed, "file_path", "skipped", time_format=time_format).select(
-        "skipped",
-        *FILE_ORDER,
-        "tiempo",
-        *(F.col("jam")[key].alias(key) for key in fields.names),
-        *(value.alias(name) for name, value in endpoints("jam.line").items()),
-    )
+    if tuple(keys) == LIFETIME_KEYS:
+        lifetimes = lifetimes_of(jam_struct(keys))
+    else:
+        chosen = _other_than_uuid(keys)
+        fields = [*jam_struct(["uuid"]), *(StructField(key, VariantType()) for key in chosen)]
+        untyped = lifetimes_of(StructType(fields), kinds=kinds_seen(chosen))
+        lifetimes = settle_types(untyped, chosen, JAM_TYPES, strict_types)
+    return select_columns(lifetimes, [*keys, *TIME_BOUNDS, *ENDPOINTS])
 
 
 def jam_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,31 +107,12 @@ def lifetimes_by_globs(
     return lowercase_columns(write_csv(lifetimes, scratch_path(spark, "lifetimes")))
 
 
-def _identified_sightings(
-    files: DataFrame, fields: StructType, time_format: str | None, strict_types: bool
-) -> DataFrame:
-    sightings = file_sightings(skip_small_files(files), fields, time_format, strict_types)
-    return sightings.where(F.col("uuid").isNotNull()).drop("skipped")
-
-
-def _kind(value: Column) -> Column:
-    kind = json_type(value)
-    return (
-        F.when(value.isNull(), 0)
-        .when(kind == "null", _NULL)
-        .when(kind == "boolean", _BOOLEAN)
-        .when(kind != "number", _TEXT)
-        .when(F.to_json(value).try_cast("long").isNotNull(), _WHOLE)
-        .otherwise(_FRACTION)
-    )
-
-
-def _typed(key: str, kinds: int | None, strict: bool) -> Column:
-    """A variant column in the key's known type, or else the narrowest that holds all its values."""
-    if not kinds:
-        raise ValueError(f"No jam has a key named {key}")
-    target = JAM_TYPES[key].simpleString() if key in JAM_TYPES else _TYPE_FOR.get(kinds & ~_NULL)
-    return (F.variant_get if strict else F.try_variant_get)(named(key), "$", target or "string")
+def _other_than_uuid(keys: Sequence[str]) -> list[str]:
+    chosen = [key for key in keys if key != "uuid"]
+    taken = [*(key.lower() for key in chosen), *_RESERVED]
+    if refused := [key for key in chosen if taken.count(key.lower()) > 1]:
+        raise ValueError(f"Repeated or reserved, so not available as columns: {', '.join(refused)}")
+    return chosen
 
 
 JAM_LIFETIMES_SQL = f"""

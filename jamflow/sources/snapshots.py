@@ -3,22 +3,26 @@
 A file is read either as a *document* (its whole text is one snapshot, pretty-printed or not) or
 as *lines* (each non-blank line is a snapshot). Both readers keep one row per file and add
 ``status``: ``ok``, ``too_small`` or ``corrupt``. One bad line makes the whole file corrupt, which
-Spark's own parse modes cannot express because they judge record by record.
+Spark's own parse modes cannot express because they act record by record.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from jamflow.functions.geometry import endpoints
 from jamflow.functions.json_text import is_object, parse_object, parse_record
 from jamflow.functions.times import parse_timestamp
 from jamflow.operators.columns import with_computed
-from jamflow.schemas import MIN_FILE_BYTES, TIME_KEY
+from jamflow.schemas import MIN_FILE_BYTES, POLYLINE, TIME_KEY
 
 OK, TOO_SMALL, CORRUPT = "ok", "too_small", "corrupt"
 
+# Of sightings at the same time, the first in this order stands for the jam.
+FILE_ORDER = ("file_path", "line_number", "pos")
+
 # Reads a jam without knowing its keys.
 ANY_JAM = MapType(StringType(), VariantType())
 
@@ -116,6 +120,25 @@ def line_sightings(parsed: DataFrame, *carry: str, time_format: str | None = Non
     )
 
 
+def file_sightings(
+    files: DataFrame, fields: StructType, time_format: str | None = None, strict_types: bool = False
+) -> DataFrame:
+    """The jams of a file table as flat rows of ``fields``, with polylines cut to their ends.
+
+    A file that is left out gives one row of nulls, in which ``skipped`` says which and why.
+    """
+    jam = StructType([*fields, StructField("line", POLYLINE)])
+    skipped = F.when(F.col("status") != OK, F.struct("file_path", "size_bytes", "status"))
+    parsed = read_json_lines(files, typed_parser(jam, strict_types)).withColumn("skipped", skipped)
+    return line_sightings(parsed, "file_path", "skipped", time_format=time_format).select(
+        "skipped",
+        *FILE_ORDER,
+        "tiempo",
+        *(F.col("jam")[key].alias(key) for key in fields.names),
+        *(value.alias(name) for name, value in endpoints("jam.line").items()),
+    )
+
+
 def _too_small() -> Column:
     return F.col("size_bytes") < MIN_FILE_BYTES
 

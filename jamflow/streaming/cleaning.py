@@ -22,7 +22,7 @@ class CleaningStream(StreamJob):
     """Appends the complete sightings of each distinct snapshot to the table ``clean``.
 
     The others go to ``quarantine`` with their ``missing_columns``. Only ``time`` and the jam
-    ``fields`` are kept and judged.
+    ``fields`` are kept and checked.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str] = SETTLED_FIELDS):
@@ -36,11 +36,11 @@ class CleaningStream(StreamJob):
         return keep_nested_fields(stamped, self.fields).dropDuplicates(["snapshot_id"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        judged = ("time", *self.fields)
+        checked = ("time", *self.fields)
         with cached(batch):
-            sightings = flatten_records(batch).select(*SIGHTING_ID, *judged)
-            complete = is_complete(sightings, judged)
-            names = F.array([F.when(missing_in(sightings, name), name) for name in judged])
+            sightings = flatten_records(batch).select(*SIGHTING_ID, *checked)
+            complete = is_complete(sightings, checked)
+            names = F.array([F.when(missing_in(sightings, name), name) for name in checked])
             explained = sightings.withColumn("missing_columns", F.array_compact(names))
             self.clean.append(sightings.where(complete), batch_id)
             self.quarantine.append(explained.where(~complete), batch_id)

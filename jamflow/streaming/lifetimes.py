@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamflow.operators.columns import lowercase_columns
 from jamflow.operators.lifetimes import reduce_lifetimes
-from jamflow.plans.lifetimes.from_files import FILE_ORDER, file_sightings
 from jamflow.schemas import LIFETIME_COLUMNS, LIFETIME_KEYS, jam_struct
 from jamflow.scratch import cached, scratch_path
+from jamflow.sources.snapshots import FILE_ORDER, file_sightings
 from jamflow.sources.tables import stream_table, with_file_size
 from jamflow.streaming.job import StreamJob
 

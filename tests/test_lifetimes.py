@@ -79,6 +79,11 @@ def test_unknown_keys_get_the_type_of_their_values(spark):
     ]
 
 
+def test_the_id_alone_is_a_column_list(spark):
+    result = build_lifetimes(file_table(spark, ARCHIVE), ["uuid"])
+    assert (result.columns, result.count()) == (["uuid", *LIFETIME_COLUMNS[-6:]], 3)
+
+
 @pytest.mark.parametrize("keys", [["line"], ["city", "city"], ["speedkmh"], ["street"]])
 def test_impossible_columns_are_refused_before_writing(spark, tmp_path, keys):
     write_files(tmp_path / "2024", ARCHIVE)

@@ -1,4 +1,4 @@
-"""The model jobs, judged on jams they have not learnt from."""
+"""The model jobs, assessed on jams they have not learnt from."""
 
 import logging
 from datetime import timedelta
@@ -140,9 +140,9 @@ def test_backtest_learns_from_the_past_only(spark, medium_dir):
         assert set(rows["uuid"]) == set(usable.loc[months == pd.Timestamp(month), "uuid"])
         assert set(rows["n_train"]) == {len(past)}
         assert set(rows["baseline_seconds"]) == {past.quantile(0.5, interpolation="lower")}
-    judged = result[(result["n_train"] >= 1_000) & (result[LABEL] <= 21_600)]
-    guesses = judged[["predicted_seconds", "baseline_seconds"]]
-    errors = guesses.sub(judged[LABEL], axis=0).abs().sum()
+    assessed = result[(result["n_train"] >= 1_000) & (result[LABEL] <= 21_600)]
+    guesses = assessed[["predicted_seconds", "baseline_seconds"]]
+    errors = guesses.sub(assessed[LABEL], axis=0).abs().sum()
     assert errors["predicted_seconds"] < 0.9 * errors["baseline_seconds"]
 
 

@@ -214,6 +214,14 @@ def test_span_operators_agree_with_trying_every_pair(spark, seed):
     assert len(links) < len(rows)
 
 
+def test_the_matches_of_a_crowd_are_split_among_tasks(spark):
+    crowd = spark.range(120).selectExpr("id", "0 AS key", "5L AS first", "9L AS last")
+    starters = crowd.selectExpr("id AS other", "key", "first AS at")
+    pairs = intervals.starts_within(crowd, starters, ["key"])
+    assert pairs.distinct().count() == pairs.count() == 120**2
+    assert largest_partition(pairs) < 0.4 * 120**2
+
+
 def test_components_of_a_chain_a_hub_and_a_tangle(spark):
     rng = random.Random(0)
     edges = list(pairwise(rng.sample(range(400), 400))) + [(400, leaf) for leaf in range(401, 600)]
