@@ -1,7 +1,7 @@
 """The arithmetic of a small dense network, as tasks apply it to their own rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -52,6 +52,13 @@ class Network:
             layers.append((matrix.reshape(inputs, units), bias))
         return layers
 
+    def blind_to(self, place: int) -> "Network":
+        """A copy that ignores one input, as if that always stood at its mean."""
+        blind = replace(self, weights=self.weights.copy())
+        first_matrix, _ = blind.layers()[0]
+        first_matrix[place] = 0
+        return blind
+
     def standardize(self, features: np.ndarray) -> np.ndarray:
         """Scale raw features with the network's moments."""
         return (features - self.means) / np.maximum(np.sqrt(self.variances), MIN_DEVIATION)

@@ -7,6 +7,7 @@ from jamflow.functions.names import collector, file_name_token
 from jamflow.functions.times import day_of, duration_seconds, parse_timestamp, token_time
 from jamflow.operators.sequences import as_spans, merge_episodes
 from jamflow.plans import sql
+from jamflow.schemas import POLL_SECONDS
 from jamflow.sources.tables import load_table
 
 
@@ -41,7 +42,9 @@ def compare_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_report(load_table(spark, data_dir, "feed_snapshots"))
 
 
-def find_outages(snapshots: DataFrame, max_silence_seconds: int = 450) -> DataFrame:
+def find_outages(
+    snapshots: DataFrame, max_silence_seconds: int = POLL_SECONDS * 3 // 2
+) -> DataFrame:
     """Each silence of a collector beyond one and a half polls, and the jams that it interrupted.
 
     ``jams_before`` stood in the last snapshots before it; ``jams_across`` also in the first after.

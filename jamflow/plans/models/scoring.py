@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamflow.ml.features import LABEL, feature_values, is_usable, label_value
+from jamflow.ml.features import FEATURES, LABEL, feature_values, is_usable, label_value
 from jamflow.ml.network import Network
 from jamflow.ml.scoring import PREDICTION, mean_absolute_error, prediction
 from jamflow.ml.store import all_networks, newest_network
 from jamflow.plans import sql
+from jamflow.plans.features.table import load_examples
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import write_parquet
 from jamflow.sources.tables import load_table
@@ -56,6 +57,27 @@ def evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_networks(load_table(spark, data_dir, "stored_lifetimes"), networks)
 
 
+def weigh_features(examples: DataFrame, network: Network) -> DataFrame:
+    """Per feature, the network's ``mae`` without it and the ``increase`` that is, in one scan."""
+
+    def error_of(variant: Network) -> Column:
+        return F.avg(F.abs(prediction(variant) - F.col(LABEL)))
+
+    blind = F.array([error_of(network.blind_to(place)) for place in range(len(FEATURES))])
+    by_feature = F.map_from_arrays(F.lit(list(FEATURES)), blind).alias("by_feature")
+    return (
+        examples.agg(by_feature, error_of(network).alias("with_all"))
+        .select(F.explode("by_feature").alias("feature", "mae"), "with_all")
+        .selectExpr("feature", "mae", "mae - with_all AS increase")
+    )
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which inputs the newest saved network relies on, and so which gaps in the feed hurt."""
+    _, network = newest_network(load_table(spark, data_dir, "saved_networks"))
+    return weigh_features(load_examples(spark, data_dir), network)
+
+
 SCORE_LIFETIMES_SQL = f"""
 SELECT uuid, (SELECT max(model_id) FROM saved_networks) AS model_id, predicted_seconds,
        {sql.DURATION} AS duracion
@@ -71,3 +93,17 @@ SELECT model_id, CASE WHEN level IS NULL THEN 'all' ELSE 'level' END AS scope,
 FROM ({sql.scored(sql.USABLE, "saved_networks")})
 GROUP BY GROUPING SETS ((model_id, level), (model_id))
 """
+
+# Copy 0 is the network itself. An endless variance makes copy i read its i-th input as the mean.
+_BLIND_COPIES_SQL = f"""(
+    SELECT i AS model_id, means, layers,
+           list_transform(variances, lambda v, j: if(j = i, 'inf'::DOUBLE, v)) AS variances
+    FROM (SELECT *, unnest(range({len(FEATURES) + 1})) AS i FROM {sql.NEWEST_NETWORK}))"""
+
+FEATURE_IMPORTANCE_SQL = f"""
+WITH errors AS MATERIALIZED (
+    SELECT model_id, avg(abs(predicted_seconds - duracion)) AS mae
+    FROM ({sql.scored(sql.USABLE, _BLIND_COPIES_SQL)}) GROUP BY model_id)
+SELECT feature, mae, mae - (SELECT mae FROM errors WHERE model_id = 0) AS increase
+FROM unnest({list(FEATURES)}) WITH ORDINALITY t(feature, model_id) LEFT JOIN errors USING (model_id)
+"""

@@ -1,4 +1,4 @@
-"""How single jams develop from one sighting to the next."""
+"""How single jams develop from one sighting to the next, and how long they last."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from jamflow.operators.cleaning import distinct_sightings
 from jamflow.operators.lifetimes import dedup_by_key
 from jamflow.operators.sequences import as_spans, consecutive_pairs, merge_episodes
 from jamflow.plans import sql
-from jamflow.schemas import SIGHTING_ID, TIME_BOUNDS
+from jamflow.schemas import POLL_SECONDS, SIGHTING_ID, TIME_BOUNDS
 from jamflow.sources.tables import load_table
 
 # A jam that goes unseen for longer than this has ended, even if its id comes back.
@@ -77,6 +77,35 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_transitions(load_table(spark, data_dir, "jam_sightings"))
 
 
+def estimate_survival(lifetimes: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
+    """Per level, the share of jams that outlast each number of ``polls`` (Kaplan and Meier, 1958).
+
+    A jam last seen within a poll of the table's end may well go on. It is ``censored``: at risk for
+    as long as it was watched, but not counted as ``ended``.
+    """
+    timed = lifetimes.where(F.col("tiempo_min") <= F.col("tiempo_max"))
+    table_end = timed.select(F.max("tiempo_max")).scalar()
+    watched = timed.select(
+        "level",
+        F.floor(duration_seconds(*TIME_BOUNDS) / poll_seconds + 0.5).alias("polls"),
+        (duration_seconds("tiempo_max", table_end) < poll_seconds).alias("open"),
+    )
+    of_level = Window.partitionBy("level")
+    at_risk = F.sum(F.col("ended") + F.col("censored")).over(of_level.orderBy(F.desc("polls")))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(of_level.orderBy("polls"))
+    return (
+        watched.groupBy("level", "polls")
+        .agg(F.count_if(~F.col("open")).alias("ended"), F.count_if("open").alias("censored"))
+        .withColumn("at_risk", at_risk)
+        .withColumn("survival", survival)
+    )
+
+
+def duration_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how likely a jam of each level is to last, allowing for those that are not over yet."""
+    return estimate_survival(load_table(spark, data_dir, "stored_lifetimes"))
+
+
 # The distinct timed sightings, each with the number of its episode.
 EPISODE_SIGHTINGS_SQL = f"""
 SELECT *, 1 + count(*) FILTER (step > {EPISODE_GAP_SECONDS})
@@ -113,3 +142,17 @@ SELECT roadtype, from_level, to_level, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY roadtype, from_level) AS share
 FROM steps GROUP BY roadtype, from_level, to_level
 """
+
+DURATION_SURVIVAL_SQL = f"""
+WITH watched AS (
+    SELECT level, floor({sql.DURATION} / 300 + 0.5)::BIGINT AS polls,
+           {sql.seconds("tiempo_max", "max(tiempo_max) OVER ()")} < 300 AS open,
+           count(*) OVER (PARTITION BY level ORDER BY polls DESC) AS at_risk
+    FROM stored_lifetimes WHERE tiempo_min <= tiempo_max),
+steps AS (
+    SELECT level, polls, count(*) FILTER (NOT open) AS ended, count(*) FILTER (open) AS censored,
+           at_risk
+    FROM watched GROUP BY ALL)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY level ORDER BY polls) AS survival
+FROM steps
+"""

@@ -21,6 +21,9 @@ MIN_FILE_BYTES = 50
 # A column is too sparse to keep once this fraction of its cells is missing.
 SPARSE_THRESHOLD = 0.10
 
+# How often a collector asks the feed.
+POLL_SECONDS = 300
+
 # The congestion level that stands for a closed road.
 CLOSURE_LEVEL = 5
 

@@ -50,6 +50,7 @@ STATEMENTS = {
     jams.jam_episodes: jams.JAM_EPISODES_SQL,
     jams.jam_evolution: jams.JAM_EVOLUTION_SQL,
     jams.level_transitions: jams.LEVEL_TRANSITIONS_SQL,
+    jams.duration_survival: jams.DURATION_SURVIVAL_SQL,
     cities.duration_summary: cities.DURATION_SUMMARY_SQL,
     cities.weekly_profile: cities.WEEKLY_PROFILE_SQL,
     cities.concurrent_jams: cities.CONCURRENT_JAMS_SQL,
@@ -63,6 +64,7 @@ STATEMENTS = {
     estimates.approx_frequent_streets: estimates.FREQUENT_STREETS_SQL,
     scoring.score_lifetimes: scoring.SCORE_LIFETIMES_SQL,
     scoring.evaluate_networks: scoring.EVALUATE_NETWORKS_SQL,
+    scoring.feature_importance: scoring.FEATURE_IMPORTANCE_SQL,
     live_lifetimes.stream_lifetimes: from_files.JAM_LIFETIMES_SQL,
     live_cleaning.stream_clean_snapshots: live_cleaning.SETTLED_SIGHTINGS_SQL,
     live_cleaning.stream_null_profile: live_cleaning.DAILY_NULL_PROFILE_SQL,

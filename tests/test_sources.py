@@ -110,6 +110,13 @@ def test_csv_records_agree_with_pythons_writer(spark, tables):
     assert csv_header_names(table) == ["A", "a", "b", 'c,"']
 
 
+def test_huge_csv_cells_are_read_whole(spark):
+    cell = 'a"\n,' * 200_000
+    text = 'a,b\n"' + cell.replace('"', '""') + '",' + "x" * 1_000_000
+    files = frame(spark, "snapshot_csvs", [{"file_name": "f", "file_text": text}])
+    assert csv_records(files, {"a": "a", "b": "b"}).collect() == [("f", 0, cell, "x" * 1_000_000)]
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     write_files(tmp_path, {"t.csv": "roadType,other,uuid\n3.0,x,007\nroad,y,b\n"})
     columns = StructType.fromDDL("uuid string, roadtype double")
