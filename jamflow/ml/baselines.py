@@ -13,7 +13,7 @@ from jamflow.operators.statistics import Moments, cross_products, exact_percenti
 
 
 def median_baseline_loss(split: Split) -> float | None:
-    """The validation error of always predicting the median label of the fit rows."""
+    """The validation error of always predicting the fit rows' median, the lower of two."""
     median = exact_percentiles(split.only(FIT), ["split"], LABEL, {"median": 50}).first()
     error = F.abs(F.col(LABEL) - (median["median"] if median else None))
     return split.only(VALIDATION).agg(F.avg(error)).first()[0]

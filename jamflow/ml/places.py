@@ -6,7 +6,7 @@ each shard the places it has, and a group-by averages what the shards made of th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -107,7 +107,9 @@ def _slots_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"shard": np.full(len(used), shard, np.int32), "slot": used})
 
 
-def _shard_pass(network: Network, optimizer: Adam, recipe: Recipe, epochs: range):
+def _shard_pass(
+    network: Network, optimizer: Adam, recipe: Recipe, epochs: range
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task that scores the incoming model on a shard, then trains it there for ``epochs``."""
 
     def work(packed: pa.Table, vectors: pa.Table) -> pa.Table:

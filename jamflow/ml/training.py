@@ -12,7 +12,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jamflow.functions.columns import ColumnOrName
@@ -74,9 +74,9 @@ class Scale(NamedTuple):
         return [Moments.aggregate(features), F.exp(F.avg(F.ln(F.abs(fit_label))))]
 
     @classmethod
-    def from_values(cls, features: Sequence[str], moments, typical_label) -> "Scale":
+    def from_values(cls, features: Sequence[str], moments: Row, label: float | None) -> "Scale":
         """Read :meth:`aggregates`."""
-        return cls(Moments.from_row(features, moments), typical_label or 1.0)
+        return cls(Moments.from_row(features, moments), label or 1.0)
 
     @classmethod
     def learn(cls, df: DataFrame, features: Sequence[str], fit_label: ColumnOrName) -> "Scale":
@@ -140,11 +140,13 @@ def train(
     rows: int,
     trials: Sequence[Trial],
     key: str = "uuid",
+    keep_history: bool = True,
 ) -> None:
     """Train all ``trials`` side by side, in place.
 
     ``columns`` names the features, then the label, then the fold, all of them finite numbers.
-    ``rows`` is about the number of examples, and ``key`` tells them apart.
+    ``rows`` is about the number of examples, and ``key`` tells them apart. A history costs scoring
+    every row after every epoch.
     """
     count = shard_count(rows)
     schedules = [iter(trial.recipe.passes(math.ceil(rows / count))) for trial in trials]
@@ -158,7 +160,9 @@ def train(
             if not any(item.epochs or item.unscored for item in work):
                 return
             results = _run_pass(shards, work)
-            unscored = [_advance(*outcome) for outcome in zip(trials, work, results, strict=True)]
+            averages = [_advance(*outcome) for outcome in zip(trials, work, results, strict=True)]
+            if keep_history:
+                unscored = averages
 
 
 class LocalFit:
@@ -177,7 +181,9 @@ class LocalFit:
         shuffled = np.random.default_rng([self._recipe.seed, shard, epoch]).permutation(rows)
         return (shuffled[batch] for batch in chunks(len(rows), self._recipe.batch_for(len(rows))))
 
-    def step(self, inputs: np.ndarray, labels: np.ndarray, shift: np.ndarray | None = None):
+    def step(
+        self, inputs: np.ndarray, labels: np.ndarray, shift: np.ndarray | None = None
+    ) -> np.ndarray:
         """Update the weights from one batch; return the error's slope at the first layer's sums."""
         slope = backward(self._layers, forward(self._layers, inputs, shift), labels, self._slopes)
         self._optimizer.update(self.weights, self._gradient, self._recipe.learning_rate)

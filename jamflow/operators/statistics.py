@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jamflow.operators.joins import join_null_safe, salted_lookup
+from jamflow.operators.joins import ROWS_PER_SLICE, join_null_safe, key_counts, salted_lookup
 from jamflow.operators.ordering import with_running_total
 from jamflow.scratch import materialize
 
@@ -71,24 +71,30 @@ def pearson_matrix(df: DataFrame, moments: Moments) -> np.ndarray:
     return _correlations(cross_products(standardize(df, moments), moments.columns))
 
 
-def spearman_matrix(df: DataFrame, moments: Moments, key: str) -> np.ndarray:
-    """:func:`pearson_matrix` of the ranks, where ties share their mean rank. ``key`` is unique.
+def spearman_matrix(df: DataFrame, moments: Moments) -> np.ndarray:
+    """:func:`pearson_matrix` of the ranks, where ties share their mean rank.
 
-    Ranks are worked out once per distinct value, for all columns in one sort.
+    Ranks are worked out once per distinct value, for all columns in one sort. Each column's are
+    stored apart, so the planner sees which are few enough to spare the rows a shuffle.
     """
     columns, n = moments.columns, moments.n
-    values = df.select(key, F.posexplode(F.array(*columns)).alias("variable", "value"))
-    counts = values.groupBy("variable", "value").agg(F.count("*").alias("n"))
+    values = df.select(F.posexplode(F.array(*columns)).alias("variable", "value"))
+    counts = key_counts(values, ["variable", "value"])
     totals = with_running_total(counts, ["variable", "value"], "n", "through")
     last_rank = F.col("through") - F.col("variable").cast("long") * n
-    centred = last_rank - (F.col("n") - 1) / 2 - (n + 1) / 2
-    ranks = materialize(totals.select("variable", "value", "n", centred.alias("rank")), "ranks")
-    by_column = [
-        F.max(F.when(F.col("variable") == index, F.col("rank"))).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    ranked = salted_lookup(values, ranks, ["variable", "value"], counts=ranks)
-    return _correlations(cross_products(ranked.groupBy(key).agg(*by_column), columns))
+    centred = (last_rank - (F.col("n") - 1) / 2 - (n + 1) / 2).alias("rank")
+    ranks = materialize(totals.select("value", "n", centred, "variable"), "ranks", "variable")
+    tied = ranks.where(F.col("n") > ROWS_PER_SLICE).select("variable").distinct().collect()
+    with_hot_values = {row["variable"] for row in tied}
+    ranked, rank_columns = df.select(*columns), [f"{name}_rank" for name in columns]
+    for index, name in enumerate(columns):
+        own = ranks.where(F.col("variable") == index).drop("variable")
+        own = own.toDF(name, "n", rank_columns[index])
+        if index in with_hot_values:
+            ranked = salted_lookup(ranked, own, [name], counts=own)
+        else:
+            ranked = ranked.join(own.drop("n"), name, "left")
+    return _correlations(cross_products(ranked, rank_columns))
 
 
 def exact_percentiles(
@@ -99,8 +105,7 @@ def exact_percentiles(
     No group is sorted or gathered whole. Counts per whole unit show in which unit a place falls,
     and only that unit's distinct values are ranked: at most a million for a time in seconds.
     """
-    counts = df.groupBy(*groups, value).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("unit", F.floor(value))
+    counts = key_counts(df, [*groups, value]).withColumn("unit", F.floor(value))
     group = Window.partitionBy(*groups)
     wanted = F.explode(F.lit(sorted(set(percents.values())))).alias("percent")
     units = (

@@ -39,7 +39,7 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlate(examples: DataFrame) -> DataFrame:
     """The linear and the rank correlation of every two variables of a feature table."""
     moments = feature_moments(examples, sorted(VARIABLES))
-    matrices = pearson_matrix(examples, moments), spearman_matrix(examples, moments, "uuid")
+    matrices = pearson_matrix(examples, moments), spearman_matrix(examples, moments)
     rows = [
         (a, b, moments.n, *(None if math.isnan(m[i, j]) else m[i, j] for m in matrices))
         for (i, a), (j, b) in combinations(enumerate(moments.columns), 2)

@@ -85,7 +85,7 @@ def run_backtest(lifetimes: DataFrame, recipe: Recipe = BACKTEST_RECIPE) -> Data
     if trials:
         last = max(scales)
         known = examples.where(F.col("ended") < last)
-        train(known, [*VARIABLES, "ended"], scales[last].moments.n, trials)
+        train(known, [*VARIABLES, "ended"], scales[last].moments.n, trials, keep_history=False)
 
     def of_month(values: list, kind: str) -> Column:
         return F.get(F.lit(values).cast(f"array<{kind}>"), F.col("place"))

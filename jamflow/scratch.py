@@ -18,13 +18,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table.
 
     Later steps read only the columns they need, and the planner sees the table's real size.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

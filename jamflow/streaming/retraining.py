@@ -54,7 +54,7 @@ class RetrainingStream(StreamJob):
         examples = batch.where("NOT held_out")
         n_train, trial = examples.count(), Trial(self.recipe, current)
         if n_train:
-            train(examples, [*VARIABLES, "held_out"], n_train, [trial])
+            train(examples, [*VARIABLES, "held_out"], n_train, [trial], keep_history=False)
         errors = self._held_out_errors(current, trial.network)
         n_holdout, current_mae, candidate_mae = errors
         published = n_holdout > 0 and candidate_mae < current_mae

@@ -46,6 +46,7 @@ def like_a_cluster(spark, monkeypatch):
     The session's zone is one with daylight saving time.
     """
     monkeypatch.setattr("jamflow.operators.joins.ROWS_PER_SLICE", 3)
+    monkeypatch.setattr("jamflow.operators.statistics.ROWS_PER_SLICE", 30)
     monkeypatch.setattr("jamflow.operators.intervals.STARTERS_PER_SLICE", 3)
     cluster = {
         "spark.sql.shuffle.partitions": "5",

@@ -130,7 +130,7 @@ def test_standardizing_uses_the_population_deviation(spark):
 def test_a_constant_column_has_no_correlation_and_one_bin(spark):
     df = spark.range(9).selectExpr("id", "double(id) AS a", "exp(id) AS b", "0.1D AS c")
     moments = feature_moments(df, ["a", "b", "c"])
-    pearson, spearman = pearson_matrix(df, moments), spearman_matrix(df, moments, "id")
+    pearson, spearman = pearson_matrix(df, moments), spearman_matrix(df, moments)
     assert pearson[0, 1] < 0.8 and spearman[0, 1] == pytest.approx(1)
     assert np.isnan(pearson[2]).all() and np.isnan(spearman[2]).all()
     panels = distributions.pairwise_histogram(df, moments).where("variable_b = 'c'")
