@@ -1,6 +1,6 @@
 """Congestion by city: how long, when, how much at once, and where."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamflow.functions.times import duration_seconds, exact_seconds, slot_start, time_slot
@@ -75,26 +75,29 @@ def hourly_concurrency(lifetimes: DataFrame) -> DataFrame:
     """
     hours = _sweep_hours(lifetimes.where(F.col("tiempo_min") <= F.col("tiempo_max")))
     history = Window.partitionBy("city").orderBy("hour")
-    carried_out = F.sum(F.col("begun") - F.col("ended")).over(history)
-    last_quiet_hour = F.when(carried_out > 0, F.lead("hour").over(history) - 1)
-
-    def if_eventful(value: Column, otherwise: Column | int = 0) -> Column:
-        return F.when(F.col("covered") == F.col("hour"), value).otherwise(otherwise)
-
-    remaining = F.col("remaining")
-    carried_in = remaining - F.col("begun") + F.col("ended")
-    return (
-        hours.withColumns({"remaining": carried_out, "until": F.coalesce(last_quiet_hour, "hour")})
-        .withColumn("covered", F.explode(F.sequence("hour", "until")))
-        .select(
-            "city",
-            slot_start("covered", _HOUR).alias("hour_start"),
-            if_eventful(remaining + F.col("ended"), remaining).alias("alive"),
-            if_eventful(F.col("begun")).alias("begun"),
-            if_eventful(F.col("ended")).alias("ended"),
-            if_eventful(carried_in + F.col("rise"), remaining).alias("peak"),
-        )
+    hours = hours.select(
+        "*",
+        F.sum(F.col("begun") - F.col("ended")).over(history).alias("remaining"),
+        F.lead("hour").over(history).alias("next_hour"),
+    )
+    eventful = hours.selectExpr(
+        "city",
+        "hour",
+        "remaining + ended AS alive",
+        "begun",
+        "ended",
+        "remaining + ended - begun + rise AS peak",
+    )
+    quiet = hours.where("remaining > 0 AND next_hour > hour + 1").selectExpr(
+        "city",
+        "explode(sequence(hour + 1, next_hour - 1)) AS hour",
+        "remaining AS alive",
+        "0 AS begun",
+        "0 AS ended",
+        "remaining AS peak",
     )
+    hour_start = slot_start("hour", _HOUR).alias("hour_start")
+    return eventful.unionByName(quiet).select("city", hour_start, "alive", "begun", "ended", "peak")
 
 
 def concurrent_jams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def top_end_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sweep_hours(lifetimes: DataFrame) -> DataFrame:
-    """The hours with an event, and how far the count of jams ever ``rise``s above their start."""
+    """The hours with an event, each with the greatest ``rise`` in live jams since its start."""
     events = F.expr("stack(2, tiempo_min, 1, 0, tiempo_max, 0, 1)").alias("at", "begun", "ended")
     totals = [F.sum(name).alias(name) for name in ("begun", "ended")]
     in_hour = Window.partitionBy("city", "hour").orderBy("at")

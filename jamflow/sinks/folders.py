@@ -15,6 +15,9 @@ from jamflow.sources.csv_files import CSV_DIALECT, read_csv
 # Snapshot output has a folder per day. One per snapshot would mean millions of tiny files.
 DAY_FOLDER = "capture_day"
 
+# Restarts depend on the _SUCCESS file, which some clusters switch off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _CSV_OPTIONS = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # What Spark leaves at the top of an output folder, finished or not.
@@ -116,4 +119,4 @@ def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
     is_output = filesystem.matching(spark, path, _OUTPUT_MARKS)
     if not is_output and filesystem.matching(spark, path, "*"):
         raise FileExistsError(f"{path} holds files that are not earlier output")
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return df.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jamflow import filesystem
 from jamflow.operators.joins import with_keys_in, without_keys_in
+from jamflow.sinks.folders import MARK_SUCCESS
 
 _VERSION, _CLEARED = "_version", "_cleared"
 
@@ -108,7 +109,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
         name = f"v{version:010d}-{'full' if is_full else 'part'}-{uuid4().hex[:8]}"
-        rows.withColumn(_VERSION, F.lit(version).cast("long")).write.parquet(f"{self.path}/{name}")
+        stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        stamped.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{name}")
 
     def _scan(self, folders: list[str], only: DataFrame | None) -> DataFrame:
         rows = self.spark.read.parquet(*folders)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from jamflow import filesystem
 from jamflow.session import using_settings
 from jamflow.sinks.versioned import VersionedTable
 
@@ -29,6 +30,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -44,11 +46,15 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new data every ``interval``; without one, stop after what has arrived so far."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if any(t.exists() for t in self._tables) and not filesystem.exists(self.spark, checkpoint):
+            # Batch ids would start again at 0, and the tables would take new batches for replays.
+            raise FileExistsError(f"{self.folder} has tables but no checkpoint; use a new folder")
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = (
             self.changes(arrivals)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self.commit)
             .trigger(**trigger)
         )
@@ -69,4 +75,5 @@ class StreamJob(ABC):
         return {key: value for key, value in settings.items() if not self.spark.conf.get(key, None)}
 
     def _table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", keys)
+        self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", keys))
+        return self._tables[-1]

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from jamflow.functions.times import exact_seconds, slot_start, time_slot
 from jamflow.functions.values import finite_or_null
+from jamflow.operators.joins import with_keys_in
 from jamflow.operators.sequences import as_spans, merge_episodes
 from jamflow.plans import sql
 from jamflow.plans.traffic.jams import EPISODE_GAP_SECONDS, EPISODE_SIGHTINGS_SQL
 from jamflow.schemas import SIGHTING_ID, TIME_BOUNDS
-from jamflow.scratch import scratch_path
+from jamflow.scratch import cached, scratch_path
 from jamflow.sources.tables import stream_table
 from jamflow.streaming.job import StreamJob
 
@@ -60,8 +61,9 @@ class EpisodeStream(StreamJob):
     """Keeps each jam's unbroken episodes in the table ``episodes``.
 
     Spark's session windows emit an episode only once a watermark has closed it. Here the table is
-    the state: a batch is merged with the episodes of the jams it touches and replaces them, so a
-    late sighting can extend an episode or join two.
+    the state: a batch is merged with the episodes it can reach and replaces them, so a late
+    sighting can extend an episode or join two. A stored ``last_slot`` lets the scan skip the files
+    that hold only older episodes.
     """
 
     def __init__(
@@ -69,24 +71,33 @@ class EpisodeStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self.max_gap_seconds = max_gap_seconds
-        self.episodes = self._table("episodes", keys=["uuid"])
+        self.episodes = self._table("episodes", keys=["uuid", "tiempo_min"])
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         timed = arrivals.dropna(subset=["uuid", "tiempo"])
         return as_spans(timed.selectExpr("uuid", "tiempo", "level AS peak_level"))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        if self.episodes.exists():
-            batch = batch.unionByName(self.episodes.read(only=batch.select("uuid").distinct()))
-        merged = merge_episodes(batch, "uuid", self.max_gap_seconds, peak_level=F.max)
-        self.episodes.upsert(merged.select("uuid", *TIME_BOUNDS, "peak_level"), batch_id)
+        if not self.episodes.exists():
+            self.episodes.upsert(self._merge(batch), batch_id)
+            return
+        with cached(self._merge(batch)) as arrived:
+            reach = arrived.agg(time_slot(F.min("tiempo_min"), self.max_gap_seconds) - 1).first()[0]
+            recent = self.episodes.read().where(F.col("last_slot") >= reach)
+            known = with_keys_in(recent, arrived, ["uuid"])
+            self.episodes.upsert(self._merge(arrived.union(known)), batch_id, cleared=known)
 
     def result(self) -> DataFrame:
         """The episodes. Whether one is ``ongoing`` changes as time passes, so it is not stored."""
-        episodes = self.episodes.read()
+        episodes = self.episodes.read().drop("last_slot")
         silence = exact_seconds("tiempo_max", episodes.select(F.max("tiempo_max")).scalar())
         return episodes.withColumn("ongoing", silence <= self.max_gap_seconds)
 
+    def _merge(self, spans: DataFrame) -> DataFrame:
+        episodes = merge_episodes(spans, "uuid", self.max_gap_seconds, peak_level=F.max)
+        last_slot = time_slot("tiempo_max", self.max_gap_seconds).alias("last_slot")
+        return episodes.select("uuid", *TIME_BOUNDS, "peak_level", last_slot)
+
 
 def stream_jam_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sightings into each jam's episodes, and tell which are still going on."""

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jamflow.scratch import checkpoint, materialize, scratch_path
+from jamflow.session import using_settings
 from jamflow.sinks import folders
 from jamflow.sinks.versioned import VersionedTable
 from tests.compare import csv_parts, csv_rows, rows_of
@@ -103,6 +104,13 @@ def test_a_replayed_version_is_applied_once(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
+def test_commits_count_where_success_markers_are_switched_off(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    with using_settings(spark, dict.fromkeys(folders.MARK_SUCCESS, "false")):
+        table.append(pairs(spark, ("a", 1)))
+    assert table.exists()
+
+
 def test_a_change_with_other_columns_is_refused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.append(pairs(spark, ("a", 1)))

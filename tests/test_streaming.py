@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -88,6 +89,32 @@ def test_a_late_file_corrects_a_lifetime_and_bad_files_are_recorded(spark, tmp_p
     assert rows_of(job.skipped.read()) == skipped
 
 
+def test_a_late_sighting_joins_two_episodes_across_a_compaction(spark, tmp_path):
+    inbox = tmp_path / "jam_sightings.parquet"
+    inbox.mkdir()
+    job = traffic.EpisodeStream(spark, f"{tmp_path}/job")
+    job.episodes = replace(job.episodes, compact_after=2)
+
+    def episodes_after(uuid, second):
+        table = arrow_table("jam_sightings", [{"uuid": uuid, "tiempo": at(second)}])
+        pq.write_table(table, inbox / f"{second}.parquet")
+        result = job.catch_up(stream_table(spark, str(tmp_path), "jam_sightings"))
+        return rows_of(result.where("uuid = 'a'").select("tiempo_min", "tiempo_max", "ongoing"))
+
+    assert episodes_after("a", 0) == [(at(0), at(0), True)]
+    assert episodes_after("a", 3_600) == [(at(0), at(0), False), (at(3_600), at(3_600), True)]
+    assert episodes_after("b", 5_401) == [(at(0), at(0), False), (at(3_600), at(3_600), False)]
+    assert job.episodes.obsolete_folders()
+    assert episodes_after("a", 1_800) == [(at(0), at(3_600), False)]
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, small_dir, tmp_path):
+    job = cleaning.NullProfileStream(spark, str(tmp_path))
+    job.profile.replace(spark.range(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        job.start(stream_table(spark, small_dir, "jam_sightings"))
+
+
 def test_quarantine_names_the_missing_columns(spark, tmp_path):
     jams = [{"uuid": "a", "city": "A"}, {"uuid": "b", "city": "NONE"}, None]
     rows = [{"snapshot_id": 1, "file_name": "c000_now.json", "jams": jams}]
