@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jamflow.operators.joins import key_counts, salted_lookup, with_keys_in
 from jamflow.scratch import materialize
 from jamflow.shipping import ship_with_tasks
 
@@ -57,41 +58,52 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``parent`` to the end, giving its ``root`` and ``depth`` as well.
 
     ``links`` has one row for each node that has a parent. A node first climbs as far as its block
-    reaches. In every pass it then jumps on to where that ancestor has got, until it has arrived.
+    reaches. Only the ancestors at which nodes got stuck are followed further, once for them all.
     """
     links = links.select("node", "parent", "near")
     schema = links.selectExpr("node", "parent", "parent AS root", "1L AS depth").schema
     pointers = materialize(_map_blocks(links, _climb, schema), "pointers")
-    inner = pointers.selectExpr("node AS root", "false AS arrived")
-    moved = pointers.join(inner, "root", "left").fillna({"arrived": True})
-    finished = []
+    stops = key_counts(pointers, ["root"])
+    relays = with_keys_in(pointers, stops.selectExpr("root AS node"), ["node"])
+    relays = materialize(relays, "relays")
+    if relays.isEmpty():
+        return pointers
+    onward = _onward(_follow_to_the_end(relays))
+    return _move_on(salted_lookup(pointers, onward, ["root"], counts=stops)).drop("moved")
+
+
+def _follow_to_the_end(pointers: DataFrame) -> DataFrame:
+    """Pointer jumping: each node moves on to where its ancestor points, until none moves.
+
+    Both sides shuffle only for these joins, so adaptive execution can split a popular ancestor.
+    """
     for _ in range(_MAX_PASSES):
-        moved = materialize(moved, "pointers")
-        pointers = reduce(DataFrame.unionByName, [*finished, moved])
-        finished.append(moved.where("arrived"))
-        moved = moved.where("NOT arrived")
-        if moved.isEmpty():
-            return pointers.select(schema.names)
+        onward = _onward(pointers)
         for _ in range(_JUMPS_PER_PASS):
-            moved = _jump(moved, pointers)
+            pointers = _move_on(pointers.join(onward, "root", "left"))
+        pointers = materialize(pointers, "relays")
+        if pointers.where("moved").isEmpty():
+            return pointers
     raise ValueError("The parent links form a cycle")
 
 
-def _jump(moving: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Both sides shuffle only for this join, so adaptive execution splits a popular ancestor."""
-    onward = pointers.selectExpr("node AS root", "struct(root, depth, arrived) AS onward")
-    return moving.join(onward, "root", "left").selectExpr(
+def _onward(pointers: DataFrame) -> DataFrame:
+    return pointers.selectExpr("node AS root", "struct(root, depth) AS onward")
+
+
+def _move_on(joined: DataFrame) -> DataFrame:
+    return joined.selectExpr(
         "node",
         "parent",
         "coalesce(onward.root, root) AS root",
         "depth + coalesce(onward.depth, 0) AS depth",
-        "coalesce(onward.arrived, true) AS arrived",
+        "onward IS NOT NULL AS moved",
     )
 
 
 def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:
     merged = later.selectExpr("node AS component", "component AS merged")
-    renamed = earlier.join(merged, "component", "left")
+    renamed = salted_lookup(earlier, merged, ["component"])
     return renamed.selectExpr("node", "coalesce(merged, component) AS component")
 
 

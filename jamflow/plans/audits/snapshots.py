@@ -12,8 +12,8 @@ from jamflow.operators.nesting import NO_POSITION
 from jamflow.plans import sql
 from jamflow.schemas import ENVELOPE_KEYS
 from jamflow.scratch import scratch_path
-from jamflow.sinks.folders import write_parquet
-from jamflow.sources.tables import load_table
+from jamflow.sinks.folders import write_csv, write_parquet
+from jamflow.sources.tables import load_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,12 @@ def find_faults(snapshots: DataFrame) -> DataFrame:
 
 
 def run_validation(snapshots: DataFrame, output: str) -> DataFrame:
-    """Write :func:`find_faults` to ``output`` and log the count per rule."""
-    findings = write_parquet(find_faults(snapshots), output)
-    for rule, count in sorted(findings.groupBy("rule").count().collect()):
+    """Write :func:`find_faults` to ``output/findings`` and their numbers to ``output/per_rule``."""
+    findings = write_parquet(find_faults(snapshots), f"{output}/findings")
+    counts = sorted(findings.groupBy("rule").count().collect())
+    report = small_table(snapshots.sparkSession, counts, "rule string, findings long")
+    write_csv(report, f"{output}/per_rule")
+    for rule, count in counts:
         log.info("%s: %d findings", rule, count)
     return findings
 

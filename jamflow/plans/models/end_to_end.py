@@ -24,15 +24,15 @@ def run_chain(snapshots: DataFrame, output: str, recipe: Recipe = CHAIN_RECIPE)
     """Go from parsed snapshots to a prediction for every usable jam.
 
     The stages write ``lifetimes`` (CSV), ``features``, ``history`` with ``network``, and
-    ``predictions`` under ``output``, each from the files of the one before. A second call takes up
-    the work at the first stage that did not finish, so other snapshots need another ``output``.
+    ``predictions`` with ``errors`` under ``output``, each from the files of the last. A second
+    call starts at the first stage that did not finish, so other snapshots need another ``output``.
     """
     spark = snapshots.sparkSession
-    stages = [f"{output}/{name}" for name in ("lifetimes", "features", "network", "predictions")]
-    lifetimes, features, network, predictions = stages
+    stages = [f"{output}/{name}" for name in ("lifetimes", "features", "network", "errors")]
+    lifetimes, features, network, _ = stages
     pending = list(dropwhile(lambda stage: is_finished(spark, stage), stages))
     if not pending:
-        return spark.read.parquet(predictions)
+        return spark.read.parquet(f"{output}/predictions")
     if lifetimes in pending:
         write_lifetimes_csv(snapshot_lifetimes(snapshots), lifetimes)
     if features in pending:

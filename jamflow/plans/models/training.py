@@ -97,10 +97,13 @@ def duration_model_with_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_predictions(scored: DataFrame, output: str) -> DataFrame:
-    """Write ``output/predictions`` and log the mean absolute error of each split."""
+    """Write ``output/predictions`` and, to ``output/errors``, each split's mean absolute error."""
     predictions = scored.select("uuid", "split", LABEL, PREDICTION)
     table = write_parquet(predictions, f"{output}/predictions")
-    for row in sorted(mean_absolute_error(table, "split").collect()):
+    errors = sorted(mean_absolute_error(table, "split").collect())
+    schema = "split string, n long, mae double, mean_error double"
+    write_csv(small_table(scored.sparkSession, errors, schema), f"{output}/errors")
+    for row in errors:
         log.info("%s: mean absolute error %.1f s over %d jams", row["split"], row["mae"], row["n"])
     return table
 

@@ -1,6 +1,7 @@
 """The shared session and data folders."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -24,16 +25,16 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "jamflow-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    # Started from an empty folder, Python workers cannot import jamflow, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("jamflow-tests", local)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

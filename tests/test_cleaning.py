@@ -128,6 +128,8 @@ def test_validation_reports_each_rule(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "jamflow"):
         run_validation(frame(spark, "feed_snapshots", rows), str(tmp_path))
     assert {"no_line: 3 findings", "repeated_uuid: 1 findings"} <= set(caplog.messages)
+    counts = {row["rule"]: int(row["findings"]) for row in csv_rows(tmp_path / "per_rule")}
+    assert sum(counts.values()) == spark.read.parquet(f"{tmp_path}/findings").count() == 7
 
 
 def test_staging_ignores_load_order_repeats_and_stops(spark, awkward_dir, tmp_path, monkeypatch):

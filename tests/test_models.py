@@ -195,6 +195,9 @@ def test_the_chain_takes_up_work_where_it_stopped(spark, medium_dir, tmp_path, m
 
     assert error_beside_median(predictions) < 0.95
     assert len(csv_rows(tmp_path / "history")) == 100
+    assert [row["split"] for row in csv_rows(tmp_path / "errors")] == ["fit", "test", "validation"]
+    monkeypatch.setattr(end_to_end, "save_predictions", stop)
+    assert rows_of(end_to_end.run_chain(snapshots, str(tmp_path))) == rows_of(predictions)
     times = {row["uuid"]: row for row in csv_rows(tmp_path / "lifetimes")}
     for uuid, seconds in predictions.select("uuid", LABEL).collect():
         span = pd.Timestamp(times[uuid]["tiempo_max"]) - pd.Timestamp(times[uuid]["tiempo_min"])

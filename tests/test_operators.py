@@ -21,6 +21,7 @@ from jamflow.operators.statistics import (
     spearman_matrix,
     standardize,
 )
+from jamflow.session import using_settings
 from tests.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -222,7 +223,13 @@ def test_the_matches_of_a_crowd_are_split_among_tasks(spark):
     assert largest_partition(pairs) < 0.4 * 120**2
 
 
-def test_components_of_a_chain_a_hub_and_a_tangle(spark):
+@pytest.fixture
+def small_blocks(spark):
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        yield
+
+
+def test_components_of_a_chain_a_hub_and_a_tangle(spark, small_blocks):
     rng = random.Random(0)
     edges = list(pairwise(rng.sample(range(400), 400))) + [(400, leaf) for leaf in range(401, 600)]
     edges += [(rng.randrange(600, 900), rng.randrange(600, 900)) for _ in range(200)]
