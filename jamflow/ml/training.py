@@ -52,7 +52,7 @@ class Recipe:
         return self.batch_size or min(max(rows // _UPDATES_PER_EPOCH, _MIN_BATCH), _MAX_BATCH)
 
     def passes(self, rows: int) -> list[range]:
-        """The epochs of each pass, for shards of ``rows`` rows. Large shards meet every epoch."""
+        """The epochs of each pass, for shards of ``rows`` rows. Larger shards meet more often."""
         updates = max(1, math.ceil(rows / self.batch_for(rows)))
         stride = min(max(_UPDATES_PER_PASS // updates, 1), _MAX_EPOCHS_PER_PASS)
         return [range(self.epochs)[epochs] for epochs in chunks(self.epochs, stride)]
@@ -146,7 +146,7 @@ def train(
 
     ``columns`` names the features, then the label, then the fold, all of them finite numbers.
     ``rows`` is about the number of examples, and ``key`` tells them apart. A history costs scoring
-    every row after every epoch.
+    every row after every epoch; the averages of one pass are scored during the next.
     """
     count = shard_count(rows)
     schedules = [iter(trial.recipe.passes(math.ceil(rows / count))) for trial in trials]

@@ -30,6 +30,10 @@ class Split:
     n_validation: int
     n_test: int
 
+    def is_empty(self) -> bool:
+        """Whether there were no rows to split."""
+        return self.n_fit + self.n_validation + self.n_test == 0
+
     def only(self, *sets: str) -> DataFrame:
         """The rows of the named sets."""
         return self.rows.where(F.col("split").isin(*sets))

@@ -66,7 +66,8 @@ def _last_of_their_names(parsed: DataFrame, seen: DataFrame | None) -> DataFrame
     """The snapshots of a load that no namesake follows, in this load or in an earlier one."""
     rivals = parsed.drop("jams")
     if seen is not None:
-        rivals = rivals.unionByName(with_keys_in(seen, parsed, ["file_name"]))
+        names = parsed.select("file_name").distinct()
+        rivals = rivals.unionByName(with_keys_in(seen, names, ["file_name"]))
     last = F.max(F.struct(*_ARRIVAL)).alias("last")
     winners = rivals.where(F.col("status") == OK).groupBy("file_name").agg(last).select("last.*")
     return with_keys_in(parsed, winners, _ARRIVAL)

@@ -11,7 +11,7 @@ from jamflow.ml.training import Recipe
 from jamflow.operators.sampling import split_exact
 from jamflow.plans.features.table import save_features
 from jamflow.plans.lifetimes.blocks import snapshot_lifetimes, write_lifetimes_csv
-from jamflow.plans.models.training import save_predictions
+from jamflow.plans.models.training import save_no_predictions, save_predictions
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import is_finished, write_csv
 from jamflow.sources.tables import load_table
@@ -38,6 +38,8 @@ def run_chain(snapshots: DataFrame, output: str, recipe: Recipe = CHAIN_RECIPE)
     if features in pending:
         save_features(read_lifetimes_csv(spark, lifetimes), features)
     split = split_exact(spark.read.parquet(features), seed=recipe.seed)
+    if split.is_empty():
+        return save_no_predictions(split, output)
     if network in pending:
         model = fit_mlp_regressor(split, recipe)
         write_csv(training_history(spark, model.history()), f"{output}/history")

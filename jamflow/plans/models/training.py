@@ -13,7 +13,7 @@ from jamflow.ml.places import PLACE_COLUMNS, PlaceModel, fit_place_model
 from jamflow.ml.scoring import PREDICTION, mean_absolute_error
 from jamflow.ml.store import load_network, newest_network, save_network
 from jamflow.ml.training import Recipe
-from jamflow.operators.sampling import split_exact
+from jamflow.operators.sampling import Split, split_exact
 from jamflow.plans.features.table import earliest, load_examples, save_features
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import write_csv, write_parquet
@@ -72,6 +72,8 @@ def run_holdout(examples: DataFrame, output: str, recipe: Recipe = Recipe()) ->
     """Train on a feature table, save ``output/network``, and score all rows with the saved copy."""
     spark, path = examples.sparkSession, f"{output}/network"
     split = split_exact(examples, seed=recipe.seed)
+    if split.is_empty():
+        return save_no_predictions(split, output)
     save_network(spark, fit_mlp_regressor(split, recipe).network(), path)
     reloaded = NetworkModel.of(load_network(spark, path))
     return save_predictions(reloaded.transform(split.rows), output)
@@ -85,6 +87,8 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_with_places(examples: DataFrame, output: str, recipe: Recipe = PLACES_RECIPE) -> DataFrame:
     """:func:`run_holdout` with an indicator per end node and city, saved in ``output/places``."""
     split = split_exact(examples, seed=recipe.seed)
+    if split.is_empty():
+        return save_no_predictions(split, output)
     fit_place_model(split, recipe).save(output)
     model = PlaceModel.load(examples.sparkSession, output)
     return save_predictions(model.transform(split.rows), output)
@@ -108,6 +112,12 @@ def save_predictions(scored: DataFrame, output: str) -> DataFrame:
     return table
 
 
+def save_no_predictions(split: Split, output: str) -> DataFrame:
+    """The outcome without usable lifetimes: empty predictions, and no new network."""
+    log.warning("No lifetime is usable, so nothing was trained")
+    return save_predictions(split.rows.withColumn(PREDICTION, F.lit(None).cast("double")), output)
+
+
 def continue_newest(
     examples: DataFrame, saved: DataFrame, output: str, steps: int = 20
 ) -> DataFrame:

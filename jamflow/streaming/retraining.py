@@ -1,5 +1,7 @@
 """Training on as lifetimes arrive, and publishing a network only when it is better."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +76,9 @@ class RetrainingStream(StreamJob):
         return self.saved.unionByName(self.decisions.read().where("published").select("network.*"))
 
     def _held_out_errors(self, *networks: Network) -> tuple:
-        errors = [F.avg(F.abs(prediction(network) - F.col(LABEL))) for network in networks]
+        # A network that has diverged predicts nothing, which must count as the worst of errors.
+        outputs = [F.coalesce(prediction(network), F.lit(math.inf)) for network in networks]
+        errors = [F.avg(F.abs(output - F.col(LABEL))) for output in outputs]
         return self.holdout.read().agg(F.count("*"), *errors).first()
 
 

@@ -92,6 +92,19 @@ def test_training_without_rows_is_an_error(spark, empty_dir):
         training.duration_model(spark, empty_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.predict_holdout,
+        training.duration_model_with_places,
+        end_to_end.snapshots_to_predictions,
+    ],
+)
+def test_without_usable_jams_there_are_no_predictions(spark, empty_dir, job):
+    predictions = job(spark, empty_dir)
+    assert predictions.isEmpty() and predictions.dtypes[-1] == ("predicted_seconds", "double")
+
+
 def test_places_explain_what_the_features_cannot(spark, like_a_cluster, tmp_path):
     examples = spark.range(4_000).selectExpr(
         "string(id) AS uuid",

@@ -142,9 +142,10 @@ def test_retraining_publishes_exactly_the_better_networks(spark, medium_dir, tmp
     assert at_once["n_holdout"] == decisions[-1]["n_holdout"]
 
 
-def test_a_worse_candidate_is_not_published(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("rate", [50, 1e30], ids=["worse", "diverged"])
+def test_a_worse_candidate_is_not_published(spark, small_dir, tmp_path, rate):
     saved = load_table(spark, small_dir, "saved_networks")
-    job = RetrainingStream(spark, str(tmp_path), saved, Recipe(learning_rate=50, epochs=1))
+    job = RetrainingStream(spark, str(tmp_path), saved, Recipe(learning_rate=rate, epochs=1))
     (decision,) = job.catch_up(stream_table(spark, small_dir, "stored_lifetimes")).collect()
     assert not decision["published"]
     assert newest_network(job.networks())[0] == decision["model_id"] == newest_network(saved)[0]
