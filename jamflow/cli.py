@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("-c", "--columns", nargs="+", default=LIFETIME_KEYS, help="jam keys to keep")
     option("-v", "--verbose", action="store_true", help="report each skipped file")
     option("--time-format", help="Spark pattern of the capture time, if it is not ISO")
-    option("--strict-types", action="store_true", help="stop at a value of the wrong type")
+    option("--strict", action="store_true", help="stop at a wrong type or an unreadable time")
 
     option = command("watch", _watch, "FOLDER")
     option("-b", "--block-mb", type=int, default=BLOCK_MB, help="most input for one batch")
@@ -98,7 +98,7 @@ def _lifetimes(spark: SparkSession, args: argparse.Namespace) -> None:
         keys=args.columns,
         verbose=args.verbose,
         time_format=args.time_format,
-        strict_types=args.strict_types,
+        strict=args.strict,
     )
 
 

@@ -10,16 +10,21 @@ _FOURTEEN_DIGITS = r"\A(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\d*"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_timestamp(text: ColumnOrName, fmt: str | None = None) -> Column:
-    """Read a time, or null if the text is no real time.
+def parse_timestamp(text: ColumnOrName, fmt: str | None = None, strict: bool = False) -> Column:
+    """Read a time. A text that is no real time gives null, or with ``strict`` an error.
 
     Without ``fmt`` the text must be ``yyyy-MM-dd HH:mm:ss``, with a space or ``T`` and up to six
     decimals. Spark's cast alone would also take bare dates and silently drop a zone.
     """
     text = as_column(text)
-    if fmt is not None:
-        return utc_time(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{fmt} X")))
-    return F.when(text.rlike(_READABLE_TIME), text.try_cast("timestamp_ntz"))
+    if fmt is None:
+        time = F.when(text.rlike(_READABLE_TIME), text.try_cast("timestamp_ntz"))
+    else:
+        time = utc_time(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{fmt} X")))
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit("Not a readable time: "), text))
+        time = F.coalesce(time, F.when(text.isNotNull(), refusal))
+    return time
 
 
 def token_time(token: ColumnOrName) -> Column:

@@ -46,7 +46,7 @@ def lifetimes_from_globs(
     keys: Sequence[str] = LIFETIME_KEYS,
     verbose: bool = False,
     time_format: str | None = None,
-    strict_types: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the CSV table ``output`` by the lifetimes of the files that match ``patterns``.
 
@@ -58,7 +58,7 @@ def lifetimes_from_globs(
             skipped = skipped_files(scan_globs(spark, patterns, with_empty=True))
             for path, size, status in materialize(skipped, "skipped").toLocalIterator():
                 log.warning("Skipped %s (%d bytes): %s", path, size, status)
-        lifetimes = build_lifetimes(scan_globs(spark, patterns), keys, time_format, strict_types)
+        lifetimes = build_lifetimes(scan_globs(spark, patterns), keys, time_format, strict)
         return write_csv(lifetimes, output)
 
 
@@ -66,16 +66,17 @@ def build_lifetimes(
     files: DataFrame,
     keys: Sequence[str] = LIFETIME_KEYS,
     time_format: str | None = None,
-    strict_types: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """One row per jam of a file table: ``keys`` as the files spell them, both times and both ends.
 
     Each line is a snapshot. Tiny files are skipped, and corrupt ones as a whole. Unusual ``keys``
-    are checked: ValueError names one that cannot be a column or that no jam has.
+    are checked: ValueError names one that cannot be a column or that no jam has. With ``strict``,
+    a value of the wrong type or an unreadable time stops the job instead of becoming null.
     """
 
     def lifetimes_of(fields: StructType, **aggregates: Column) -> DataFrame:
-        sightings = file_sightings(skip_small_files(files), fields, time_format, strict_types)
+        sightings = file_sightings(skip_small_files(files), fields, time_format, strict)
         identified = sightings.where(F.col("uuid").isNotNull()).drop("skipped")
         return reduce_lifetimes(identified, FILE_ORDER, **aggregates)
 
@@ -85,7 +86,7 @@ def build_lifetimes(
         chosen = _other_than_uuid(keys)
         fields = [*jam_struct(["uuid"]), *(StructField(key, VariantType()) for key in chosen)]
         untyped = lifetimes_of(StructType(fields), kinds=kinds_seen(chosen))
-        lifetimes = settle_types(untyped, chosen, JAM_TYPES, strict_types)
+        lifetimes = settle_types(untyped, chosen, JAM_TYPES, strict)
     return select_columns(lifetimes, [*keys, *TIME_BOUNDS, *ENDPOINTS])
 
 

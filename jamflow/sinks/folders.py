@@ -1,5 +1,6 @@
 """Output folders of CSV, JSON or Parquet part files. A rerun replaces the earlier output."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,7 +22,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _CSV_OPTIONS = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # What Spark leaves at the top of an output folder, finished or not.
-_OUTPUT_MARKS = "{_SUCCESS,_temporary,part-00000-*,*=*}"
+_OUTPUT_ENTRY = re.compile(r"\.?(_SUCCESS|_temporary|__magic|part-\d{5}).*|\w+=.*")
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -58,7 +59,7 @@ def append_csv(df: DataFrame, path: str) -> None:
         header = spark.read.options(**CSV_DIALECT).csv(path).columns
         if header != df.columns:
             raise ValueError(f"Cannot append {df.columns} to {path}, which has {header}")
-    nested_to_text(df).write.mode("append").options(**_CSV_OPTIONS).csv(path)
+    nested_to_text(df).write.mode("append").options(**_CSV_OPTIONS, **MARK_SUCCESS).csv(path)
 
 
 def write_snapshot_csv(
@@ -115,8 +116,7 @@ def _in_day_of(token: str) -> Column:
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output, but not a folder that holds something else."""
-    spark = df.sparkSession
-    is_output = filesystem.matching(spark, path, _OUTPUT_MARKS)
-    if not is_output and filesystem.matching(spark, path, "*"):
-        raise FileExistsError(f"{path} holds files that are not earlier output")
+    for name in filesystem.matching(df.sparkSession, path, "*"):
+        if not _OUTPUT_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not earlier output")
     return df.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)

@@ -30,11 +30,11 @@ ANY_JAM = MapType(StringType(), VariantType())
 Parser = Callable[[Column], Column]
 
 
-def typed_parser(jam: StructType | MapType, strict_types: bool = False) -> Parser:
+def typed_parser(jam: StructType | MapType, strict: bool = False) -> Parser:
     """A parser that gives the capture time as text and ``jams`` as a list of ``jam``.
 
     A value of the wrong type does not make a snapshot corrupt. It is read as null, as is an
-    element of ``jams`` that is no object; with ``strict_types`` it stops the job.
+    element of ``jams`` that is no object; with ``strict`` it stops the job.
     """
     snapshot = StructType().add(TIME_KEY, StringType()).add("jams", ArrayType(jam))
 
@@ -43,7 +43,7 @@ def typed_parser(jam: StructType | MapType, strict_types: bool = False) -> Parse
         return F.when(text.startswith("{"), F.from_json(text, jam))
 
     def read_jam_by_jam(text: Column) -> Column:
-        if strict_types:
+        if strict:
             return F.raise_error(F.concat(F.lit("A value has the wrong type in "), "file_path"))
         value = parse_object(text)
         jams = F.try_variant_get(value, "$.jams", "array<variant>")
@@ -103,7 +103,9 @@ def skipped_files(files: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
 
 
-def line_sightings(parsed: DataFrame, *carry: str, time_format: str | None = None) -> DataFrame:
+def line_sightings(
+    parsed: DataFrame, *carry: str, time_format: str | None = None, strict: bool = False
+) -> DataFrame:
     """Unnest typed :func:`read_json_lines` to ``line_number``, ``tiempo``, ``pos`` and ``jam``.
 
     A file or snapshot without jams keeps one row whose ``jam`` is null, so that skipped files can
@@ -112,7 +114,7 @@ def line_sightings(parsed: DataFrame, *carry: str, time_format: str | None = Non
     snapshots = parsed.select(*carry, F.inline_outer("lines")).select(
         *carry,
         "line_number",
-        parse_timestamp(F.col("snapshot")[TIME_KEY], time_format).alias("tiempo"),
+        parse_timestamp(F.col("snapshot")[TIME_KEY], time_format, strict).alias("tiempo"),
         "snapshot.jams",
     )
     return snapshots.select(
@@ -121,7 +123,7 @@ def line_sightings(parsed: DataFrame, *carry: str, time_format: str | None = Non
 
 
 def file_sightings(
-    files: DataFrame, fields: StructType, time_format: str | None = None, strict_types: bool = False
+    files: DataFrame, fields: StructType, time_format: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The jams of a file table as flat rows of ``fields``, with polylines cut to their ends.
 
@@ -129,8 +131,9 @@ def file_sightings(
     """
     jam = StructType([*fields, StructField("line", POLYLINE)])
     skipped = F.when(F.col("status") != OK, F.struct("file_path", "size_bytes", "status"))
-    parsed = read_json_lines(files, typed_parser(jam, strict_types)).withColumn("skipped", skipped)
-    return line_sightings(parsed, "file_path", "skipped", time_format=time_format).select(
+    parsed = read_json_lines(files, typed_parser(jam, strict)).withColumn("skipped", skipped)
+    jams = line_sightings(parsed, "file_path", "skipped", time_format=time_format, strict=strict)
+    return jams.select(
         "skipped",
         *FILE_ORDER,
         "tiempo",

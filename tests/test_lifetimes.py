@@ -79,6 +79,16 @@ def test_unknown_keys_get_the_type_of_their_values(spark):
     ]
 
 
+def test_a_strict_run_notices_another_time_format(spark):
+    texts = {"timed": snapshot_text("01/01/2024 08:00", {"uuid": "a"}), "not": snapshot_text(None)}
+    files = file_table(spark, texts)
+    assert build_lifetimes(files).first()["tiempo_min"] is None
+    with pytest.raises(Exception, match="Not a readable time: 01/01/2024 08:00"):
+        build_lifetimes(files, strict=True).collect()
+    result = build_lifetimes(files, time_format="dd/MM/yyyy HH:mm", strict=True)
+    assert result.first()["tiempo_min"] == EIGHT
+
+
 def test_the_id_alone_is_a_column_list(spark):
     result = build_lifetimes(file_table(spark, ARCHIVE), ["uuid"])
     assert (result.columns, result.count()) == (["uuid", *LIFETIME_COLUMNS[-6:]], 3)

@@ -249,7 +249,14 @@ def test_the_single_steps_agree_with_the_whole_split(spark, small_dir):
     np.testing.assert_allclose(z, (raw - known.mean(axis=0)) / known.std(axis=0), atol=1e-9)
 
 
-def test_the_single_training_steps(spark, small_dir):
-    assert newest_network(learning.trained_network(spark, small_dir))[1].sizes == (11, 64, 64, 1)
+def test_the_trained_network_beats_the_median_on_held_out_jams(spark, medium_dir):
+    _, network = newest_network(learning.trained_network(spark, medium_dir))
+    rows = np.array(learning.held_out_examples(spark, medium_dir).select(*VARIABLES).collect())
+    labels, errors = rows[:, -1], np.abs(network.predict(rows[:, :-1]) - rows[:, -1])
+    assert network.sizes == (11, 64, 64, 1)
+    assert errors.mean() < np.abs(np.median(labels) - labels).mean()
+
+
+def test_further_epochs_lower_the_loss(spark, small_dir):
     history = learning.fine_tuning_history(spark, small_dir).collect()
     assert len(history) == 10 and history[-1]["loss"] < history[0]["loss"]

@@ -47,10 +47,11 @@ def test_a_rerun_replaces_output_but_not_other_files(spark, tmp_path):
     for value in (1, 2):
         folders.write_csv(pairs(spark, ("a", value)), f"{tmp_path}/new/out", ["value", "key"])
     assert csv_rows(tmp_path / "new/out") == [{"value": "2", "key": "a"}]
-    write_files(tmp_path, {"archive/01/a.json": "{}"})
-    with pytest.raises(FileExistsError):
-        folders.write_csv(pairs(spark), f"{tmp_path}/archive")
-    assert (tmp_path / "archive/01/a.json").exists()
+    for folder, name in (("archive", "01/a.json"), ("new/out", "notes.txt")):
+        write_files(tmp_path / folder, {name: "{}"})
+        with pytest.raises(FileExistsError):
+            folders.write_csv(pairs(spark), f"{tmp_path}/{folder}")
+        assert (tmp_path / folder / name).exists()
 
 
 def test_append_requires_the_same_columns(spark, tmp_path):

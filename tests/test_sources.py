@@ -89,7 +89,7 @@ def test_a_value_of_the_wrong_type_is_not_corruption(spark):
     expected = [(0, START, "12", None), (3, START, "b", 2)]
     assert rows_of(sightings.select("pos", "tiempo", "jam.*")) == expected
     with pytest.raises(Exception, match="wrong type in odd.json"):
-        read_json_lines(files, typed_parser(jam, strict_types=True)).collect()
+        read_json_lines(files, typed_parser(jam, strict=True)).collect()
 
 
 CELLS = st.text(alphabet='a,"\\\r\n #é\t', max_size=6)
