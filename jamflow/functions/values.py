@@ -13,6 +13,7 @@ from jamflow.functions.columns import ColumnOrName, as_column
 from jamflow.schemas import MISSING_MARKERS
 
 _NUMBER = r"(?i)\A\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
+_ZERO = r"(?i)\A\s*[+-]?(0+\.?0*|\.0+)(e[+-]?\d+)?\s*\z"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -64,6 +65,9 @@ def parse_number(text: Column, data_type: LongType | DoubleType) -> Column:
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
     exact = text.try_cast("decimal(38,19)")
-    return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast(data_type)).when(
-        exact % 1 == 0, exact.try_cast(data_type)
+    return (
+        F.when(text.rlike(r"\A-?\d+\z"), text.try_cast(data_type))
+        # Zero is told by its digits, since a tiny number such as 1e-30 also becomes decimal zero.
+        .when(text.rlike(_ZERO), 0)
+        .when((exact % 1 == 0) & (exact != 0), exact.try_cast(data_type))
     )

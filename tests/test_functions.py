@@ -73,8 +73,9 @@ def test_globs(spark):
 
 
 def test_numbers_in_text(spark):
-    whole = {"3": 3, "3.0": 3, "-1": -1, "1e3": 1000, "9007199254740993.0": 9007199254740993}
-    not_whole = dict.fromkeys(["3.5", "x", "NONE", "99999999999999999999", "3d", None])
+    whole = {"3": 3, "0.0": 0, "3.0": 3, "-1": -1, "1e3": 1000}
+    whole["9007199254740993.0"] = 9007199254740993
+    not_whole = dict.fromkeys(["3.5", "1e-30", "x", "NONE", "99999999999999999999", "3d", None])
     check(spark, lambda text: values.parse_number(text, LongType()), whole | not_whole)
     real = {"1.8777777777777778": 1.8777777777777778, "-inf": -math.inf, "1e-05": 1e-5, "3d": None}
     check(spark, lambda text: values.parse_number(text, DoubleType()), real)

@@ -9,7 +9,9 @@ from jamflow.plans.features.table import load_examples
 from jamflow.plans.lifetimes.blocks import snapshot_lifetimes
 from jamflow.plans.lifetimes.from_files import build_lifetimes
 from jamflow.plans.traffic import cities, incidents, jams, roads
+from jamflow.sources.files import scan_folder
 from jamflow.sources.tables import load_archive, load_table
+from tests.tables import write_files
 
 
 @pytest.fixture
@@ -61,3 +63,13 @@ def test_reports_use_no_python_and_no_single_task(spark, like_a_cluster, small_d
 
 def test_top_end_nodes_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(cities.top_end_nodes(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    "condition", ["size_bytes >= 50", "modified_at >= '2999-01-01'", "file_path LIKE '%.csv'"]
+)
+def test_filters_on_a_folder_keep_files_from_being_opened(spark, tmp_path, condition):
+    write_files(tmp_path, {"01/a.json": "{}"})
+    files = scan_folder(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() == 1
+    assert files.where(condition).rdd.getNumPartitions() == 0

@@ -108,6 +108,18 @@ def test_a_late_sighting_joins_two_episodes_across_a_compaction(spark, tmp_path)
     assert episodes_after("a", 1_800) == [(at(0), at(3_600), False)]
 
 
+def test_a_running_stream_keeps_its_state_off_the_heap(spark, small_dir, tmp_path):
+    job = cleaning.NullProfileStream(spark, str(tmp_path))
+    query = job.start(stream_table(spark, small_dir, "jam_sightings"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and not job.result().isEmpty()
+        assert "rocksdb" in query.recentProgress[0].json
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, small_dir, tmp_path):
     job = cleaning.NullProfileStream(spark, str(tmp_path))
     job.profile.replace(spark.range(1))
