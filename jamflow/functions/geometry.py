@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jamflow.functions.columns import ColumnOrName, as_column
-from jamflow.functions.values import is_finite
+from jamflow.functions.values import all_of, is_finite
 
 EARTH_RADIUS_METRES = 6_371_000
+SEGMENT = ("from_x", "from_y", "to_x", "to_y")
 
 
 def endpoints(line: ColumnOrName) -> dict[str, Column]:
@@ -16,22 +17,17 @@ def endpoints(line: ColumnOrName) -> dict[str, Column]:
     return {"x1": tail["x"], "y1": tail["y"], "x2": head["x"], "y2": head["y"]}
 
 
-def segments(line: ColumnOrName) -> Column:
-    """The distinct steps between neighbouring points that are finite and differ."""
-    line = as_column(line)
+def segments(xs: ColumnOrName, ys: ColumnOrName) -> Column:
+    """The distinct steps between neighbouring points of a line, given as its two coordinates."""
+    starts = (as_column(xs), as_column(ys))
+    ends = (F.slice(values, 2, F.array_size(values)) for values in starts)
+    named = (values.alias(name) for values, name in zip((*starts, *ends), SEGMENT, strict=True))
+    return F.array_distinct(F.arrays_zip(*named))
 
-    def step(start: Column, index: Column) -> Column:
-        end = F.get(line, index + 1)
-        # Adding zero turns -0.0 into 0.0, so that one place has one spelling.
-        segment = F.struct(
-            (start["x"] + 0.0).alias("from_x"),
-            (start["y"] + 0.0).alias("from_y"),
-            (end["x"] + 0.0).alias("to_x"),
-            (end["y"] + 0.0).alias("to_y"),
-        )
-        return F.when(_is_located(start) & _is_located(end) & (start != end), segment)
 
-    return F.array_distinct(F.array_compact(F.transform(line, step)))
+def is_real_segment() -> Column:
+    """Whether a row of :func:`segments` leads from one finite point to another."""
+    return all_of(map(is_finite, SEGMENT)) & F.expr("from_x <> to_x OR from_y <> to_y")
 
 
 def metres_between(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -47,7 +43,3 @@ def earth_centred(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column, Col
     longitude, latitude = F.radians(x), F.radians(y)
     ring = EARTH_RADIUS_METRES * F.cos(latitude)
     return ring * F.cos(longitude), ring * F.sin(longitude), EARTH_RADIUS_METRES * F.sin(latitude)
-
-
-def _is_located(point: Column) -> Column:
-    return is_finite(point["x"]) & is_finite(point["y"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamflow.functions.geometry import segments
+from jamflow.functions.geometry import SEGMENT, is_real_segment, segments
 from jamflow.functions.times import day_of
 from jamflow.functions.values import all_of, finite_or_null, is_finite
 from jamflow.operators.cleaning import distinct_sightings
@@ -67,11 +67,12 @@ def load_per_segment(sightings: DataFrame) -> DataFrame:
     """Per directed road segment, how often and how slowly it was jammed, and when last.
 
     A jam tends to keep its polyline, so its sightings are added up before the line is broken up.
+    Lines travel as two lists of numbers, which take half the space of a list of points.
     """
     speed = finite_or_null("speedkmh")
     routes = (
-        distinct_sightings(sightings, "uuid", "line", "speedkmh", "tiempo")
-        .groupBy("uuid", "line")
+        distinct_sightings(sightings, "uuid", "line.x", "line.y", "speedkmh", "tiempo")
+        .groupBy("uuid", "x", "y")
         .agg(
             F.count("*").alias("sightings"),
             F.sum(speed).alias("speed_sum"),
@@ -80,8 +81,9 @@ def load_per_segment(sightings: DataFrame) -> DataFrame:
         )
     )
     return (
-        routes.select("*", F.inline(segments("line")))
-        .groupBy("from_x", "from_y", "to_x", "to_y")
+        routes.select("*", F.inline(segments("x", "y")))
+        .where(is_real_segment())
+        .groupBy(*SEGMENT)
         .agg(
             F.sum("sightings").alias("sightings"),
             F.count_distinct("uuid").alias("jams"),
