@@ -34,6 +34,9 @@ def starts_within(spans: DataFrame, starters: DataFrame, keys: Sequence[str]) ->
     if _may_be_crowded(starters, keys):
         counts, by = key_counts(probes, on), F.hash(*starters.columns)
         probes, covers, on = salt_hot_keys(probes, covers, on, counts, STARTERS_PER_SLICE, by)
+        # A fixed number, since adaptive execution would merge slices by the size of their input.
+        tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probes, covers = probes.repartition(tasks, *on), covers.repartition(tasks, *on)
     # Both sides have been multiplied, which size estimates miss; neither may be broadcast on them.
     joined = covers.hint("merge").join(probes, on).drop("scale", "slot", SALT)
     return joined.where(F.col("at").between(F.col("first"), F.col("last")))

@@ -216,11 +216,13 @@ def test_span_operators_agree_with_trying_every_pair(spark, seed):
 
 
 def test_the_matches_of_a_crowd_are_split_among_tasks(spark):
-    crowd = spark.range(120).selectExpr("id", "0 AS key", "5L AS first", "9L AS last")
+    rows = [(number, 0, 5, 9) for number in range(120)]
+    crowd = spark.createDataFrame(rows, ["id", "key", "first", "last"])
     starters = crowd.selectExpr("id AS other", "key", "first AS at")
     pairs = intervals.starts_within(crowd, starters, ["key"])
     assert pairs.distinct().count() == pairs.count() == 120**2
-    assert largest_partition(pairs) < 0.4 * 120**2
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert largest_partition(pairs) < 0.4 * 120**2
 
 
 @pytest.fixture
