@@ -72,6 +72,17 @@ def trace_roots(links: DataFrame) -> DataFrame:
     return _move_on(salted_lookup(pointers, onward, ["root"], counts=stops)).drop("moved")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the least number that one task's edges connect it to."""
+    least = np.arange(size)
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(onward := least[least], least):
+            least = onward
+    return least
+
+
 def _follow_to_the_end(pointers: DataFrame) -> DataFrame:
     """Pointer jumping: each node moves on to where its ancestor points, until none moves.
 
@@ -128,21 +139,10 @@ def _collapse_to_stars(edges: pa.Table, seed: int) -> pa.Table:
     a, b = np.split(number[ends.indices.to_numpy()], 2)
     an_edge = np.empty(len(nodes), dtype=np.int64)
     an_edge[a] = an_edge[b] = np.arange(len(edges))
-    centres = nodes.take(_least_connected(a, b, len(nodes)))
+    centres = nodes.take(least_connected(a, b, len(nodes)))
     return pa.table({"node": nodes, "centre": centres, "near": edges["near"].take(an_edge)})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each number below ``size``, the least number that the edges connect it to."""
-    least = np.arange(size)
-    while (apart := least[a] != least[b]).any():
-        a, b = least[a[apart]], least[b[apart]]
-        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(onward := least[least], least):
-            least = onward
-    return least
-
-
 def _climb(links: pa.Table) -> pa.Table:
     """Point each node at its first ancestor that has no row in this block."""
     parent_row = pc.index_in(links["parent"], links["node"]).fill_null(-1).to_numpy()

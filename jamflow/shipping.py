@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Pickle a module's functions by value, so that executors need not have jamflow installed."""
+    """Pickle a module or package by value, so that executors need not have jamflow installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
