@@ -38,13 +38,15 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(document_key(id_col, text_col).alias("doc"), text_of(text_col).alias("text"))
 
 
-def attach(docs: DataFrame, results: DataFrame, key: Column) -> DataFrame:
-    """Add the columns of ``results``, which has at most one row for each key in ``doc``."""
-    found = unused_name(docs, "found")
-    packed = results.select(F.struct("*").alias(found))
-    joined = docs.join(packed, key == F.col(found)["doc"], "left")
+def attach(docs: DataFrame, results: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add the columns of ``results``, which has at most one row for each ``doc``; else nulls."""
+    key, found = unused_name(docs, "doc"), unused_name(docs, "found")
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    packed = results.select(F.col("doc").alias(key), F.struct(results.columns).alias(found))
     added = {name: F.col(found)[name] for name in results.columns if name != "doc"}
-    return joined.withColumns(added).drop(found)
+    # The id travels inside the key, not a second time beside it.
+    joined = keyed.join(packed, key, "left").withColumn(id_col, F.col(key)["id"])
+    return joined.withColumns(added).drop(key, found)
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

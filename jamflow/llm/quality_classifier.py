@@ -8,6 +8,7 @@ grade, the tail probabilities can never cross.
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from jamflow.llm.corpus import (
     labelled_texts,
     load_documents,
     text_of,
+    unused_name,
 )
 from jamflow.llm.linear import SparseRows, hashed_weights, minimize, sigmoid
 from jamflow.llm.tasks import compute_columns
@@ -45,6 +47,13 @@ class OrdinalModel:
         at_least = sigmoid(merit[:, None] - _with_open_ends(self.thresholds))
         return at_least[:, :-1] - at_least[:, 1:]
 
+    def judge(self, texts: Sequence[str], min_grade: float, min_probability: float) -> list:
+        """Each text's expected grade, its probability of ``min_grade`` or better, and if kept."""
+        probabilities = self.grade_probabilities(texts)
+        tail = np.minimum(probabilities @ (self.grades >= min_grade), 1.0)
+        written = np.array([bool(text.strip()) for text in texts])
+        return [probabilities @ self.grades, tail, written & (tail >= min_probability)]
+
 
 def fit_quality(
     rated: DataFrame,
@@ -108,15 +117,26 @@ def grade_quality(
     The tail probability is that of ``min_grade`` or better. A text is kept if that reaches
     ``min_probability``. A null, empty or blank text is graded too, but never kept.
     """
+    judge = partial(model.judge, min_grade=min_grade, min_probability=min_probability)
+    schema = "expected_grade double, tail_probability double, kept boolean"
+    return compute_columns(docs, [text_of(text_col)], judge, schema)
 
-    def grade(texts: list[str]) -> list[np.ndarray]:
-        probabilities = model.grade_probabilities(texts)
-        tail = np.minimum(probabilities @ (model.grades >= min_grade), 1.0)
-        written = np.array([bool(text.strip()) for text in texts])
-        return [probabilities @ model.grades, tail, written & (tail >= min_probability)]
 
-    schema = "expected_grade double, tail_probability double, kept boolean"
-    return compute_columns(docs, [text_of(text_col)], grade, schema)
+def drop_low_quality(
+    docs: DataFrame,
+    model: OrdinalModel,
+    min_grade: float = READABLE,
+    min_probability: float = 0.5,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, that :func:`grade_quality` keeps."""
+
+    def verdicts(texts: list[str]) -> list[np.ndarray]:
+        return model.judge(texts, min_grade, min_probability)[-1:]
+
+    kept = unused_name(docs, "kept")
+    judged = compute_columns(docs, [text_of(text_col)], verdicts, f"{kept} boolean")
+    return judged.where(kept).drop(kept)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> OrdinalModel:

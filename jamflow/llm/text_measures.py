@@ -88,7 +88,8 @@ def n_repeat_words(text: Column) -> Column:
     def covered_words(suspects: Column, words: Column) -> Column:
         def with_words(packed: Column) -> Column:
             start = packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-            return F.struct(F.concat_ws(" ", *_run_at(words, start)).alias("run"), start.alias("at"))
+            run = F.concat_ws(" ", *_run_at(words, start))
+            return F.struct(run.alias("run"), start.alias("at"))
 
         starts = _recurring(F.transform(suspects, with_words), lambda run: run["run"])["at"]
         covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
