@@ -1,4 +1,7 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
+
+from collections.abc import Collection
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +18,52 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would give it, spelled for ``pyarrow.fs``."""
+    filesystem, location = _locate(spark, path)
+    scheme, _, rest = filesystem.makeQualified(location).toUri().toASCIIString().partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob, relative to ``folder``."""
     filesystem, location = _locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
-    found = filesystem.globStatus(location) or []
-    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(location))
+    # Joined inside the JVM, since fetching each path on its own takes three calls.
+    joined = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0") if found else ""
+    return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0") if path]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any that are missing above it."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
+class OwnFolders:
+    """Names new folders and remembers them. It can remove no folder but those."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, set()
+
+    def new(self, prefix: str) -> str:
+        """A path that begins with ``prefix`` and that nothing has used yet."""
+        self._paths.add(path := f"{prefix}-{uuid4().hex}")
+        return path
+
+    def remove_all(self, keep: Collection[str] = ()) -> None:
+        """Remove the folders named so far, except those to ``keep``."""
+        for path in self._paths.difference(keep):
+            filesystem, location = _locate(self._spark, path)
+            filesystem.delete(location, True)
+            self._paths.remove(path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -8,10 +8,15 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamflow.filesystem import OwnFolders
+
+_SCOPE: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared scratch folder that nothing has used yet."""
@@ -23,9 +28,22 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
 
     Later steps read only the columns they need, and the planner sees the table's real size.
     """
-    path = scratch_path(df.sparkSession, label)
+    spark = df.sparkSession
+    path = (_SCOPE.get() or OwnFolders(spark)).new(f"{_scratch_root(spark).rstrip('/')}/{label}")
     df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes during a ``with`` block when it ends."""
+    made = OwnFolders(spark)
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        made.remove_all()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

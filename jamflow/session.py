@@ -14,8 +14,8 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python line of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Where a JSON object repeats a key, the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A checkpoint is removed once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jamflow import filesystem
+from jamflow.scratch import releasing_scratch
 from jamflow.session import using_settings
 from jamflow.sinks.versioned import VersionedTable
 
@@ -55,7 +56,7 @@ class StreamJob(ABC):
             self.changes(arrivals)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(self.commit)
+            .foreachBatch(self._commit_and_tidy)
             .trigger(**trigger)
         )
         with using_settings(self.spark, self._state_settings()):
@@ -66,6 +67,10 @@ class StreamJob(ABC):
         self.start(arrivals).awaitTermination()
         return self.result()
 
+    def _commit_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch(self.spark):
+            self.commit(batch, batch_id)
+
     def _state_settings(self) -> dict[str, str]:
         """Defaults for whatever the session has not chosen itself."""
         context, settings = self.spark.sparkContext, dict(_STATE_SETTINGS)
