@@ -1,4 +1,6 @@
-"""Naming columns safely."""
+"""Referring to columns and values safely."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +16,8 @@ def named(name: str) -> Column:
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Hand ``value`` to ``use`` as a lambda argument, so that it is computed a single time."""
+    return F.transform(F.array(value), use)[0]

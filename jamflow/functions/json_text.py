@@ -11,9 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from jamflow.functions.columns import once
 from jamflow.schemas import POLYLINE
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Left to itself, the parser gives up at a string of this many characters.
+_DEFAULT_STRING_LENGTH = 20_000_000
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT_JSON = ANY_STRING_LENGTH | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = " seal "
 
 
@@ -24,7 +29,12 @@ def parse_object(text: Column) -> Column:
         sealed = F.try_variant_get(pair, f'$[1]["{_SEAL}"]', "string") == _hash(text)
         return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(_opens_an_object(text), _once(F.try_parse_json(_sealed(text)), unwrap))
+    # Only from_json can be told to take longer strings; the other parser is the faster one.
+    is_short = F.octet_length(text) < _DEFAULT_STRING_LENGTH
+    parsed = F.when(is_short, F.try_parse_json(_sealed(text))).otherwise(
+        F.from_json(_sealed(text), "variant", _STRICT_JSON)
+    )
+    return F.when(_opens_an_object(text), once(parsed, unwrap))
 
 
 def parse_record(text: Column, record: StructType) -> Column:
@@ -40,7 +50,7 @@ def parse_record(text: Column, record: StructType) -> Column:
         sound = outcome["fault"].isNull() & (seal == _hash(text))
         return F.when(sound, F.struct([value[name].alias(name) for name in record.names]))
 
-    return F.when(_opens_an_object(text), _once(parsed, unwrap))
+    return F.when(_opens_an_object(text), once(parsed, unwrap))
 
 
 def is_object(text: Column) -> Column:
@@ -75,8 +85,3 @@ def _sealed(text: Column) -> Column:
 
 def _opens_an_object(text: Column) -> Column:
     return text.startswith("{") | text.rlike(r"\A\s*\{")
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Hand ``value`` to ``use`` as a lambda argument, so that it is computed a single time."""
-    return F.transform(F.array(value), use)[0]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from jamflow.functions.columns import named
 
-# More distinct names than this are data in the place of keys, not the columns of a table.
+# By default, more distinct names than this are taken for data in the place of keys.
 MAX_COLUMNS = 10_000
 
 
@@ -66,11 +66,14 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def collect_names(names: DataFrame) -> list[str]:
-    """The sorted distinct values of a one-column table that lists names for columns."""
-    found = names.distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The input has more than {MAX_COLUMNS} different column names")
+def collect_names(names: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
+    """The sorted distinct values of a one-column table that lists names for columns.
+
+    More than ``max_columns`` raise ValueError, which bounds what is collected.
+    """
+    found = names.distinct().limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise ValueError(f"The input has more than {max_columns} column names; raise max_columns")
     return sorted(row[0] for row in found)
 
 

@@ -16,7 +16,7 @@ from jamflow.plans.lifetimes.from_sightings import sighting_lifetimes
 from jamflow.schemas import LIFETIME_COLUMNS, SIGHTING_ID
 from jamflow.scratch import scratch_path
 from jamflow.sinks import folders
-from jamflow.sources.csv_files import read_csv
+from jamflow.sources.csv_files import read_written_csv
 from jamflow.sources.tables import load_table
 
 
@@ -51,7 +51,7 @@ def lifetimes_appended_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "csv")
     folders.append_csv(stored, path)
     folders.append_csv(sighting_lifetimes(load_table(spark, data_dir, "jam_sightings")), path)
-    return read_csv(spark, path, stored.schema)
+    return read_written_csv(spark, path, stored.schema)
 
 
 def complete_lifetimes_as_indexed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from jamflow import filesystem
 from jamflow.functions.times import token_day
 from jamflow.operators.columns import select_columns
 from jamflow.operators.nesting import as_text_schema, nested_to_text, text_to_nested
-from jamflow.sources.csv_files import CSV_DIALECT, read_csv
+from jamflow.sources.csv_files import CSV_DIALECT, read_written_csv
 
 # Snapshot output has a folder per day. One per snapshot would mean millions of tiny files.
 DAY_FOLDER = "capture_day"
@@ -30,6 +31,18 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_SUCCESS")
 
 
+def claim(spark: SparkSession, folder: str, *settings: object) -> None:
+    """Reserve a folder for the runs of a job whose input and ``settings`` print alike.
+
+    A job that goes on from earlier state calls this first. It raises ValueError if the state there
+    was made under other settings.
+    """
+    stamp = f"_settings-{sha256(repr(settings).encode()).hexdigest()[:32]}"
+    if set(filesystem.matching(spark, folder, "_settings-*")) - {stamp}:
+        raise ValueError(f"{folder} was made from other input or settings; use a new folder")
+    filesystem.make_folder(spark, f"{folder}/{stamp}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a Parquet table, with a folder per ``partition_by`` value; return it as written."""
     _replacing(df, path).parquet(path, partitionBy=partition_by)
@@ -44,7 +57,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     table = df if columns is None else select_columns(df, columns)
     flat = nested_to_text(table)
     _replacing(flat, path).options(**_CSV_OPTIONS).csv(path)
-    return text_to_nested(read_csv(df.sparkSession, path, flat.schema), table.schema)
+    return text_to_nested(read_written_csv(df.sparkSession, path, flat.schema), table.schema)
 
 
 def write_indexed_csv(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
@@ -89,7 +102,7 @@ def read_snapshot_csv(
 ) -> DataFrame:
     """Read back :func:`write_snapshot_csv`. Given a ``time`` token, only its day is opened."""
     stored = as_text_schema(schema).add(StructField(DAY_FOLDER, DateType()))
-    table = read_csv(spark, path, stored, empty_is_null=True)
+    table = read_written_csv(spark, path, stored, empty_is_null=True)
     if time is not None:
         table = table.where(_in_day_of(time) & F.col("time").eqNullSafe(time or None))
     return text_to_nested(table, schema)

@@ -1,10 +1,12 @@
 """Reading CSV by header name.
 
-:func:`read_csv` and :func:`read_csv_columns` read one table, whose files share a header.
-:func:`csv_records` reads per-snapshot files, where every file has a header of its own.
+:func:`read_csv` and :func:`read_csv_columns` read files of any size that have a few different
+headers. :func:`csv_records` reads small files that may each have a header of their own.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from jamflow.functions.columns import named
 from jamflow.functions.values import text_or_null
-from jamflow.operators.columns import collect_names, with_computed
+from jamflow.operators.columns import MAX_COLUMNS, collect_names, union_by_name, with_computed
+from jamflow.scratch import cached
 
 # Standard CSV: quotes are doubled, a backslash is plain text and outer spaces belong to the value.
 CSV_DIALECT = {
@@ -30,28 +33,46 @@ _RECORD = r'(?:(?<![^,"\r\n])"[^"]*+"|[^"\r\n]++|")++'
 _CELL = r'((?:"[^"]*+")++|[^,]*+),'
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | None = None,
-    empty_is_null: bool = False,
+def read_csv(spark: SparkSession, path: str | list[str], infer_types: bool = True) -> DataFrame:
+    """Read files into one table, aligned by header name; a column that a file lacks is null.
+
+    A first pass finds each file's header, and whether a quoted cell holds a line break. Files that
+    agree in both are read together, and those without such cells are split among tasks.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("open_quote"),
+        "value",
+    )
+    files = lines.groupBy("uri").agg(
+        F.min_by("value", "place").alias("header"), F.bool_or("open_quote").alias("multiline")
+    )
+    with cached(files):
+        layouts = sorted(files.select("header", "multiline").distinct().collect())
+        tables = []
+        for header, multiline in layouts or [("", False)]:
+            paths = path
+            if len(layouts) > 1:
+                alike = files.where((F.col("header") == header) & (F.col("multiline") == multiline))
+                paths = [_literal_path(uri) for (uri,) in alike.select("uri").toLocalIterator()]
+            tables.append(_reader(spark, multiline=multiline).csv(paths, inferSchema=infer_types))
+    return union_by_name(*tables)
+
+
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType, empty_is_null: bool = False
 ) -> DataFrame:
-    """Read a table with the given columns, or with inferred ones. Another header is an error.
+    """Read part files that are known to have the columns of ``schema``; any other is an error.
 
     A quoted empty cell is the empty text, unless ``empty_is_null``.
     """
-    reader = _reader(spark, empty_is_null=empty_is_null)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
-
+    return _reader(spark, empty_is_null=empty_is_null).csv(path, schema=schema)
 
-def read_csv_columns(
-    spark: SparkSession, path: str, columns: StructType, multiline: bool = True
-) -> DataFrame:
-    """Pick ``columns`` from a table by name, in any order or case. Unreadable cells become null.
 
-    Pass ``multiline=False`` if no cell holds a line break; Spark can then split a large file.
-    """
-    table = _reader(spark, multiline=multiline).csv(path)
+def read_csv_columns(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Pick ``columns`` from :func:`read_csv` in any case. Unreadable cells become null."""
+    table = read_csv(spark, path, infer_types=False)
     header = {name.lower(): name for name in table.columns}
     if absent := [name for name in columns.names if name.lower() not in header]:
         raise ValueError(f"{path} has no column named {', '.join(absent)}")
@@ -85,10 +106,21 @@ def csv_records(
     return with_computed(records, "cells", cells).select(*carried, "pos", *picked)
 
 
-def csv_header_names(files: DataFrame) -> list[str]:
-    """Every name that stands in the header of some ``file_text``, sorted."""
-    headers = files.select(F.regexp_substr("file_text", F.lit(_RECORD)).alias("record"))
-    return collect_names(headers.select(F.explode(_header(F.col("record")))))
+def describe_csv_files(files: DataFrame) -> DataFrame:
+    """Replace each ``file_text`` by the names in its ``header`` and its number of ``records``."""
+    split = with_computed(files, "records", F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
+    header, count = _header(F.get("records", 0)), F.expr("greatest(size(records) - 1, 0)")
+    return split.drop("file_text").withColumns({"header": header, "records": count})
+
+
+def csv_header_names(described: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
+    """Every name that stands in some header of :func:`describe_csv_files`, sorted."""
+    return collect_names(described.select(F.explode("header")), max_columns)
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which no character is taken for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
 def _header(record: Column) -> Column:

@@ -3,10 +3,10 @@
 A *file table* has ``file_path``, ``modified_at``, ``size_bytes`` and ``file_text``. Every job on
 raw files takes one, so it runs alike on a live folder and on an archive packed into Parquet.
 
-Spark ignores names that begin with ``_`` or ``.``, and gives no row for a zero-byte file. For
-audits, ``with_empty`` adds the latter from Spark's own listing, without a time.
+Zero-byte files and names that begin with ``_`` or ``.`` are included, although Spark skips them.
 """
 
+import logging
 import posixpath
 from collections.abc import Sequence
 from itertools import takewhile
@@ -19,7 +19,10 @@ from jamflow import filesystem
 from jamflow.functions.names import has_wildcard, in_tree, matches_globs
 from jamflow.functions.times import utc_time
 from jamflow.schemas import MIN_FILE_BYTES
-from jamflow.sources.tables import BATCH_BYTES, bounded_stream, small_table
+from jamflow.sources.overlooked import overlooked_files
+from jamflow.sources.tables import BATCH_BYTES, bounded_stream
+
+log = logging.getLogger(__name__)
 
 _WHOLE_FILES = {
     "wholetext": "true",
@@ -30,13 +33,19 @@ _WHOLE_FILES = {
 }
 
 
-def scan_folder(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``. Paths begin with the folder's own name, as in ``2024/01/…``."""
-    return _relative_to_parent(_scan(spark, [folder], with_empty), folder)
+    return _relative_to_parent(_scan(spark, [folder]), folder)
 
 
 def stream_folder(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
-    """:func:`scan_folder` as a stream, in batches of about ``max_bytes`` at most."""
+    """:func:`scan_folder` as a stream, in batches of about ``max_bytes`` at most.
+
+    A stream cannot see the files that Spark skips. Those that are there already are warned of.
+    """
+    if (unseen := overlooked_files(spark, [folder])) is not None:
+        for (path,) in skip_small_files(unseen).select("file_path").toLocalIterator():
+            log.warning("A stream does not read %s; rename it, or load it as a backlog", path)
     texts = bounded_stream(spark, max_bytes).options(**_WHOLE_FILES).load(folder, "text")
     return _relative_to_parent(_file_table(texts), folder)
 
@@ -46,7 +55,7 @@ def scan_tree(spark: SparkSession, year_folder: str) -> DataFrame:
     return scan_folder(spark, year_folder).where(in_tree("file_path"))
 
 
-def scan_globs(spark: SparkSession, patterns: Sequence[str], with_empty: bool = False) -> DataFrame:
+def scan_globs(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """The files that match any shell pattern, each once, under their absolute paths.
 
     Hadoop's own globbing fails on names with a colon and on a pattern without matches. So the
@@ -62,7 +71,7 @@ def scan_globs(spark: SparkSession, patterns: Sequence[str], with_empty: bool =
     if not roots:
         raise _no_match(patterns)
     outermost = [root for path, root in roots.items() if roots.keys().isdisjoint(path.parents)]
-    return select_by_globs(_scan(spark, outermost, with_empty), globs)
+    return select_by_globs(_scan(spark, outermost), globs)
 
 
 def select_by_globs(files: DataFrame, patterns: Sequence[str]) -> DataFrame:
@@ -78,16 +87,10 @@ def skip_small_files(files: DataFrame, min_bytes: int = MIN_FILE_BYTES) -> DataF
     return files.where(F.col("size_bytes") >= min_bytes)
 
 
-def _scan(spark: SparkSession, roots: list[str], with_empty: bool) -> DataFrame:
+def _scan(spark: SparkSession, roots: list[str]) -> DataFrame:
     files = _file_table(spark.read.options(**_WHOLE_FILES).load(roots, "text"))
-    if not with_empty:
-        return files
-    unopened = spark.read.options(**_WHOLE_FILES).load(roots, "binaryFile")
-    listed = small_table(spark, ([uri] for uri in unopened.inputFiles()), "uri string")
-    empty = listed.select(_plain_path("uri")).subtract(
-        unopened.select(_plain_path("_metadata.file_path"))
-    )
-    return files.union(empty.select("file_path", F.lit(None), F.lit(0), F.lit("")))
+    overlooked = overlooked_files(spark, roots)
+    return files if overlooked is None else files.unionByName(overlooked)
 
 
 def _file_table(texts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A file is read either as a *document* (its whole text is one snapshot, pretty-pr
 as *lines* (each non-blank line is a snapshot). Both readers keep one row per file and add
 ``status``: ``ok``, ``too_small`` or ``corrupt``. One bad line makes the whole file corrupt, which
 Spark's own parse modes cannot express because they act record by record.
+
+Where an object repeats a key, the last value wins. The readers switch that on for the session.
 """
 
 from collections.abc import Callable
@@ -12,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from jamflow.functions.columns import once
 from jamflow.functions.geometry import endpoints
-from jamflow.functions.json_text import is_object, parse_object, parse_record
+from jamflow.functions.json_text import ANY_STRING_LENGTH, is_object, parse_object, parse_record
 from jamflow.functions.times import parse_timestamp
 from jamflow.operators.columns import with_computed
 from jamflow.schemas import MIN_FILE_BYTES, POLYLINE, TIME_KEY
@@ -30,6 +33,12 @@ ANY_JAM = MapType(StringType(), VariantType())
 Parser = Callable[[Column], Column]
 
 
+def untyped_parser(text: Column) -> Column:
+    """A parser that gives a variant. A snapshot too large for one, 128 MB, stops the job."""
+    refusal = F.raise_error(F.concat(F.lit("A snapshot is too large to read in "), "file_path"))
+    return F.coalesce(parse_object(text), F.when(is_object(text), refusal))
+
+
 def typed_parser(jam: StructType | MapType, strict: bool = False) -> Parser:
     """A parser that gives the capture time as text and ``jams`` as a list of ``jam``.
 
@@ -40,12 +49,14 @@ def typed_parser(jam: StructType | MapType, strict: bool = False) -> Parser:
 
     def read_jam(value: Column) -> Column:
         text = F.to_json(value)
-        return F.when(text.startswith("{"), F.from_json(text, jam))
+        return F.when(text.startswith("{"), F.from_json(text, jam, ANY_STRING_LENGTH))
 
     def read_jam_by_jam(text: Column) -> Column:
         if strict:
             return F.raise_error(F.concat(F.lit("A value has the wrong type in "), "file_path"))
-        value = parse_object(text)
+        return once(untyped_parser(text), from_variant)
+
+    def from_variant(value: Column) -> Column:
         jams = F.try_variant_get(value, "$.jams", "array<variant>")
         return F.struct(
             F.try_variant_get(value, f'$["{TIME_KEY}"]', "string").alias(TIME_KEY),
@@ -62,13 +73,14 @@ def syntax_only(text: Column) -> Column:
     return F.when(is_object(text), True)
 
 
-def read_json_documents(files: DataFrame, parser: Parser = parse_object) -> DataFrame:
+def read_json_documents(files: DataFrame, parser: Parser = untyped_parser) -> DataFrame:
     """Add ``status`` and ``snapshot``, which is null unless the status is ``ok``."""
+    _allow_repeated_keys(files)
     parsed = with_computed(files, "snapshot", F.when(~_too_small(), parser(F.col("file_text"))))
     return parsed.withColumn("status", _status(corrupt=F.col("snapshot").isNull()))
 
 
-def read_json_lines(files: DataFrame, parser: Parser = parse_object) -> DataFrame:
+def read_json_lines(files: DataFrame, parser: Parser = untyped_parser) -> DataFrame:
     """Add ``status``, ``first_bad_line`` and ``lines``, which is null unless the status is ``ok``.
 
     ``lines`` lists a ``line_number``, from 1, and a ``snapshot`` for each non-blank line.
@@ -78,6 +90,7 @@ def read_json_lines(files: DataFrame, parser: Parser = parse_object) -> DataFram
         line = F.struct((index + 1).alias("line_number"), parser(text).alias("snapshot"))
         return F.when(text.startswith("{") | text.rlike(r"\S"), line)
 
+    _allow_repeated_keys(files)
     # Splitting decodes the whole text, and most files are a single line.
     whole = F.col("file_text")
     texts = F.when(whole.contains("\n"), F.split(whole, "\n")).otherwise(F.array(whole))
@@ -122,16 +135,21 @@ def line_sightings(
     )
 
 
-def file_sightings(
-    files: DataFrame, fields: StructType, time_format: str | None = None, strict: bool = False
+def read_jam_lines(files: DataFrame, fields: StructType, strict: bool = False) -> DataFrame:
+    """:func:`read_json_lines` for just ``fields`` and the polyline of each jam."""
+    jam = StructType([*fields, StructField("line", POLYLINE)])
+    return read_json_lines(files, typed_parser(jam, strict))
+
+
+def flat_sightings(
+    parsed: DataFrame, fields: StructType, time_format: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """The jams of a file table as flat rows of ``fields``, with polylines cut to their ends.
+    """The jams of :func:`read_jam_lines` as flat rows, with polylines cut to their ends.
 
     A file that is left out gives one row of nulls, in which ``skipped`` says which and why.
     """
-    jam = StructType([*fields, StructField("line", POLYLINE)])
     skipped = F.when(F.col("status") != OK, F.struct("file_path", "size_bytes", "status"))
-    parsed = read_json_lines(files, typed_parser(jam, strict)).withColumn("skipped", skipped)
+    parsed = parsed.withColumn("skipped", skipped)
     jams = line_sightings(parsed, "file_path", "skipped", time_format=time_format, strict=strict)
     return jams.select(
         "skipped",
@@ -142,6 +160,11 @@ def file_sightings(
     )
 
 
+def _allow_repeated_keys(files: DataFrame) -> None:
+    """Spark reads this setting when the plan runs, so it cannot be undone on return."""
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _too_small() -> Column:
     return F.col("size_bytes") < MIN_FILE_BYTES
 

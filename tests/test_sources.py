@@ -7,11 +7,29 @@ import json
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jamflow.plans.audits.files import audit
+from jamflow.plans.cleaning.pruning import prune_files
+from jamflow.plans.lifetimes.from_files import build_lifetimes
 from jamflow.schemas import jam_struct
-from jamflow.sources.csv_files import csv_header_names, csv_records, read_csv, read_csv_columns
-from jamflow.sources.files import scan_folder, scan_globs, scan_tree, skip_small_files
+from jamflow.scratch import materialize
+from jamflow.session import using_settings
+from jamflow.sources.csv_files import (
+    csv_header_names,
+    csv_records,
+    describe_csv_files,
+    read_csv,
+    read_csv_columns,
+)
+from jamflow.sources.files import (
+    scan_folder,
+    scan_globs,
+    scan_tree,
+    skip_small_files,
+    stream_folder,
+)
 from jamflow.sources.snapshots import (
     line_sightings,
     read_json_documents,
@@ -53,12 +71,51 @@ def test_globs_that_all_match_nothing_are_an_error(spark, tmp_path, pattern):
 
 def test_size_counts_bytes_and_fifty_is_enough(spark, tmp_path):
     write_files(tmp_path, {"y/0": "", "y/49": "x" * 49, "y/50": "é" * 25})
-    files = scan_folder(spark, f"{tmp_path}/y", with_empty=True)
+    files = scan_folder(spark, f"{tmp_path}/y")
     sizes = dict(files.select("file_path", "size_bytes").collect())
     assert sizes == {"y/0": 0, "y/49": 49, "y/50": 50}
     assert paths_in(skip_small_files(files)) == ["y/50"]
 
 
+def test_names_that_spark_hides_are_read_or_warned_of(spark, tmp_path, caplog):
+    taken = ["2024/01/.b.json", "2024/01/_c0a 08:00.json", "2024/01/a.json", "2024/_02/c.json"]
+    others = ["2024/_SUCCESS", "2024/01/.a.json.crc", "2024/_temporary/d.json"]
+    write_files(tmp_path / "my é", dict.fromkeys(taken + others, ONE))
+    year = f"{tmp_path}/my é/2024"
+    files = scan_tree(spark, year).where("modified_at IS NOT NULL").drop("modified_at")
+    assert rows_of(files) == [(path, len(ONE), ONE) for path in taken]
+    assert paths_in(audit(scan_folder(spark, year))) == taken
+    assert paths_in(scan_globs(spark, [f"{year}/01/_*"])) == [f"{tmp_path}/my é/{taken[1]}"]
+    stream_folder(spark, year)
+    assert f"A stream does not read {year}/_02/c.json" in caplog.text
+
+
+@pytest.mark.parametrize("key", ["city", "blockDescription"])
+def test_a_value_of_21_million_characters_is_read(spark, key):
+    text = snapshot_text(START, {"uuid": "a", key: "x" * 21_000_000}, {"uuid": "b"})
+    files = materialize(file_table(spark, {"2024/01/long.json": text}), "long")
+    kept = 21_000_000 if key == "city" else None
+    cities = build_lifetimes(files).selectExpr("uuid", "length(city)")
+    assert rows_of(cities) == [("a", kept), ("b", None)]
+    pruned = prune_files(files).selectExpr("status", "jam_count", "length(snapshot_json) > 1e6")
+    assert rows_of(pruned) == [("ok", 2, bool(kept))]
+    assert "corrupt" not in audit(files).first()
+
+
+def test_a_snapshot_that_no_variant_can_hold_stops_the_job(spark, monkeypatch):
+    unreadable = F.lit(None).cast("variant")
+    monkeypatch.setattr("jamflow.sources.snapshots.parse_object", lambda text: unreadable)
+    with pytest.raises(Exception, match="too large to read in huge.json"):
+        read_json_documents(file_table(spark, {"huge.json": ONE})).collect()
+
+
+def test_a_repeated_key_needs_no_special_session(spark):
+    text = ONE.replace('"uuid": "a"', '"uuid": "a", "level": 1, "level": 2')
+    files = file_table(spark.newSession(), {"2024/01/twice.json": text})
+    assert json.loads(prune_files(files).first()["snapshot_json"])["jams"][0]["level"] == 2
+    assert build_lifetimes(files).first()["level"] == 2
+
+
 def test_the_two_readers_judge_whole_files(spark):
     files = file_table(
         spark,
@@ -107,7 +164,7 @@ def test_csv_records_agree_with_pythons_writer(spark, tables):
             expected.append((str(number), pos, *map(cells.get, columns)))
     table = frame(spark, "snapshot_csvs", files)
     assert csv_records(table, columns).orderBy("file_name", "pos").collect() == expected
-    assert csv_header_names(table) == ["A", "a", "b", 'c,"']
+    assert csv_header_names(describe_csv_files(table)) == ["A", "a", "b", 'c,"']
 
 
 def test_huge_csv_cells_are_read_whole(spark):
@@ -133,7 +190,14 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert rows_of(table) == [('a "b"', 3, 1.5), (None, None, 2.0)]
 
 
-def test_a_table_with_mixed_headers_is_refused_rather_than_misaligned(spark, tmp_path):
-    write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
+def test_csv_files_with_different_headers_align_by_name(spark, tmp_path):
+    write_files(tmp_path, {"1 [x].csv": "a,b\n1,2\n", "2.csv": 'c,b,a\n"x\ny",4,3\n'})
+    table = read_csv(spark, str(tmp_path))
+    assert rows_of(table.select("a", "b", "c")) == [(1, 2, None), (3, 4, "x\ny")]
+
+
+def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
+    write_files(tmp_path, {"t.csv": "a,b\n" + '1,"x,y"\n' * 1_000})
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_csv(spark, str(tmp_path))
+        assert table.rdd.getNumPartitions() > 3 and rows_of(table) == [(1, "x,y")] * 1_000
