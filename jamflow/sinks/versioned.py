@@ -1,13 +1,14 @@
 """A Parquet table that stays readable wherever a job stops.
 
-Each change is an ordinary Spark write into a new subfolder, and counts once Spark has left its
-``_SUCCESS`` marker there. Nothing is ever changed in place or deleted.
+Each change is an ordinary Spark write into a new folder, and counts once Spark has left its
+``_SUCCESS`` marker there. The folder's name holds its version and the version that it builds on, so
+the table is a chain that leads back from the newest commit. Folders are nested by version, a
+hundred to a level, and following the chain never lists the rest of the history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,21 +19,28 @@ from jamflow.sinks.folders import MARK_SUCCESS
 
 _VERSION, _CLEARED = "_version", "_cleared"
 
+# The version that a whole table builds on.
+_NOTHING = -1
+
 
 class _Commit(NamedTuple):
     version: int
-    is_full: bool
+    builds_on: int
     folder: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """A table at ``path`` with one writer at a time.
 
     Without ``keys`` it grows by :meth:`append`; with them it changes by :meth:`upsert`. Both take
     an optional ``version``, such as a stream's batch id, and ignore one that the table has reached
-    already, so a replayed batch is never applied twice. Once ``compact_after`` upserts have piled
-    up they are folded into one full copy, which keeps reads cheap.
+    already, so a replayed batch is never applied twice.
+
+    Once the chain is longer than ``compact_after``, its newest commits are merged. A commit is only
+    merged with later ones that are together as large as itself, so a row is rewritten about once
+    each time the table doubles. Of the folders that this object wrote, it removes those that were
+    replaced before the previous merge: a reader has until the second merge to finish.
     """
 
     spark: SparkSession
@@ -40,33 +48,26 @@ class VersionedTable:
     keys: Sequence[str] = ()
     compact_after: int = 20
 
+    def __post_init__(self) -> None:
+        self._own = filesystem.OwnFolders(self.spark)
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self.version() != _NOTHING
 
     def version(self) -> int:
         """The latest committed version, or -1."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return next((commit.version for commit in self._newest_first()), _NOTHING)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in ``only``."""
-        folders = [commit.folder for commit in self._current_commits()]
-        if not folders:
+        if not (chain := self._chain()):
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        if not self.keys:
-            return self.spark.read.parquet(*folders).drop(_VERSION, _CLEARED)
-        rows = self._scan(folders[:1], only)
-        if folders[1:]:
-            latest = changes = self._scan(folders[1:], only)
-            if folders[2:]:
-                age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-                latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = without_keys_in(rows, changes, self.keys).unionByName(latest)
-        return rows.where(~F.col(_CLEARED)).drop(_VERSION, _CLEARED)
+        return self._combine(chain, only).where(~F.col(_CLEARED)).drop(_CLEARED)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows.withColumn(_CLEARED, F.lit(False)), self.version() + 1, is_full=True)
+        self._write(rows.withColumn(_CLEARED, F.lit(False)), self.version() + 1, _NOTHING)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without keys."""
@@ -85,46 +86,86 @@ class VersionedTable:
             markers = cleared.select(*self.keys, F.lit(True).alias(_CLEARED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._add(changes, version)
-        if len(self._current_commits()) > self.compact_after:
-            whole = self.read().withColumn(_CLEARED, F.lit(False))
-            self._write(whole, self.version(), is_full=True)
 
     def obsolete_folders(self) -> list[str]:
         """Committed folders that the table no longer reads, for a retention job to remove."""
-        current = set(self._current_commits())
-        return [commit.folder for commit in self._commits() if commit not in current]
+        current = set(self._chain())
+        return [commit.folder for commit in self._listed("[0-9]*/*") if commit not in current]
 
     def _add(self, changes: DataFrame, version: int | None) -> None:
-        commits = self._commits()
-        reached = commits[-1].version if commits else -1
-        if commits:
-            expected = self.spark.read.parquet(commits[-1].folder).drop(_VERSION).dtypes
+        chain = self._chain()
+        reached = chain[-1].version if chain else _NOTHING
+        if chain:
+            expected = self.spark.read.parquet(chain[-1].folder).drop(_VERSION).dtypes
             if changes.dtypes != expected:
                 raise ValueError(f"{self.path} has the columns {expected}, not {changes.dtypes}")
-        if version is None or version > reached:
-            self._write(changes, reached + 1 if version is None else version, is_full=False)
-        else:
+        if version is not None and version <= reached:
             # A stream saves its state only while a batch runs, so even a replayed one must run.
             changes.write.format("noop").mode("append").save()
+            return
+        chain.append(self._write(changes, reached + 1 if version is None else version, reached))
+        if len(chain) > self.compact_after:
+            self._compact(chain)
+
+    def _compact(self, chain: list[_Commit]) -> None:
+        sizes = [filesystem.size_in_bytes(self.spark, commit.folder) for commit in chain]
+        outweighed = [n for n in range(len(chain) - 1) if sizes[n] <= sum(sizes[n + 1 :])]
+        if outweighed:
+            merged = chain[outweighed[0] :]
+            rows, builds_on = self._combine(merged), merged[0].builds_on
+            if builds_on == _NOTHING:
+                rows = rows.where(~F.col(_CLEARED))
+            self._write(rows.hint("rebalance"), merged[-1].version, builds_on)
+            self._own.remove_all(keep=[commit.folder for commit in (*chain, *self._chain())])
+
+    def _combine(self, commits: list[_Commit], only: DataFrame | None = None) -> DataFrame:
+        """The effect of consecutive commits, with the markers of cleared keys."""
+        if not self.keys or len(commits) == 1:
+            return self._scan(commits, only).drop(_VERSION)
+        latest = changes = self._scan(commits[1:], only)
+        if len(commits) > 2:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+            latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        unchanged = without_keys_in(self._scan(commits[:1], only), changes, self.keys)
+        return unchanged.unionByName(latest).drop(_VERSION)
+
+    def _scan(self, commits: list[_Commit], only: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.parquet(*(commit.folder for commit in commits))
+        return rows if only is None else with_keys_in(rows, only, self.keys)
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
-        name = f"v{version:010d}-{'full' if is_full else 'part'}-{uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, version: int, builds_on: int) -> _Commit:
+        folder = self._own.new(f"{self.path}/{_shelf(version)}/v{version}-from{builds_on + 1}")
         stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        stamped.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{name}")
+        stamped.write.options(**MARK_SUCCESS).parquet(folder)
+        return _Commit(version, builds_on, folder)
+
+    def _chain(self) -> list[_Commit]:
+        return list(self._newest_first())[::-1]
+
+    def _newest_first(self) -> Iterator[_Commit]:
+        shelves = (
+            shelf
+            for top in sorted(filesystem.matching(self.spark, self.path, "[0-9]*"), reverse=True)
+            for shelf in sorted(filesystem.matching(self.spark, self.path, f"{top}/*"))[::-1]
+        )
+        listed = next(filter(None, map(self._listed, shelves)), [])
+        version = max((commit.version for commit in listed), default=_NOTHING)
+        while version != _NOTHING:
+            if _shelf(version) != _shelf(listed[0].version):
+                listed = self._listed(_shelf(version))
+            # A merge has the version of its last commit, and reaches further back.
+            commit = min(commit for commit in listed if commit.version == version)
+            yield commit
+            version = commit.builds_on
+
+    def _listed(self, shelf: str) -> list[_Commit]:
+        commits = []
+        for marker in filesystem.matching(self.spark, self.path, f"{shelf}/v*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            version, first, _ = folder.rpartition("/v")[2].replace("from", "").split("-")
+            commits.append(_Commit(int(version), int(first) - 1, f"{self.path}/{folder}"))
+        return commits
 
-    def _scan(self, folders: list[str], only: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.parquet(*folders)
-        return rows if only is None else with_keys_in(rows, only, self.keys)
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in filesystem.matching(self.spark, self.path, "v*-*-*/_SUCCESS"):
-            name = marker.partition("/")[0]
-            version, kind, _ = name[1:].split("-")
-            commits.append(_Commit(int(version), kind == "full", f"{self.path}/{name}"))
-        return sorted(commits)
-
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
+def _shelf(version: int) -> str:
+    return f"{version // 10_000:06d}/{version // 100 % 100:02d}"

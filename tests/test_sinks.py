@@ -5,12 +5,14 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jamflow.scratch import checkpoint, materialize, scratch_path
+from jamflow import filesystem
+from jamflow.scratch import checkpoint, materialize, releasing_scratch, scratch_path
 from jamflow.session import using_settings
 from jamflow.sinks import folders
 from jamflow.sinks.versioned import VersionedTable
@@ -98,6 +100,43 @@ def test_upserts_replace_all_rows_of_their_keys(spark, like_a_cluster, tmp_path)
     assert rows_of(table.read()) == expected
 
 
+def test_small_upserts_never_rewrite_a_large_base(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), keys=["key"], compact_after=5)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    base, write, written = set(table.read().inputFiles()), table._write, []
+
+    def counting(*arguments):
+        commit = write(*arguments)
+        written.append(len(pq.read_table(commit.folder)))
+        return commit
+
+    monkeypatch.setattr(table, "_write", counting)
+    one_row = spark.range(0, 1, numPartitions=1)
+    for number in range(16):
+        changed = one_row.selectExpr(f"'{number}' AS key", "0 AS value")
+        table.upsert(changed, cleared=one_row.selectExpr(f"'{100 + number}' AS key"))
+
+    assert sum(written) <= 4 * 32 and base <= set(table.read().inputFiles())
+    assert table.read().selectExpr("count(*)", "count_if(value = 0)").first() == (50_000 - 16, 16)
+    assert len(list(tmp_path.rglob("_SUCCESS"))) <= 12
+
+
+def test_finding_the_live_commits_does_not_list_the_history(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), compact_after=3)
+    for version in (0, 150, 20_000, 30_099, 30_100):
+        table.append(pairs(spark, ("a", version)), version)
+    (tmp_path / "000009/00/v90000-from30101-unfinished").mkdir(parents=True)
+    matching, listed = filesystem.matching, []
+
+    def noting(*arguments):
+        listed.extend(found := matching(*arguments))
+        return found
+
+    monkeypatch.setattr(filesystem, "matching", noting)
+    assert table.read().count() == 5
+    assert {path[:9] for path in listed if "_SUCCESS" in path} == {"000003/00", "000003/01"}
+
+
 def test_a_replayed_version_is_applied_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     for version in (0, 1, 1):
@@ -137,6 +176,18 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert list(Path(shared).glob("*/rdd-*"))
 
 
+def test_a_block_releases_just_the_scratch_tables_that_it_made(spark):
+    def is_there(table):
+        return filesystem.exists(spark, table.inputFiles()[0])
+
+    with releasing_scratch(spark):
+        outer = materialize(spark.range(3), "outer")
+        with releasing_scratch(spark):
+            inner = materialize(outer, "inner")
+        assert is_there(outer) and not is_there(inner)
+    assert not is_there(outer)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
