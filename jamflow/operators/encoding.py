@@ -23,11 +23,16 @@ def code_table(df: DataFrame, column: str) -> DataFrame:
     return with_row_index(distinct_values(df, column), [F.asc_nulls_last(column)], f"{column}num")
 
 
-def join_dictionary(df: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each column's entry from its :func:`code_table`; a value that is not listed gets null."""
+def join_dictionary(
+    df: DataFrame, dictionaries: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Add each column's entry from its :func:`code_table`, in which null is a value too.
+
+    A row with a value that is not listed is dropped, or with ``how="left"`` gets null.
+    """
     joined = df
     for column, dictionary in dictionaries.items():
-        joined = salted_lookup(joined, dictionary, [column], counts=distinct_values(df, column))
+        joined = salted_lookup(joined, dictionary, [column], distinct_values(df, column), how)
     return joined
 
 
@@ -60,7 +65,7 @@ def one_hot(
         )
         for column in columns
     }
-    return join_dictionary(df, dictionaries)
+    return join_dictionary(df, dictionaries, how="left")
 
 
 def indicator_vector(width: Column, columns: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ passes grows with the logarithm of the longest chain. Every pass is written to t
 folder, so plans stay short and a lost executor costs part of one pass at most.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import batched
@@ -24,13 +25,14 @@ from jamflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Links are dealt to as many tasks as give each about this many. Late passes thus need few tasks.
+LINKS_PER_TASK = 250_000
+
 # A task holds this many Arrow batches at a time: a million links with Spark's default batch size.
 _BATCHES_PER_BLOCK = 100
 
-_JUMPS_PER_PASS = 3
-
-# Each pass quadruples the distance covered, so only a cycle can outlast this many.
-_MAX_PASSES = 24
+# Each pass doubles the distance covered, so only a cycle can outlast this many.
+_MAX_PASSES = 48
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,14 +45,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     star_schema = edges.toDF("node", "centre", "near").schema
     nearest = F.min("near").alias("near")
     passes = []
-    while not passes or not edges.isEmpty():
-        stars = _map_blocks(edges, partial(_collapse_to_stars, seed=len(passes)), star_schema)
+    while (count := edges.count()) or not passes:
+        collapse = partial(_collapse_to_stars, seed=len(passes))
+        stars = _map_blocks(edges, collapse, star_schema, math.ceil(count / LINKS_PER_TASK))
         # A node has one centre per block at most, which bounds the set.
         centres = F.array_sort(F.collect_set("centre")).alias("centres")
         nodes = materialize(stars.groupBy("node").agg(centres, nearest), "stars")
         passes.append(nodes.selectExpr("node", "centres[0] AS component"))
         between_stars = nodes.selectExpr("centres[0] AS a", "explode(centres) AS b", "near")
-        edges = between_stars.where("a <> b").groupBy("a", "b").agg(nearest)
+        edges = between_stars.where("a <> b")
+        if not edges.isEmpty():
+            edges = materialize(edges.groupBy("a", "b").agg(nearest), "edges")
     return reduce(_rename_components, reversed(passes))
 
 
@@ -86,13 +91,11 @@ def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
 def _follow_to_the_end(pointers: DataFrame) -> DataFrame:
     """Pointer jumping: each node moves on to where its ancestor points, until none moves.
 
-    Both sides shuffle only for these joins, so adaptive execution can split a popular ancestor.
+    Pointers converge on a few ancestors, so every jump salts the ones that have become hot.
     """
     for _ in range(_MAX_PASSES):
-        onward = _onward(pointers)
-        for _ in range(_JUMPS_PER_PASS):
-            pointers = _move_on(pointers.join(onward, "root", "left"))
-        pointers = materialize(pointers, "relays")
+        jumped = _move_on(salted_lookup(pointers, _onward(pointers), ["root"]))
+        pointers = materialize(jumped, "relays")
         if pointers.where("moved").isEmpty():
             return pointers
     raise ValueError("The parent links form a cycle")
@@ -119,7 +122,10 @@ def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _map_blocks(
-    links: DataFrame, settle: Callable[[pa.Table], pa.Table], schema: StructType
+    links: DataFrame,
+    settle: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``settle`` to blocks of neighbouring links, which are the same if a task runs again."""
 
@@ -128,7 +134,11 @@ def _map_blocks(
             yield from settle(pa.Table.from_batches(block)).to_batches(65_536)
 
     order = ["near", *links.drop("near").columns]
-    return links.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+    if tasks is None:
+        links = links.repartitionByRange(*order)
+    else:
+        links = links.repartitionByRange(tasks, *order) if tasks > 1 else links.coalesce(1)
+    return links.sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
 def _collapse_to_stars(edges: pa.Table, seed: int) -> pa.Table:

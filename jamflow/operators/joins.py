@@ -23,16 +23,20 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join ``table``, which has one row per key, spreading hot keys over many tasks.
+    """Join ``table``, which has one row per key, spreading hot keys over many tasks.
 
     Pass the :func:`key_counts` of ``rows`` as ``counts`` if they are at hand. They may be a column
     ``n`` of ``table`` itself, which is not returned.
     """
     counts = key_counts(rows, keys) if counts is None else counts
     rows, table, on = salt_hot_keys(rows, table.drop("n"), keys, counts, ROWS_PER_SLICE)
-    return join_null_safe(rows, table, on, "left").drop(SALT)
+    return join_null_safe(rows, table, on, how).drop(SALT)
 
 
 def salt_hot_keys(

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jamflow.operators.joins import ROWS_PER_SLICE, join_null_safe, key_counts, salted_lookup
+from jamflow.operators.joins import join_null_safe, key_counts, salted_lookup
 from jamflow.operators.ordering import with_running_total
 from jamflow.scratch import materialize
 
@@ -44,6 +44,17 @@ class Moments:
         exact = np.where(constant, minima, means), np.where(constant, 0.0, variances)
         return cls(tuple(columns), row[0], minima, maxima, *exact)
 
+    @classmethod
+    def of_union(cls, parts: Sequence["Moments"]) -> "Moments":
+        """The moments of the rows of several tables together. None of them may be empty."""
+        sizes = [part.n for part in parts]
+        means = np.average([part.means for part in parts], axis=0, weights=sizes)
+        spreads = [part.variances + (part.means - means) ** 2 for part in parts]
+        minima = np.min([part.minima for part in parts], axis=0)
+        maxima = np.max([part.maxima for part in parts], axis=0)
+        variances = np.average(spreads, axis=0, weights=sizes)
+        return cls.from_row(parts[0].columns, Row(sum(sizes), minima, maxima, means, variances))
+
 
 def feature_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """Learn the moments of columns that hold finite numbers only, in one pass."""
@@ -71,30 +82,22 @@ def pearson_matrix(df: DataFrame, moments: Moments) -> np.ndarray:
     return _correlations(cross_products(standardize(df, moments), moments.columns))
 
 
-def spearman_matrix(df: DataFrame, moments: Moments) -> np.ndarray:
+def spearman_matrix(df: DataFrame, moments: Moments, key: str = "uuid") -> np.ndarray:
     """:func:`pearson_matrix` of the ranks, where ties share their mean rank.
 
-    Ranks are worked out once per distinct value, for all columns in one sort. Each column's are
-    stored apart, so the planner sees which are few enough to spare the rows a shuffle.
+    Ranks are worked out once per distinct value, for all columns in one sort. One join hands them
+    to the cells, which the unique ``key`` then gathers into rows again.
     """
-    columns, n = moments.columns, moments.n
-    values = df.select(F.posexplode(F.array(*columns)).alias("variable", "value"))
-    counts = key_counts(values, ["variable", "value"])
-    totals = with_running_total(counts, ["variable", "value"], "n", "through")
+    columns, n, cell = moments.columns, moments.n, ["variable", "value"]
+    cells = df.select(key, F.posexplode(F.array(*columns)).alias(*cell))
+    totals = with_running_total(key_counts(cells, cell), cell, "n", "through")
     last_rank = F.col("through") - F.col("variable").cast("long") * n
     centred = (last_rank - (F.col("n") - 1) / 2 - (n + 1) / 2).alias("rank")
-    ranks = materialize(totals.select("value", "n", centred, "variable"), "ranks", "variable")
-    tied = ranks.where(F.col("n") > ROWS_PER_SLICE).select("variable").distinct().collect()
-    with_hot_values = {row["variable"] for row in tied}
-    ranked, rank_columns = df.select(*columns), [f"{name}_rank" for name in columns]
-    for index, name in enumerate(columns):
-        own = ranks.where(F.col("variable") == index).drop("variable")
-        own = own.toDF(name, "n", rank_columns[index])
-        if index in with_hot_values:
-            ranked = salted_lookup(ranked, own, [name], counts=own)
-        else:
-            ranked = ranked.join(own.drop("n"), name, "left")
-    return _correlations(cross_products(ranked, rank_columns))
+    ranks = totals.select(*cell, "n", centred)
+    ranked = salted_lookup(cells, ranks, cell, counts=ranks)
+    picks = [F.expr(f"max(IF(variable = {i}, rank, NULL)) AS r{i}") for i in range(len(columns))]
+    rows = ranked.groupBy(key).agg(*picks).drop(key)
+    return _correlations(cross_products(rows, rows.columns))
 
 
 def exact_percentiles(
@@ -106,9 +109,34 @@ def exact_percentiles(
     and only that unit's distinct values are ranked: at most a million for a time in seconds.
     """
     counts = key_counts(df, [*groups, value]).withColumn("unit", F.floor(value))
+    return _values_at(counts, _places_in_units(counts, groups, percents), groups, value, percents)
+
+
+def running_percentiles(
+    df: DataFrame, period: str, cuts: Sequence[int], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """:func:`exact_percentiles` for each ``cut``, over the rows whose ``period`` is below it.
+
+    Rows are counted once, by period. Only the counts are copied to the later cuts.
+    """
+
+    def for_later_cuts(counts: DataFrame) -> DataFrame:
+        each_cut = F.explode(F.lit(list(cuts)).cast("array<int>"))
+        return counts.withColumn("cut", each_cut).where(F.col(period) < F.col("cut"))
+
+    counts = key_counts(df, [period, value]).withColumn("unit", F.floor(value))
+    units = for_later_cuts(counts.groupBy(period, "unit").agg(F.sum("n").alias("n")))
+    places = materialize(_places_in_units(units, ["cut"], percents), "places")
+    near = for_later_cuts(counts.join(places, "unit", "left_semi"))
+    return _values_at(near, places, ["cut"], value, percents)
+
+
+def _places_in_units(
+    counts: DataFrame, groups: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
     group = Window.partitionBy(*groups)
     wanted = F.explode(F.lit(sorted(set(percents.values())))).alias("percent")
-    units = (
+    return (
         counts.groupBy(*groups, "unit")
         .agg(F.sum("n").alias("size"))
         .withColumn("before", F.sum("size").over(group.orderBy("unit")) - F.col("size"))
@@ -118,13 +146,22 @@ def exact_percentiles(
         .where(F.col("place").between(1, F.col("size")))
         .select(*groups, "unit", "percent", "place")
     )
+
+
+def _values_at(
+    counts: DataFrame,
+    places: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+) -> DataFrame:
     through = F.sum("n").over(Window.partitionBy(*groups, "percent").orderBy(value))
     picks = [
         F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return (
-        join_null_safe(counts, units, [*groups, "unit"], "inner")
+        join_null_safe(counts, places, [*groups, "unit"], "inner")
         .withColumn("reached", through >= F.col("place"))
         .where("reached")
         .groupBy(*groups)

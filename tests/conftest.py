@@ -23,6 +23,12 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     local = {
@@ -47,7 +53,7 @@ def like_a_cluster(spark, monkeypatch):
     The session's zone is one with daylight saving time.
     """
     monkeypatch.setattr("jamflow.operators.joins.ROWS_PER_SLICE", 3)
-    monkeypatch.setattr("jamflow.operators.statistics.ROWS_PER_SLICE", 30)
+    monkeypatch.setattr("jamflow.operators.graphs.LINKS_PER_TASK", 60)
     monkeypatch.setattr("jamflow.operators.intervals.STARTERS_PER_SLICE", 3)
     cluster = {
         "spark.sql.shuffle.partitions": "5",
@@ -61,12 +67,17 @@ def like_a_cluster(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -15,9 +15,11 @@ from jamflow.operators import columns, distributions, encoding, graphs, interval
 from jamflow.operators.joins import salted_lookup
 from jamflow.operators.ordering import with_row_index, with_running_total
 from jamflow.operators.statistics import (
+    Moments,
     exact_percentiles,
     feature_moments,
     pearson_matrix,
+    running_percentiles,
     spearman_matrix,
     standardize,
 )
@@ -131,7 +133,7 @@ def test_standardizing_uses_the_population_deviation(spark):
 def test_a_constant_column_has_no_correlation_and_one_bin(spark):
     df = spark.range(9).selectExpr("id", "double(id) AS a", "exp(id) AS b", "0.1D AS c")
     moments = feature_moments(df, ["a", "b", "c"])
-    pearson, spearman = pearson_matrix(df, moments), spearman_matrix(df, moments)
+    pearson, spearman = pearson_matrix(df, moments), spearman_matrix(df, moments, "id")
     assert pearson[0, 1] < 0.8 and spearman[0, 1] == pytest.approx(1)
     assert np.isnan(pearson[2]).all() and np.isnan(spearman[2]).all()
     panels = distributions.pairwise_histogram(df, moments).where("variable_b = 'c'")
@@ -174,6 +176,31 @@ def test_percentiles(spark, rows):
     assert_same_rows(rows_of(exact_percentiles(df, ["g"], "v", percents)), expected)
 
 
+def test_running_percentiles_and_moments_equal_those_of_each_past(spark):
+    df = spark.range(60).selectExpr("int(id % 5) AS period", "abs(hash(id)) % 40 / 8D AS v")
+    cuts, rows = [0, 1, 3, 9], df.collect()
+    pasts = {cut: sorted(v for period, v in rows if period < cut) for cut in cuts}
+    expected = [(cut, past[(len(past) - 1) // 2]) for cut, past in pasts.items() if past]
+    assert rows_of(running_percentiles(df, "period", cuts, "v", {"median": 50})) == expected
+    parts = [feature_moments(df.where(part), ["v"]) for part in ("period < 1", "period >= 1")]
+    union = Moments.of_union(parts)
+    assert (*union.means, *union.variances) == pytest.approx((np.mean(pasts[9]), np.var(pasts[9])))
+
+
+def test_a_value_that_a_dictionary_lacks_is_dropped_or_gets_null(spark):
+    df = spark.createDataFrame([("a",), (None,), ("new",)], "city string")
+    codes = {"city": encoding.code_table(df.where("city IS DISTINCT FROM 'new'"), "city")}
+    assert rows_of(encoding.join_dictionary(df, codes)) == [("a", 0), (None, 1)]
+    assert ("new", None) in rows_of(encoding.join_dictionary(df, codes, how="left"))
+
+
+def test_the_bound_on_column_names_is_the_callers(spark):
+    names = spark.range(10_001).selectExpr("string(id)")
+    with pytest.raises(ValueError, match="max_columns"):
+        columns.collect_names(names)
+    assert len(columns.collect_names(names, max_columns=10_001)) == 10_001
+
+
 def random_spans(seed):
     """Spans of every scale on both sides of 1970, many of which begin or end together."""
     rng = random.Random(seed)
