@@ -64,7 +64,9 @@ def parse_number(text: Column, data_type: LongType | DoubleType) -> Column:
     """The number in a text cell, or null. ``3.0`` is the whole number 3; ``3.5`` is not one."""
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
-    exact = text.try_cast("decimal(38,19)")
+    # A whole number has 19 digits at most. With more, the decimal type would round to one.
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+    exact = F.when(F.length(digits) <= 19, text.try_cast("decimal(38,19)"))
     return (
         F.when(text.rlike(r"\A-?\d+\z"), text.try_cast(data_type))
         # Zero is told by its digits, since a tiny number such as 1e-30 also becomes decimal zero.

@@ -45,7 +45,13 @@ def clean_observations(
     Columns go first so that one rarely filled column does not take most rows with it. The result
     has ``row_index`` as it was, and lower-case names.
     """
-    fractions = missing_fractions(numbered, columns)
+    return keep_complete(numbered, missing_fractions(numbered, columns), threshold)
+
+
+def keep_complete(
+    numbered: DataFrame, fractions: Fractions, threshold: float = SPARSE_THRESHOLD
+) -> Cleaned:
+    """:func:`clean_observations` where the missing fractions are known already."""
     kept = dense_columns(fractions, threshold)
     complete = drop_null_rows(select_columns(numbered, ["row_index", *kept]))
     return Cleaned(lowercase_columns(complete), [name.lower() for name in kept], fractions)

@@ -1,18 +1,26 @@
-"""Giving variant columns the narrowest type that holds all their values."""
+"""Giving variant and text columns the narrowest type that holds all their values."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
 
 from jamflow.functions.columns import named
 from jamflow.functions.json_text import json_type
+from jamflow.functions.values import is_finite, parse_number
 from jamflow.scratch import checkpoint
 
 # The kinds of value that a column can hold, as bits, and the mixes that are not read as text.
 _NULL, _WHOLE, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
-_TYPE_FOR = {_WHOLE: "long", _FRACTION: "double", _WHOLE | _FRACTION: "double", _BOOLEAN: "boolean"}
+_TYPE_FOR = {
+    _WHOLE: LongType(),
+    _FRACTION: DoubleType(),
+    _WHOLE | _FRACTION: DoubleType(),
+    _BOOLEAN: BooleanType(),
+}
+
+_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
 def kinds_seen(columns: Sequence[str]) -> Column:
@@ -23,25 +31,66 @@ def kinds_seen(columns: Sequence[str]) -> Column:
     return F.array([F.bit_or(_kind(named(name))) for name in columns]).cast("array<int>")
 
 
+def merged_kinds(columns: Sequence[str]) -> Column:
+    """An aggregate that combines the :func:`kinds_seen` of several groups, named ``kinds``."""
+    return F.array([F.bit_or(F.col("kinds")[place]) for place in range(len(columns))])
+
+
 def settle_types(
-    df: DataFrame, columns: Sequence[str], known: Mapping[str, DataType], strict: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    known: Mapping[str, DataType],
+    strict: bool = False,
+    required: bool = True,
 ) -> DataFrame:
     """Cast variant ``columns`` to their ``known`` type, or else by the column ``kinds``.
 
-    ``kinds`` is :func:`kinds_seen`. Raises ValueError for a column that never had a value, not even
-    a JSON null. A value that does not fit a known type becomes null, or with ``strict`` an error.
+    ``kinds`` is :func:`kinds_seen`. If ``required``, a column that never had a value, not even a
+    JSON null, raises ValueError. A value that does not fit a known type becomes null, or with
+    ``strict`` an error.
     """
-    df = checkpoint(df)
-    overall = F.array([F.bit_or(F.col("kinds")[place]) for place in range(len(columns))])
+    df, overall = checkpoint(df), merged_kinds(columns)
     found = dict(zip(columns, df.agg(overall).first()[0], strict=True))
-    if absent := [name for name, kinds in found.items() if not kinds]:
+    if absent := [name for name, kinds in found.items() if required and not kinds]:
         raise ValueError(f"No jam has a key named {', '.join(absent)}")
-    types = {name: _TYPE_FOR.get(kinds & ~_NULL, "string") for name, kinds in found.items()}
-    types |= {name: known[name].simpleString() for name in columns if name in known}
+    types = {name: known.get(name, type_for(kinds)).simpleString() for name, kinds in found.items()}
     read = F.variant_get if strict else F.try_variant_get
     return df.withColumns({name: read(named(name), "$", kind) for name, kind in types.items()})
 
 
+def text_kinds_seen(text: Column) -> Column:
+    """An aggregate that notes which kinds of value a text column spells, for :func:`type_for`.
+
+    A number is a finite decimal without spaces. It is whole if it fits 64 bits, as ``3.0`` does.
+    """
+    number = (
+        F.when(parse_number(text, LongType()).isNotNull(), _WHOLE)
+        .when(is_finite(text.try_cast("double")), _FRACTION)
+        .otherwise(_TEXT)
+    )
+    return F.bit_or(
+        F.when(text.rlike(_DECIMAL), number)
+        .when(F.lower(text).isin("true", "false"), _BOOLEAN)
+        .when(text.isNotNull(), _TEXT)
+    )
+
+
+def type_for(kinds: int | None) -> DataType:
+    """The type of a column in which these kinds were seen. Without any value it is text."""
+    return _TYPE_FOR.get((kinds or 0) & ~_NULL, StringType())
+
+
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """The value that a text spells, given the type that :func:`type_for` chose."""
+    return parse_number(text, data_type) if data_type == LongType() else text.try_cast(data_type)
+
+
+def with_inferred_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give text ``columns`` the types of their values, which takes one pass if there are any."""
+    kinds = df.agg(*(text_kinds_seen(named(name)) for name in columns)).first() if columns else []
+    return df.withColumns({n: parse_as(named(n), type_for(k)) for n, k in zip(columns, kinds)})
+
+
 def _kind(value: Column) -> Column:
     kind = json_type(value)
     return (

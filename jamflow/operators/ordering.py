@@ -5,7 +5,7 @@ partition is collected, and each partition then counts on from the sum of those
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +36,36 @@ def number_rows(ordered: DataFrame, name: str = "row_index") -> DataFrame:
     return fixed.withColumn(name, F.col(name) + offset).drop("_part")
 
 
+def unnest_in_order(
+    df: DataFrame,
+    unnest: Callable[[DataFrame], DataFrame],
+    sizes: DataFrame,
+    order_by: Sequence[str],
+) -> DataFrame:
+    """Sort wide rows by text columns, ``unnest`` them, and number the results as ``row_index``.
+
+    ``sizes`` has the ``order_by`` columns of ``df`` and the number ``n`` of each row's results.
+    That narrow table alone decides where the partitions begin and how many rows lie before them.
+    So the wide rows are shuffled once, and are neither sampled nor checkpointed.
+    """
+    key, parts = F.array(*order_by), df.sparkSession.sparkContext.defaultParallelism
+    ranges = sizes.repartitionByRange(max(parts, df.rdd.getNumPartitions()), *order_by)
+    ranges = ranges.groupBy(F.spark_partition_id().alias("part")).agg(F.min(key), F.sum("n"))
+    ranges = sorted(ranges.collect())
+    firsts = F.from_json(F.lit(json.dumps([row[1] for row in ranges])), "array<array<string>>")
+    steps = F.lit([1 << bit for bit in range(len(ranges).bit_length(), -1, -1)])
+
+    def bisect(part: Column, step: Column) -> Column:
+        return F.when(F.get(firsts, part + step) <= key, part + step).otherwise(part)
+
+    dealt = df.withColumn("_part", F.aggregate(steps, F.lit(0), bisect))
+    ordered = dealt.repartitionById(len(ranges) or 1, "_part").sortWithinPartitions(*order_by)
+    rows = unnest(ordered.drop("_part")).withColumn("_part", F.spark_partition_id())
+    offset = _of_part(list(accumulate((row[2] for row in ranges), initial=0)))
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    return rows.withColumn("row_index", offset + place).drop("_part")
+
+
 def with_running_total(
     df: DataFrame, order_by: Sequence[ColumnOrName], weight: str, name: str
 ) -> DataFrame:

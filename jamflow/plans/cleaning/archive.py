@@ -1,13 +1,17 @@
 """The whole cleaning job: a year of raw snapshot files to one table of complete sightings."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from jamflow.functions.names import file_name, in_tree
-from jamflow.operators.cleaning import Cleaned
-from jamflow.operators.columns import collect_names, distinct_names
-from jamflow.operators.ordering import number_rows, order_by_snapshot
+from jamflow.functions.names import file_name
+from jamflow.operators.cleaning import Cleaned, clean_observations
+from jamflow.operators.columns import MAX_COLUMNS, collect_names, distinct_names
+from jamflow.operators.inference import with_inferred_types
+from jamflow.operators.ordering import unnest_in_order
 from jamflow.plans import sql
 from jamflow.plans.cleaning.pruning import run_pruning
 from jamflow.plans.cleaning.sightings import save_clean
@@ -19,13 +23,14 @@ from jamflow.schemas import (
     jam_struct,
     known_keys_first,
 )
-from jamflow.scratch import scratch_path
+from jamflow.scratch import cached, releasing_scratch, scratch_path
 from jamflow.sinks.folders import DAY_FOLDER, write_indexed_csv, write_snapshot_csv
 from jamflow.sources.files import scan_tree
 from jamflow.sources.snapshots import typed_parser
-from jamflow.sources.tables import load_archive
+from jamflow.sources.tables import load_archive, spread
 
 _BOOKKEEPING = ("row_index", "_file", "_pos")
+_FILE_ORDER = ("file_name", "file_path")
 
 
 def clean_year_folder(
@@ -34,17 +39,23 @@ def clean_year_folder(
     output: str,
     threshold: float = SPARSE_THRESHOLD,
     strict: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> Cleaned:
     """:func:`run_cleaning` on the files in the month folders of ``year_folder``."""
-    return run_cleaning(scan_tree(spark, year_folder), output, threshold, strict)
+    return run_cleaning(scan_tree(spark, year_folder), output, threshold, strict, max_columns)
 
 
 def run_cleaning(
-    files: DataFrame, output: str, threshold: float = SPARSE_THRESHOLD, strict: bool = False
+    files: DataFrame,
+    output: str,
+    threshold: float = SPARSE_THRESHOLD,
+    strict: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> Cleaned:
     """Clean a file table. The columns are whatever keys its jams turn out to have.
 
-    Replaces these folders of ``output``, and reads none of them:
+    More than ``max_columns`` keys are refused. An unknown key that is kept gets the type of its
+    values. Replaces these folders of ``output``, and reads none of them:
 
     ============== ==============================================================
     set_aside      the files that are too small or corrupt; ``strict`` stops here
@@ -55,26 +66,31 @@ def run_cleaning(
     clean          the complete rows in the columns that are not sparse
     ============== ==============================================================
     """
-    named = files.where(in_tree("file_path")).withColumn("file_name", file_name("file_path"))
-    ordered = order_by_snapshot(named, "file_path")
-    sightings = number_rows(_flatten(run_pruning(ordered, output, strict)))
-    columns = [name for name in sightings.columns if name not in _BOOKKEEPING]
-    write_snapshot_csv(sightings, f"{output}/snapshots", "_file", "_pos", columns, regroup=False)
-    write_indexed_csv(sightings, f"{output}/joined", columns)
-    return save_clean(sightings, columns, output, threshold)
+    with releasing_scratch(files.sparkSession):
+        pruned = run_pruning(files, output, strict).withColumn("file_name", file_name("file_path"))
+        found = collect_names(pruned.select(F.explode("jam_keys")), max_columns)
+        flatten = partial(_flatten, keys=known_keys_first(set(found) - {"time"}))
+        sizes = pruned.selectExpr(*_FILE_ORDER, "sightings AS n")
+        with cached(unnest_in_order(pruned, flatten, sizes, _FILE_ORDER)) as rows:
+            columns = [name for name in rows.columns if name not in _BOOKKEEPING]
+            write_snapshot_csv(rows, f"{output}/snapshots", "_file", "_pos", columns, regroup=False)
+            write_indexed_csv(rows, f"{output}/joined", columns)
+            cleaned = clean_observations(rows, columns, threshold)
+            unknown = [name for name in cleaned.kept if name not in ("time", *JAM_COLUMNS)]
+            typed = replace(cleaned, rows=with_inferred_types(cleaned.rows, unknown))
+            return replace(typed, rows=save_clean(typed, output))
 
 
 def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archive into one table of complete sightings, without unwanted or sparse columns."""
-    cleaned = run_cleaning(load_archive(spark, data_dir), scratch_path(spark, "cleaning"))
+    files = spread(load_archive(spark, data_dir), "file_path")
+    cleaned = run_cleaning(files, scratch_path(spark, "cleaning"))
     known = [StructField(key.lower(), kind) for key, kind in JAM_TYPES.items()]
     return cleaned.in_fixed_shape(StructType([StructField("time", StringType()), *known]))
 
 
-def _flatten(snapshots: DataFrame) -> DataFrame:
-    """One row per jam, with a column for every key that any jam has, and ``time``."""
-    found = collect_names(snapshots.select(F.explode("jam_keys")))
-    keys = known_keys_first(set(found) - {"time"})
+def _flatten(snapshots: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per jam, with a column for each of ``keys``, and ``time``."""
     names = distinct_names(keys, reserved=(*_BOOKKEEPING, "time", DAY_FOLDER))
     as_read = jam_struct(keys)
     as_named = StructType([StructField(names[field.name], field.dataType) for field in as_read])

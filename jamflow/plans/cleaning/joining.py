@@ -1,33 +1,42 @@
 """Joining per-snapshot CSV files, whose headers differ, into one ordered table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from jamflow.functions.columns import named
 from jamflow.functions.values import parse_number
-from jamflow.operators.columns import distinct_names
-from jamflow.operators.ordering import number_rows, order_by_snapshot
+from jamflow.operators.columns import MAX_COLUMNS, distinct_names
+from jamflow.operators.ordering import unnest_in_order
 from jamflow.plans import sql
 from jamflow.schemas import CSV_MISSING_MARKERS, JAM_TYPES, known_keys_first
-from jamflow.scratch import scratch_path
+from jamflow.scratch import cached, scratch_path
 from jamflow.sinks.folders import write_indexed_csv
-from jamflow.sources.csv_files import csv_header_names, csv_records
+from jamflow.sources.csv_files import csv_header_names, csv_records, describe_csv_files
 from jamflow.sources.tables import load_table
 
 _BOOKKEEPING = ("row_index", "file_name", "pos")
 
 
-def join_csv_files(files: DataFrame, output: str) -> tuple[DataFrame, dict[str, str]]:
+def join_csv_files(
+    files: DataFrame, output: str, max_columns: int = MAX_COLUMNS
+) -> tuple[DataFrame, dict[str, str]]:
     """Write all records of ``files`` (``file_name``, ``file_text``) as one CSV table, by name.
 
-    The table has ``row_index`` and every column that any header names, as text. Missing markers
-    become null, except ``NONE``, which is left to the cleaning job. Returns the table with each
-    row's ``file_name``, and the column that holds each header name.
+    The table has ``row_index`` and every column that any header names, as text; more than
+    ``max_columns`` are refused. Missing markers become null, except ``NONE``, which is left to the
+    cleaning job. Returns the table with each row's ``file_name``, and the column that holds each
+    header name.
     """
-    columns = distinct_names(known_keys_first(csv_header_names(files)), reserved=_BOOKKEEPING)
-    ordered = order_by_snapshot(files.select("file_name", "file_text"))
-    joined = number_rows(csv_records(ordered, columns, CSV_MISSING_MARKERS))
+    files = files.select("file_name", "file_text")
+    with cached(describe_csv_files(files)) as described:
+        names = known_keys_first(csv_header_names(described, max_columns))
+        columns = distinct_names(names, reserved=_BOOKKEEPING)
+        records = partial(csv_records, columns=columns, markers=CSV_MISSING_MARKERS)
+        sizes = described.selectExpr("file_name", "records AS n")
+        joined = unnest_in_order(files, records, sizes, ["file_name"])
     write_indexed_csv(joined, output, list(columns.values()))
     return joined, columns
 

@@ -11,7 +11,7 @@ from jamflow.functions.names import file_name, file_name_token, in_tree
 from jamflow.operators.columns import with_computed
 from jamflow.plans import sql
 from jamflow.schemas import ENVELOPE_KEYS, UNWANTED_JAM_KEYS
-from jamflow.scratch import checkpoint, scratch_path
+from jamflow.scratch import materialize, scratch_path
 from jamflow.sinks.folders import write_clean_json, write_csv
 from jamflow.sources.snapshots import CORRUPT, OK, read_json_documents
 from jamflow.sources.tables import load_archive, spread
@@ -24,7 +24,8 @@ class CorruptFileError(ValueError):
 def prune_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if that is ``ok``, its pruned and stamped ``snapshot_json``.
 
-    ``fecha``, ``jam_count``, ``snapshot_keys`` and ``jam_keys`` describe that snapshot.
+    ``fecha``, ``jam_count``, ``snapshot_keys`` and ``jam_keys`` describe that snapshot, and
+    ``sightings`` counts those of its jams that are objects.
     """
     parsed = read_json_documents(files).withColumn("fecha", file_name_token(file_name("file_path")))
     jams = F.try_variant_get("snapshot", "$.jams", "array<map<string,variant>>")
@@ -41,6 +42,7 @@ def prune_files(files: DataFrame) -> DataFrame:
         "status",
         "fecha",
         F.coalesce(F.array_size("jams"), F.lit(0)).cast("long").alias("jam_count"),
+        F.coalesce(F.array_size(F.array_compact("jams")), F.lit(0)).alias("sightings"),
         F.sort_array(snapshot_keys).alias("snapshot_keys"),
         F.sort_array(jam_keys).alias("jam_keys"),
         F.when(has_jams, with_jams).otherwise(rest).alias("snapshot_json"),
@@ -51,9 +53,9 @@ def run_pruning(files: DataFrame, output: str, strict: bool = False) -> DataFram
     """Prune the ``.json`` files of the month folders and return those that are snapshots.
 
     Writes them to ``output/pruned`` and lists the others in ``output/set_aside``. With ``strict``,
-    a corrupt file stops the run before anything is written. The order of ``files`` is kept.
+    a corrupt file stops the run before anything is written.
     """
-    outcome = checkpoint(prune_files(files.where(in_tree("file_path"))))
+    outcome = materialize(prune_files(files.where(in_tree("file_path"))), "pruned")
     set_aside = outcome.where(F.col("status") != OK)
     if strict and (example := set_aside.where(F.col("status") == CORRUPT).first()):
         raise CorruptFileError(f"{example['file_path']} is not exactly one JSON object")
@@ -66,7 +68,7 @@ def run_pruning(files: DataFrame, output: str, strict: bool = False) -> DataFram
 def prune_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the archive's snapshots of their envelope and unwanted keys, and save them nested."""
     files = spread(load_archive(spark, data_dir), "file_path")
-    snapshots = run_pruning(files, scratch_path(spark, "pruning"))
+    snapshots = run_pruning(files, scratch_path(spark, "pruning")).drop("sightings")
     return snapshots.withColumns({n: F.concat_ws(",", n) for n in ("snapshot_keys", "jam_keys")})
 
 

@@ -33,27 +33,28 @@ def data_columns(sightings: DataFrame) -> list[str]:
     return [name for name in sightings.columns if name not in SIGHTING_ID]
 
 
-def save_clean(
-    numbered: DataFrame, columns: Sequence[str], output: str, threshold: float = SPARSE_THRESHOLD
-) -> Cleaned:
-    """Clean rows with a ``row_index``; write ``output/null_fractions`` and ``output/clean``."""
-    cleaned = cleaning.clean_observations(numbered, columns, threshold)
-    dense = dense_columns(cleaned.fractions, threshold)
-    report = [(name, share, name in dense) for name, share in cleaned.fractions.items()]
+def save_clean(cleaned: Cleaned, output: str) -> DataFrame:
+    """Write ``output/null_fractions`` and ``output/clean``, and return the latter as written."""
+    shares = cleaned.fractions.items()
+    report = [(name, share, name.lower() in cleaned.kept) for name, share in shares]
     for name, share, kept in report:
         log.info("%s: missing fraction %s, %s", name, share, "kept" if kept else "dropped")
     schema = "column_name string, null_fraction double, kept boolean"
-    write_csv(small_table(numbered.sparkSession, report, schema), f"{output}/null_fractions")
-    write_indexed_csv(cleaned.rows, f"{output}/clean", cleaned.kept)
-    return cleaned
+    write_csv(small_table(cleaned.rows.sparkSession, report, schema), f"{output}/null_fractions")
+    return write_indexed_csv(cleaned.rows, f"{output}/clean", cleaned.kept)
 
 
 def clean_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop sparse columns, then incomplete sightings. Each survivor keeps its earlier number."""
+    """Drop sparse columns, then incomplete sightings. Each survivor keeps its earlier number.
+
+    The table is profiled first, so that only the columns that stay are sorted.
+    """
     sightings = load_table(spark, data_dir, "jam_sightings")
     columns = data_columns(sightings)
-    numbered = with_row_index(sightings, SIGHTING_ID)
-    cleaned = save_clean(numbered, columns, scratch_path(spark, "cleaning"))
+    fractions = missing_fractions(sightings, columns)
+    dense = sightings.select(*SIGHTING_ID, *dense_columns(fractions))
+    cleaned = cleaning.keep_complete(with_row_index(dense, SIGHTING_ID), fractions)
+    save_clean(cleaned, scratch_path(spark, "cleaning"))
     return cleaned.in_fixed_shape(sightings.select(columns).schema)
 
 

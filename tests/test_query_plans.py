@@ -1,9 +1,12 @@
 """The shapes of plans that decide whether a job holds up on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from jamflow.operators import graphs, statistics
+from jamflow.plans.cleaning import archive, joining, pruning
 from jamflow.plans.cleaning.flattening import typed_sightings
 from jamflow.plans.features.table import load_examples
 from jamflow.plans.lifetimes.blocks import snapshot_lifetimes
@@ -61,6 +64,52 @@ def test_reports_use_no_python_and_no_single_task(spark, like_a_cluster, small_d
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|collect_list", plan)
 
 
+@pytest.fixture
+def plans_given_to(monkeypatch, plan_of):
+    """Notes the plan of the first argument whenever a module calls one of its helpers."""
+
+    def watch(module, name):
+        helper, plans = getattr(module, name), []
+
+        def noting(df, *arguments, **options):
+            plans.append(plan_of(df))
+            return helper(df, *arguments, **options)
+
+        monkeypatch.setattr(module, name, noting)
+        return plans
+
+    return watch
+
+
+def test_cleaning_shuffles_pruned_text_only_and_once(spark, small_dir, tmp_path, plans_given_to):
+    at_the_scan = plans_given_to(pruning, "materialize")
+    flat = plans_given_to(archive, "cached")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    archive.run_cleaning(load_archive(spark, small_dir), str(tmp_path))
+    assert "Exchange" not in at_the_scan[0] and flat[0].count(") Exchange") == 1
+    assert "file_text" not in flat[0] and "rangepartitioning" not in flat[0]
+    assert set(scratch.iterdir()) == before
+
+
+def test_joining_csv_files_samples_no_text(spark, small_dir, tmp_path, plan_of):
+    joined, _ = joining.join_csv_files(load_table(spark, small_dir, "snapshot_csvs"), str(tmp_path))
+    assert plan_of(joined).count(") Exchange") == 1 and "rangepartitioning" not in plan_of(joined)
+
+
+def test_ranks_of_all_columns_take_one_join(spark, small_dir, plans_given_to):
+    plans, examples = plans_given_to(statistics, "cross_products"), load_examples(spark, small_dir)
+    statistics.spearman_matrix(examples, statistics.feature_moments(examples, examples.columns[1:]))
+    assert len(re.findall(r"\) \w+Join", plans[0])) == 1
+
+
+def test_a_popular_ancestor_is_salted(spark, like_a_cluster, plans_given_to):
+    plans = plans_given_to(graphs, "materialize")
+    links = spark.range(1, 200).selectExpr("id AS node", "id div 2 AS parent", "hash(id) AS near")
+    assert rows_of(graphs.trace_roots(links).select("root").distinct()) == [(0,)]
+    assert "_salt" in plans[-1] and "moved" in plans[-1]
+
+
 def test_top_end_nodes_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(cities.top_end_nodes(spark, small_dir))
 
