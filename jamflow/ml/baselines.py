@@ -10,13 +10,16 @@ from jamflow.ml.features import FEATURES, LABEL
 from jamflow.ml.scoring import PREDICTION
 from jamflow.operators.sampling import FIT, VALIDATION, Split
 from jamflow.operators.statistics import Moments, cross_products, exact_percentiles, standardize
+from jamflow.scratch import cached
 
 
 def median_baseline_loss(split: Split) -> float | None:
     """The validation error of always predicting the fit rows' median, the lower of two."""
-    median = exact_percentiles(split.only(FIT), ["split"], LABEL, {"median": 50}).first()
-    error = F.abs(F.col(LABEL) - (median["median"] if median else None))
-    return split.only(VALIDATION).agg(F.avg(error)).first()[0]
+    with cached(split.only(FIT, VALIDATION).select("split", LABEL)) as labels:
+        fit, validation = (labels.where(F.col("split") == name) for name in (FIT, VALIDATION))
+        median = exact_percentiles(fit, ["split"], LABEL, {"median": 50}).first()
+        error = F.abs(F.col(LABEL) - (median["median"] if median else None))
+        return validation.agg(F.avg(error)).first()[0]
 
 
 @dataclass(frozen=True)

@@ -77,7 +77,9 @@ class NetworkRegressor(
 
     keyCol = Param(Params._dummy(), "keyCol", "tells the rows apart", TypeConverters.toString)
     hidden = Param(Params._dummy(), "hidden", "units of each ReLU layer", TypeConverters.toListInt)
-    batchSize = Param(Params._dummy(), "batchSize", "0 suits it to the data", TypeConverters.toInt)
+    batchSize = Param(Params._dummy(), "batchSize", "rows for each update", TypeConverters.toInt)
+    averageEvery = Param(Params._dummy(), "averageEvery", "in epochs", TypeConverters.toInt)
+    quantile = Param(Params._dummy(), "quantile", "of the label to learn", TypeConverters.toFloat)
     keepBest = Param(Params._dummy(), "keepBest", "end on the best epoch", TypeConverters.toBoolean)
 
     def __init__(self, recipe: Recipe = Recipe(), **params):
@@ -90,7 +92,9 @@ class NetworkRegressor(
             hidden=list(recipe.hidden),
             stepSize=recipe.learning_rate,
             maxIter=recipe.epochs,
-            batchSize=recipe.batch_size or 0,
+            batchSize=recipe.batch_size,
+            averageEvery=recipe.epochs_per_average,
+            quantile=recipe.quantile,
             seed=recipe.seed,
             keepBest=recipe.keep_best,
         )
@@ -101,7 +105,9 @@ class NetworkRegressor(
             hidden=tuple(self.getOrDefault(self.hidden)),
             learning_rate=self.getStepSize(),
             epochs=self.getMaxIter(),
-            batch_size=self.getOrDefault(self.batchSize) or None,
+            batch_size=self.getOrDefault(self.batchSize),
+            epochs_per_average=self.getOrDefault(self.averageEvery),
+            quantile=self.getOrDefault(self.quantile),
             seed=self.getSeed(),
             keep_best=self.getOrDefault(self.keepBest),
         )

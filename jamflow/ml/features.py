@@ -52,9 +52,9 @@ def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return df.withColumn("features", F.array(*features)).drop(*features)
 
 
-def read_lifetimes_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_lifetimes_csv(spark: SparkSession, path: str) -> DataFrame:
     """What the model needs from a lifetimes CSV file or folder, found by header name."""
     columns = StructType().add("uuid", StringType())
     for name in (*_NUMBERS, *TIME_BOUNDS):
         columns.add(name, TimestampNTZType() if name in TIME_BOUNDS else DoubleType())
-    return read_csv_columns(spark, path, columns, multiline)
+    return read_csv_columns(spark, path, columns)

@@ -103,10 +103,17 @@ def forward(
 
 
 def backward(
-    layers: Layers, results: list[np.ndarray], labels: np.ndarray, gradient: Layers
+    layers: Layers,
+    results: list[np.ndarray],
+    labels: np.ndarray,
+    gradient: Layers,
+    quantile: float = 0.5,
 ) -> np.ndarray:
-    """Fill ``gradient`` for the mean absolute error; return its slope at the first layer's sums."""
-    slope = np.sign(results[-1] - labels[:, None]) / len(labels)
+    """Fill ``gradient`` for the mean absolute error; return its slope at the first layer's sums.
+
+    A ``quantile`` above 0.5 tilts the error, so that too low an output costs more than too high.
+    """
+    slope = (np.sign(results[-1] - labels[:, None]) + (1 - 2 * quantile)) / len(labels)
     for depth in reversed(range(len(layers))):
         np.matmul(results[depth].T, slope, out=gradient[depth][0])
         slope.sum(axis=0, out=gradient[depth][1])

@@ -5,7 +5,6 @@ vector per place. The table grows with the data and is never collected or broadc
 each shard the places it has, and a group-by averages what the shards made of them.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -36,7 +35,8 @@ _SLOT_COLUMNS = [f"{name}_slot" for name in PLACE_COLUMNS]
 _MATRIX_COLUMNS = [*FEATURES, LABEL, "fits", *_SLOT_COLUMNS]
 
 # A shard returns one packed row for the dense layers, and one row for each place it has fitted.
-_PASS_SCHEMA = f"{PAYLOAD_SCHEMA}, slot long, n long, weights array<double>"
+# The state of a place is its weights, followed by the two moments that Adam keeps for them.
+_PASS_SCHEMA = f"{PAYLOAD_SCHEMA}, slot long, n long, state array<double>"
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,13 @@ def fit_place_model(split: Split, recipe: Recipe) -> PlaceModel:
     scale = Scale.learn(training, FEATURES, F.when(F.col("fits"), F.col(LABEL)))
     network, count = new_network(scale, recipe), shard_count(scale.moments.n)
     optimizer = Adam.at_rest(network.weights)
-    vectors = slots.select("slot", F.array_repeat(F.lit(0.0), network.sizes[1]).alias("weights"))
+    vectors = slots.select("slot", F.array_repeat(F.lit(0.0), 3 * network.sizes[1]).alias("state"))
 
     matrices = to_matrices(one_hot(training, slots, PLACE_COLUMNS), _MATRIX_COLUMNS, "uuid", count)
     candidates = []
     with cached(matrices.repartitionById(count, "shard")) as shards:
         usage = materialize(shards.mapInArrow(_slots_used, "shard int, slot long"), "usage")
-        for epochs in [*recipe.passes(math.ceil(scale.moments.n / count)), range(0)]:
+        for epochs in [*recipe.passes(), range(0)]:
             handed_out = usage.join(vectors, "slot").repartitionById(count, "shard")
             paired = shards.groupBy("shard").cogroup(handed_out.groupBy("shard"))
             work = _shard_pass(network, optimizer, recipe, epochs)
@@ -89,14 +89,16 @@ def fit_place_model(split: Split, recipe: Recipe) -> PlaceModel:
             network = replace(network, weights=sums["weights"] / sums["rows"])
             optimizer = mean_optimizer(sums, sums["rows"])
             vectors = _average_vectors(results.where("slot IS NOT NULL"))
-    best = min(reversed(candidates), key=lambda candidate: candidate[0])
+    trained = candidates[1:] or candidates
+    best = min(reversed(trained), key=lambda candidate: candidate[0])
     _, network, vectors = best if recipe.keep_best else candidates[-1]
-    return PlaceModel(network, slots.join(vectors, "slot"))
+    weights = vectors.select("slot", F.slice("state", 1, network.sizes[1]).alias("weights"))
+    return PlaceModel(network, slots.join(weights, "slot"))
 
 
 def _average_vectors(fitted: DataFrame) -> DataFrame:
-    mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("n"))
-    return fitted.groupBy("slot").agg(vector_to_array(mean).alias("weights"))
+    mean = Summarizer.mean(array_to_vector(F.col("state")), F.col("n"))
+    return fitted.groupBy("slot").agg(vector_to_array(mean).alias("state"))
 
 
 def _slots_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +119,7 @@ def _shard_pass(
         features, rest = np.hsplit(matrix, [len(FEATURES)])
         inputs = np.float32(network.standardize(features))
         labels, fits = np.float32(rest[:, 0]), rest[:, 1] == 1
-        places = _LocalPlaces(vectors, rest[:, 2:], network.sizes[1])
+        places = _LocalPlaces(vectors, rest[:, 2:], network.sizes[1], optimizer.steps)
         held = ~fits
         errors = absolute_errors(network.layers(), inputs[held], labels[held], places.shift(held))
 
@@ -137,13 +139,14 @@ def _shard_pass(
 class _LocalPlaces:
     """The vectors of one shard's places. A last row of zeros stands for no indicator."""
 
-    def __init__(self, vectors: pa.Table, row_slots: np.ndarray, width: int):
+    def __init__(self, vectors: pa.Table, row_slots: np.ndarray, width: int, steps: int):
         vectors = vectors.sort_by("slot")
         self._slots = vectors["slot"].to_numpy()
         self._of_row = np.searchsorted(self._slots, row_slots)
-        known = vectors["weights"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        self._weights = np.float32(np.vstack([known, np.zeros(width)]))
-        self._optimizer = Adam.at_rest(self._weights)
+        known = vectors["state"].combine_chunks().flatten().to_numpy().reshape(-1, 3 * width)
+        self._state = np.float32(np.vstack([known, np.zeros(3 * width)]))
+        self._weights, first, second = np.hsplit(self._state, 3)
+        self._optimizer = Adam(first, second, steps)
 
     def shift(self, rows: np.ndarray) -> np.ndarray:
         """What the indicators of these rows add to the first layer's sums."""
@@ -164,9 +167,9 @@ class _LocalPlaces:
         self._weights[-1] = 0
 
     def fitted(self, fit_rows: np.ndarray) -> pa.Table:
-        """The places of the fit rows, with their row counts and their vectors."""
+        """The places of the fit rows, with their row counts and their states."""
         counts = np.bincount(self._of_row[fit_rows].ravel(), minlength=len(self._weights))[:-1]
         seen = np.flatnonzero(counts)
-        values, width = np.float64(self._weights[seen]).ravel(), self._weights.shape[1]
-        weights = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * width, values)
-        return pa.table({"slot": self._slots[seen], "n": counts[seen], "weights": weights})
+        values, width = np.float64(self._state[seen]).ravel(), self._state.shape[1]
+        states = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * width, values)
+        return pa.table({"slot": self._slots[seen], "n": counts[seen], "state": states})

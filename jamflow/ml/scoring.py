@@ -36,6 +36,19 @@ def prediction(
     return predict(numbers)
 
 
+def predictions(networks: Sequence[Network], features: Sequence[ColumnOrName] = FEATURES) -> Column:
+    """A list with the :func:`prediction` of each network. The features go to Python only once."""
+
+    @F.arrow_udf("array<double>")
+    def predict(rows: pa.Array) -> pa.Array:
+        values = _matrix(rows)
+        outputs = np.array([_predict(network, values) for network in networks]).T.ravel()
+        offsets = np.arange(len(rows) + 1) * len(networks)
+        return pa.ListArray.from_arrays(offsets, pa.array(outputs, from_pandas=True))
+
+    return predict(_inputs(networks, features))
+
+
 def prediction_by_choice(
     networks: Sequence[Network], choice: ColumnOrName, features: Sequence[ColumnOrName] = FEATURES
 ) -> Column:

@@ -21,7 +21,6 @@ Sums = dict[Hashable, np.ndarray]
 
 # A shard of this many rows is a matrix of about 25 MB.
 MAX_SHARD_ROWS = 250_000
-_MIN_SHARD_ROWS = 250
 _SHARD_MULTIPLE = 8
 
 # No task and no collect adds up more partial sums than this.
@@ -50,9 +49,7 @@ class Shards:
 
 def shard_count(rows: int) -> int:
     """How many shards suit this many rows. The size of the cluster plays no part."""
-    if rows < _SHARD_MULTIPLE * _MIN_SHARD_ROWS:
-        return max(1, math.ceil(rows / _MIN_SHARD_ROWS))
-    return _SHARD_MULTIPLE * math.ceil(rows / (_SHARD_MULTIPLE * MAX_SHARD_ROWS))
+    return _SHARD_MULTIPLE * (1 + rows // (_SHARD_MULTIPLE * MAX_SHARD_ROWS))
 
 
 def to_matrices(df: DataFrame, columns: Sequence[str], key: str, count: int) -> DataFrame:

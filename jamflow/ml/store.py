@@ -1,6 +1,6 @@
 """Saved networks: a table with one row per network, in which the greatest id is the newest."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,8 +15,8 @@ NETWORK_SCHEMA = (
     " layers array<struct<weights: array<array<double>>, bias: array<double>>>"
 )
 
-# Networks travel with every task that scores with them; this many take about 10 MB.
-MAX_NETWORKS = 256
+# Networks travel with every task that scores with them; this many take about 2.5 MB.
+NETWORKS_PER_GROUP = 64
 
 
 def to_record(network: Network) -> dict:
@@ -51,12 +51,15 @@ def newest_network(saved: DataFrame) -> tuple[int, Network]:
     return row["model_id"], from_record(row)
 
 
-def all_networks(saved: DataFrame) -> dict[int, Network]:
-    """Every network of a table, by id."""
-    rows = saved.limit(MAX_NETWORKS + 1).collect()
-    if len(rows) > MAX_NETWORKS:
-        raise ValueError(f"Choose at most {MAX_NETWORKS} networks to load at a time")
-    return {row["model_id"]: from_record(row) for row in rows}
+def network_groups(saved: DataFrame) -> Iterator[dict[int, Network]]:
+    """Every network of a table by id, a bounded number at a time. The last group may be empty."""
+    rest = saved
+    while True:
+        rows = rest.orderBy("model_id").limit(NETWORKS_PER_GROUP).collect()
+        yield {row["model_id"]: from_record(row) for row in rows}
+        if len(rows) < NETWORKS_PER_GROUP:
+            return
+        rest = saved.where(F.col("model_id") > rows[-1]["model_id"])
 
 
 def save_network(spark: SparkSession, network: Network, path: str, model_id: int = 1) -> None:

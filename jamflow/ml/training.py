@@ -23,39 +23,28 @@ from jamflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Shards are averaged after about this many updates each, and at least every 20 epochs.
-_UPDATES_PER_PASS = 1_500
-_MAX_EPOCHS_PER_PASS = 20
-
-# Left to itself, the batch size aims for this many updates per shard and epoch.
-_UPDATES_PER_EPOCH = 64
-_MIN_BATCH, _MAX_BATCH = 32, 1_024
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train one network.
+    """How to train one network. Nothing here depends on the size of the table.
 
-    Without a ``batch_size`` it grows from 32 with the table. With ``keep_best`` the result is the
-    network of the epoch with the least validation error rather than of the last.
+    The shards' weights are averaged after every ``epochs_per_average`` epochs. The network learns
+    that ``quantile`` of the label; the median is what absolute error leads to. With ``keep_best``
+    the result is the network of the epoch with the least validation error rather than of the last.
     """
 
     hidden: tuple[int, ...] = (64, 64)
     learning_rate: float = 0.001
     epochs: int = 100
-    batch_size: int | None = None
+    batch_size: int = 32
+    epochs_per_average: int = 10
+    quantile: float = 0.5
     seed: int = 0
     keep_best: bool = False
 
-    def batch_for(self, rows: int) -> int:
-        """The batch size in a shard of ``rows`` rows."""
-        return self.batch_size or min(max(rows // _UPDATES_PER_EPOCH, _MIN_BATCH), _MAX_BATCH)
-
-    def passes(self, rows: int) -> list[range]:
-        """The epochs of each pass, for shards of ``rows`` rows. Larger shards meet more often."""
-        updates = max(1, math.ceil(rows / self.batch_for(rows)))
-        stride = min(max(_UPDATES_PER_PASS // updates, 1), _MAX_EPOCHS_PER_PASS)
-        return [range(self.epochs)[epochs] for epochs in chunks(self.epochs, stride)]
+    def passes(self) -> list[range]:
+        """The epochs of each pass."""
+        return [range(self.epochs)[part] for part in chunks(self.epochs, self.epochs_per_average)]
 
 
 class Scale(NamedTuple):
@@ -148,10 +137,9 @@ def train(
     ``rows`` is about the number of examples, and ``key`` tells them apart. A history costs scoring
     every row after every epoch; the averages of one pass are scored during the next.
     """
-    count = shard_count(rows)
-    schedules = [iter(trial.recipe.passes(math.ceil(rows / count))) for trial in trials]
+    schedules = [iter(trial.recipe.passes()) for trial in trials]
     unscored = [[] for _ in trials]
-    with sharded(examples, columns, key, count) as shards:
+    with sharded(examples, columns, key, shard_count(rows)) as shards:
         while True:
             work = [
                 _Work(t.recipe, t.network, t.optimizer, t.fold, next(schedule, range(0)), weights)
@@ -179,13 +167,14 @@ class LocalFit:
     def batches(self, rows: np.ndarray, shard: int, epoch: int) -> Iterator[np.ndarray]:
         """The row numbers of one epoch's batches, shuffled repeatably."""
         shuffled = np.random.default_rng([self._recipe.seed, shard, epoch]).permutation(rows)
-        return (shuffled[batch] for batch in chunks(len(rows), self._recipe.batch_for(len(rows))))
+        return (shuffled[batch] for batch in chunks(len(rows), self._recipe.batch_size))
 
     def step(
         self, inputs: np.ndarray, labels: np.ndarray, shift: np.ndarray | None = None
     ) -> np.ndarray:
         """Update the weights from one batch; return the error's slope at the first layer's sums."""
-        slope = backward(self._layers, forward(self._layers, inputs, shift), labels, self._slopes)
+        results = forward(self._layers, inputs, shift)
+        slope = backward(self._layers, results, labels, self._slopes, self._recipe.quantile)
         self._optimizer.update(self.weights, self._gradient, self._recipe.learning_rate)
         if self._optimizer.steps % 64 == 0:
             # The momentum of an idle unit would decay into subnormal numbers, which are slow.

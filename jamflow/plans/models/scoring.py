@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from jamflow.ml.features import FEATURES, LABEL, feature_values, is_usable, label_value
 from jamflow.ml.network import Network
-from jamflow.ml.scoring import PREDICTION, mean_absolute_error, prediction
-from jamflow.ml.store import all_networks, newest_network
+from jamflow.ml.scoring import PREDICTION, mean_absolute_error, prediction, predictions
+from jamflow.ml.store import network_groups, newest_network
+from jamflow.operators.columns import union_by_name
 from jamflow.plans import sql
 from jamflow.plans.features.table import load_examples
-from jamflow.scratch import scratch_path
+from jamflow.scratch import materialize, scratch_path
 from jamflow.sinks.folders import write_parquet
 from jamflow.sources.tables import load_table
 
@@ -37,8 +38,7 @@ def score_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_networks(lifetimes: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
     """Each network's errors on the usable lifetimes, by ``level`` and for ``all``, in one scan."""
-    inputs = feature_values()
-    outputs = F.array([prediction(network, inputs) for network in networks.values()])
+    outputs = predictions(list(networks.values()), feature_values())
     by_id = F.map_from_arrays(F.lit(list(networks)), outputs).cast("map<long,double>")
     scored = (
         lifetimes.where(is_usable())
@@ -53,8 +53,9 @@ def compare_networks(lifetimes: DataFrame, networks: Mapping[int, Network]) -> D
 
 def evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all saved networks by mean absolute error, overall and per congestion level."""
-    networks = all_networks(load_table(spark, data_dir, "saved_networks"))
-    return compare_networks(load_table(spark, data_dir, "stored_lifetimes"), networks)
+    lifetimes = load_table(spark, data_dir, "stored_lifetimes")
+    groups = network_groups(load_table(spark, data_dir, "saved_networks"))
+    return union_by_name(*(materialize(compare_networks(lifetimes, g), "errors") for g in groups))
 
 
 def weigh_features(examples: DataFrame, network: Network) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +15,12 @@ from jamflow.ml.scoring import PREDICTION, mean_absolute_error, prediction_by_ch
 from jamflow.ml.store import save_network
 from jamflow.ml.training import Recipe, Scale, Trial, new_network, train
 from jamflow.operators.sampling import FIT, VALIDATION, split_exact
-from jamflow.operators.statistics import exact_percentiles
+from jamflow.operators.statistics import Moments, running_percentiles
 from jamflow.plans.features.table import load_examples
 from jamflow.schemas import TIME_BOUNDS
 from jamflow.scratch import scratch_path
 from jamflow.sources.tables import load_table, small_table
 
-# A backtest trains once per month; the error has all but settled after this many epochs.
-BACKTEST_RECIPE = Recipe(epochs=40)
-
 _CANDIDATES_SCHEMA = (
     "width int, learning_rate double, n_fit long, n_validation long,"
     " best_epoch int, val_loss double, baseline_loss double, chosen boolean"
@@ -65,7 +63,7 @@ def tune_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tuning(load_examples(spark, data_dir), scratch_path(spark, "tuned"))
 
 
-def run_backtest(lifetimes: DataFrame, recipe: Recipe = BACKTEST_RECIPE) -> DataFrame:
+def run_backtest(lifetimes: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Predict the jams that began in each month from those that were over before it.
 
     All months' networks train in the same passes. A month without such a past gives no rows.
@@ -76,11 +74,8 @@ def run_backtest(lifetimes: DataFrame, recipe: Recipe = BACKTEST_RECIPE) -> Data
         _month_number(F.greatest(*TIME_BOUNDS)).alias("ended"),
     )
     months = sorted(row[0] for row in examples.select("began").distinct().collect())
-    pasts = examples.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
-    pasts = pasts.where("ended < month")
-    summaries = pasts.groupBy("month").agg(*Scale.aggregates(FEATURES, LABEL)).collect()
-    scales = {month: Scale.from_values(FEATURES, *values) for month, *values in summaries}
-    medians = dict(exact_percentiles(pasts, ["month"], LABEL, {"median": 50}).collect())
+    scales = _past_scales(examples, months)
+    medians = dict(running_percentiles(examples, "ended", months, LABEL, {"median": 50}).collect())
     trials = [Trial(recipe, new_network(scale, recipe), month) for month, scale in scales.items()]
     if trials:
         last = max(scales)
@@ -125,6 +120,19 @@ def linear_duration_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_linear_fit(load_examples(spark, data_dir))
 
 
+def _past_scales(examples: DataFrame, months: Sequence[int]) -> dict[int, Scale]:
+    """For each month that has a past, its scale: put together from one summary per ending month."""
+    lasting = F.count_if(F.col(LABEL) != 0)
+    summaries = examples.groupBy("ended").agg(*Scale.aggregates(FEATURES, LABEL), lasting)
+    summaries, scales = sorted(summaries.collect()), {}
+    for month in months:
+        if past := [summary for summary in summaries if summary["ended"] < month]:
+            moments = Moments.of_union([Moments.from_row(FEATURES, row[1]) for row in past])
+            logs = sum(n * np.log(typical) for _, _, typical, n in past if n)
+            scales[month] = Scale(moments, np.exp(logs / max(sum(row[3] for row in past), 1)))
+    return scales
+
+
 def _month_number(time: Column) -> Column:
     """A time's month as a number that can serve as a fold: its first day, counted from 1970."""
     return F.unix_date(month_of(time))

@@ -13,7 +13,7 @@ from jamflow.ml.places import PLACE_COLUMNS, PlaceModel, fit_place_model
 from jamflow.ml.scoring import PREDICTION, mean_absolute_error
 from jamflow.ml.store import load_network, newest_network, save_network
 from jamflow.ml.training import Recipe
-from jamflow.operators.sampling import Split, split_exact
+from jamflow.operators.sampling import TEST, Split, split_exact
 from jamflow.plans.features.table import earliest, load_examples, save_features
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import write_csv, write_parquet
@@ -22,8 +22,8 @@ from jamflow.sources.tables import load_table, small_table
 
 log = logging.getLogger(__name__)
 
-# Indicators of rare places are learnt by heart early on, so long training gains nothing.
-PLACES_RECIPE = Recipe(epochs=30, keep_best=True)
+# Indicators of rare places end up learnt by heart, so the validation rows choose when to stop.
+PLACES_RECIPE = Recipe(keep_best=True)
 
 
 def train_from_csv(
@@ -33,13 +33,19 @@ def train_from_csv(
     seed: int = 0,
     limit: int | None = None,
     epochs: int = Recipe.epochs,
-    multiline: bool = True,
 ) -> DataFrame:
-    """:func:`run_training` on a lifetimes CSV, or as a trial on its ``limit`` earliest rows."""
-    lifetimes = read_lifetimes_csv(spark, lifetimes_csv, multiline)
+    """:func:`run_training` on a lifetimes CSV, or as a trial on its ``limit`` earliest rows.
+
+    Also writes ``output/held_out``: the test rows with their inputs, label and prediction.
+    """
+    lifetimes = read_lifetimes_csv(spark, lifetimes_csv)
     if limit is not None:
         lifetimes = earliest(lifetimes, limit)
-    return run_training(lifetimes, output, Recipe(epochs=epochs, seed=seed))
+    history = run_training(lifetimes, output, Recipe(epochs=epochs, seed=seed))
+    test_rows = split_exact(spark.read.parquet(f"{output}/features"), seed=seed).only(TEST)
+    model = NetworkModel.of(load_network(spark, f"{output}/network"))
+    write_csv(model.transform(test_rows.drop("split")), f"{output}/held_out")
+    return history
 
 
 def run_training(lifetimes: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
@@ -104,12 +110,18 @@ def save_predictions(scored: DataFrame, output: str) -> DataFrame:
     """Write ``output/predictions`` and, to ``output/errors``, each split's mean absolute error."""
     predictions = scored.select("uuid", "split", LABEL, PREDICTION)
     table = write_parquet(predictions, f"{output}/predictions")
-    errors = sorted(mean_absolute_error(table, "split").collect())
+    report_errors(table, f"{output}/errors")
+    return table
+
+
+def report_errors(scored: DataFrame, path: str, label: str = LABEL) -> None:
+    """Write and log the mean absolute error of each split."""
+    labelled = scored.dropna(subset=[label, PREDICTION])
+    errors = sorted(mean_absolute_error(labelled, "split", label=label).collect())
     schema = "split string, n long, mae double, mean_error double"
-    write_csv(small_table(scored.sparkSession, errors, schema), f"{output}/errors")
+    write_csv(small_table(scored.sparkSession, errors, schema), path)
     for row in errors:
-        log.info("%s: mean absolute error %.1f s over %d jams", row["split"], row["mae"], row["n"])
-    return table
+        log.info("%s: mean absolute error %.1f s over %d rows", row["split"], row["mae"], row["n"])
 
 
 def save_no_predictions(split: Split, output: str) -> DataFrame:
