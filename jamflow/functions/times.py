@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from jamflow.functions.columns import ColumnOrName, as_column
 
+# In place of a pattern: the usual form of a time, with or without a Z after it.
+OPTIONAL_Z = "iso-z"
+
 _READABLE_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _FOURTEEN_DIGITS = r"\A(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\d*"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -14,11 +17,13 @@ def parse_timestamp(text: ColumnOrName, fmt: str | None = None, strict: bool = F
     """Read a time. A text that is no real time gives null, or with ``strict`` an error.
 
     Without ``fmt`` the text must be ``yyyy-MM-dd HH:mm:ss``, with a space or ``T`` and up to six
-    decimals. Spark's cast alone would also take bare dates and silently drop a zone.
+    decimals. Spark's cast alone would also take bare dates and silently drop a zone. ``fmt`` is
+    ``OPTIONAL_Z`` or one of Spark's patterns.
     """
     text = as_column(text)
-    if fmt is None:
-        time = F.when(text.rlike(_READABLE_TIME), text.try_cast("timestamp_ntz"))
+    if fmt in (None, OPTIONAL_Z):
+        bare = F.regexp_replace(text, r"Z\z", "") if fmt else text
+        time = F.when(bare.rlike(_READABLE_TIME), bare.try_cast("timestamp_ntz"))
     else:
         time = utc_time(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{fmt} X")))
     if strict:

@@ -9,20 +9,28 @@ from jamflow.functions.times import day_of, parse_timestamp
 from jamflow.operators import lifetimes
 from jamflow.operators.nesting import flatten_records, keep_nested_fields, line_endpoints
 from jamflow.plans import sql
-from jamflow.schemas import ATTRIBUTES, LIFETIME_COLUMNS, LIFETIME_HEADER, SIGHTING_ID
+from jamflow.plans.lifetimes.options import LifetimeOptions
+from jamflow.schemas import LIFETIME_COLUMNS, LIFETIME_HEADER, SIGHTING_ID
 from jamflow.scratch import scratch_path
 from jamflow.sinks.folders import write_csv
 from jamflow.sinks.versioned import VersionedTable
-from jamflow.sources.tables import load_table
+from jamflow.sources.tables import load_table, small_table
 
 
-def snapshot_lifetimes(snapshots: DataFrame, *within: str) -> DataFrame:
+def snapshot_lifetimes(
+    snapshots: DataFrame, *within: str, options: LifetimeOptions = LifetimeOptions()
+) -> DataFrame:
     """The lifetimes of parsed snapshots, separately for each value of the columns ``within``."""
-    narrow = keep_nested_fields(snapshots, ["uuid", *ATTRIBUTES, "line"])
-    timed = narrow.select(*within, "snapshot_id", parse_timestamp("tiempo").alias("tiempo"), "jams")
+    fields = [key.lower() for key in options.fields().names]
+    if absent := set(fields) - set(snapshots.schema["jams"].dataType.elementType.names):
+        raise ValueError(f"No jam has a key named {', '.join(sorted(absent))}")
+    time = parse_timestamp("tiempo", options.time_format, options.strict).alias("tiempo")
+    narrow = keep_nested_fields(snapshots, [*fields, "line"])
+    timed = narrow.select(*within, "snapshot_id", time, "jams")
     identified = line_endpoints(flatten_records(timed)).where(F.col("uuid").isNotNull())
     reduced = lifetimes.reduce_lifetimes(identified, SIGHTING_ID, keys=[*within, "uuid"])
-    return reduced.select(*within, *LIFETIME_COLUMNS)
+    columns = [name.lower() for name in options.header()]
+    return reduced.withColumn("tiempo", F.col("tiempo_min")).select(*within, *columns)
 
 
 def write_lifetimes_csv(table: DataFrame, output: str) -> None:
@@ -31,21 +39,32 @@ def write_lifetimes_csv(table: DataFrame, output: str) -> None:
 
 
 def append_blocks(
-    snapshots: DataFrame, table: VersionedTable, resume: bool = False, blocks_per_commit: int = 31
+    snapshots: DataFrame,
+    table: VersionedTable,
+    resume: bool = False,
+    blocks_per_commit: int = 31,
+    options: LifetimeOptions = LifetimeOptions(),
 ) -> None:
     """Append one block of lifetimes, ``block_day``, for each calendar day of ``loaded_at``.
 
     A fresh run empties the table first; ``resume`` adds only the days it lacks. Blocks are
-    committed whole, ``blocks_per_commit`` at a time, and never touched again: pass complete days.
+    committed whole, ``blocks_per_commit`` at a time, and never touched again. So ``resume`` raises
+    ValueError if a day in the table was made from other snapshots or under other ``options``.
     """
     snapshots = snapshots.withColumn("block_day", day_of("loaded_at"))
-    blocks = snapshot_lifetimes(snapshots, "block_day")
-    pending = _days(snapshots)
+    blocks = snapshot_lifetimes(snapshots, "block_day", options=options)
+    ledger = VersionedTable(table.spark, f"{table.path}/_sources")
+    given, committed = _checksums(snapshots, options), {}
     if resume and table.exists():
-        pending -= _days(table.read())
+        noted = dict(ledger.read().collect()) if ledger.exists() else {}
+        committed = {day: noted.get(day) for day in _days(table.read())}
     else:
         table.replace(blocks.limit(0))
-    days = sorted(pending)
+    if changed := sorted(day for day in given.keys() & committed if given[day] != committed[day]):
+        raise ValueError(f"The block of {changed[0]} was made from other snapshots or options")
+    sources = (committed | given).items()
+    ledger.replace(small_table(table.spark, sources, "block_day date, checksum long"))
+    days = sorted(given.keys() - committed)
     for first in range(0, len(days), blocks_per_commit):
         chosen = days[first : first + blocks_per_commit]
         # The range, unlike the list, reaches the scan as a filter on loaded_at.
@@ -84,6 +103,12 @@ def merge_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_in_place(working_copy, f"{folder}/csv")
 
 
+def _checksums(snapshots: DataFrame, options: LifetimeOptions) -> dict[date, int]:
+    loads = snapshots.select("block_day", "snapshot_id").distinct()
+    checksum = F.bit_xor(F.xxhash64("snapshot_id", F.lit(repr(options.identity()))))
+    return dict(loads.groupBy("block_day").agg(checksum).collect())
+
+
 def _days(blocks: DataFrame) -> set[date]:
     return {row[0] for row in blocks.select("block_day").distinct().collect()}
 

@@ -3,27 +3,17 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql import DataFrame, SparkSession
 
-from jamflow.operators.columns import lowercase_columns, select_columns
-from jamflow.operators.inference import kinds_seen, settle_types
-from jamflow.operators.lifetimes import reduce_lifetimes
+from jamflow.operators.columns import lowercase_columns
 from jamflow.plans import sql
-from jamflow.schemas import (
-    ENDPOINTS,
-    JAM_TYPES,
-    LIFETIME_COLUMNS,
-    LIFETIME_KEYS,
-    TIME_BOUNDS,
-    jam_struct,
-)
+from jamflow.plans.lifetimes.options import LifetimeOptions
+from jamflow.schemas import JAM_TYPES, LIFETIME_COLUMNS, LIFETIME_KEYS
 from jamflow.scratch import materialize, scratch_path
 from jamflow.session import using_settings
 from jamflow.sinks.folders import write_csv
 from jamflow.sources.files import scan_globs, select_by_globs, skip_small_files
-from jamflow.sources.snapshots import FILE_ORDER, file_sightings, skipped_files
+from jamflow.sources.snapshots import FILE_ORDER, skipped_files
 from jamflow.sources.tables import load_archive, spread
 
 log = logging.getLogger(__name__)
@@ -35,8 +25,6 @@ BLOCK_MB = 1_500
 STREET_GLOBS = ("*/*/*.json", "*/0[12]/*", "*/*/retry/*", "old/*.json")
 STREET_KEYS = ("uuid", "street", "heading", "level")
 
-_RESERVED = ("uuid", "line", "tiempo", "skipped", "kinds", *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS)
-
 
 def lifetimes_from_globs(
     spark: SparkSession,
@@ -54,12 +42,12 @@ def lifetimes_from_globs(
     logs every skipped file, which takes another look at each file's syntax.
     """
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_mb * 10**6)}):
+        files = scan_globs(spark, patterns)
         if verbose:
-            skipped = skipped_files(scan_globs(spark, patterns, with_empty=True))
-            for path, size, status in materialize(skipped, "skipped").toLocalIterator():
+            skipped = materialize(skipped_files(files), "skipped")
+            for path, size, status in skipped.toLocalIterator():
                 log.warning("Skipped %s (%d bytes): %s", path, size, status)
-        lifetimes = build_lifetimes(scan_globs(spark, patterns), keys, time_format, strict)
-        return write_csv(lifetimes, output)
+        return write_csv(build_lifetimes(files, keys, time_format, strict), output)
 
 
 def build_lifetimes(
@@ -70,24 +58,12 @@ def build_lifetimes(
 ) -> DataFrame:
     """One row per jam of a file table: ``keys`` as the files spell them, both times and both ends.
 
-    Each line is a snapshot. Tiny files are skipped, and corrupt ones as a whole. Unusual ``keys``
-    are checked: ValueError names one that cannot be a column or that no jam has. With ``strict``,
-    a value of the wrong type or an unreadable time stops the job instead of becoming null.
+    Each line is a snapshot. Tiny files are skipped, and corrupt ones as a whole. The other
+    arguments are those of :class:`LifetimeOptions`.
     """
-
-    def lifetimes_of(fields: StructType, **aggregates: Column) -> DataFrame:
-        sightings = file_sightings(skip_small_files(files), fields, time_format, strict)
-        identified = sightings.where(F.col("uuid").isNotNull()).drop("skipped")
-        return reduce_lifetimes(identified, FILE_ORDER, **aggregates)
-
-    if tuple(keys) == LIFETIME_KEYS:
-        lifetimes = lifetimes_of(jam_struct(keys))
-    else:
-        chosen = _other_than_uuid(keys)
-        fields = [*jam_struct(["uuid"]), *(StructField(key, VariantType()) for key in chosen)]
-        untyped = lifetimes_of(StructType(fields), kinds=kinds_seen(chosen))
-        lifetimes = settle_types(untyped, chosen, JAM_TYPES, strict)
-    return select_columns(lifetimes, [*keys, *TIME_BOUNDS, *ENDPOINTS])
+    options = LifetimeOptions(tuple(keys), time_format, strict)
+    sightings = options.sightings(options.parse(skip_small_files(files)))
+    return options.finish(options.reduce(sightings.where("uuid IS NOT NULL").drop("skipped")))
 
 
 def jam_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

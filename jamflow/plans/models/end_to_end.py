@@ -3,38 +3,50 @@
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamflow.ml.estimator import NetworkModel, fit_mlp_regressor, training_history
 from jamflow.ml.features import read_lifetimes_csv
 from jamflow.ml.store import load_network, save_network
 from jamflow.ml.training import Recipe
+from jamflow.operators.nesting import keep_nested_fields
 from jamflow.operators.sampling import split_exact
 from jamflow.plans.features.table import save_features
 from jamflow.plans.lifetimes.blocks import snapshot_lifetimes, write_lifetimes_csv
+from jamflow.plans.lifetimes.options import LifetimeOptions
 from jamflow.plans.models.training import save_no_predictions, save_predictions
+from jamflow.schemas import ATTRIBUTES
 from jamflow.scratch import scratch_path
-from jamflow.sinks.folders import is_finished, write_csv
+from jamflow.sinks.folders import claim, is_finished, write_csv
 from jamflow.sources.tables import load_table
 
 # Nobody looks at the history before the chain predicts, so it stops at the best epoch by itself.
 CHAIN_RECIPE = Recipe(keep_best=True)
 
 
-def run_chain(snapshots: DataFrame, output: str, recipe: Recipe = CHAIN_RECIPE) -> DataFrame:
+def run_chain(
+    snapshots: DataFrame,
+    output: str,
+    recipe: Recipe = CHAIN_RECIPE,
+    time_format: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Go from parsed snapshots to a prediction for every usable jam.
 
     The stages write ``lifetimes`` (CSV), ``features``, ``history`` with ``network``, and
     ``predictions`` with ``errors`` under ``output``, each from the files of the last. A second
-    call starts at the first stage that did not finish, so other snapshots need another ``output``.
+    call starts at the first stage that did not finish. It is refused unless it has the same
+    snapshots, as told by a checksum, and the same settings.
     """
-    spark = snapshots.sparkSession
+    spark, options = snapshots.sparkSession, LifetimeOptions(time_format=time_format, strict=strict)
+    claim(spark, output, _checksum(snapshots), recipe, options)
     stages = [f"{output}/{name}" for name in ("lifetimes", "features", "network", "errors")]
     lifetimes, features, network, _ = stages
     pending = list(dropwhile(lambda stage: is_finished(spark, stage), stages))
     if not pending:
         return spark.read.parquet(f"{output}/predictions")
     if lifetimes in pending:
-        write_lifetimes_csv(snapshot_lifetimes(snapshots), lifetimes)
+        write_lifetimes_csv(snapshot_lifetimes(snapshots, options=options), lifetimes)
     if features in pending:
         save_features(read_lifetimes_csv(spark, lifetimes), features)
     split = split_exact(spark.read.parquet(features), seed=recipe.seed)
@@ -51,3 +63,10 @@ def run_chain(snapshots: DataFrame, output: str, recipe: Recipe = CHAIN_RECIPE)
 def snapshots_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the feed's snapshots."""
     return run_chain(load_table(spark, data_dir, "feed_snapshots"), scratch_path(spark, "chain"))
+
+
+def _checksum(snapshots: DataFrame) -> int:
+    """A sum over all that the chain reads, whatever the order and the storage of the rows."""
+    narrow = keep_nested_fields(snapshots, ["uuid", *ATTRIBUTES, "line"])
+    digest = F.xxhash64("snapshot_id", "tiempo", "jams").cast("decimal(28,0)")
+    return int(narrow.agg(F.sum(digest)).first()[0] or 0)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jamflow.operators.columns import lowercase_columns
-from jamflow.operators.lifetimes import reduce_lifetimes
-from jamflow.schemas import LIFETIME_COLUMNS, LIFETIME_KEYS, jam_struct
+from jamflow.plans.lifetimes.options import LifetimeOptions
 from jamflow.scratch import cached, scratch_path
-from jamflow.sources.snapshots import FILE_ORDER, file_sightings
+from jamflow.sinks.folders import claim
 from jamflow.sources.tables import stream_table, with_file_size
 from jamflow.streaming.job import StreamJob
 
@@ -15,28 +14,32 @@ class LifetimeStream(StreamJob):
     """Turns a stream of files into the table ``lifetimes``, and lists the ``skipped`` files.
 
     It is the batch job's aggregate with one row of state per jam. A lifetime never closes, so a
-    late file corrects both its times and its values.
+    late file corrects both its times and its values. A folder that was filled under other columns
+    or another time format is refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, options: LifetimeOptions = LifetimeOptions()
+    ):
         super().__init__(spark, folder)
+        claim(spark, folder, "lifetimes", options.identity())
+        self.options = options
         self.lifetimes = self._table("lifetimes", keys=["uuid"])
         self.skipped = self._table("skipped")
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         # A skipped file passes through the aggregate as a group of its own, so it is parsed once.
-        sightings = file_sightings(arrivals, jam_struct(LIFETIME_KEYS))
+        sightings = self.options.sightings(self.options.parse(arrivals))
         rows = sightings.where("uuid IS NOT NULL OR skipped IS NOT NULL")
-        return reduce_lifetimes(rows, FILE_ORDER, keys=["uuid", "skipped"])
+        return self.options.reduce(rows, keys=["uuid", "skipped"])
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            jams = lowercase_columns(batch.where("skipped IS NULL"))
-            self.lifetimes.upsert(jams.select(*LIFETIME_COLUMNS), batch_id)
+            self.lifetimes.upsert(batch.where("skipped IS NULL").drop("skipped"), batch_id)
             self.skipped.append(batch.where("skipped IS NOT NULL").select("skipped.*"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.lifetimes.read()
+        return lowercase_columns(self.options.finish(self.lifetimes.read()))
 
 
 def stream_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

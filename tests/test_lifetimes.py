@@ -12,6 +12,7 @@ from jamflow.operators.lifetimes import merge_lifetimes
 from jamflow.plans.lifetimes import blocks, from_sightings
 from jamflow.plans.lifetimes.from_files import build_lifetimes, lifetimes_from_globs
 from jamflow.plans.lifetimes.from_sightings import LifetimeStore, sighting_lifetimes
+from jamflow.plans.lifetimes.options import LifetimeOptions
 from jamflow.schemas import LIFETIME_COLUMNS
 from jamflow.sinks.versioned import VersionedTable
 from jamflow.sources.tables import load_table
@@ -142,6 +143,19 @@ def test_appending_blocks_survives_a_stop(spark, awkward_dir, tmp_path, monkeypa
     assert table.read().isEmpty()
 
 
+def test_a_day_that_was_committed_in_part_or_otherwise_is_refused(spark, tmp_path):
+    loaded = {"loaded_at": EIGHT, "tiempo": "01.01.2024 08:05"}
+    rows = [loaded | {"snapshot_id": n, "jams": [{"uuid": str(n), "street": "S"}]} for n in (1, 2)]
+    snapshots, table = frame(spark, "feed_snapshots", rows), VersionedTable(spark, str(tmp_path))
+    options = LifetimeOptions(("uuid", "tiempo", "street"), "dd.MM.yyyy HH:mm")
+    morning = snapshots.where("snapshot_id = 1")
+    blocks.append_blocks(morning, table, options=options)
+    assert [row[:4] for row in rows_of(table.read())] == [(EIGHT.date(), "1", FIVE_PAST, "S")]
+    for given, chosen in [(snapshots, options), (morning, LifetimeOptions(options.keys))]:
+        with pytest.raises(ValueError, match="block of 2024-01-01"):
+            blocks.append_blocks(given, table, resume=True, options=chosen)
+
+
 def test_merging_in_place_can_be_repeated(spark, awkward_dir, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/table")
     table.replace(load_table(spark, awkward_dir, "block_lifetimes"))
