@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamflow.functions.times import exact_seconds, time_slot
+from jamflow.operators.joins import salted_lookup
 
 _PAIRING_SLOT_SECONDS = 3_600
 
@@ -64,6 +65,74 @@ def consecutive_pairs(df: DataFrame, key: str, time: str, values: Sequence[str])
     return pairs.select(key, "earlier", "later")
 
 
+def carry_forward(
+    df: DataFrame,
+    key: str,
+    time: str,
+    tie_breakers: Sequence[str],
+    columns: Sequence[str],
+    max_age_seconds: int,
+) -> DataFrame:
+    """Replace nulls in ``columns`` by the key's last earlier value, unless that is too old.
+
+    Slots are as long as a value lasts, so it comes from the row's own slot or the one before. Rows
+    without key or time neither give nor take values.
+    """
+    placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    rows = df.where(placed).withColumn("_slot", time_slot(time, max_age_seconds))
+    order = [time, *tie_breakers]
+    offers = {n: F.when(F.isnotnull(n), F.struct(*order, n)) for n in columns}
+    last_offers = F.struct(*(F.max(offer).alias(name) for name, offer in offers.items()))
+    handed_on = rows.groupBy(key, "_slot").agg(last_offers.alias("_before"))
+    handed_on = handed_on.withColumn("_slot", F.col("_slot") + 1)
+    in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def carried(name: str) -> Column:
+        offer = F.coalesce(F.last(offers[name], True).over(so_far), F.col("_before")[name])
+        return F.when(exact_seconds(offer[time], time) <= max_age_seconds, offer[name])
+
+    joined = rows.join(handed_on, [key, "_slot"], "left")
+    filled = joined.select([carried(n).alias(n) if n in columns else n for n in df.columns])
+    return filled.unionByName(df.where(~placed))
+
+
+def totals_before(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each probe its key's events strictly before its ``time``: ``n``, ``total``, ``latest``.
+
+    Events have a ``time`` and an ``amount`` to add up. Probes and events that lack a key or their
+    time are left out.
+    """
+    own = [name for name in probes.columns if name not in (*keys, "time")]
+    events = events.select(*keys, "time", "amount", F.col("time").alias("happened"))
+    rows = probes.unionByName(events, allowMissingColumns=True).dropna(subset=[*keys, "time"])
+    rows = rows.withColumn("slot", time_slot("time", _PAIRING_SLOT_SECONDS))
+    instants = rows.groupBy(*keys, "slot", "time").agg(
+        F.count("happened").alias("events"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("total"),
+        F.max("happened").alias("latest"),
+    )
+    combine = {"events": F.sum, "total": F.sum, "latest": F.max}
+
+    def earlier(groups: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*groups).orderBy(order)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(how(name).over(before).alias(name) for name, how in combine.items()))
+
+    slots = instants.groupBy(*keys, "slot").agg(*(how(n).alias(n) for n, how in combine.items()))
+    far = slots.select(*keys, "slot", earlier(keys, "slot").alias("far"))
+    near = instants.withColumn("near", earlier([*keys, "slot"], "time"))
+    totals = near.join(far, [*keys, "slot"]).selectExpr(
+        *keys,
+        "time",
+        "coalesce(near.events, 0) + coalesce(far.events, 0) AS events",
+        "coalesce(near.total, 0) + coalesce(far.total, 0) AS total",
+        "coalesce(near.latest, far.latest) AS latest",
+    )
+    answered = salted_lookup(probes.dropna(subset=[*keys, "time"]), totals, [*keys, "time"])
+    return answered.select(*own, *keys, "time", F.col("events").alias("n"), "total", "latest")
+
+
 def with_streak(days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add ``streak``, a value shared by consecutive days. A key must not have a day twice."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(day))

@@ -3,12 +3,22 @@
 import pytest
 
 from jamflow.plans.audits import collectors, files, snapshots
-from jamflow.plans.cleaning import archive, flattening, joining, pruning, sightings, staging
-from jamflow.plans.features import encoding, exploration, table
+from jamflow.plans.cleaning import (
+    archive,
+    flattening,
+    joining,
+    pruning,
+    repairing,
+    sightings,
+    staging,
+    typed,
+)
+from jamflow.plans.features import encoding, exploration, history, table
 from jamflow.plans.lifetimes import blocks, from_csvs, from_files, from_sightings
 from jamflow.plans.models import scoring
 from jamflow.plans.steps import learning, reading, reducing, reshaping, writing
 from jamflow.plans.traffic import cities, estimates, incidents, jams, roads
+from jamflow.streaming import backfill
 from jamflow.streaming import cleaning as live_cleaning
 from jamflow.streaming import lifetimes as live_lifetimes
 from jamflow.streaming import scoring as live_scoring
@@ -71,6 +81,11 @@ STATEMENTS = {
     live_traffic.stream_city_windows: live_traffic.CITY_WINDOWS_SQL,
     live_traffic.stream_jam_episodes: live_traffic.ONGOING_EPISODES_SQL,
     live_scoring.stream_score_jams: live_scoring.FIRST_SIGHTING_SCORES_SQL,
+    backfill.backfill_then_watch: backfill.BACKFILLED_LIFETIMES_SQL,
+    typed.clean_with_inferred_types: typed.INFERRED_TYPES_SQL,
+    history.place_history_features: history.PLACE_HISTORY_SQL,
+    repairing.repair_sightings: repairing.REPAIRED_SIGHTINGS_SQL,
+    repairing.unify_place_names: repairing.UNIFIED_NAMES_SQL,
     reading.large_enough_files: reading.LARGE_ENOUGH_FILES_SQL,
     reading.sound_files: reading.SOUND_FILES_SQL,
     reading.document_snapshots: reading.DOCUMENT_SNAPSHOTS_SQL,
