@@ -4,26 +4,33 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.functions.names import file_name
+from jamflow.functions.times import OPTIONAL_Z
 from jamflow.ml.features import read_lifetimes_csv
 from jamflow.ml.training import Recipe
+from jamflow.operators.columns import MAX_COLUMNS
 from jamflow.plans.audits.files import audit
 from jamflow.plans.cleaning.archive import clean_year_folder
 from jamflow.plans.cleaning.joining import join_csv_files
 from jamflow.plans.cleaning.staging import StagingArea
 from jamflow.plans.lifetimes.from_files import BLOCK_MB, lifetimes_from_globs
+from jamflow.plans.lifetimes.options import LifetimeOptions
 from jamflow.plans.models.end_to_end import CHAIN_RECIPE, run_chain
+from jamflow.plans.models.outlook import run_upper_bounds
 from jamflow.plans.models.scoring import run_scoring
 from jamflow.plans.models.training import train_from_csv
 from jamflow.schemas import LIFETIME_KEYS, SPARSE_THRESHOLD
+from jamflow.scratch import releasing_scratch
 from jamflow.session import build_session
 from jamflow.sinks.folders import write_csv
 from jamflow.sources.files import scan_folder, scan_tree, stream_folder
+from jamflow.streaming.backfill import BackfilledLifetimes
 from jamflow.streaming.lifetimes import LifetimeStream
 
 
@@ -33,8 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("jamflow").setLevel(logging.INFO)
+    spark = build_session(f"jamflow {args.command}")
     try:
-        args.run(build_session(f"jamflow {args.command}"), args)
+        with releasing_scratch(spark):
+            args.run(spark, args)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"jamflow {args.command}: {error}\n")
 
@@ -51,41 +60,46 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("-o", "--output", required=True, help="folder to write to")
         return sub.add_argument
 
-    option = command("clean", _clean, "YEAR_FOLDER")
-    option("--threshold", type=float, default=SPARSE_THRESHOLD, help="drop columns this sparse")
-    option("--strict", action="store_true", help="stop at a corrupt file")
-
-    option = command("lifetimes", _lifetimes, "GLOB", nargs="+")
-    option("-b", "--block-mb", type=int, default=BLOCK_MB, help="most input for one task")
-    option("-c", "--columns", nargs="+", default=LIFETIME_KEYS, help="jam keys to keep")
-    option("-v", "--verbose", action="store_true", help="report each skipped file")
-    option("--time-format", help="Spark pattern of the capture time, if it is not ISO")
-    option("--strict", action="store_true", help="stop at a wrong type or an unreadable time")
-
-    option = command("watch", _watch, "FOLDER")
-    option("-b", "--block-mb", type=int, default=BLOCK_MB, help="most input for one batch")
-    option("--interval", help="keep running and look this often, such as '5 minutes'")
-
+    clean = command("clean", _clean, "YEAR_FOLDER")
+    clean("--threshold", type=float, default=SPARSE_THRESHOLD, help="drop columns this sparse")
+    clean("--strict", action="store_true", help="stop at a corrupt file")
+    join = command("join", _join, "CSV_FOLDER")
+    for option in (clean, join):
+        option("--max-columns", type=int, default=MAX_COLUMNS, help="refuse input with more")
     command("audit", _audit, "YEAR_FOLDER")
     command("stage", _stage, "YEAR_FOLDER")
-    command("join", _join, "CSV_FOLDER")
+
+    lifetimes = command("lifetimes", _lifetimes, "GLOB", nargs="+")
+    lifetimes("-v", "--verbose", action="store_true", help="report each skipped file")
+    watch = command("watch", _watch, "FOLDER")
+    backfill = command("backfill", _backfill, "FOLDER")
+    backfill("--cutoff", required=True, type=datetime.fromisoformat, help="end of backlog, in UTC")
+    for option in (lifetimes, watch, backfill):
+        option("-b", "--block-mb", type=int, default=BLOCK_MB, help="most input at a time")
+        option("-c", "--columns", nargs="+", default=LIFETIME_KEYS, help="jam keys to keep")
+    for option in (watch, backfill):
+        option("--interval", help="keep running and look this often, such as '5 minutes'")
 
     train = command("train", _train, "LIFETIMES_CSV")
     train("--limit", type=int, help="use only this many of the earliest lifetimes")
+    bounds = command("bounds", _bounds, "LIFETIMES_CSV")
     score = command("score", _score, "LIFETIMES_CSV")
     score("--networks", required=True, help="table of saved networks")
     chain = command("chain", _chain, "SNAPSHOTS_PARQUET")
-    for option in (train, score):
-        option("--splittable", action="store_true", help="promise that no cell has a line break")
-    for option in (train, chain):
+    for option in (train, bounds, chain):
         option("--seed", type=int, default=Recipe.seed, help="seed of the split and the weights")
         option("--epochs", type=int, default=Recipe.epochs, help="passes over the fit rows")
+    for option in (lifetimes, watch, backfill, chain):
+        option("--time-format", help=f"Spark pattern of the capture time, or {OPTIONAL_Z}")
+        option("--strict", action="store_true", help="stop at a wrong type or an unreadable time")
     return parser
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a year of raw snapshots into one table of complete sightings."""
-    clean_year_folder(spark, args.source, args.output, args.threshold, args.strict)
+    clean_year_folder(
+        spark, args.source, args.output, args.threshold, args.strict, args.max_columns
+    )
 
 
 def _lifetimes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,12 +119,21 @@ def _lifetimes(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a lifetime table current as snapshot files arrive."""
     files = stream_folder(spark, args.source, args.block_mb * 10**6)
-    LifetimeStream(spark, args.output).start(files, args.interval).awaitTermination()
+    job = LifetimeStream(spark, args.output, _lifetime_options(args))
+    job.start(files, args.interval).awaitTermination()
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder's backlog in blocks, then keep the same lifetime table current."""
+    block_bytes = args.block_mb * 10**6
+    job = BackfilledLifetimes(spark, args.output, args.cutoff, _lifetime_options(args))
+    job.backfill(scan_folder(spark, args.source), block_bytes)
+    job.start(stream_folder(spark, args.source, block_bytes), args.interval).awaitTermination()
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """List every file with its size and whether it can be read."""
-    write_csv(audit(scan_folder(spark, args.source, with_empty=True)), args.output)
+    write_csv(audit(scan_folder(spark, args.source)), args.output)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,23 +144,32 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 def _join(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join per-snapshot CSV files with differing headers into one table."""
     files = scan_folder(spark, args.source).where(F.col("file_path").endswith(".csv"))
-    join_csv_files(files.withColumn("file_name", file_name("file_path")), args.output)
+    named = files.withColumn("file_name", file_name("file_path"))
+    join_csv_files(named, args.output, args.max_columns)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train the duration network, and save it with its history."""
-    train_from_csv(
-        spark, args.source, args.output, args.seed, args.limit, args.epochs, not args.splittable
-    )
+    """Train the duration network, and save it with its history and its held-out predictions."""
+    train_from_csv(spark, args.source, args.output, args.seed, args.limit, args.epochs)
+
+
+def _bounds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Estimate the duration within which a jam clears nine times in ten."""
+    recipe = Recipe(epochs=args.epochs, seed=args.seed)
+    run_upper_bounds(read_lifetimes_csv(spark, args.source), args.output, recipe)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict each lifetime's duration with the newest saved network."""
-    lifetimes = read_lifetimes_csv(spark, args.source, not args.splittable)
+    lifetimes = read_lifetimes_csv(spark, args.source)
     run_scoring(lifetimes, spark.read.parquet(args.networks), args.output)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from parsed snapshots to predictions, reusing the stages that are finished."""
     recipe = replace(CHAIN_RECIPE, epochs=args.epochs, seed=args.seed)
-    run_chain(spark.read.parquet(args.source), args.output, recipe)
+    run_chain(spark.read.parquet(args.source), args.output, recipe, args.time_format, args.strict)
+
+
+def _lifetime_options(args: argparse.Namespace) -> LifetimeOptions:
+    return LifetimeOptions(tuple(args.columns), args.time_format, args.strict)

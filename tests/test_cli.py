@@ -1,13 +1,18 @@
 """The subcommands, from raw files to predictions."""
 
+import os
+
 import pytest
 
 from jamflow.cli import main
 from jamflow.plans.cleaning.staging import StagingArea
+from jamflow.plans.lifetimes.options import LifetimeOptions
+from jamflow.sources.csv_files import read_csv_columns
 from jamflow.sources.tables import load_table
+from jamflow.streaming.backfill import BackfilledLifetimes
 from jamflow.streaming.lifetimes import LifetimeStream
 from tests.compare import csv_rows
-from tests.tables import write_files
+from tests.tables import START, at, snapshot_text, write_files
 
 
 @pytest.fixture(scope="module")
@@ -27,15 +32,37 @@ def test_from_files_to_predictions(spark, archive, tmp_path):
     run("lifetimes", archive / "*", archive / "*/*", archive / "*/*/*", "-o", lifetimes)
     run("train", lifetimes, "-o", model, "--epochs", 2, "--seed", 3)
     networks = model / "network"
-    run("score", lifetimes, "--networks", networks, "-o", tmp_path / "scores", "--splittable")
+    run("score", lifetimes, "--networks", networks, "-o", tmp_path / "scores")
+    run("bounds", lifetimes, "-o", tmp_path / "bounds", "--epochs", 2, "--seed", 3)
     run("watch", archive, "-o", tmp_path / "live")
 
     jams = len(csv_rows(lifetimes))
     assert jams > 0 and len(csv_rows(model / "history")) == 2
+    held_out = [csv_rows(folder / "held_out") for folder in (model, tmp_path / "bounds")]
+    assert {row["uuid"] for row in held_out[0]} == {row["uuid"] for row in held_out[1]}
+    assert held_out[0][0]["predicted_seconds"] and held_out[1][0]["upper_seconds"]
     assert spark.read.parquet(f"{tmp_path}/scores").count() == jams
     assert LifetimeStream(spark, f"{tmp_path}/live").result().count() == jams
 
 
+def test_watching_and_backfilling_obey_the_options_of_a_single_run(spark, tmp_path):
+    jams = [{"uuid": "a", "heading": 90}, {"uuid": "a", "heading": 45}, {"uuid": "b"}]
+    texts = {f"{n}.json": snapshot_text(f"{at(n)}Z", jam) for n, jam in enumerate(jams)}
+    write_files(inbox := tmp_path / "inbox", texts)
+    os.utime(inbox / "1.json", (1e9, 1e9))
+    options = LifetimeOptions(("uuid", "tiempo", "heading"), "iso-z", strict=True)
+    flags = ["--time-format", options.time_format, "--strict", "-c", *options.keys]
+    run("lifetimes", inbox / "*", "-o", tmp_path / "once", *flags)
+    run("watch", inbox, "-o", tmp_path / "live", *flags)
+    run("backfill", inbox, "-o", tmp_path / "both", "--cutoff", START, *flags)
+
+    expected = [("a", at(0), 90, at(0), at(1)), ("b", at(2), None, at(2), at(2))]
+    live = LifetimeStream(spark, f"{tmp_path}/live", options).result()
+    both = BackfilledLifetimes(spark, f"{tmp_path}/both", START, options).result()
+    for table in (live, both, read_csv_columns(spark, f"{tmp_path}/once", live.schema)):
+        assert [row[:5] for row in rows_of(table)] == expected
+
+
 def test_cleaning_commands(spark, archive, tmp_path):
     for command in ("audit", "clean", "stage"):
         run(command, archive, "-o", tmp_path / command)

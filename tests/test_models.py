@@ -1,6 +1,7 @@
 """The model jobs, assessed on jams they have not learnt from."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -17,11 +18,11 @@ from jamflow.operators.sampling import split_exact
 from jamflow.operators.statistics import feature_moments
 from jamflow.plans.features import table
 from jamflow.plans.lifetimes.blocks import write_lifetimes_csv
-from jamflow.plans.models import end_to_end, selection, training
+from jamflow.plans.models import end_to_end, outlook, selection, training
 from jamflow.plans.steps import learning
 from jamflow.sources.tables import load_table
 from tests.compare import csv_rows, rows_of
-from tests.tables import at, frame
+from tests.tables import at, frame, points
 
 SHORT = Recipe(epochs=4)
 
@@ -98,6 +99,7 @@ def test_training_without_rows_is_an_error(spark, empty_dir):
         training.predict_holdout,
         training.duration_model_with_places,
         end_to_end.snapshots_to_predictions,
+        outlook.remaining_duration_model,
     ],
 )
 def test_without_usable_jams_there_are_no_predictions(spark, empty_dir, job):
@@ -217,6 +219,56 @@ def test_the_chain_takes_up_work_where_it_stopped(spark, medium_dir, tmp_path, m
         assert seconds == pytest.approx(span.total_seconds())
 
 
+def test_the_chain_beats_the_median_clearly_on_a_few_thousand_jams(spark, large_dir):
+    predictions = end_to_end.snapshots_to_predictions(spark, large_dir)
+    assert predictions.count() > 2_000 and error_beside_median(predictions) < 0.85
+
+
+def test_the_chain_never_reuses_the_stages_of_other_input(spark, small_dir, tmp_path):
+    snapshots = load_table(spark, small_dir, "feed_snapshots")
+    end_to_end.run_chain(snapshots, str(tmp_path), SHORT)
+    end_to_end.run_chain(snapshots.repartition(3), str(tmp_path), SHORT)
+    for other in [(snapshots.limit(5), SHORT), (snapshots, replace(SHORT, seed=1))]:
+        with pytest.raises(ValueError, match="other input or settings"):
+            end_to_end.run_chain(other[0], str(tmp_path), other[1])
+
+
+def test_upper_bounds_hold_nine_times_in_ten_and_beat_a_constant(spark, medium_dir):
+    rows = outlook.duration_upper_bounds(spark, medium_dir).toPandas()
+    assert (rows["upper_seconds"] >= rows["predicted_seconds"].clip(lower=0)).all()
+    fit, test = (rows[rows["split"] == name] for name in ("fit", "test"))
+    assert 0.82 <= (test[LABEL] <= test["upper_seconds"]).mean() <= 0.97
+    test = test[test[LABEL] <= 21_600]
+
+    def cost(bound):
+        return np.maximum(9 * (test[LABEL] - bound), bound - test[LABEL]).mean()
+
+    assert cost(test["upper_seconds"]) < 0.8 * cost(fit[LABEL].quantile(0.9))
+
+
+def test_age_and_remaining_time_count_sightings_that_lack_a_feature(spark):
+    complete = dict.fromkeys(FEATURES, 1) | {"pos": 0, "line": points((0, 0))}
+    seen = [("a", 0, None), ("a", 0, 1), ("a", 60.5, 1), ("a", 90, None), ("b", 10, 1)]
+    seen += [("b", 100, None), (None, 500, 1)]
+    rows = [
+        complete | {"snapshot_id": n, "uuid": uuid, "tiempo": at(second), "level": level}
+        for n, (uuid, second, level) in enumerate(seen)
+    ]
+    examples = outlook.sighting_examples(frame(spark, "jam_sightings", rows)).drop(*FEATURES)
+    expected = [("a", at(60.5), "validation", 60.5, 29.5), ("b", at(10), "live", 0, None)]
+    assert rows_of(examples) == expected
+
+
+def test_remaining_time_is_predicted_better_than_by_the_median(spark, large_dir):
+    rows = outlook.remaining_duration_model(spark, large_dir).toPandas()
+    assert np.isfinite(rows["predicted_seconds"]).all()
+    assert rows.groupby("uuid")["split"].nunique().max() == 1
+    left = rows["remaining_seconds"]
+    assessed = (rows["split"] == "test") & (rows["age_seconds"] + left <= 21_600)
+    baseline = (left[rows["split"] == "fit"].median() - left)[assessed].abs().mean()
+    assert (rows["predicted_seconds"] - left)[assessed].abs().mean() < 0.95 * baseline
+
+
 def test_the_split_favours_no_rows_and_each_set_can_be_read_alone(spark, medium_dir, tmp_path):
     rows = table.save_split(table.load_examples(spark, medium_dir), str(tmp_path)).toPandas()
     for order in ("tiempo_min", "uuid"):
