@@ -14,7 +14,8 @@ from jamflow.llm.pii import redact_pii, weakly_labelled
 from jamflow.llm.quality_classifier import drop_low_quality, fit_on_labels
 from jamflow.llm.simhash import drop_near_duplicates
 from jamflow.llm.span_tagger import fit_tagger
-from jamflow.scratch import materialize
+from jamflow.scratch import releasing_scratch, scratch_path
+from jamflow.sinks.folders import write_parquet
 from jamflow.sources.tables import load_table
 
 
@@ -57,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is saved in the shared scratch folder."""
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with releasing_scratch(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
