@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamflow.functions.columns import once
 from jamflow.llm.corpus import lowest_draws, text_of, unused_name
 from jamflow.llm.text_measures import (
     dup_line_chars,
-    let,
     n_bullet_lines,
     n_capitals,
     n_dup_lines,
@@ -115,7 +115,7 @@ def estimate_rules(
         broken = rule.rejects(value_of).alias("broken")
         trial = F.struct(_clock().alias("before"), broken, _clock().alias("after"))
         # Inside a lambda Spark computes the fields in order, and shares no work between rules.
-        return let(F.lit(0), lambda _: trial)
+        return once(F.lit(0), lambda _: trial)
 
     trials = sample.select(F.posexplode(F.array(*map(timed, rules))).alias("rule", "trial"))
     means = trials.groupBy("rule").agg(

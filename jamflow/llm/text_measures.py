@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jamflow.functions.columns import once
+
 _WHITE_SPACE = " \t\n\v\f\r"
 
 # A hash and a position share one number: the hash above these bits, the position in them.
@@ -47,7 +49,7 @@ def n_lines(text: Column) -> Column:
 
 def n_dup_lines(text: Column) -> Column:
     """The number of lines with a word that equal an earlier line."""
-    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return once(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def dup_line_chars(text: Column) -> Column:
@@ -58,7 +60,7 @@ def dup_line_chars(text: Column) -> Column:
         lost = word_chars(F.array_join(lines, "")) - word_chars(F.array_join(distinct, ""))
         return F.when(F.size(distinct) < F.size(lines), lost).otherwise(0)
 
-    return let(_lines(text), in_repeats)
+    return once(_lines(text), in_repeats)
 
 
 def n_bullet_lines(text: Column) -> Column:
@@ -96,16 +98,11 @@ def n_repeat_words(text: Column) -> Column:
         return F.size(F.array_distinct(covered))
 
     def confirm(suspects: Column) -> Column:
-        exact = let(_words(text), lambda words: covered_words(suspects, words))
+        exact = once(_words(text), lambda words: covered_words(suspects, words))
         return F.when(F.size(suspects) > 0, exact).otherwise(0)
 
-    hashed = let(_words(text), hashed_runs)
-    return let(_recurring(hashed, lambda packed: F.shiftright(packed, _POSITION_BITS)), confirm)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
+    hashed = once(_words(text), hashed_runs)
+    return once(_recurring(hashed, lambda packed: F.shiftright(packed, _POSITION_BITS)), confirm)
 
 
 def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
@@ -119,7 +116,7 @@ def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
         places = F.array_union(later, F.transform(later, lambda at: at - 1))
         return F.transform(places, lambda at: ordered[at])
 
-    return let(F.sort_array(items), beside_an_equal)
+    return once(F.sort_array(items), beside_an_equal)
 
 
 def _run_at(words: Column, start: Column) -> list[Column]:

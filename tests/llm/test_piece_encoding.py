@@ -12,7 +12,7 @@ from jamflow.llm.piece_encoding import decode_pieces, document_tokens, encode_pi
 from jamflow.sources.tables import load_table, small_table
 from tests.llm.corpora import collect_intact, documents, odd_rows
 
-FRAGMENTS = ["the", "a", "ing", "é", " ", "  ", "\n", "\t", "▁", "<s>", "<0x41>", "-", "1", "🦜", "ﬁ"]
+FRAGMENTS = ["the", "ing", "  ", "<s>", "<0x41>", *"aé \n\t▁-1🦜ﬁ"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
