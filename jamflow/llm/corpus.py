@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.functions.columns import named
+from jamflow.scratch import materialize
 from jamflow.sources.tables import load_table, spread
 
 FOLDS = 5
@@ -91,8 +92,10 @@ def collect_examples(labelled: DataFrame, max_rows: int, max_bytes: int) -> tupl
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``text`` and ``label`` for a sample of ``labels``, which has ``doc_id`` and ``label``.
 
-    The sample is drawn before the join. That bounds what is broadcast, and no text is shuffled.
+    The sample is drawn before the join. That bounds what is broadcast, and the texts are read once
+    and not shuffled.
     """
     known = labels.select("doc_id", "label").dropna()
     drawn = lowest_draws(known, F.col("doc_id"), max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return materialize(sample.select("text", "label"), "sample")

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.functions.columns import named
-from jamflow.llm.corpus import collect_examples, load_documents, text_of, unused_name
+from jamflow.llm.corpus import (
+    collect_examples,
+    labelled_texts,
+    load_documents,
+    text_of,
+    unused_name,
+)
 from jamflow.llm.pii_examples import labelled_passages, matched_passages
 from jamflow.llm.pii_patterns import KINDS, Span, pattern_spans
 from jamflow.llm.span_tagger import SpanTagger, fit_tagger
@@ -26,11 +32,16 @@ def weakly_labelled(
     passages: int = 8_000,
     max_documents: int = 2_000,
     max_bytes: int = 8_000_000,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``text`` and ``spans`` to fit a tagger on, made from a bounded sample of the corpus."""
-    unlabelled = docs.select(text_of(text_col).alias("text"), F.lit(0).alias("label"))
-    texts, _ = collect_examples(unlabelled, max_documents, max_bytes)
+    """``text`` and ``spans`` to fit a tagger on.
+
+    They are made from at most ``max_documents`` texts and ``max_bytes`` bytes, drawn by id.
+    """
+    corpus = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    sample = labelled_texts(corpus, corpus.withColumn("label", F.lit(0)), max_documents)
+    texts, _ = collect_examples(sample, max_documents, max_bytes)
     rows = [*matched_passages(texts), *labelled_passages(texts, passages)]
     return small_table(docs.sparkSession, rows, f"text string, spans {_SPANS}")
 
