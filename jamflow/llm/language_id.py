@@ -29,10 +29,11 @@ _BLANK = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[i, j]`` is the place of ``grams[i]`` in ``languages[j]``, from 0, or -1 if none."""
+    """The entries of all profiles, sorted by n-gram, each with its language's number and rank."""
 
     languages: Sequence[str]
     grams: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
     size: int
 
@@ -42,11 +43,13 @@ class LanguageProfiles:
             return UNDETERMINED, 0.0
         grams, counts = count_grams(text)
         profile = grams[np.argsort(-counts, kind="stable")[: self.size]]
-        slot = np.searchsorted(self.grams, profile).clip(max=len(self.grams) - 1)
-        ranks = self.ranks[slot]
-        listed = (self.grams[slot] == profile)[:, None] & (ranks >= 0)
-        moved = np.abs(ranks - np.arange(len(profile))[:, None])
-        distances = np.where(listed, moved, self.size).sum(axis=0)
+        first, stop = (np.searchsorted(self.grams, profile, side) for side in ("left", "right"))
+        own_ranks = np.repeat(np.arange(len(profile)), stop - first)
+        entries = np.arange(len(own_ranks)) + (stop - np.cumsum(stop - first))[own_ranks]
+        # An n-gram that a language lacks is ``size`` places away; one that it has is nearer.
+        nearer = self.size - np.abs(self.ranks[entries] - own_ranks)
+        savings = np.bincount(self.owners[entries], nearer, len(self.languages))
+        distances = len(profile) * self.size - savings
         best = distances.argmin()
         return self.languages[best], 1 - distances[best] / (len(profile) * self.size)
 
@@ -75,11 +78,9 @@ def fit_profiles(
     found = dict(sorted(profiles.limit(max_languages + 1).collect()))
     if len(found) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values")
-    grams = np.unique([gram for profile in found.values() for gram in profile])
-    ranks = np.full((len(grams), len(found)), -1, dtype=np.min_scalar_type(-size))
-    for column, profile in enumerate(found.values()):
-        ranks[np.searchsorted(grams, profile), column] = np.arange(len(profile))
-    return LanguageProfiles(list(found), grams, ranks, size)
+    ranked = (enumerate(profile) for profile in found.values())
+    entries = sorted((gram, n, rank) for n, profile in enumerate(ranked) for rank, gram in profile)
+    return LanguageProfiles(list(found), *map(np.array, as_columns(entries, 3)), size)
 
 
 def identify_language(
