@@ -12,9 +12,10 @@ no neighbouring cells need to be visited.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,15 @@ from jamflow.scratch import materialize
 # A cell with more points is cut into slices of this size, and each two slices are a unit of work.
 POINTS_PER_SLICE = 1_000
 
+_NEIGHBOURS_BY_CHANCE = 200
+
 
 @dataclass(frozen=True)
 class RangeJoin:
     """Links fingerprints that differ in at most ``max_distance`` bits.
 
     ``segment_bits`` and ``bands`` never change the result. More bands make more grids with emptier
-    cells: 6 suit up to a billion distinct fingerprints, and 8 or 10 suit more.
+    cells. The default suits a billion distinct fingerprints, and bands are added for more.
     """
 
     max_distance: int = 3
@@ -48,6 +51,17 @@ class RangeJoin:
         if 64 % self.segment_bits or not self.max_distance < self.bands <= 64 // self.segment_bits:
             raise ValueError("Segments must tile 64 bits, and max_distance < bands <= segments")
 
+    def sized_for(self, points: int) -> "RangeJoin":
+        """The join with enough bands that a random point shares its cell with few others."""
+        agreement = comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        bands, segments = self.bands, len(self.segments())
+        while bands < segments:
+            fixed = segments * (1 - self.max_distance / bands)
+            if points * agreement**fixed <= _NEIGHBOURS_BY_CHANCE:
+                break
+            bands += 1
+        return replace(self, bands=bands)
+
     def segments(self) -> list[int]:
         """The bit mask of each segment."""
         return [(1 << self.segment_bits) - 1 << at for at in range(0, 64, self.segment_bits)]
@@ -94,6 +108,7 @@ def link_fingerprints(fingerprints: DataFrame, join: RangeJoin = RangeJoin()) ->
     """
     points = fingerprints.select("fingerprint").distinct()
     points = materialize(points.withColumn("point", join.embed(F.col("fingerprint"))), "points")
+    join = join.sized_for(points.count())
     in_cells = points.withColumn("cell", F.explode(join.cells(F.col("point"))))
     units = _split_crowded_cells(in_cells).repartition("cell")
     ordered = units.sortWithinPartitions("cell", "fingerprint")

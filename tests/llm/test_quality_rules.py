@@ -68,7 +68,7 @@ def test_rules_after_a_broken_one_are_not_evaluated(spark):
         return F.raise_error(text).cast("long")
 
     rules = [Rule("short", n_words, at_least=50), Rule("never", alarm, at_most=0)]
-    assert apply_rules(documents(spark, [(1, "few words")]), rules).first()["rejected_by"] == "short"
+    assert apply_rules(documents(spark, [(1, "few")]), rules).first()["rejected_by"] == "short"
 
 
 def test_rules_are_ordered_by_rejections_per_cost():

@@ -66,7 +66,7 @@ def test_entropy_removes_a_template_that_no_markup_names(spark, monkeypatch, bro
 
 
 def test_importances_are_the_entropies_worked_out_by_hand(spark):
-    bodies = ["same<ul><li>x</ul>", "same<ul><li>x</ul>", "this<ol><li>x</ol>", "that<ol><li>y</ol>"]
+    bodies = ["same<ul><li>x</ul>"] * 2 + ["this<ol><li>x</ol>", "that<ol><li>y</ol>"]
     rows = [(n, "//a.test", f"<div>{body}</div>") for n, body in enumerate(bodies)]
     tree = {row["label"]: row for row in site_style_tree(pages(spark, rows)).collect()}
     assert (tree["div"]["host"], tree["div"]["pages"], tree["div"]["styles"]) == ("a.test", 4, 2)
