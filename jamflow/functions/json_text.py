@@ -5,8 +5,6 @@ good snapshot with half of another behind it. The text is therefore put in a lis
 own hash as a seal: that seal is the list's second element only if the text is one whole value.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType

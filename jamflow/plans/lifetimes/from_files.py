@@ -84,14 +84,6 @@ def lifetimes_by_globs(
     return lowercase_columns(write_csv(lifetimes, scratch_path(spark, "lifetimes")))
 
 
-def _other_than_uuid(keys: Sequence[str]) -> list[str]:
-    chosen = [key for key in keys if key != "uuid"]
-    taken = [*(key.lower() for key in chosen), *_RESERVED]
-    if refused := [key for key in chosen if taken.count(key.lower()) > 1]:
-        raise ValueError(f"Repeated or reserved, so not available as columns: {', '.join(refused)}")
-    return chosen
-
-
 JAM_LIFETIMES_SQL = f"""
 WITH sightings AS (SELECT *, {sql.jam_fields(JAM_TYPES)} FROM {sql.LINE_JAMS})
 SELECT {", ".join(LIFETIME_COLUMNS)}

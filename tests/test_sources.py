@@ -99,7 +99,7 @@ def test_a_value_of_21_million_characters_is_read(spark, key):
     assert rows_of(cities) == [("a", kept), ("b", None)]
     pruned = prune_files(files).selectExpr("status", "jam_count", "length(snapshot_json) > 1e6")
     assert rows_of(pruned) == [("ok", 2, bool(kept))]
-    assert "corrupt" not in audit(files).first()
+    assert "corrupt" not in tuple(audit(files).first())
 
 
 def test_a_snapshot_that_no_variant_can_hold_stops_the_job(spark, monkeypatch):
