@@ -85,7 +85,7 @@ cells AS MATERIALIZED (
                  unnest(map_values(cells)) AS cell FROM records)),
 profile AS (
     SELECT column_name, (SELECT count(*) FROM records) - count(cell) AS missing,
-           10 * missing < (SELECT count(*) FROM records) AS kept,
+           10 * count(cell) > 9 * (SELECT count(*) FROM records) AS kept,
            CASE WHEN count(cell) = 0 THEN 'string'
                 WHEN bool_and(is_number AND {sql.whole_number("cell")} IS NOT NULL) THEN 'bigint'
                 WHEN bool_and(is_number) THEN 'double'
