@@ -48,7 +48,7 @@ class Pruning:
     what the markup calls a menu, advert or the like: at 1, entropy alone decides.
     """
 
-    threshold: float = 0.5
+    threshold: float = 0.75
     min_pages: int = 3
     attenuation: float = 0.9
     furniture_weight: float = 0.25

@@ -75,12 +75,21 @@ def test_importances_are_the_entropies_worked_out_by_hand(spark):
     assert (tree["ul"]["content"], tree["ol"]["content"]) == pytest.approx((0, 1))
 
 
-def test_the_sample_pages_give_their_articles(spark, medium_dir):
-    def article(html: str) -> str:
-        inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
-        blocks = (unescape(re.sub("<[^>]*>", "", block)).split() for block in inner.split("<p>"))
-        return "\n\n".join(" ".join(words) for words in blocks if words)
+def article(html: str) -> str:
+    """The text of a sample page's article, by what is known of the sample's markup."""
+    inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    blocks = (unescape(re.sub("<[^>]*>", "", block)).split() for block in inner.split("<p>"))
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
+def test_on_a_host_with_hundreds_of_pages_entropy_needs_no_help(spark, large_dir):
+    source = load_table(spark, large_dir, "pages").selectExpr("*", "split(url, '/')[2] AS host")
+    site = source.where(source["host"] == source.selectExpr("mode(host)").first()[0])
+    rows = extract_main_text(site, Pruning(furniture_weight=1)).collect()
+    assert len(rows) > 200 and all(row["text"] == article(row["html"]) for row in rows)
 
+
+def test_the_sample_pages_give_their_articles(spark, medium_dir):
     source = load_table(spark, medium_dir, "pages").collect()
     expected = [(n, url, article(html), len(article(html))) for n, url, html in source]
     assert sorted(page_main_texts(spark, medium_dir).collect()) == sorted(expected)
