@@ -8,10 +8,12 @@ Parity with SentencePiece itself is checked twice: on awkward texts when the mod
 everything that is encoded.
 """
 
+import operator
 import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 
 from jamflow.functions.columns import named
 from jamflow.llm.corpus import load_documents, text_of
-from jamflow.llm.piece_models import control_ids, encodes_word_by_word, rebuild_tokenizer
+from jamflow.llm.piece_models import MARKER, control_ids, encodes_word_by_word, rebuild_tokenizer
 from jamflow.llm.tasks import compute_columns
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -43,6 +45,7 @@ PARITY_PROBES = (
 
 # Large enough that most of a block's words are repeats.
 _BLOCK_BYTES = 4_000_000
+_WORDS_PER_LINE = 128
 
 _BLANK_BETWEEN_WORDS = re.compile(r" (?<=[\w!-~] )(?=[\w!-~])")
 
@@ -54,6 +57,7 @@ class PieceCodec:
     model: bytes
     tokenizer_json: str
     control_ids: frozenset[int]
+    opens_word: np.ndarray
     word_by_word: bool
     threads: int
     _loaded: list = field(default_factory=list, init=False, compare=False)
@@ -63,16 +67,13 @@ class PieceCodec:
 
     def encode(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids, and whether SentencePiece gives the same for all of its words."""
-        tokenizer, original = self._backends()
         parts = [_BLANK_BETWEEN_WORDS.split(t) if self.word_by_word else [t] for t in texts]
         parts = pa.array(parts, pa.list_(pa.string()))
         words = parts.values.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        ids = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-        expected = original.encode(distinct, num_threads=self.threads)
-        differs = np.array([ours != theirs for ours, theirs in zip(ids, expected)], dtype=bool)
+        per_line = _WORDS_PER_LINE if self.word_by_word else 1
+        ids, differs = self._encode_words(words.dictionary.to_pylist(), per_line)
         faults = np.append(0, np.cumsum(differs[words.indices.to_numpy()]))
-        by_word = pa.array(ids, pa.list_(pa.int32())).take(words.indices)
+        by_word = ids.take(words.indices)
         by_text = pa.ListArray.from_arrays(by_word.offsets.take(parts.offsets), by_word.values)
         return by_text, np.diff(faults[parts.offsets.to_numpy()]) == 0
 
@@ -90,6 +91,30 @@ class PieceCodec:
             if ids != original.encode(text) or decoded != original.decode(ids):
                 raise ValueError(f"The rebuilt tokenizer differs from SentencePiece on {text!r}")
 
+    def _encode_words(self, words: Sequence[str], per_line: int) -> tuple[pa.Array, np.ndarray]:
+        """Each word's ids, and whether SentencePiece differs on it.
+
+        A call per word costs more than the encoding, so words go in lines, whose ids are cut before
+        each marker. A line that does not part just so, or has a difference, goes word by word.
+        """
+        tokenizer, original = self._backends()
+        groups = list(batched(words, per_line))
+        lines = [" ".join(group) for group in groups]
+        ours = [e.ids for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        alike = list(map(operator.eq, ours, original.encode(lines, num_threads=self.threads)))
+        if per_line == 1 or not lines:
+            return pa.array(ours, pa.list_(pa.int32())), np.logical_not(alike)
+        results = []
+        for group, line, ids, agrees in zip(groups, lines, ours, alike):
+            ids = np.array(ids, dtype=np.int32)
+            cuts = np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
+            if agrees and len(cuts) - 1 == len(group) == len(_BLANK_BETWEEN_WORDS.split(line)):
+                results.append((pa.ListArray.from_arrays(cuts, ids), np.zeros(len(group), bool)))
+            else:
+                results.append(self._encode_words(group, 1))
+        ids, differs = zip(*results)
+        return pa.concat_arrays(ids), np.concatenate(differs)
+
     def _backends(self) -> list:
         if not self._loaded:
             # The library would otherwise start a thread for every core in every task.
@@ -104,7 +129,8 @@ def load_codec(model_path: str | None = None, threads: int = 2) -> PieceCodec:
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     model = ModelProto.FromString(serialized := path.read_bytes())
     rebuilt, by_word = rebuild_tokenizer(model).to_str(), encodes_word_by_word(model)
-    codec = PieceCodec(serialized, rebuilt, control_ids(model), by_word, threads)
+    opens_word = np.array([piece.piece.startswith(MARKER) for piece in model.pieces])
+    codec = PieceCodec(serialized, rebuilt, control_ids(model), opens_word, by_word, threads)
     codec.verify_parity(PARITY_PROBES)
     return codec
 

@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -51,6 +51,7 @@ def unigram_codec(request, tmp_path_factory):
 
 @settings(max_examples=150)
 @given(st.lists(TEXTS | st.text(), max_size=4))
+@example(["a ", " ", "b"])
 def test_merges_give_the_ids_of_sentencepiece(codec, texts):
     codec.verify_parity(texts)
 
