@@ -56,26 +56,31 @@ class Network(NamedTuple):
         """For each step, the hidden state before it stacked on the embedding that it reads."""
         size, (length, windows) = self.output.shape[2], symbols.shape
         states = np.zeros((length + 1, 2, self.gates.shape[2], windows), dtype=self.gates.dtype)
-        states[:-1, 0, size:] = self.embedding.take(symbols, axis=0).mT
-        states[:-1, 1, size:] = states[-2::-1, 0, size:]
-        cell = np.zeros_like(states[0, :, :size])
+        for t, read in enumerate(symbols):
+            states[t, 0, size:] = states[-2 - t, 1, size:] = self.embedding.T.take(read, axis=1)
+        cell, logistic = np.zeros_like(states[0, :, :size]), slice(0, 3 * size)
+        keep, write, show, news = (slice(n * size, (n + 1) * size) for n in range(4))
         for t in range(length):
             gates = self.gates @ states[t]
             np.tanh(gates, out=gates)
             # The three gates proper are logistic functions, written as a shifted tanh.
-            gates[:, :-size] += 1
-            gates[:, :-size] *= 0.5
-            keep, write, show, news = (gates[:, n * size : (n + 1) * size] for n in range(4))
-            earlier_cell, cell = cell, keep * cell + write * news
+            opened = gates[:, logistic]
+            opened += 1
+            opened *= 0.5
+            earlier_cell, cell = cell, gates[:, keep] * cell
+            cell += gates[:, write] * gates[:, news]
             squashed = np.tanh(cell)
-            np.multiply(show, squashed, out=states[t + 1, :, :size])
+            np.multiply(gates[:, show], squashed, out=states[t + 1, :, :size])
             if steps is not None:
                 steps.append((gates, earlier_cell, squashed))
         return states
 
     def _emit(self, states: np.ndarray) -> np.ndarray:
-        scores = self.output @ states[1:, :, : self.output.shape[2]]
-        return scores[:, 0] + scores[::-1, 1] + self.bias[:, None]
+        hidden = states[1:, :, : self.output.shape[2]]
+        scores = self.output[0] @ hidden[:, 0]
+        for score, from_behind in zip(scores, hidden[::-1, 1]):
+            score += self.output[1] @ from_behind + self.bias[:, None]
+        return scores
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:

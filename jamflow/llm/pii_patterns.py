@@ -28,6 +28,8 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """All matches, by start and then in the order of ``KINDS``. Different kinds may overlap."""
+    if not any(sign in text for sign in "@0123456789"):
+        return []
     spans = [
         *_emails(text),
         *(Span("ip", *m.span()) for m in _IP.finditer(text) if _has_byte_parts(m[0])),

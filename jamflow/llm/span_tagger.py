@@ -9,6 +9,7 @@ at its two ends. So a span is found whole wherever the windows' edges fall.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -87,12 +88,15 @@ def may_hold_a_span(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarra
     symbol and the best transition at each step. The best such run is a maximum subarray.
     """
     moves = transitions - transitions[_OUTSIDE, _OUTSIDE]
-    gains = emissions[:, 1:] - emissions[:, :1]
-    entering = (gains + moves[_OUTSIDE, 1:, None]).max(axis=1)
-    going_on = (gains + moves[1:, 1:].max(axis=0)[:, None]).max(axis=1).cumsum(axis=0)
+    entering, going_on = (
+        reduce(np.maximum, (emissions[:, tag] + into[tag] for tag in range(1, len(moves))))
+        - emissions[:, _OUTSIDE]
+        for into in (moves[_OUTSIDE], moves[1:].max(axis=0))
+    )
+    going_on, at_the_start = going_on.cumsum(axis=0), emissions[0, 1:] - emissions[0, _OUTSIDE]
     best_run = going_on + np.maximum.accumulate(entering - going_on)
     # A run at either edge of the window pays for no transition there.
-    best_run = np.maximum(best_run, going_on + gains[0].max(axis=0) - going_on[0])
+    best_run = np.maximum(best_run, going_on + at_the_start.max(axis=0) - going_on[0])
     return (best_run.max(axis=0) + moves[1:, _OUTSIDE].max() >= 0) | (best_run[-1] >= 0)
 
 
