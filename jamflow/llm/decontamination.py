@@ -114,7 +114,9 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         lambda *block: as_columns(map(partial(_tile, min_match=rule.min_match), *block), 2),
         "coverage double, spans array<struct<start: long, end: long>>",
     )
-    return tiled.where(F.col("coverage") >= rule.min_coverage)
+    leaks = tiled.where(F.col("coverage") >= rule.min_coverage)
+    # Once the planner sees how few they are, it can spare the documents a shuffle.
+    return materialize(leaks.select("doc", "item", "coverage", "spans"), "leaks")
 
 
 def _candidates(excerpts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
