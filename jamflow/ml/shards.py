@@ -21,7 +21,6 @@ Sums = dict[Hashable, np.ndarray]
 
 # A shard of this many rows is a matrix of about 25 MB.
 MAX_SHARD_ROWS = 250_000
-_SHARD_MULTIPLE = 8
 
 # No task and no collect adds up more partial sums than this.
 _FAN_IN = 64
@@ -48,8 +47,11 @@ class Shards:
 
 
 def shard_count(rows: int) -> int:
-    """How many shards suit this many rows. The size of the cluster plays no part."""
-    return _SHARD_MULTIPLE * (1 + rows // (_SHARD_MULTIPLE * MAX_SHARD_ROWS))
+    """How many shards suit this many rows. The size of the cluster plays no part.
+
+    More rows give both more shards and larger ones, whose size approaches ``MAX_SHARD_ROWS``.
+    """
+    return 1 + math.floor(math.sqrt(rows) / 20 + rows / MAX_SHARD_ROWS)
 
 
 def to_matrices(df: DataFrame, columns: Sequence[str], key: str, count: int) -> DataFrame:

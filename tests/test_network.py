@@ -99,7 +99,7 @@ def test_networks_that_do_not_fit_are_refused(network):
         prediction(network, ["speed"])
 
 
-@pytest.mark.parametrize("rows", [240, 3_000], ids=["one_shard", "eight_shards"])
+@pytest.mark.parametrize("rows", [240, 3_000], ids=["one_shard", "three_shards"])
 def test_the_estimator_learns_repeatably_and_persists(spark, tmp_path, rows):
     table = (
         spark.range(rows + 500)
