@@ -56,11 +56,11 @@ def run_pruning(files: DataFrame, output: str, strict: bool = False) -> DataFram
     a corrupt file stops the run before anything is written.
     """
     outcome = materialize(prune_files(files.where(in_tree("file_path"))), "pruned")
-    set_aside = outcome.where(F.col("status") != OK)
+    set_aside = outcome.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
     if strict and (example := set_aside.where(F.col("status") == CORRUPT).first()):
         raise CorruptFileError(f"{example['file_path']} is not exactly one JSON object")
     snapshots = outcome.where(F.col("status") == OK).drop("size_bytes", "status")
-    write_csv(set_aside, f"{output}/set_aside", ["file_path", "size_bytes", "status"])
+    write_csv(set_aside.orderBy("file_path"), f"{output}/set_aside")
     write_clean_json(snapshots, f"{output}/pruned")
     return snapshots
 

@@ -38,7 +38,7 @@ def damaged(originals, alphabet):
 
 
 def disagreements(spark, texts, function, expected):
-    inputs = spark.createDataFrame([(text,) for text in texts], "text string")
+    inputs = spark.createDataFrame([("f", t) for t in texts], "file_path string, text string")
     results = inputs.select("text", function(F.col("text"))).collect()
     return [(text, value) for text, value in results if value != expected(text)]
 
