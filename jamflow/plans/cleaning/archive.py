@@ -55,7 +55,7 @@ def run_cleaning(
     """Clean a file table. The columns are whatever keys its jams turn out to have.
 
     More than ``max_columns`` keys are refused. An unknown key that is kept gets the type of its
-    values. Replaces these folders of ``output``, and reads none of them:
+    values. Replaces these folders of ``output``, without reading what they held:
 
     ============== ==============================================================
     set_aside      the files that are too small or corrupt; ``strict`` stops here

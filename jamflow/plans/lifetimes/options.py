@@ -13,7 +13,9 @@ from jamflow.operators.lifetimes import merge_lifetimes, reduce_lifetimes
 from jamflow.schemas import ENDPOINTS, JAM_TYPES, LIFETIME_KEYS, TIME_BOUNDS, jam_struct
 from jamflow.sources.snapshots import FILE_ORDER, flat_sightings, read_jam_lines
 
-_RESERVED = ("uuid", "line", "tiempo", "skipped", "kinds", "origin")
+# Columns that every lifetime has at hand, and names that no key may take.
+_BUILT_IN = {"uuid", "tiempo"}
+_RESERVED = ("line", "skipped", "kinds", "origin", *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS)
 
 
 @dataclass(frozen=True)
@@ -30,9 +32,8 @@ class LifetimeOptions:
     strict: bool = False
 
     def __post_init__(self) -> None:
-        taken = [key.lower() for key in self._untyped()]
-        taken += [*_RESERVED, *FILE_ORDER, *TIME_BOUNDS, *ENDPOINTS]
-        if refused := [k for k in self.keys if taken.count(k.lower()) + self.keys.count(k) > 2]:
+        taken = [name.lower() for name in (*self.keys, *(_BUILT_IN - set(self.keys)), *_RESERVED)]
+        if refused := [key for key in self.keys if taken.count(key.lower()) > 1]:
             raise ValueError(f"Repeated or reserved, so not available: {', '.join(refused)}")
 
     def identity(self) -> tuple:
@@ -76,4 +77,4 @@ class LifetimeOptions:
 
     def _untyped(self) -> list[str]:
         unusual = () if self.keys == LIFETIME_KEYS else self.keys
-        return [key for key in unusual if key not in ("uuid", "tiempo")]
+        return [key for key in unusual if key not in _BUILT_IN]
