@@ -31,7 +31,9 @@ def text_of(text_col: str) -> Column:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """What results are joined back by. It tells apart texts that share an id or have none."""
-    return F.struct(named(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("digest"))
+    # Nullable, as it is after a trip through Parquet. A join would else cast it and shuffle anew.
+    digest = F.when(named(text_col).isNotNull(), F.xxhash64(text_of(text_col)))
+    return F.struct(named(id_col).alias("id"), digest.alias("digest"))
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
