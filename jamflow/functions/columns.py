@@ -1,6 +1,7 @@
 """Referring to columns and values safely."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def list_literal(values: Sequence, element_type: str) -> Column:
+    """One literal for a whole list, where ``F.lit`` or ``isin`` call the JVM for each value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Hand ``value`` to ``use`` as a lambda argument, so that it is computed a single time."""
     return F.transform(F.array(value), use)[0]

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType
 
-from jamflow.functions.columns import ColumnOrName, as_column
+from jamflow.functions.columns import ColumnOrName, as_column, list_literal
 from jamflow.schemas import MISSING_MARKERS
 
 _NUMBER = r"(?i)\A\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
@@ -43,7 +43,7 @@ def is_marker(
 ) -> Column:
     """Whether a cell's whole text, case and spaces included, stands for a missing value."""
     if isinstance(data_type, StringType):
-        return value.isNotNull() & value.isin(*markers)
+        return value.isNotNull() & F.array_contains(list_literal(markers, "string"), value)
     return F.lit(False)
 
 

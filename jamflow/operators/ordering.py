@@ -4,14 +4,13 @@ The sorted table is checkpointed, which fixes the boundaries of its partitions.
 partition is collected, and each partition then counts on from the sum of those before it.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamflow.functions.columns import ColumnOrName
+from jamflow.functions.columns import ColumnOrName, list_literal
 from jamflow.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
@@ -52,7 +51,7 @@ def unnest_in_order(
     ranges = sizes.repartitionByRange(max(parts, df.rdd.getNumPartitions()), *order_by)
     ranges = ranges.groupBy(F.spark_partition_id().alias("part")).agg(F.min(key), F.sum("n"))
     ranges = sorted(ranges.collect())
-    firsts = F.from_json(F.lit(json.dumps([row[1] for row in ranges])), "array<array<string>>")
+    firsts = list_literal([row[1] for row in ranges], "array<string>")
     steps = F.lit([1 << bit for bit in range(len(ranges).bit_length(), -1, -1)])
 
     def bisect(part: Column, step: Column) -> Column:
@@ -105,5 +104,4 @@ def _offsets(fixed: DataFrame, weight: Column) -> list[int]:
 
 
 def _of_part(values: list[int]) -> Column:
-    """One literal for the whole list, where ``F.lit`` would make an expression of each value."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<long>"), F.col("_part"))
+    return F.get(list_literal(values, "long"), F.col("_part"))

@@ -13,7 +13,7 @@ from jamflow.operators.columns import MAX_COLUMNS, collect_names, distinct_names
 from jamflow.operators.inference import with_inferred_types
 from jamflow.operators.ordering import unnest_in_order
 from jamflow.plans import sql
-from jamflow.plans.cleaning.pruning import run_pruning
+from jamflow.plans.cleaning.pruning import saving_pruned
 from jamflow.plans.cleaning.sightings import save_clean
 from jamflow.schemas import (
     JAM_COLUMNS,
@@ -24,6 +24,7 @@ from jamflow.schemas import (
     known_keys_first,
 )
 from jamflow.scratch import cached, releasing_scratch, scratch_path
+from jamflow.session import alongside
 from jamflow.sinks.folders import DAY_FOLDER, write_indexed_csv, write_snapshot_csv
 from jamflow.sources.files import scan_tree
 from jamflow.sources.snapshots import typed_parser
@@ -66,19 +67,13 @@ def run_cleaning(
     clean          the complete rows in the columns that are not sparse
     ============== ==============================================================
     """
-    with releasing_scratch(files.sparkSession):
-        pruned = run_pruning(files, output, strict).withColumn("file_name", file_name("file_path"))
+    with releasing_scratch(files.sparkSession), saving_pruned(files, output, strict) as snapshots:
+        pruned = snapshots.withColumn("file_name", file_name("file_path"))
         found = collect_names(pruned.select(F.explode("jam_keys")), max_columns)
         flatten = partial(_flatten, keys=known_keys_first(set(found) - {"time"}))
         sizes = pruned.selectExpr(*_FILE_ORDER, "sightings AS n")
         with cached(unnest_in_order(pruned, flatten, sizes, _FILE_ORDER)) as rows:
-            columns = [name for name in rows.columns if name not in _BOOKKEEPING]
-            write_snapshot_csv(rows, f"{output}/snapshots", "_file", "_pos", columns, regroup=False)
-            write_indexed_csv(rows, f"{output}/joined", columns)
-            cleaned = clean_observations(rows, columns, threshold)
-            unknown = [name for name in cleaned.kept if name not in ("time", *JAM_COLUMNS)]
-            typed = replace(cleaned, rows=with_inferred_types(cleaned.rows, unknown))
-            return replace(typed, rows=save_clean(typed, output))
+            return _clean_and_save(rows, output, threshold)
 
 
 def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +84,22 @@ def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.in_fixed_shape(StructType([StructField("time", StringType()), *known]))
 
 
+def _clean_and_save(rows: DataFrame, output: str, threshold: float) -> Cleaned:
+    """The profile goes first, alone: it fills the cache that all three writes then read."""
+    columns = [name for name in rows.columns if name not in _BOOKKEEPING]
+    cleaned = clean_observations(rows, columns, threshold)
+    with alongside(
+        rows.sparkSession,
+        lambda: write_snapshot_csv(
+            rows, f"{output}/snapshots", "_file", "_pos", columns, regroup=False
+        ),
+        lambda: write_indexed_csv(rows, f"{output}/joined", columns),
+    ):
+        unknown = [name for name in cleaned.kept if name not in ("time", *JAM_COLUMNS)]
+        typed = replace(cleaned, rows=with_inferred_types(cleaned.rows, unknown))
+        return replace(typed, rows=save_clean(typed, output))
+
+
 def _flatten(snapshots: DataFrame, keys: list[str]) -> DataFrame:
     """One row per jam, with a column for each of ``keys``, and ``time``."""
     names = distinct_names(keys, reserved=(*_BOOKKEEPING, "time", DAY_FOLDER))

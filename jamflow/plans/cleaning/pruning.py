@@ -4,6 +4,9 @@ Snapshots are edited as variants rather than under a schema, so unknown keys and
 pass through untouched.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from jamflow.operators.columns import with_computed
 from jamflow.plans import sql
 from jamflow.schemas import ENVELOPE_KEYS, UNWANTED_JAM_KEYS
 from jamflow.scratch import materialize, scratch_path
+from jamflow.session import alongside
 from jamflow.sinks.folders import write_clean_json, write_csv
 from jamflow.sources.snapshots import CORRUPT, OK, read_json_documents
 from jamflow.sources.tables import load_archive, spread
@@ -49,20 +53,30 @@ def prune_files(files: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def saving_pruned(files: DataFrame, output: str, strict: bool = False) -> Iterator[DataFrame]:
+    """:func:`run_pruning` for a ``with`` block, which gets the snapshots while they are saved."""
+    outcome = materialize(prune_files(files.where(in_tree("file_path"))), "pruned")
+    set_aside = outcome.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
+    if strict and (example := set_aside.where(F.col("status") == CORRUPT).first()):
+        raise CorruptFileError(f"{example['file_path']} is not exactly one JSON object")
+    snapshots = outcome.where(F.col("status") == OK).drop("size_bytes", "status")
+    with alongside(
+        files.sparkSession,
+        lambda: write_csv(set_aside.orderBy("file_path"), f"{output}/set_aside"),
+        lambda: write_clean_json(snapshots, f"{output}/pruned"),
+    ):
+        yield snapshots
+
+
 def run_pruning(files: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Prune the ``.json`` files of the month folders and return those that are snapshots.
 
     Writes them to ``output/pruned`` and lists the others in ``output/set_aside``. With ``strict``,
     a corrupt file stops the run before anything is written.
     """
-    outcome = materialize(prune_files(files.where(in_tree("file_path"))), "pruned")
-    set_aside = outcome.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
-    if strict and (example := set_aside.where(F.col("status") == CORRUPT).first()):
-        raise CorruptFileError(f"{example['file_path']} is not exactly one JSON object")
-    snapshots = outcome.where(F.col("status") == OK).drop("size_bytes", "status")
-    write_csv(set_aside.orderBy("file_path"), f"{output}/set_aside")
-    write_clean_json(snapshots, f"{output}/pruned")
-    return snapshots
+    with saving_pruned(files, output, strict) as snapshots:
+        return snapshots
 
 
 def prune_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

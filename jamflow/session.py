@@ -1,8 +1,10 @@
-"""Building and adjusting Spark sessions."""
+"""Building and adjusting Spark sessions, and running several of their jobs at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -25,6 +27,20 @@ def build_session(name: str = "jamflow", settings: Mapping[str, str] | None = No
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run independent Spark actions beside a ``with`` block, on the cores that it leaves idle.
+
+    They belong to the caller's job group. The block ends only once all of them have, and raises
+    the first one's error unless it has its own.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+    for action in running:
+        action.result()
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""
