@@ -42,6 +42,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME = re.compile("[a-z]+")
 
+# A class such as ``has-sidebar`` tells what an element comes with, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+
+# Eight digits already name no character, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass
 class Branch:
@@ -125,15 +131,20 @@ class _PageBuilder:
 
     def end_block(self) -> None:
         if self.pending:
-            if text := " ".join("".join(map(unescape, self.pending)).split()):
+            if text := " ".join("".join(map(_decode, self.pending)).split()):
                 self.page.blocks.append((self._open[-1][1], text))
                 self.page.branches[self._open[-1][1]].chars += len(text)
             self.pending.clear()
 
 
+def _decode(text: str) -> str:
+    """Resolve character references. A number beyond Unicode, however long, becomes U+FFFD."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _describe(attributes: str) -> tuple[list[str], bool]:
     """The words of class, id and role, without the numbers that vary by page; and if hidden."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return _NAME.findall(names), hidden
+    return _NAME.findall(_QUALIFIER.sub("", names)), hidden

@@ -36,6 +36,10 @@ def pages(spark, rows):
         ('<ul><li>a<li class="ad">b<li>c</ul><p hidden>d<p>1 < 2', "a\n\nc\n\n1 < 2"),
         ("<nav>menu</nav><article></article>", ""),
         ("x<script>never closed", "x"),
+        ('<div class="page has-sidebar"><p>story<div class="sidebar">links</div></div>', "story"),
+        ('<div id="text_with_comments">story</div><div class="menu-has-items">links', "story"),
+        ('<div class="no-ads">story</div><div class="casino-ad no-print">offer', "story"),
+        pytest.param(f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;", "a\ufffdbA", id="long-references"),
         pytest.param("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep", id="deep"),
     ],
 )
