@@ -77,10 +77,10 @@ def collect_examples(labelled: DataFrame, max_rows: int, max_bytes: int) -> tupl
     """Whole texts and their labels to fit a model on, from the columns ``text`` and ``label``.
 
     At most ``max_rows`` rows and ``max_bytes`` of text are returned. They are drawn by content,
-    so copies count once and partitioning plays no part. Rows without a label are left out.
+    so copies count once and partitioning plays no part. Rows with a null or NaN are left out.
     """
-    usable = F.col("label").isNotNull() & (F.octet_length("text") <= max_bytes)
-    labelled = labelled.where(usable).withColumn("digest", F.xxhash64("text", "label"))
+    usable = labelled.select("text", "label").dropna().where(F.octet_length("text") <= max_bytes)
+    labelled = usable.withColumn("digest", F.xxhash64("text", "label"))
     sizes = labelled.select("digest", F.octet_length("text").alias("size"))
     drawn = lowest_draws(sizes, F.col("digest"), max_rows).collect()
     fitting = takewhile(lambda total: total <= max_bytes, accumulate(row["size"] for row in drawn))

@@ -77,6 +77,8 @@ def minimize(
 ) -> np.ndarray:
     """Minimize a smooth function, given with its gradient, by L-BFGS with backtracking."""
     point, (value, gradient) = start, objective(start)
+    if not (np.isfinite(value) and np.isfinite(gradient).all()):
+        raise ValueError("The objective must be finite at the start, or no step could improve it")
     history = deque(maxlen=_CURVATURE_PAIRS)
     for _ in range(max_steps):
         step = -_inverse_curvature_times(gradient, history)

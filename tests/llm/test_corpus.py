@@ -1,10 +1,14 @@
 """The shared helpers."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from jamflow.llm.corpus import collect_examples
+from jamflow.llm.linear import minimize
 from jamflow.llm.tasks import compute_columns
 from jamflow.llm.words import Words, folded
+from jamflow.sources.tables import small_table
 from tests.llm.corpora import documents, prose
 
 
@@ -27,3 +31,14 @@ def test_broken_utf8_reaches_python_as_a_replacement_character(spark):
     broken = [F.lit(b"a\xffb").cast("string")]
     echoed = compute_columns(spark.range(1), broken, lambda texts: [texts], "echo string")
     assert echoed.first()["echo"] == "a�b"
+
+
+def test_examples_with_a_null_or_nan_are_left_out(spark):
+    rows = [("rated", 1.0), ("unrated", None), ("not a number", np.nan), (None, 0.0)]
+    labelled = small_table(spark, rows, "text string, label double")
+    assert collect_examples(labelled, max_rows=10, max_bytes=1_000) == (["rated"], [1.0])
+
+
+def test_an_undefined_objective_is_refused_rather_than_searched_forever():
+    with pytest.raises(ValueError, match="finite"):
+        minimize(lambda point: (np.nan, point), np.ones(2), max_steps=5)
