@@ -70,10 +70,13 @@ def fit_toxicity(
     """Learn from the columns ``text`` and ``label`` (1 if toxic, else 0).
 
     The fit sees a sample of at most ``max_examples`` whole texts and ``max_bytes`` bytes. Copies
-    count once, and rows with a null are left out. Without any example all scores are 1/3.
+    count once, and rows with a null or NaN are left out. A label outside 0 to 1 is refused.
+    Without any example all scores are 1/3.
     """
     texts, labels = collect_examples(labelled, max_examples, max_bytes)
     toxic = np.array(labels, dtype=float)
+    if ((toxic < 0) | (toxic > 1)).any():
+        raise ValueError(f"Labels must lie from 0 to 1, not from {toxic.min()} to {toxic.max()}")
     features = SparseRows.of_texts(texts, _features)
     columns = features.shared_columns()
     features = features.restricted_to(columns)
@@ -102,22 +105,28 @@ def fit_toxicity(
 def counterfactual_pairs(
     texts: Sequence[str], identity_terms: Sequence[Sequence[str]], swaps_per_sentence: int
 ) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, in lower case, beside copies that name other groups."""
+    """Each sentence that names a group, in lower case, beside copies that name other groups.
+
+    A term may have any case and several words. Where terms begin alike, the longest is swapped.
+    """
     others = {
-        term: [other for other in terms if other != term]
+        term.lower(): [other.lower() for other in terms if other != term]
         for terms in identity_terms
         for term in terms
     }
+    term_words = set(_WORD.findall(" ".join(others)))
+    longest_first = "|".join(map(re.escape, sorted(others, key=len, reverse=True)))
+    mention = re.compile(rf"(?<!\w)(?:{longest_first})(?!\w)")
     random = np.random.default_rng(0)
 
-    def swap(word: re.Match) -> str:
-        return random.choice(choices) if (choices := others.get(word[0])) else word[0]
+    def swap(term: re.Match) -> str:
+        return random.choice(choices) if (choices := others.get(term[0])) else term[0]
 
     for text in texts:
         for sentence in _SENTENCE.findall(text.lower()):
-            if not others.keys().isdisjoint(_WORD.findall(sentence)):
+            if not term_words.isdisjoint(_WORD.findall(sentence)) and mention.search(sentence):
                 for _ in range(swaps_per_sentence):
-                    yield sentence, _WORD.sub(swap, sentence)
+                    yield sentence, mention.sub(swap, sentence)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -63,3 +63,16 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     assert rows["held_out"].tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in rows["doc_id"]]
     rates = rows[rows["held_out"]].groupby("toxic")["predicted"].mean()
     assert rates[0] < 0.01 and rates[1] > 0.9
+
+
+def test_identity_terms_may_have_capitals_and_several_words():
+    terms = [("South Asian", "Nordic"), ("South", "North")]
+    pairs = counterfactual_pairs(["I am South Asian. Asian food. Southern"], terms, 1)
+    assert list(pairs) == [("i am south asian", "i am nordic")]
+    assert list(counterfactual_pairs(["I am South Asian."], [], 1)) == []
+
+
+def test_labels_on_another_scale_are_refused(spark):
+    rated = small_table(spark, [(prose(n), n + 1) for n in range(5)], "text string, label int")
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        fit_toxicity(rated)
