@@ -126,9 +126,11 @@ def fit_tagger(
     """Learn from ``text`` and ``spans``, a list of structs with ``kind``, ``start`` and ``end``.
 
     The fit sees a sample of at most ``max_examples`` whole texts and ``max_bytes`` bytes. Rows with
-    a null are left out. Without any labelled span, the tagger finds nothing.
+    a null anywhere, or with a span that is empty or reaches outside its text, are left out.
+    Without any labelled span, the tagger finds nothing.
     """
-    examples = labelled.selectExpr("text", "spans AS label")
+    sound = "s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= length(text)"
+    examples = labelled.selectExpr("text", "spans AS label").where(f"forall(label, s -> {sound})")
     texts, labels = collect_examples(examples, max_examples, max_bytes)
     return train_tagger(texts, labels, hidden_size, steps, seed)
 

@@ -14,7 +14,7 @@ from jamflow.llm.pii import document_pii, find_pii, redact_pii, weakly_labelled
 from jamflow.llm.pii_examples import labelled_passages
 from jamflow.llm.pii_patterns import KINDS, pattern_spans
 from jamflow.llm.span_tagger import OVERLAP, WINDOW, fit_tagger, may_hold_a_span, reconcile
-from jamflow.sources.tables import load_table
+from jamflow.sources.tables import load_table, small_table
 from tests.llm.corpora import collect_intact, documents, odd_rows, prose
 
 PLAIN_PATTERNS = {
@@ -133,3 +133,11 @@ def test_a_tagger_without_examples_finds_nothing(spark):
     untrained = fit_tagger(weakly_labelled(empty))
     assert untrained.spans(["(212) 555-0187", ""]) == [[], []]
     assert find_pii(empty, untrained).collect() == []
+
+
+def test_examples_with_a_broken_span_are_left_out(spark):
+    broken = [None, (None, 0, 2), ("ip", None, 2), ("ip", -1, 2), ("ip", 2, 2), ("ip", 900, 901)]
+    rows = [("call 555", [("phone", 5, 8)]), ("no list", None), (None, [("ip", 0, 1)])]
+    rows += [("some text", [("card", 0, 4), span]) for span in broken]
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    assert fit_tagger(small_table(spark, rows, schema), steps=2).kinds == ["phone"]
