@@ -44,8 +44,9 @@ class Pruning:
     """Branches under ``threshold`` go. A node is evidence once ``min_pages`` pages have it.
 
     ``attenuation`` to the power of its number of styles is the share of a branch's importance that
-    comes from below it; the rest is its presentation. ``furniture_weight`` scales the importance of
-    what the markup calls a menu, advert or the like: at 1, entropy alone decides.
+    comes from below it; the rest is its presentation, which can raise the importance but never
+    lower it. ``furniture_weight`` scales the importance of what the markup calls a menu, advert or
+    the like: at 1, entropy alone decides.
     """
 
     threshold: float = 0.75
@@ -77,9 +78,10 @@ class Pruning:
             branch, (styles, presentation, _) = page.branches[number], figures[number]
             share = self.attenuation**styles if chars[number] > branch.chars else 1.0
             from_below = weighted[number] / max(chars[number], 1)
-            importance = (1 - share) * presentation + share * from_below
+            # A few styles have ever less entropy as a host grows, however unique their text is.
+            importance = max(from_below, (1 - share) * presentation + share * from_below)
             composite[number] = importance * (self.furniture_weight if branch.is_furniture else 1)
-            # Attenuation is not passed up, or deep nesting alone would sink a branch.
+            # The furniture weight is not passed up, or an advert would sink the branch around it.
             weighted[branch.parent] += max(weighted[number], composite[number] * chars[number])
         return composite
 

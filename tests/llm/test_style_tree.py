@@ -79,6 +79,36 @@ def test_importances_are_the_entropies_worked_out_by_hand(spark):
     assert (tree["ul"]["content"], tree["ol"]["content"]) == pytest.approx((0, 1))
 
 
+def varied_article(seed: int) -> tuple[str, str]:
+    """Markup and text of an article whose table and nested sections come in five shapes."""
+    size = seed % 5 + 1
+    markup = (
+        "<h1>{}</h1><section><p>{lead}</p></section>"
+        f"<table>{'<tr><td>{}</td><td>{}</td></tr>' * size}</table>"
+        f"<section><h2>{{}}</h2>{'<section><p>{}</p><ul><li>{}</ul></section>' * size}</section>"
+    )
+    title, *rest = (prose(seed * 100 + n, 6) for n in range(1, markup.count("{}") + 1))
+    lead = prose(seed * 100, 60)
+    return markup.format(title, *rest, lead=lead), "\n\n".join([title, lead, *rest])
+
+
+def site_page(content: str) -> str:
+    """A page whose menu and small print only entropy can find."""
+    return f'<div class="a">Home and everything else</div>{content}<div class="z">Small print</div>'
+
+
+def texts_by_id(spark, rows) -> dict[int, str]:
+    return {row["page_id"]: row["text"] for row in extract_main_text(pages(spark, rows)).collect()}
+
+
+@pytest.mark.parametrize("n_pages", [30, 3_000])
+def test_tables_and_nested_sections_stay_on_a_host_of_any_size(spark, n_pages):
+    markups, texts = zip(*map(varied_article, range(n_pages)))
+    rows = [(n, "//a.test", site_page(f"<article>{m}</article>")) for n, m in enumerate(markups)]
+    found = texts_by_id(spark, rows)
+    assert sum(found[n] == text for n, text in enumerate(texts)) == n_pages
+
+
 def article(html: str) -> str:
     """The text of a sample page's article, by what is known of the sample's markup."""
     inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
