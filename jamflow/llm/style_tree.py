@@ -11,12 +11,17 @@ Each page then loses its branches of low importance. Entropy cannot see reader c
 adverts, which differ on every page, and knows nothing of a host with few pages. Therefore markup
 counts as well: what a page itself calls a menu, advert or comment has its importance scaled down.
 
+Copies of an article are no sign of a template, so they count once. And as a node's importance is an
+average over its pages, recurring blocks are counted one by one as well: an article keeps its own
+blocks, whatever other pages have in their place.
+
 The tree is built by aggregation and never held per host, so a host may have any share of the pages.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +30,19 @@ from xxhash import xxh3_64_intdigest
 from jamflow.functions.columns import named
 from jamflow.llm.corpus import attach, document_key, text_of, unused_name
 from jamflow.llm.dom import Page, parse_page
-from jamflow.llm.tasks import compute_columns
+from jamflow.llm.tasks import as_columns, compute_columns
 from jamflow.operators.joins import salted_lookup
 from jamflow.scratch import materialize
 from jamflow.sources.tables import load_table, spread
 
-# A tree with up to this many nodes is broadcast. A larger one is joined to the pages.
+# A tree with up to this many nodes and recurring blocks is broadcast. A larger one is joined to the
+# pages.
 MAX_BROADCAST_NODES = 200_000
 
-_FIGURES = ("styles", "presentation", "content")
+_FIGURES = ("styles", "presentation", "content", "versions")
 
 # The figures of a node that too few pages have: one style, and content that is all its own.
-_NO_EVIDENCE = (1, 0.0, 1.0)
+_NO_EVIDENCE = (1, 0.0, 1.0, 1)
 
 
 @dataclass(frozen=True)
@@ -55,27 +61,53 @@ class Pruning:
     furniture_weight: float = 0.25
 
     def main_text(self, html: str, host: str | None, tree: Mapping[int, Sequence]) -> str:
-        """The blocks of a page that remain, given the figures of its nodes."""
+        """The blocks of a page that remain, given the figures of its nodes and recurring blocks."""
         page = parse_page(html)
-        figures = [tree.get(node, _NO_EVIDENCE) for node in _nodes(page, host)]
-        content = [own for _, _, own in figures]
-        composite = self._composite_importance(page, figures)
+        nodes = _nodes(page, host)
+        figures = [tree.get(node, _NO_EVIDENCE) for node in nodes]
+        counts = [tree.get(_hash(text, nodes[n]), (1,))[0] for n, text in page.blocks]
+        _, _, content, versions = map(list, zip(*figures))
         core = self._core(page, content)
+        own = _own_blocks(page, core, counts, versions)
+        marked = _articles_around(page, core)
+
+        # The article may reach this far, so here a branch is worth at least its share of own text.
+        reach = self._within(page, marked[-1] if marked else 0, core)
+        own_chars = Counter()
+        for number, text in compress(page.blocks, own):
+            own_chars[number] += len(text)
+        for number in reach.intersection(own_chars):
+            content[number] = max(content[number], own_chars[number] / page.branches[number].chars)
+
+        important = self._important(page, figures, content, core)
+        article = self._within(page, marked[0] if marked else core, core)
+        return "\n\n".join(
+            text
+            for (number, text), count, is_own in zip(page.blocks, counts, own)
+            if important[number] or (number in article and (is_own or count < self.min_pages))
+        )
+
+    def _important(
+        self, page: Page, figures: Sequence[Sequence], content: Sequence[float], core: int
+    ) -> list[bool]:
+        """Whether each branch keeps all its blocks."""
+        composite = self._composite_importance(page, figures, content)
         for number in _path_to_root(page, core):
             composite[number] = 1.0
-        content[core] = 1.0
         alive = [True]
         for branch, importance in zip(page.branches[1:], composite[1:]):
             alive.append(alive[branch.parent] and importance >= self.threshold)
-        return "\n\n".join(t for n, t in page.blocks if alive[n] and content[n] >= self.threshold)
+        return [alive[n] and (n == core or own >= self.threshold) for n, own in enumerate(content)]
 
-    def _composite_importance(self, page: Page, figures: Sequence[Sequence]) -> list[float]:
+    def _composite_importance(
+        self, page: Page, figures: Sequence[Sequence], content: Sequence[float]
+    ) -> list[float]:
         """From the leaves up. A branch's own text and its children count by their length."""
         chars = page.subtree_chars()
-        weighted = [branch.chars * own for branch, (_, _, own) in zip(page.branches, figures)]
+        weighted = [branch.chars * own for branch, own in zip(page.branches, content)]
         composite = [1.0] * len(chars)
         for number in range(len(chars) - 1, 0, -1):
-            branch, (styles, presentation, _) = page.branches[number], figures[number]
+            branch, (styles, presentation, *_) = page.branches[number], figures[number]
             share = self.attenuation**styles if chars[number] > branch.chars else 1.0
             from_below = weighted[number] / max(chars[number], 1)
             # A few styles have ever less entropy as a host grows, however unique their text is.
@@ -102,6 +134,30 @@ class Pruning:
         ]
         return worth.index(max(worth))
 
+    def _within(self, page: Page, top: int, core: int) -> set[int]:
+        """``top`` and the branches below it, without furniture that does not hold the core."""
+        around_core, found = set(_path_to_root(page, core)), {top}
+        for number, branch in enumerate(page.branches):
+            removed = branch.is_furniture and self.furniture_weight < self.threshold
+            if branch.parent in found and (number in around_core or not removed):
+                found.add(number)
+        return found
+
+    def article_digest(self, page: Page) -> int:
+        """A hash that copies share: of the text in the marked article, or else in the whole page.
+
+        Furniture is left out. An article must hold most of the rest, or it could be a mere teaser.
+        """
+        core = self._core(page, [1.0] * len(page.branches))
+
+        def text_within(top: int) -> str:
+            inside = self._within(page, top, core)
+            return "\n".join(text for number, text in page.blocks if number in inside)
+
+        marked, whole = _articles_around(page, core), text_within(0)
+        article = text_within(marked[0]) if marked else ""
+        return _hash(article if 2 * len(article) > len(whole) else whole)
+
 
 def site_style_tree(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
@@ -109,9 +165,10 @@ def site_style_tree(
     """The trees of all hosts, one row for each ``node``. Pages without a host are in none.
 
     A node has its ``host`` and ``label``, its numbers of ``pages`` and ``styles``, and its
-    ``presentation`` and ``content`` importance.
+    ``presentation`` and ``content`` importance. These describe the pages as given, copies included.
     """
-    return _merge(_outlines(pages, id_col, url_col, html_col))
+    outlines = _outlines(pages, Pruning(), id_col, url_col, html_col).withColumn("pages", F.lit(1))
+    return _merge(outlines, _block_counts(outlines)).drop("versions")
 
 
 def extract_main_text(
@@ -124,12 +181,10 @@ def extract_main_text(
     """Add ``text``: the remaining blocks in page order, with a blank line between them.
 
     It is empty for a null or empty page. A page whose address is null or has no host is judged by
-    its markup alone, and a repeated row counts as another page of its host.
+    its markup alone, and a repeated row is one more copy of its article.
     """
-    outlines = _outlines(pages, id_col, url_col, html_col)
-    tree = _merge(outlines).where(F.col("pages") >= pruning.min_pages)
-    figures = F.array(*_FIGURES).alias("figures")
-    tree = materialize(tree.select("node", figures, F.col("pages").alias("n")), "style-tree")
+    outlines = _outlines(pages, pruning, id_col, url_col, html_col)
+    tree = _evidence(outlines, pruning.min_pages)
     inputs = [text_of(html_col), _host(url_col)]
     if tree.count() <= MAX_BROADCAST_NODES:
         known = dict(tree.drop("n").collect())
@@ -140,9 +195,10 @@ def extract_main_text(
             "text string",
         )
     own = unused_name(pages, "nodes")
-    found = salted_lookup(outlines.select("doc", "node"), tree, ["node"], counts=tree).dropna()
+    keys = F.explode(F.array_append(F.map_keys("blocks"), F.col("node"))).alias("key")
+    found = salted_lookup(outlines.select("doc", keys), tree, ["key"], counts=tree).dropna()
     found = found.groupBy("doc").agg(
-        F.map_from_entries(F.collect_set(F.struct("node", "figures"))).alias(own)
+        F.map_from_entries(F.collect_set(F.struct("key", "figures"))).alias(own)
     )
     return compute_columns(
         attach(pages, found, id_col, html_col),
@@ -164,8 +220,15 @@ def _host(url_col: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(named(url_col), pattern, 1)), F.lit(""))
 
 
-def _outlines(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
+def _outlines(
+    pages: DataFrame, pruning: Pruning, id_col: str, url_col: str, html_col: str
+) -> DataFrame:
     """One narrow row for each page and branch with text: its node, style and hashed blocks."""
+
+    def describe(html: str, host: str) -> tuple:
+        page = parse_page(html)
+        return pruning.article_digest(page), list(_outline(page, host))
+
     hosted = pages.select(
         document_key(id_col, html_col).alias("doc"),
         _host(url_col).alias("host"),
@@ -174,40 +237,75 @@ def _outlines(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Dat
     outlined = compute_columns(
         hosted,
         [F.col("html"), F.col("host")],
-        lambda *block: [[list(_outline(parse_page(html), host)) for html, host in zip(*block)]],
+        lambda *block: as_columns(map(describe, *block), 2),
+        "article long, "
         "outline array<struct<node: long, label: string, style: long, blocks: map<long, long>>>",
     )
-    return materialize(outlined.select("doc", "host", F.inline("outline")), "outlines")
+    return materialize(outlined.select("doc", "host", "article", F.inline("outline")), "outlines")
+
+
+def _evidence(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """The ``figures`` of nodes and recurring blocks by ``key``, and the ``n`` pages with each."""
+    versions = _versions(outlines)
+    blocks = materialize(_block_counts(versions), "block-counts")
+    nodes = _merge(versions, blocks).where(F.col("pages") >= min_pages)
+    nodes = nodes.select("node", F.array(*_FIGURES), "pages")
+    recurring = blocks.where("n > 1").selectExpr("block", "array(double(n))", "pages")
+    return materialize(nodes.union(recurring).toDF("key", "figures", "n"), "style-tree")
 
 
-def _merge(outlines: DataFrame) -> DataFrame:
-    styles = outlines.groupBy("node", "host", "label", "style").agg(F.count("*").alias("n"))
+def _versions(outlines: DataFrame) -> DataFrame:
+    """Outlines in which a branch that copies have in common is one row for all their ``pages``."""
+    entries = F.sort_array(F.map_entries("blocks")).alias("blocks")
+    versions = outlines.groupBy("node", "host", "label", "style", "article", entries)
+    versions = versions.agg(F.count("*").alias("pages")).drop("article")
+    return materialize(versions.withColumn("blocks", F.map_from_entries("blocks")), "versions")
+
+
+def _block_counts(versions: DataFrame) -> DataFrame:
+    """Each block with its ``n`` versions, its characters ``w`` in them, and its ``pages``."""
+    blocks = versions.select("node", "pages", F.explode("blocks").alias("block", "chars"))
+    return blocks.groupBy("node", "block").agg(
+        F.expr("count(*) AS n"), F.expr("sum(chars) AS w"), F.expr("sum(pages) AS pages")
+    )
+
+
+def _merge(versions: DataFrame, blocks: DataFrame) -> DataFrame:
+    styles = versions.groupBy("node", "host", "label", "style").agg(
+        F.expr("count(*) AS n"), F.expr("sum(pages) AS pages")
+    )
     styles = styles.groupBy("node", "host", "label").agg(
-        F.expr("sum(n) AS pages"),
+        F.expr("sum(pages) AS pages"),
+        F.expr("sum(n) AS versions"),
         F.expr("count(*) AS styles"),
         F.expr("sum(n * ln(n)) / sum(n) AS style_reuse"),
     )
-    blocks = outlines.select("node", F.explode("blocks").alias("block", "chars"))
-    blocks = blocks.groupBy("node", "block").agg(F.count("*").alias("n"), F.sum("chars").alias("w"))
     blocks = blocks.groupBy("node").agg(F.expr("sum(w * ln(n)) / sum(w) AS block_reuse"))
-    return styles.join(blocks, "node", "left").selectExpr(
+
+    def entropy(reuse: str) -> Column:
+        # Nothing varies where several pages have a single version.
+        fixed = f"int(pages > 1 AND {reuse} IS NOT NULL)"
+        return F.expr(f"1 - coalesce(try_divide({reuse}, ln(versions)), {fixed})")
+
+    return styles.join(blocks, "node", "left").select(
         "node",
         "host",
         "label",
         "pages",
+        "versions",
         "styles",
-        "1 - coalesce(try_divide(style_reuse, ln(pages)), 0) AS presentation",
-        "1 - coalesce(try_divide(block_reuse, ln(pages)), 0) AS content",
+        entropy("style_reuse").alias("presentation"),
+        entropy("block_reuse").alias("content"),
     )
 
 
 def _outline(page: Page, host: str) -> Iterator[tuple]:
-    children, blocks = defaultdict(list), defaultdict(dict)
+    nodes, children, blocks = _nodes(page, host), defaultdict(list), defaultdict(dict)
     for branch in page.branches:
         children[branch.parent].append(branch.label)
     for number, text in page.blocks:
-        blocks[number][_hash(text)] = len(text)
-    for number, (node, chars) in enumerate(zip(_nodes(page, host), page.subtree_chars())):
+        blocks[number][_hash(text, nodes[number])] = len(text)
+    for number, (node, chars) in enumerate(zip(nodes, page.subtree_chars())):
         if chars:
             style = _hash("/".join(children[number]))
             yield node, page.branches[number].label, style, blocks[number]
@@ -222,11 +320,32 @@ def _nodes(page: Page, host: str | None) -> list[int]:
     return nodes
 
 
+def _own_blocks(page: Page, core: int, counts: Sequence, versions: Sequence) -> list[bool]:
+    """Whether each block occurs mostly in this article and its near copies, and not in most others.
+
+    The tree counts near copies apart. Their number is the count of the core's median character,
+    unless most of the host has that text and no page has another in its place: that is template.
+    """
+    lengths = sorted((count, len(t)) for (n, t), count in zip(page.blocks, counts) if n == core)
+    copies, seen = 1, 0
+    for count, length in lengths:
+        if 2 * seen >= page.branches[core].chars or count >= versions[core] > versions[0] / 2:
+            break
+        copies, seen = count, seen + length
+    others = (versions[core] if copies < versions[core] else versions[0]) - copies
+    return [count - copies < min(copies, others / 2) for count in counts]
+
+
+def _articles_around(page: Page, number: int) -> list[int]:
+    """The branches marked as an article that hold this one, the innermost first."""
+    return [n for n in _path_to_root(page, number) if page.branches[n].is_article]
+
+
 def _path_to_root(page: Page, number: int) -> Iterator[int]:
     while number >= 0:
         yield number
         number = page.branches[number].parent
 
 
-def _hash(text: str) -> int:
-    return xxh3_64_intdigest(text.encode()) >> 1
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> 1

@@ -2,7 +2,9 @@
 
 import math
 import re
+from collections import Counter
 from html import unescape
+from itertools import product
 
 import pytest
 
@@ -109,6 +111,62 @@ def test_tables_and_nested_sections_stay_on_a_host_of_any_size(spark, n_pages):
     assert sum(found[n] == text for n, text in enumerate(texts)) == n_pages
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, 100_000])
+def test_copies_of_one_article_cost_no_page_any_text(
+    spark, like_a_cluster, monkeypatch, broadcast_nodes
+):
+    monkeypatch.setattr("jamflow.llm.style_tree.MAX_BROADCAST_NODES", broadcast_nodes)
+    hosts = list(product(["article", "div"], [("exact", 100), ("exact", 290), ("near", 100)]))
+    rows, expected = [], []
+    for (host, (tag, (kind, copies))), n in product(enumerate(hosts), range(300)):
+        seed = 4 if n < copies else n
+        markup, text = varied_article(seed)
+        if kind == "near":
+            lead, update = prose(seed * 100, 60), f"Update {n}"
+            markup = markup.replace(lead, f"{lead}<p>{update}")
+            text = text.replace(lead, f"{lead}\n\n{update}")
+        inside = f'<div class="d">Tell a friend</div><div class="comment">Reader {n}</div>'
+        beside = f'<div class="e"><div>{prose(-1, 20)}</div><div>Visitor {n}</div></div>'
+        html = site_page(f"<{tag}>{markup}{inside}</{tag}>{beside}")
+        rows.append((len(rows), f"//{host}.test/{n}", html))
+        expected.append((hosts[host], text))
+
+    found = texts_by_id(spark, rows)
+
+    whole = Counter(host for n, (host, text) in enumerate(expected) if found[n] == text)
+    assert {host: whole[host] for host in hosts} == dict.fromkeys(hosts, 300)
+
+
+def test_copies_count_once_whatever_surrounds_them(spark):
+    rows, expected = [], {}
+    for n in range(300):
+        seed = max(n, 99)
+        blocks = [prose(seed, 6), prose(seed + 1_000), prose(seed + 2_000, 6)]
+        markup = "<h1>{}</h1><article><p>{}<ul><li>{}</ul></article>".format(*blocks)
+        rows.append((n, f"//a.test/{n}", site_page(f"<nav>Offer {n}</nav>{markup}")))
+        expected[n] = "\n\n".join(blocks)
+    found = texts_by_id(spark, rows)
+    assert sum(found[n] == text for n, text in expected.items()) == 300
+
+
+def test_a_block_of_its_own_stays_amid_template_inside_an_article(spark):
+    rows, expected = [], {}
+    for n in range(30):
+        # Two articles share each quotation.
+        blocks = [prose(n), prose(n + 100, 4), prose(n // 2 + 200, 4)]
+        markup = "<article><p>{}<div><p>{}<p>{note}<blockquote>{}</blockquote></div></article>"
+        rows.append((n, "//a.test", site_page(markup.format(*blocks, note=prose(999, 50)))))
+        expected[n] = "\n\n".join(blocks)
+    found = texts_by_id(spark, rows)
+    assert sum(found[n] == text for n, text in expected.items()) == 30
+
+
+def test_a_teaser_marked_as_an_article_does_not_make_pages_copies(spark):
+    teaser = f"<article>{prose(999, 40)}</article>"
+    rows = [(n, "//a.test", site_page(f"{teaser}<div>{prose(n)}</div>")) for n in range(30)]
+    assert texts_by_id(spark, rows) == {n: prose(n) for n in range(30)}
+
+
 def article(html: str) -> str:
     """The text of a sample page's article, by what is known of the sample's markup."""
     inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
