@@ -2,7 +2,9 @@
 
 An indicator selects one row of first-layer weights, so those weights are kept as a table with a
 vector per place. The table grows with the data and is never collected or broadcast: a join hands
-each shard the places it has, and a group-by averages what the shards made of them.
+each task the places of its shards, and a group-by averages what the shards made of them. Shards
+have most of their places in common, so a task gets each vector once for all of them. Vectors travel
+in single precision, in which they are trained.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +20,18 @@ from pyspark.sql import functions as F
 from jamflow.ml.features import FEATURES, LABEL
 from jamflow.ml.network import Adam, Network, absolute_errors
 from jamflow.ml.scoring import PREDICTION, prediction
-from jamflow.ml.shards import PAYLOAD_SCHEMA, add_up, pack, shard_count, to_matrices, unpack
+from jamflow.ml.shards import (
+    MAX_TASK_SHARDS,
+    PAYLOAD_SCHEMA,
+    Sums,
+    add_up,
+    deal_to_tasks,
+    pack,
+    shard_count,
+    task_count,
+    to_matrices,
+    unpack,
+)
 from jamflow.ml.store import load_network, save_network
 from jamflow.ml.training import LocalFit, Recipe, Scale, mean_optimizer, new_network
 from jamflow.operators.encoding import one_hot, slot_table
@@ -34,9 +47,12 @@ PLACE_COLUMNS = ("endnode", "city")
 _SLOT_COLUMNS = [f"{name}_slot" for name in PLACE_COLUMNS]
 _MATRIX_COLUMNS = [*FEATURES, LABEL, "fits", *_SLOT_COLUMNS]
 
+# Shards share a task only while they have about this many places between them: 75 MB of states.
+_PLACES_PER_TASK = 100_000
+
 # A shard returns one packed row for the dense layers, and one row for each place it has fitted.
 # The state of a place is its weights, followed by the two moments that Adam keeps for them.
-_PASS_SCHEMA = f"{PAYLOAD_SCHEMA}, slot long, n long, state array<double>"
+_PASS_SCHEMA = f"{PAYLOAD_SCHEMA}, slot long, n long, state array<float>"
 
 
 @dataclass(frozen=True)
@@ -76,19 +92,20 @@ def fit_place_model(split: Split, recipe: Recipe) -> PlaceModel:
     vectors = slots.select("slot", F.array_repeat(F.lit(0.0), 3 * network.sizes[1]).alias("state"))
 
     matrices = to_matrices(one_hot(training, slots, PLACE_COLUMNS), _MATRIX_COLUMNS, "uuid", count)
-    candidates = []
-    with cached(matrices.repartitionById(count, "shard")) as shards:
-        usage = materialize(shards.mapInArrow(_slots_used, "shard int, slot long"), "usage")
+    candidates, tasks = [], _task_count(slots, count)
+    with cached(deal_to_tasks(matrices, tasks)) as shards:
+        usage = materialize(shards.mapInArrow(_slots_used, "task int, slot long"), "usage")
         for epochs in [*recipe.passes(), range(0)]:
-            handed_out = usage.join(vectors, "slot").repartitionById(count, "shard")
-            paired = shards.groupBy("shard").cogroup(handed_out.groupBy("shard"))
-            work = _shard_pass(network, optimizer, recipe, epochs)
-            results = checkpoint(paired.applyInArrow(work, _PASS_SCHEMA))
+            compact = vectors.withColumn("state", F.col("state").cast("array<float>"))
+            handed_out = usage.join(compact, "slot").repartitionById(tasks, "task")
+            paired = shards.groupBy("task").cogroup(handed_out.groupBy("task"))
+            work = _task_pass(network, optimizer, recipe, epochs)
+            results = checkpoint(_average_places(paired.applyInArrow(work, _PASS_SCHEMA)))
             sums = add_up(results.where("slot IS NULL").select("shard", "payload"), count)
             candidates.append((sums["validation_error"], network, vectors))
             network = replace(network, weights=sums["weights"] / sums["rows"])
             optimizer = mean_optimizer(sums, sums["rows"])
-            vectors = _average_vectors(results.where("slot IS NOT NULL"))
+            vectors = results.where("slot IS NOT NULL").select("slot", "state")
     trained = candidates[1:] or candidates
     best = min(reversed(trained), key=lambda candidate: candidate[0])
     _, network, vectors = best if recipe.keep_best else candidates[-1]
@@ -96,55 +113,95 @@ def fit_place_model(split: Split, recipe: Recipe) -> PlaceModel:
     return PlaceModel(network, slots.join(weights, "slot"))
 
 
-def _average_vectors(fitted: DataFrame) -> DataFrame:
-    mean = Summarizer.mean(array_to_vector(F.col("state")), F.col("n"))
-    return fitted.groupBy("slot").agg(vector_to_array(mean).alias("state"))
+def _task_count(slots: DataFrame, shards: int) -> int:
+    uses = slots.agg(F.sum(F.least("n", F.lit(shards)))).first()[0] or 1
+    fitting = _PLACES_PER_TASK * shards // uses
+    return task_count(slots.sparkSession, shards, min(max(fitting, 1), MAX_TASK_SHARDS))
+
+
+def _average_places(results: DataFrame) -> DataFrame:
+    """Each place's mean state, whichever tasks its shards were in. Packed rows stay as they are."""
+    keys = ["slot", "packed_shard"]
+    keyed = results.withColumn("packed_shard", F.when(F.isnull("slot"), F.col("shard")))
+    state = array_to_vector(F.coalesce("state", F.array(F.lit(0.0))))
+    mean = vector_to_array(Summarizer.mean(state, F.coalesce("n", F.lit(1))))
+    # Shuffled before they are averaged, since a partial mean is several times the size of a state.
+    grouped = keyed.repartition(*keys).sortWithinPartitions(*keys, "shard").groupBy(*keys)
+    averaged = grouped.agg(F.first("payload").alias("payload"), mean.alias("state"))
+    return averaged.withColumnRenamed("packed_shard", "shard")
 
 
 def _slots_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    used = np.empty(0, np.int64)
     for batch in batches:
-        for shard, matrix in unpack(batch):
-            slots = matrix[:, -len(_SLOT_COLUMNS) :]
-            used = np.unique(slots[~np.isnan(slots)]).astype(np.int64)
-            yield pa.record_batch({"shard": np.full(len(used), shard, np.int32), "slot": used})
+        for task, (_, matrix) in zip(batch["task"].to_pylist(), unpack(batch), strict=True):
+            new = np.setdiff1d(_slots_of(matrix), used)
+            used = np.append(used, new)
+            yield pa.record_batch({"task": np.full(len(new), task, np.int32), "slot": new})
+
+
+def _slots_of(matrix: np.ndarray) -> np.ndarray:
+    slots = matrix[:, -len(_SLOT_COLUMNS) :]
+    return np.unique(slots[~np.isnan(slots)]).astype(np.int64)
 
 
-def _shard_pass(
+def _task_pass(
     network: Network, optimizer: Adam, recipe: Recipe, epochs: range
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task that scores the incoming model on a shard, then trains it there for ``epochs``."""
+    """The task that scores the incoming model on its shards, then trains it on each of them."""
 
     def work(packed: pa.Table, vectors: pa.Table) -> pa.Table:
-        ((shard, matrix),) = unpack(packed)
-        features, rest = np.hsplit(matrix, [len(FEATURES)])
-        inputs = np.float32(network.standardize(features))
-        labels, fits = np.float32(rest[:, 0]), rest[:, 1] == 1
-        places = _LocalPlaces(vectors, rest[:, 2:], network.sizes[1], optimizer.steps)
-        held = ~fits
-        errors = absolute_errors(network.layers(), inputs[held], labels[held], places.shift(held))
-
-        fit, fit_rows = LocalFit(network, optimizer, recipe), np.flatnonzero(fits)
-        for epoch in epochs:
-            for batch in fit.batches(fit_rows, shard, epoch):
-                slope = fit.step(inputs[batch], labels[batch], places.shift(batch))
-                places.update(batch, slope, recipe.learning_rate)
-        rows = len(fit_rows)
-        sums = {"rows": rows, "validation_error": errors.sum(), "weights": rows * fit.weights}
-        dense = pack(shard, {**sums, **fit.weighted_state(rows)})
-        return pa.concat_tables([dense, places.fitted(fit_rows)], promote_options="default")
+        vectors, width = vectors.sort_by("slot"), 3 * network.sizes[1]
+        slots = vectors["slot"].to_numpy()
+        states = vectors["state"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        parts = []
+        for shard, matrix in unpack(packed):
+            own = np.searchsorted(slots, _slots_of(matrix))
+            row_slots = matrix[:, -len(_SLOT_COLUMNS) :]
+            places = _LocalPlaces(slots[own], states[own], row_slots, optimizer.steps)
+            sums = _fit_shard(network, optimizer, recipe, epochs, shard, matrix, places)
+            fitted = places.fitted(shard, _fits(matrix))
+            parts += [pack(shard, sums), fitted if epochs else fitted.schema.empty_table()]
+        return pa.concat_tables(parts, promote_options="default")
 
     return work
 
 
+def _fits(matrix: np.ndarray) -> np.ndarray:
+    return matrix[:, _MATRIX_COLUMNS.index("fits")] == 1
+
+
+def _fit_shard(
+    network: Network,
+    optimizer: Adam,
+    recipe: Recipe,
+    epochs: range,
+    shard: int,
+    matrix: np.ndarray,
+    places: "_LocalPlaces",
+) -> Sums:
+    inputs = np.float32(network.standardize(matrix[:, : len(FEATURES)]))
+    labels, fits = np.float32(matrix[:, len(FEATURES)]), _fits(matrix)
+    held = ~fits
+    errors = absolute_errors(network.layers(), inputs[held], labels[held], places.shift(held))
+
+    fit, fit_rows = LocalFit(network, optimizer, recipe), np.flatnonzero(fits)
+    for epoch in epochs:
+        for batch in fit.batches(fit_rows, shard, epoch):
+            slope = fit.step(inputs[batch], labels[batch], places.shift(batch))
+            places.update(batch, slope, recipe.learning_rate)
+    rows = len(fit_rows)
+    sums = {"rows": rows, "validation_error": errors.sum(), "weights": rows * fit.weights}
+    return {**sums, **fit.weighted_state(rows)}
+
+
 class _LocalPlaces:
     """The vectors of one shard's places. A last row of zeros stands for no indicator."""
 
-    def __init__(self, vectors: pa.Table, row_slots: np.ndarray, width: int, steps: int):
-        vectors = vectors.sort_by("slot")
-        self._slots = vectors["slot"].to_numpy()
+    def __init__(self, slots: np.ndarray, states: np.ndarray, row_slots: np.ndarray, steps: int):
+        self._slots = slots
         self._of_row = np.searchsorted(self._slots, row_slots)
-        known = vectors["state"].combine_chunks().flatten().to_numpy().reshape(-1, 3 * width)
-        self._state = np.float32(np.vstack([known, np.zeros(3 * width)]))
+        self._state = np.pad(states, [(0, 1), (0, 0)])
         self._weights, first, second = np.hsplit(self._state, 3)
         self._optimizer = Adam(first, second, steps)
 
@@ -166,10 +223,11 @@ class _LocalPlaces:
         self._weights[touched] = weights
         self._weights[-1] = 0
 
-    def fitted(self, fit_rows: np.ndarray) -> pa.Table:
+    def fitted(self, shard: int, fits: np.ndarray) -> pa.Table:
         """The places of the fit rows, with their row counts and their states."""
-        counts = np.bincount(self._of_row[fit_rows].ravel(), minlength=len(self._weights))[:-1]
+        counts = np.bincount(self._of_row[fits].ravel(), minlength=len(self._weights))[:-1]
         seen = np.flatnonzero(counts)
-        values, width = np.float64(self._state[seen]).ravel(), self._state.shape[1]
+        values, width = self._state[seen].ravel(), self._state.shape[1]
         states = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * width, values)
-        return pa.table({"slot": self._slots[seen], "n": counts[seen], "state": states})
+        places = {"slot": self._slots[seen], "n": counts[seen], "state": states}
+        return pa.table({"shard": np.full(len(seen), shard, np.int32), **places})

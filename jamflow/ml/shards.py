@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.scratch import cached
@@ -22,6 +22,9 @@ Sums = dict[Hashable, np.ndarray]
 # A shard of this many rows is a matrix of about 25 MB.
 MAX_SHARD_ROWS = 250_000
 
+# A task that works on several shards at once holds no more than this.
+MAX_TASK_SHARDS = 8
+
 # No task and no collect adds up more partial sums than this.
 _FAN_IN = 64
 
@@ -54,6 +57,12 @@ def shard_count(rows: int) -> int:
     return 1 + math.floor(math.sqrt(rows) / 20 + rows / MAX_SHARD_ROWS)
 
 
+def task_count(spark: SparkSession, shards: int, most_shards: int = MAX_TASK_SHARDS) -> int:
+    """The fewest tasks of up to ``most_shards`` shards that keep all cores equally busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(shards, cores * math.ceil(shards / (cores * most_shards)))
+
+
 def to_matrices(df: DataFrame, columns: Sequence[str], key: str, count: int) -> DataFrame:
     """Deal the rows into ``count`` packed matrices by the unique ``key``. Null becomes NaN.
 
@@ -74,6 +83,11 @@ def to_matrices(df: DataFrame, columns: Sequence[str], key: str, count: int) ->
     )
 
 
+def deal_to_tasks(matrices: DataFrame, tasks: int) -> DataFrame:
+    """Give each shard a ``task``, and each task its own partition."""
+    return matrices.withColumn("task", F.col("shard") % tasks).repartitionById(tasks, "task")
+
+
 @contextmanager
 def sharded(df: DataFrame, columns: Sequence[str], key: str, count: int) -> Iterator[Shards]:
     """:func:`to_matrices`, cached for the length of a ``with`` block."""
