@@ -45,11 +45,11 @@ class Network:
         return cls(means, variances, sizes, weights)
 
     def layers(self, weights: np.ndarray | None = None) -> Layers:
-        """Views of a parameter vector, by default the network's own, layer by layer."""
+        """Views, layer by layer, of a parameter vector or a stack of them; by default its own."""
         rest, layers = self.weights if weights is None else weights, []
         for inputs, units in pairwise(self.sizes):
-            matrix, bias, rest = np.split(rest, [inputs * units, (inputs + 1) * units])
-            layers.append((matrix.reshape(inputs, units), bias))
+            matrix, bias, rest = np.split(rest, [inputs * units, (inputs + 1) * units], axis=-1)
+            layers.append((matrix.reshape(*matrix.shape[:-1], inputs, units), bias))
         return layers
 
     def blind_to(self, place: int) -> "Network":
@@ -84,10 +84,25 @@ class Adam:
     def update(self, weights: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """Move ``weights`` one step, in place."""
         self.steps += 1
-        self.first += (1 - _FIRST_DECAY) * (gradient - self.first)
-        self.second += (1 - _SECOND_DECAY) * (gradient * gradient - self.second)
-        root = np.sqrt(self.second / (1 - _SECOND_DECAY**self.steps))
-        weights -= rate / (1 - _FIRST_DECAY**self.steps) * self.first / (root + _EPSILON)
+        move = gradient - self.first
+        move *= 1 - _FIRST_DECAY
+        self.first += move
+        np.square(gradient, out=move)
+        move -= self.second
+        move *= 1 - _SECOND_DECAY
+        self.second += move
+        root = self.second / (1 - _SECOND_DECAY**self.steps)
+        np.sqrt(root, out=root)
+        root += _EPSILON
+        np.multiply(self.first, rate / (1 - _FIRST_DECAY**self.steps), out=move)
+        move /= root
+        weights -= move
+
+    def forget_idle(self) -> None:
+        """Now and then, zero the moments of idle units: as subnormal numbers they would be slow."""
+        if self.steps % 64 == 0:
+            self.first *= np.abs(self.first) >= 1e-20
+            self.second *= self.second >= 1e-32
 
 
 def forward(

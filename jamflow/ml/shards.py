@@ -40,11 +40,15 @@ class Shards:
 
     def total(self, measure: Callable[[int, np.ndarray], Sums]) -> Sums:
         """Apply ``measure`` to each shard's number and matrix where they lie, and add it all up."""
+        return self.total_by_task(lambda held: [measure(*entry) for entry in held.items()])
+
+    def total_by_task(self, measure: Callable[[dict[int, np.ndarray]], Sequence[Sums]]) -> Sums:
+        """:meth:`total` for a ``measure`` of all matrices of a task. It gives sums for each."""
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard, matrix in unpack(batch):
-                    yield from pack(shard, measure(shard, matrix)).to_batches()
+            if held := dict(entry for batch in batches for entry in unpack(batch)):
+                for shard, sums in zip(held, measure(held), strict=True):
+                    yield from pack(shard, sums).to_batches()
 
         return add_up(self.matrices.mapInArrow(visit, PAYLOAD_SCHEMA), self.count)
 
@@ -89,9 +93,14 @@ def deal_to_tasks(matrices: DataFrame, tasks: int) -> DataFrame:
 
 
 @contextmanager
-def sharded(df: DataFrame, columns: Sequence[str], key: str, count: int) -> Iterator[Shards]:
-    """:func:`to_matrices`, cached for the length of a ``with`` block."""
-    with cached(to_matrices(df, columns, key, count)) as matrices:
+def sharded(
+    df: DataFrame, columns: Sequence[str], key: str, count: int, most_shards: int = 1
+) -> Iterator[Shards]:
+    """:func:`to_matrices`, up to ``most_shards`` to a task, cached during a ``with`` block."""
+    matrices = to_matrices(df, columns, key, count)
+    if (tasks := task_count(df.sparkSession, count, most_shards)) < count:
+        matrices = deal_to_tasks(matrices, tasks).drop("task")
+    with cached(matrices):
         yield Shards(matrices, count)
 
 

@@ -8,6 +8,7 @@ vectors per shard, however large the table is. Several networks can share the sa
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jamflow.functions.columns import ColumnOrName
+from jamflow.ml.lockstep import Lockstep
 from jamflow.ml.network import Adam, Network, absolute_errors, backward, chunks, forward
-from jamflow.ml.shards import Shards, Sums, shard_count, sharded
+from jamflow.ml.shards import MAX_TASK_SHARDS, Shards, Sums, shard_count, sharded
 from jamflow.operators.statistics import Moments
 from jamflow.shipping import ship_with_tasks
 
@@ -46,6 +48,10 @@ class Recipe:
         """The epochs of each pass."""
         return [range(self.epochs)[part] for part in chunks(self.epochs, self.epochs_per_average)]
 
+    def shuffled(self, rows: np.ndarray, shard: int, epoch: int) -> np.ndarray:
+        """A shard's row numbers in the repeatable order in which an epoch takes them."""
+        return np.random.default_rng([self.seed, shard, epoch]).permutation(rows)
+
 
 class Scale(NamedTuple):
     """What a new network must know of its data: the features' moments and a typical label."""
@@ -139,7 +145,7 @@ def train(
     """
     schedules = [iter(trial.recipe.passes()) for trial in trials]
     unscored = [[] for _ in trials]
-    with sharded(examples, columns, key, shard_count(rows)) as shards:
+    with sharded(examples, columns, key, shard_count(rows), MAX_TASK_SHARDS) as shards:
         while True:
             work = [
                 _Work(t.recipe, t.network, t.optimizer, t.fold, next(schedule, range(0)), weights)
@@ -166,7 +172,7 @@ class LocalFit:
 
     def batches(self, rows: np.ndarray, shard: int, epoch: int) -> Iterator[np.ndarray]:
         """The row numbers of one epoch's batches, shuffled repeatably."""
-        shuffled = np.random.default_rng([self._recipe.seed, shard, epoch]).permutation(rows)
+        shuffled = self._recipe.shuffled(rows, shard, epoch)
         return (shuffled[batch] for batch in chunks(len(rows), self._recipe.batch_size))
 
     def step(
@@ -176,14 +182,12 @@ class LocalFit:
         results = forward(self._layers, inputs, shift)
         slope = backward(self._layers, results, labels, self._slopes, self._recipe.quantile)
         self._optimizer.update(self.weights, self._gradient, self._recipe.learning_rate)
-        if self._optimizer.steps % 64 == 0:
-            # The momentum of an idle unit would decay into subnormal numbers, which are slow.
-            self._optimizer.first[np.abs(self._optimizer.first) < 1e-20] = 0
+        self._optimizer.forget_idle()
         return slope
 
     def weighted_state(self, rows: int) -> Sums:
         """The optimizer's state times ``rows``, for :func:`mean_optimizer` to average."""
-        return {name: rows * value for name, value in vars(self._optimizer).items()}
+        return _weighted(self._optimizer, rows)
 
 
 def mean_optimizer(sums: Sums, rows: float) -> Adam:
@@ -203,41 +207,63 @@ class _Work(NamedTuple):
 
 
 def _run_pass(shards: Shards, work: Sequence[_Work]) -> list[Sums]:
-    totals = shards.total(
-        lambda shard, matrix: {
-            (index, name): value
-            for index, item in enumerate(work)
-            for name, value in _work_on_shard(item, shard, matrix).items()
-        }
-    )
+    totals = shards.total_by_task(partial(_work_on_task, work))
     results = [{} for _ in work]
     for (index, name), value in totals.items():
         results[index][name] = value
     return results
 
 
-def _work_on_shard(work: _Work, shard: int, matrix: np.ndarray) -> Sums:
-    matrix = matrix[matrix[:, -1] <= work.fold]
-    inputs = work.network.standardize(matrix[:, :-2]).astype(np.float32)
-    labels = matrix[:, -2].astype(np.float32)
-    validates = (matrix[:, -1] == work.fold).astype(int)
-    fit_rows = np.flatnonzero(validates == 0)
-
-    errors = [
-        np.bincount(validates, absolute_errors(layers, inputs, labels), minlength=2)
-        for layers in (work.network.layers(np.float32(weights)) for weights in work.unscored)
-    ]
-    fit, weights = LocalFit(work.network, work.optimizer, work.recipe), []
-    for epoch in work.epochs:
-        for batch in fit.batches(fit_rows, shard, epoch):
-            fit.step(inputs[batch], labels[batch])
-        weights.append(len(fit_rows) * fit.weights)
-    return {
-        "rows": np.bincount(validates, minlength=2),
-        "errors": np.array(errors),
-        "weights": np.array(weights),
-        **fit.weighted_state(len(fit_rows)),
-    }
+def _work_on_task(work: Sequence[_Work], matrices: dict[int, np.ndarray]) -> list[Sums]:
+    results = [{} for _ in matrices]
+    for index, item in enumerate(work):
+        for result, sums in zip(results, _work_on_shards(item, matrices), strict=True):
+            result |= {(index, name): value for name, value in sums.items()}
+    return results
+
+
+def _work_on_shards(work: _Work, matrices: dict[int, np.ndarray]) -> Iterator[Sums]:
+    recipe, shards = work.recipe, [_Rows.of(work, *entry) for entry in matrices.items()]
+    stack = Lockstep(work.network, work.optimizer, len(shards), recipe.batch_size, recipe.quantile)
+    inputs, labels = [rows.inputs for rows in shards], [rows.labels for rows in shards]
+    fitted = stack.fit(inputs, labels, [rows.orders(work) for rows in shards], recipe.learning_rate)
+    for rows, (weights, optimizer) in zip(shards, fitted, strict=True):
+        yield rows.sums(work, weights, optimizer)
+
+
+class _Rows(NamedTuple):
+    """The rows of one shard that a trial fits or validates on."""
+
+    shard: int
+    inputs: np.ndarray
+    labels: np.ndarray
+    validates: np.ndarray
+
+    @classmethod
+    def of(cls, work: _Work, shard: int, matrix: np.ndarray) -> "_Rows":
+        matrix = matrix[matrix[:, -1] <= work.fold]
+        inputs = work.network.standardize(matrix[:, :-2]).astype(np.float32, order="C")
+        return cls(shard, inputs, matrix[:, -2].astype(np.float32), matrix[:, -1] == work.fold)
+
+    def orders(self, work: _Work) -> Iterator[np.ndarray]:
+        fit_rows = np.flatnonzero(~self.validates)
+        return (work.recipe.shuffled(fit_rows, self.shard, epoch) for epoch in work.epochs)
+
+    def sums(self, work: _Work, weights: list[np.ndarray], optimizer: Adam) -> Sums:
+        """The shard's share in the averages, and its errors under those of the last pass."""
+        unscored = (work.network.layers(np.float32(average)) for average in work.unscored)
+        errors = (absolute_errors(layers, self.inputs, self.labels) for layers in unscored)
+        rows = np.bincount(self.validates, minlength=2)
+        return {
+            "rows": rows,
+            "errors": np.array([np.bincount(self.validates, each, minlength=2) for each in errors]),
+            "weights": int(rows[0]) * np.array(weights),
+            **_weighted(optimizer, int(rows[0])),
+        }
+
+
+def _weighted(optimizer: Adam, rows: int) -> Sums:
+    return {name: rows * value for name, value in vars(optimizer).items()}
 
 
 def _advance(trial: Trial, work: _Work, sums: Sums) -> list[np.ndarray]:
