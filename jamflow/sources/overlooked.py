@@ -5,6 +5,7 @@ look for those, one subfolder each, so no list of names passes through the submi
 """
 
 import logging
+import os
 import re
 from collections.abc import Iterator, Sequence
 
@@ -74,11 +75,28 @@ def _entries(places: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[tupl
         store, base = fs.FileSystem.from_uri(place["uri"])
         entries = [store.get_file_info(base + place["below"])]
         if entries[0].type == fs.FileType.Directory:
-            entries = store.get_file_info(fs.FileSelector(entries[0].path, recursive=recursive))
+            entries = _walk(store, entries[0].path, recursive)
         for entry in entries:
             yield place | {"below": entry.path.removeprefix(base)}, store, entry
 
 
+def _walk(store: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    for entry in _listing(store, folder):
+        yield entry
+        if recursive and entry.type == fs.FileType.Directory:
+            yield from _walk(store, entry.path, recursive)
+
+
+def _listing(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. PyArrow lists one only whole, so local ones go without it."""
+    if not isinstance(store, fs.LocalFileSystem):
+        yield from store.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as names:
+        entries = (store.get_file_info(name.path) for name in names)
+        yield from (entry for entry in entries if entry.type != fs.FileType.NotFound)
+
+
 def _is_overlooked(file: fs.FileInfo, below: str) -> bool:
     path = below or f"/{file.base_name}"
     return bool(file.size == 0 or _HIDDEN.search(path)) and not _BOOKKEEPING.search(path)
