@@ -8,6 +8,8 @@ docstring says otherwise, they all treat odd input alike:
 - An empty table gives an empty result with the usual columns.
 - Further columns pass through untouched. One that is named like a result column is replaced.
 
+Unless the session has its own ``spark.sql.execution.arrow.maxBytesPerBatch``, they set it to 4 MB.
+
 Nothing else in jamflow imports this package.
 """
 

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from jamflow.functions.columns import named
 from jamflow.llm.corpus import load_documents, text_of
 from jamflow.llm.piece_models import MARKER, control_ids, encodes_word_by_word, rebuild_tokenizer
-from jamflow.llm.tasks import compute_columns
+from jamflow.llm.tasks import block_slices, compute_columns
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -67,8 +67,8 @@ class PieceCodec:
 
     def encode(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids, and whether SentencePiece gives the same for all of its words."""
-        parts = [_BLANK_BETWEEN_WORDS.split(t) if self.word_by_word else [t] for t in texts]
-        parts = pa.array(parts, pa.list_(pa.string()))
+        blocks = block_slices([len(text) for text in texts]) or [slice(0)]
+        parts = pa.concat_arrays([self._split(texts[block]) for block in blocks])
         words = parts.values.dictionary_encode()
         per_line = _WORDS_PER_LINE if self.word_by_word else 1
         ids, differs = self._encode_words(words.dictionary.to_pylist(), per_line)
@@ -83,6 +83,17 @@ class PieceCodec:
         shown = [s if mute.isdisjoint(s) else [n for n in s if n not in mute] for s in sequences]
         return self._backends()[0].decode_batch(shown, skip_special_tokens=False)
 
+    def round_trips(self, texts: Sequence[str], ids: pa.Array) -> list[bool]:
+        """Whether each text is what its ids decode to.
+
+        As Python numbers, ids take ten times their room in Arrow, so few are decoded at a time.
+        """
+        alike = []
+        for block in block_slices([len(text) for text in texts]):
+            sequences = [row.tolist() for row in ids[block].to_numpy(zero_copy_only=False)]
+            alike += map(operator.eq, texts[block], self.decode(sequences))
+        return alike
+
     def verify_parity(self, texts: Sequence[str]) -> None:
         """Raise an error unless whole texts are encoded and decoded just as by SentencePiece."""
         original = self._backends()[1]
@@ -91,22 +102,23 @@ class PieceCodec:
             if ids != original.encode(text) or decoded != original.decode(ids):
                 raise ValueError(f"The rebuilt tokenizer differs from SentencePiece on {text!r}")
 
+    def _split(self, texts: Sequence[str]) -> pa.Array:
+        parts = [_BLANK_BETWEEN_WORDS.split(t) if self.word_by_word else [t] for t in texts]
+        return pa.array(parts, pa.list_(pa.string()))
+
     def _encode_words(self, words: Sequence[str], per_line: int) -> tuple[pa.Array, np.ndarray]:
         """Each word's ids, and whether SentencePiece differs on it.
 
         A call per word costs more than the encoding, so words go in lines, whose ids are cut before
         each marker. A line that does not part just so, or has a difference, goes word by word.
         """
-        tokenizer, original = self._backends()
         groups = list(batched(words, per_line))
         lines = [" ".join(group) for group in groups]
-        ours = [e.ids for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-        alike = list(map(operator.eq, ours, original.encode(lines, num_threads=self.threads)))
+        ours, alike = self._encode_lines(lines)
         if per_line == 1 or not lines:
             return pa.array(ours, pa.list_(pa.int32())), np.logical_not(alike)
         results = []
         for group, line, ids, agrees in zip(groups, lines, ours, alike):
-            ids = np.array(ids, dtype=np.int32)
             cuts = np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
             if agrees and len(cuts) - 1 == len(group) == len(_BLANK_BETWEEN_WORDS.split(line)):
                 results.append((pa.ListArray.from_arrays(cuts, ids), np.zeros(len(group), bool)))
@@ -115,6 +127,16 @@ class PieceCodec:
         ids, differs = zip(*results)
         return pa.concat_arrays(ids), np.concatenate(differs)
 
+    def _encode_lines(self, lines: Sequence[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Each line's ids, and whether SentencePiece gives the same."""
+        (tokenizer, original), ids, alike = self._backends(), [], []
+        for block in block_slices([len(line) for line in lines]):
+            encoded = tokenizer.encode_batch_fast(lines[block], add_special_tokens=False)
+            ours = [encoding.ids for encoding in encoded]
+            alike += map(operator.eq, ours, original.encode(lines[block], num_threads=self.threads))
+            ids += (np.array(line, dtype=np.int32) for line in ours)
+        return ids, alike
+
     def _backends(self) -> list:
         if not self._loaded:
             # The library would otherwise start a thread for every core in every task.
@@ -144,8 +166,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, text_col: str = "text") ->
 
     def encode(texts: list[str]) -> list:
         ids, parity = codec.encode(texts)
-        decoded = codec.decode([row.tolist() for row in ids.to_numpy(zero_copy_only=False)])
-        return [ids, ids.value_lengths(), parity, [a == b for a, b in zip(texts, decoded)]]
+        return [ids, ids.value_lengths(), parity, codec.round_trips(texts, ids)]
 
     schema = "token_ids array<int>, n_tokens long, parity boolean, round_trip boolean"
     return compute_columns(docs, [text_of(text_col)], encode, schema, _BLOCK_BYTES)

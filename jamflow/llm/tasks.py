@@ -1,5 +1,7 @@
 """Running Python inside tasks on a bounded amount of text at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, pairwise
 
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jamflow.llm.corpus import unused_name
+from jamflow.session import SMALL_BATCHES
 
 # Small enough for the arrays made from one block to stay in a core's cache.
 BLOCK_SIZE = 256 * 1024
@@ -37,7 +40,9 @@ def compute_columns(
             for block in _blocks(batch.field(0), block_size):
                 columns = compute(*(to_list(column[block]) for column in batch.flatten()))
                 yield pa.record_batch(list(columns), schema=arrow_schema).to_struct_array()
+        _release_memory()
 
+    _prefer_small_batches(df)
     # Marked as nondeterministic, or a filter on its result would run it a second time.
     udf = F.arrow_udf(run, struct).asNondeterministic()
     result = unused_name(df, "result")
@@ -63,7 +68,9 @@ def expand_texts(df: DataFrame, expand: Callable[[list], Sequence], schema: str)
                 new = pa.record_batch(columns, schema=arrow_schema)
                 names = old.schema.names + new.schema.names
                 yield pa.record_batch(old.columns + new.columns, names=names)
+        _release_memory()
 
+    _prefer_small_batches(df)
     return df.mapInArrow(run, StructType(df.drop("text").schema.fields + added.fields))
 
 
@@ -78,7 +85,9 @@ def map_rows(
         rows = chain.from_iterable(zip(*map(to_list, part.columns)) for part in parts)
         for results in batched(convert(rows), 10_000):
             yield pa.record_batch(as_columns(results, len(arrow_schema)), schema=arrow_schema)
+        _release_memory()
 
+    _prefer_small_batches(df)
     return df.mapInArrow(run, schema)
 
 
@@ -106,3 +115,22 @@ def to_list(column: pa.Array) -> list:
 def _blocks(column: pa.Array, block_size: int) -> list[slice]:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return block_slices(measure(column).fill_null(0).to_numpy(), block_size)
+
+
+def _prefer_small_batches(df: DataFrame) -> None:
+    """Bound the session's Arrow batches, unless its owner has. Plans read this when they run."""
+    settings = df.sparkSession.conf
+    for name, value in SMALL_BATCHES.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its task, and Arrow and the C library each keep what they once had. Over the
+    stages of a job, it would come to hold the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
