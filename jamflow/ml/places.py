@@ -93,7 +93,7 @@ def fit_place_model(split: Split, recipe: Recipe) -> PlaceModel:
 
     matrices = to_matrices(one_hot(training, slots, PLACE_COLUMNS), _MATRIX_COLUMNS, "uuid", count)
     candidates, tasks = [], _task_count(slots, count)
-    with cached(deal_to_tasks(matrices, tasks)) as shards:
+    with cached(deal_to_tasks(matrices, count, tasks)) as shards:
         usage = materialize(shards.mapInArrow(_slots_used, "task int, slot long"), "usage")
         for epochs in [*recipe.passes(), range(0)]:
             compact = vectors.withColumn("state", F.col("state").cast("array<float>"))
@@ -120,15 +120,12 @@ def _task_count(slots: DataFrame, shards: int) -> int:
 
 
 def _average_places(results: DataFrame) -> DataFrame:
-    """Each place's mean state, whichever tasks its shards were in. Packed rows stay as they are."""
-    keys = ["slot", "packed_shard"]
-    keyed = results.withColumn("packed_shard", F.when(F.isnull("slot"), F.col("shard")))
+    """One row with the mean state for each place. The packed rows stay as they are."""
     state = array_to_vector(F.coalesce("state", F.array(F.lit(0.0))))
     mean = vector_to_array(Summarizer.mean(state, F.coalesce("n", F.lit(1))))
     # Shuffled before they are averaged, since a partial mean is several times the size of a state.
-    grouped = keyed.repartition(*keys).sortWithinPartitions(*keys, "shard").groupBy(*keys)
-    averaged = grouped.agg(F.first("payload").alias("payload"), mean.alias("state"))
-    return averaged.withColumnRenamed("packed_shard", "shard")
+    grouped = results.repartition("slot", "shard").groupBy("slot", "shard")
+    return grouped.agg(F.first("payload").alias("payload"), mean.alias("state"))
 
 
 def _slots_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,15 +151,16 @@ def _task_pass(
         vectors, width = vectors.sort_by("slot"), 3 * network.sizes[1]
         slots = vectors["slot"].to_numpy()
         states = vectors["state"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        parts = []
-        for shard, matrix in unpack(packed):
+        dense, fitted = [], []
+        for shard, matrix in unpack(packed.sort_by("shard")):
             own = np.searchsorted(slots, _slots_of(matrix))
             row_slots = matrix[:, -len(_SLOT_COLUMNS) :]
             places = _LocalPlaces(slots[own], states[own], row_slots, optimizer.steps)
             sums = _fit_shard(network, optimizer, recipe, epochs, shard, matrix, places)
-            fitted = places.fitted(shard, _fits(matrix))
-            parts += [pack(shard, sums), fitted if epochs else fitted.schema.empty_table()]
-        return pa.concat_tables(parts, promote_options="default")
+            dense.append(pack(shard, sums))
+            trained = places.fitted(_fits(matrix))
+            fitted.append(trained if epochs else trained.schema.empty_table())
+        return pa.concat_tables([*fitted, *dense], promote_options="default")
 
     return work
 
@@ -223,11 +221,10 @@ class _LocalPlaces:
         self._weights[touched] = weights
         self._weights[-1] = 0
 
-    def fitted(self, shard: int, fits: np.ndarray) -> pa.Table:
+    def fitted(self, fits: np.ndarray) -> pa.Table:
         """The places of the fit rows, with their row counts and their states."""
         counts = np.bincount(self._of_row[fits].ravel(), minlength=len(self._weights))[:-1]
         seen = np.flatnonzero(counts)
         values, width = self._state[seen].ravel(), self._state.shape[1]
         states = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * width, values)
-        places = {"slot": self._slots[seen], "n": counts[seen], "state": states}
-        return pa.table({"shard": np.full(len(seen), shard, np.int32), **places})
+        return pa.table({"slot": self._slots[seen], "n": counts[seen], "state": states})

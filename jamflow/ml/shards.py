@@ -87,9 +87,10 @@ def to_matrices(df: DataFrame, columns: Sequence[str], key: str, count: int) ->
     )
 
 
-def deal_to_tasks(matrices: DataFrame, tasks: int) -> DataFrame:
-    """Give each shard a ``task``, and each task its own partition."""
-    return matrices.withColumn("task", F.col("shard") % tasks).repartitionById(tasks, "task")
+def deal_to_tasks(matrices: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Give each run of consecutive shards a ``task``, and each task its own partition."""
+    task = F.expr(f"int(bigint(shard) * {tasks} div {count})")
+    return matrices.withColumn("task", task).repartitionById(tasks, "task")
 
 
 @contextmanager
@@ -99,7 +100,7 @@ def sharded(
     """:func:`to_matrices`, up to ``most_shards`` to a task, cached during a ``with`` block."""
     matrices = to_matrices(df, columns, key, count)
     if (tasks := task_count(df.sparkSession, count, most_shards)) < count:
-        matrices = deal_to_tasks(matrices, tasks).drop("task")
+        matrices = deal_to_tasks(matrices, count, tasks).drop("task")
     with cached(matrices):
         yield Shards(matrices, count)
 
