@@ -117,6 +117,23 @@ def test_the_sample_corpus_equals_brute_force(spark, small_dir):
         assert figures == [len(text), len(text) - len(kept), len(runs), sha256(kept).hexdigest()]
 
 
+def test_a_shared_passage_goes_by_its_bytes_not_by_its_words(spark):
+    sizes = [330, 399, 400, 401, 900]
+    passages = [prose(size, 200)[:size] for size in sizes]
+    assert all(len(passage.split()) > 50 for passage in passages)
+    texts = [
+        f"{prose(2 * n + copy)}{mark}{passage}{mark}{prose(100 + 2 * n + copy)}"
+        for n, passage in enumerate(passages)
+        for copy, mark in enumerate("<>")
+    ]
+    result = remove_repeats(documents(spark, [*enumerate([*texts, prose(99)])]))
+    removed = [
+        sum(end - start for start, end in row["removed_spans"])
+        for row in result.orderBy("doc_id").collect()
+    ]
+    assert removed == [0, 0, 0, 0, 400, 400, 401, 401, 900, 900, 0]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
