@@ -2,14 +2,16 @@
 
 A step on a few dozen rows spends much of its time on calling NumPy. So the shards' copies of a
 network are stacked, and one call serves them all. The copies never mix: each ends on the very
-weights that it would reach alone.
+weights that it would reach alone. Networks that learn from the same batches share the work of
+drawing them, and small ones share a stack.
 """
 
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-from jamflow.ml.network import Adam, Network, backward, forward
+from jamflow.ml.network import Adam, Network, chunks
+from jamflow.ml.stacks import Learner, Stack
 from jamflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -17,110 +19,90 @@ ship_with_tasks(__name__)
 # The rows of this many steps are gathered at a time.
 _STEPS_AHEAD = 64
 
+# Networks share a stack of up to this many weights. In a larger one, calls cost little anyway.
+_STACK_WEIGHTS = 131_072
+
 
 class Lockstep:
-    """Single-precision copies of one network and of its optimizer, one for each shard."""
+    """Single-precision copies of a network and of its optimizer, one for each shard."""
 
     def __init__(
         self, network: Network, optimizer: Adam, copies: int, batch_size: int, quantile: float
     ):
-        self._weights, first, second = (
-            np.tile(np.float32(values), (copies, 1))
-            for values in (network.weights, optimizer.first, optimizer.second)
-        )
-        self._optimizer = Adam(first, second, optimizer.steps)
-        self._batch_size, self._quantile = batch_size, quantile
-        self._gradient = np.zeros_like(self._weights)
-        self._layers, self._slopes = network.layers(self._weights), network.layers(self._gradient)
-        self._alone = [
-            (network.layers(weights), network.layers(gradient))
-            for weights, gradient in zip(self._weights, self._gradient, strict=True)
-        ]
-        self._results, self._deltas, self._zeros = (
-            [np.zeros((copies, batch_size, units), np.float32) for units in network.sizes[1:]]
-            for _ in range(3)
-        )
+        self._copies, self._batch_size = copies, batch_size
+        self._starts = [(network, optimizer, quantile)]
+
+    def add(self, network: Network, optimizer: Adam, quantile: float) -> None:
+        """Train a further network on the same batches."""
+        self._starts.append((network, optimizer, quantile))
 
     def fit(
         self,
         inputs: Sequence[np.ndarray],
         labels: Sequence[np.ndarray],
         epochs: Sequence[Iterable[np.ndarray]],
-        rate: float,
+        *rates: float,
     ) -> list[tuple[list[np.ndarray], Adam]]:
         """For each shard, its weights after each epoch and its optimizer after the last.
 
         ``epochs`` has for each shard the row numbers of each epoch, in the order to take them.
+        ``rates`` has one entry for each network, and their results follow one another.
         """
+        learners = [Learner(*start, rate) for start, rate in zip(self._starts, rates, strict=True)]
+        stacks, places = self._stacks(learners)
         upcoming, size = [iter(orders) for orders in epochs], self._batch_size
-        history, states = [[] for _ in upcoming], [self._state(c) for c in range(len(upcoming))]
+        copies = [(stack, at, copy) for stack, at in places for copy in range(self._copies)]
+        history = {entry: [] for entry in copies}
+        states = {(stack, at, copy): stack.optimizer_of(at, copy) for stack, at, copy in copies}
         left = {copy: next(orders, None) for copy, orders in enumerate(upcoming)}
         while left := {copy: rows for copy, rows in left.items() if rows is not None}:
-            fewest = min(map(len, left.values()))
-            if fewest >= size:
-                taken = size * min(fewest // size, _STEPS_AHEAD)
-                self._run(inputs, labels, {copy: rows[:taken] for copy, rows in left.items()}, rate)
-                left = {copy: rows[taken:] for copy, rows in left.items()}
-            elif fewest:
+            if fewest := min(map(len, left.values())):
+                steps = min(fewest // size, _STEPS_AHEAD) or 1
+                batches = self._batches(inputs, labels, left, steps)
                 # The short batch at the end of an epoch does not fit the stack.
-                for copy, rows in left.items():
-                    (layers, slopes), batch = self._alone[copy], rows[:size]
-                    results = forward(layers, inputs[copy][batch])
-                    backward(layers, results, labels[copy][batch], slopes, self._quantile)
-                    left[copy] = rows[size:]
-                self._update(rate)
+                short = [(c, inputs[c][r], labels[c][r]) for c, r in left.items() if len(r) < size]
+                for stack in stacks:
+                    for batch in batches:
+                        stack.fill_gradient(*batch)
+                        for entry in short:
+                            stack.fill_gradient_of(*entry)
+                        stack.update()
+                left = {copy: rows[steps * size :] for copy, rows in left.items()}
             for copy, rows in left.items():
                 if not len(rows):
-                    history[copy].append(self._weights[copy].copy())
-                    states[copy], left[copy] = self._state(copy), next(upcoming[copy], None)
-        return list(zip(history, states, strict=True))
+                    for stack, at in places:
+                        history[stack, at, copy].append(stack.weights[at, copy].copy())
+                        states[stack, at, copy] = stack.optimizer_of(at, copy)
+                    left[copy] = next(upcoming[copy], None)
+        return [(history[entry], states[entry]) for entry in copies]
+
+    def _stacks(self, learners: Sequence[Learner]) -> tuple[list[Stack], list[tuple[Stack, int]]]:
+        """The stacks, and for each learner its stack and its place in that."""
+        alike, stacks, places = {}, [], {}
+        for index, learner in enumerate(learners):
+            alike.setdefault((learner.network.sizes, learner.optimizer.steps), []).append(index)
+        for indices in alike.values():
+            room = _STACK_WEIGHTS // (self._copies * len(learners[indices[0]].network.weights))
+            for part in chunks(len(indices), max(room, 1)):
+                members = [learners[index] for index in indices[part]]
+                stacks.append(Stack(members, self._copies, self._batch_size))
+                places |= {index: (stacks[-1], at) for at, index in enumerate(indices[part])}
+        return stacks, [places[index] for index in range(len(learners))]
 
-    def _run(
+    def _batches(
         self,
         inputs: Sequence[np.ndarray],
         labels: Sequence[np.ndarray],
-        chosen: dict[int, np.ndarray],
-        rate: float,
-    ) -> None:
-        """Step through equally many whole batches of each copy. Finished copies idle on zeros."""
-        steps = max(map(len, chosen.values())) // self._batch_size
-        shape = (steps, len(self._weights), self._batch_size)
-        batches, wanted = (np.zeros((*shape, n), np.float32) for n in (inputs[0].shape[1], 1))
-        for copy, rows in chosen.items():
-            batches[:, copy] = inputs[copy].take(rows, axis=0).reshape(steps, self._batch_size, -1)
-            wanted[:, copy] = labels[copy].take(rows).reshape(steps, self._batch_size, 1)
-        for batch, batch_labels in zip(batches, wanted, strict=True):
-            self._fill_gradient(batch, batch_labels)
-            self._update(rate)
-
-    def _fill_gradient(self, inputs: np.ndarray, labels: np.ndarray) -> None:
-        """:func:`forward` and :func:`backward` for all copies, in arrays that are used again."""
-        results, last = [inputs, *self._results], len(self._layers) - 1
-        for depth, (matrix, bias) in enumerate(self._layers):
-            sums = np.matmul(results[depth], matrix, out=results[depth + 1])
-            sums += bias[:, None]
-            if depth < last:
-                np.maximum(sums, self._zeros[depth], out=sums)
-        slope = (np.sign(results[-1] - labels) + (1 - 2 * self._quantile)) / self._batch_size
-        for depth in range(last, -1, -1):
-            np.matmul(results[depth].mT, slope, out=self._slopes[depth][0])
-            if depth == last:
-                np.add.reduce(slope, axis=1, out=self._slopes[depth][1])
-            else:
-                np.einsum("cru->cu", slope, out=self._slopes[depth][1])
-            if depth:
-                matrix, below = self._layers[depth][0], self._deltas[depth - 1]
-                if depth == last:
-                    slope = np.einsum("cr,cu->cru", slope[..., 0], matrix[..., 0], out=below)
-                else:
-                    slope = np.matmul(slope, matrix.mT, out=below)
-                np.copyto(results[depth], results[depth] > 0)
-                slope *= results[depth]
-
-    def _update(self, rate: float) -> None:
-        self._optimizer.update(self._weights, self._gradient, rate)
-        self._optimizer.forget_idle()
-
-    def _state(self, copy: int) -> Adam:
-        shared = self._optimizer
-        return Adam(shared.first[copy].copy(), shared.second[copy].copy(), shared.steps)
+        left: dict[int, np.ndarray],
+        steps: int,
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The inputs and labels of the next steps. A copy without whole batches idles on ones."""
+        shape, taken = (self._copies, steps, self._batch_size), steps * self._batch_size
+        batches = np.ones((*shape, inputs[0].shape[1] + 1), np.float32)
+        wanted = np.ones(shape, np.float32)
+        for copy, rows in left.items():
+            if len(rows) >= taken:
+                chosen = rows[:taken].reshape(shape[1:])
+                batches[copy, ..., :-1] = inputs[copy].take(chosen, axis=0)
+                wanted[copy] = labels[copy].take(chosen)
+        return list(zip(batches.swapaxes(0, 1), wanted.swapaxes(0, 1), strict=True))

@@ -1,6 +1,7 @@
 """The arithmetic of a small dense network, as tasks apply it to their own rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -16,6 +17,10 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+CHUNK_ROWS = 1_024
+
+_CACHE_LINE = 64
+
 
 @dataclass(frozen=True)
 class Network:
@@ -98,6 +103,32 @@ class Adam:
         move /= root
         weights -= move
 
+    def bind(self, weights: np.ndarray, gradient: np.ndarray, rates: Sequence[float]) -> Callable:
+        """:meth:`update` for many steps on the same arrays, with a rate for each leading index.
+
+        A step makes no arrays and converts no constants, and it overwrites the gradient.
+        """
+        first, second, pairs = self.first, self.second, list(zip(self.first, gradient))
+        constants = (1 - _FIRST_DECAY, 1 - _SECOND_DECAY, _EPSILON, 0)
+        first_pull, second_pull, epsilon, factor = (np.array(c, first.dtype) for c in constants)
+        root = aligned_zeros(*first.shape, dtype=first.dtype)
+
+        def step() -> None:
+            self.steps += 1
+            np.subtract(gradient, first, root)
+            np.add(first, np.multiply(root, first_pull, root), first)
+            np.subtract(np.multiply(gradient, gradient, root), second, root)
+            np.add(second, np.multiply(root, second_pull, root), second)
+            factor[()] = 1 - _SECOND_DECAY**self.steps
+            np.sqrt(second if factor.item() == 1 else np.divide(second, factor, root), root)
+            np.add(root, epsilon, root)
+            for rate, (moment, move) in zip(rates, pairs):
+                factor[()] = rate / (1 - _FIRST_DECAY**self.steps)
+                np.multiply(moment, factor, move)
+            np.subtract(weights, np.divide(gradient, root, gradient), weights)
+
+        return step
+
     def forget_idle(self) -> None:
         """Now and then, zero the moments of idle units: as subnormal numbers they would be slow."""
         if self.steps % 64 == 0:
@@ -148,6 +179,13 @@ def absolute_errors(
     return errors
 
 
-def chunks(rows: int, size: int = 1_024) -> list[slice]:
+def chunks(rows: int, size: int = CHUNK_ROWS) -> list[slice]:
     """Consecutive slices of ``rows`` rows. The default size keeps a layer's results in cache."""
     return [slice(start, start + size) for start in range(0, rows, size)]
+
+
+def aligned_zeros(*shape: int, dtype: type | np.dtype = np.float32) -> np.ndarray:
+    """Zeros that begin on a cache line, where vector instructions are fastest."""
+    size = np.dtype(dtype).itemsize * math.prod(shape)
+    raw = np.zeros(size + _CACHE_LINE, np.uint8)
+    return raw[-raw.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)

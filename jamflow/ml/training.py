@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from jamflow.functions.columns import ColumnOrName
 from jamflow.ml.lockstep import Lockstep
-from jamflow.ml.network import Adam, Network, absolute_errors, backward, chunks, forward
+from jamflow.ml.network import Adam, Network, backward, chunks, forward
 from jamflow.ml.shards import MAX_TASK_SHARDS, Shards, Sums, shard_count, sharded
+from jamflow.ml.stacks import errors_under
 from jamflow.operators.statistics import Moments
 from jamflow.shipping import ship_with_tasks
 
@@ -205,6 +206,11 @@ class _Work(NamedTuple):
     epochs: range
     unscored: list[np.ndarray]
 
+    def batching(self) -> tuple:
+        """All that decides which rows come in which batch, and how they are scaled."""
+        moments = (*self.network.means, *self.network.variances)
+        return self.fold, self.epochs, self.recipe.seed, self.recipe.batch_size, moments
+
 
 def _run_pass(shards: Shards, work: Sequence[_Work]) -> list[Sums]:
     totals = shards.total_by_task(partial(_work_on_task, work))
@@ -215,20 +221,28 @@ def _run_pass(shards: Shards, work: Sequence[_Work]) -> list[Sums]:
 
 
 def _work_on_task(work: Sequence[_Work], matrices: dict[int, np.ndarray]) -> list[Sums]:
-    results = [{} for _ in matrices]
+    groups, results = {}, [{} for _ in matrices]
     for index, item in enumerate(work):
-        for result, sums in zip(results, _work_on_shards(item, matrices), strict=True):
+        groups.setdefault(item.batching(), []).append(index)
+    for indices in groups.values():
+        outcomes = _work_on_shards([work[index] for index in indices], matrices)
+        for (index, result), sums in zip(product(indices, results), outcomes, strict=True):
             result |= {(index, name): value for name, value in sums.items()}
     return results
 
 
-def _work_on_shards(work: _Work, matrices: dict[int, np.ndarray]) -> Iterator[Sums]:
-    recipe, shards = work.recipe, [_Rows.of(work, *entry) for entry in matrices.items()]
-    stack = Lockstep(work.network, work.optimizer, len(shards), recipe.batch_size, recipe.quantile)
+def _work_on_shards(work: Sequence[_Work], matrices: dict[int, np.ndarray]) -> Iterator[Sums]:
+    """Each shard's sums, trial after trial, for trials that take the same batches."""
+    lead, *others = work
+    recipe, shards = lead.recipe, [_Rows.of(lead, *entry) for entry in matrices.items()]
+    stack = Lockstep(lead.network, lead.optimizer, len(shards), recipe.batch_size, recipe.quantile)
+    for item in others:
+        stack.add(item.network, item.optimizer, item.recipe.quantile)
     inputs, labels = [rows.inputs for rows in shards], [rows.labels for rows in shards]
-    fitted = stack.fit(inputs, labels, [rows.orders(work) for rows in shards], recipe.learning_rate)
-    for rows, (weights, optimizer) in zip(shards, fitted, strict=True):
-        yield rows.sums(work, weights, optimizer)
+    rates = [item.recipe.learning_rate for item in work]
+    fitted = stack.fit(inputs, labels, [rows.orders(lead) for rows in shards], *rates)
+    for (item, rows), (weights, optimizer) in zip(product(work, shards), fitted, strict=True):
+        yield rows.sums(item, weights, optimizer)
 
 
 class _Rows(NamedTuple):
@@ -251,8 +265,7 @@ class _Rows(NamedTuple):
 
     def sums(self, work: _Work, weights: list[np.ndarray], optimizer: Adam) -> Sums:
         """The shard's share in the averages, and its errors under those of the last pass."""
-        unscored = (work.network.layers(np.float32(average)) for average in work.unscored)
-        errors = (absolute_errors(layers, self.inputs, self.labels) for layers in unscored)
+        errors = errors_under(work.network, work.unscored, self.inputs, self.labels)
         rows = np.bincount(self.validates, minlength=2)
         return {
             "rows": rows,
