@@ -5,6 +5,7 @@ is a repeat that cannot be extended to the right, and its suffixes are all its o
 cannot be extended to the left either if they follow different bytes, or one begins its text.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,6 +13,9 @@ from typing import NamedTuple
 # In place of the byte to the left: there is none, or it is not the same for all occurrences.
 DIVERSE = -1
 
+# A string of bytes, or of wider numbers that stand for words.
+Symbols = bytes | array
+
 
 class Interval(NamedTuple):
     """The suffixes of ranks ``first`` to ``last``, and the byte to their ``left``.
@@ -26,14 +30,14 @@ class Interval(NamedTuple):
     length: int
 
 
-def common_prefix(a: bytes, b: bytes) -> int:
-    """How many leading bytes two strings share."""
-    size = min(len(a), len(b))
+def common_prefix(a: Symbols, b: Symbols) -> int:
+    """How many leading symbols two strings share."""
+    size, bits = min(len(a), len(b)), 8 * getattr(a, "itemsize", 1)
     differences = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
-    return size - (differences.bit_length() + 7) // 8
+    return size - (differences.bit_length() + bits - 1) // bits
 
 
-def enhance(suffixes: Sequence[bytes], lefts: Iterable[int]) -> Iterator[Interval]:
+def enhance(suffixes: Sequence[Symbols], lefts: Iterable[int]) -> Iterator[Interval]:
     """Sorted suffixes as the input of a scan, with their table of longest common prefixes."""
     shared = [*(common_prefix(a, b) for a, b in pairwise(suffixes)), -1]
     return map(Interval, range(len(suffixes)), range(len(suffixes)), lefts, shared)

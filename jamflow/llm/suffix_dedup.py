@@ -8,25 +8,29 @@ repeats with all their occurrences (see :mod:`jamflow.llm.interval_tree`).
 For removal, a repeat is followed to the edge of its tile and taken up again in the next. That
 covers the same bytes with work in proportion to the corpus. :mod:`jamflow.llm.repeat_groups`
 follows each one to its end.
+
+A passage of over 50 short words can be too few bytes to be removed. The same search finds those
+too, by taking each word as one symbol.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.llm.corpus import attach, keyed_texts, load_documents, text_of
-from jamflow.llm.interval_tree import DIVERSE, enhance, maximal_intervals
-from jamflow.llm.suffix_tiles import Tiling, shared_tiles
+from jamflow.llm.interval_tree import DIVERSE, Symbols, enhance, maximal_intervals
+from jamflow.llm.suffix_tiles import Tiling, WordTiling, shared_tiles
 from jamflow.llm.tasks import as_columns, compute_columns, map_rows
 from jamflow.operators.joins import salted_lookup
 
 MIN_LENGTH = 400
+MIN_WORDS = 51
 
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -38,55 +42,79 @@ class _Tile(NamedTuple):
     copies: int
     anchor: int
     left: int
-    text: bytes
+    text: Symbols
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte inside a string of ``min_length`` bytes that also starts anywhere else.
 
     Adds ``removed_spans``, the maximal runs of removed bytes, ``kept_bytes`` and ``kept_text``, in
     which a character that was cut in two is U+FFFD. All occurrences go, also overlapping ones and
     those in one text. A repeated row counts as a copy. No match crosses from one text to another.
+
+    With ``min_words``, it also adds ``repeated_words``: the maximal runs of words inside a passage
+    of that many words that also starts anywhere else, however it is spaced. These spans count words
+    from 0, and have no bearing on what is removed.
     """
-    found = repeats_by_tile(docs, min_length, id_col, text_col, restart_in_each_tile=True)
+    found = repeats_by_tile(
+        docs, min_length, id_col, text_col, restart_in_each_tile=True, min_words=min_words
+    )
     last_copy = F.col("start") + (F.col("copies") - 1) * F.col("windows")
     span = F.array(F.col("start") + F.col("span.start"), last_copy + F.col("span.end"))
-    spans = found.groupBy("doc").agg(F.collect_set(span).alias("removed_spans"))
+    names = ["removed_spans"] if min_words is None else ["removed_spans", "repeated_words"]
+    by_unit = (F.collect_set(F.when(F.col("unit") == unit, span)) for unit in range(len(names)))
+    spans = found.groupBy("doc").agg(*by_unit).toDF("doc", *names)
     cut = compute_columns(
         attach(docs, spans, id_col, text_col),
-        [text_of(text_col).cast("binary"), F.col("removed_spans")],
-        lambda texts, pieces: as_columns(map(_cut_out, texts, pieces), 2),
-        f"removed_spans {_SPANS}, kept_bytes binary",
+        [text_of(text_col).cast("binary"), *map(F.col, names)],
+        lambda *inputs: as_columns(map(_cut_out, *inputs), len(inputs)),
+        ", ".join([*(f"{name} {_SPANS}" for name in names), "kept_bytes binary"]),
     )
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
 def repeats_by_tile(
-    docs: DataFrame, min_length: int, id_col: str, text_col: str, restart_in_each_tile: bool
+    docs: DataFrame,
+    min_length: int,
+    id_col: str,
+    text_col: str,
+    restart_in_each_tile: bool,
+    min_words: int | None = None,
 ) -> DataFrame:
     """The shared tiles, once for each ``span`` in them at whose start a maximal repeat begins.
 
-    Equal tiles are read and scanned once, so a large group of copies is no hot key.
+    Equal tiles are read and scanned once, so a large group of copies is no hot key. A tile's
+    ``unit`` is 0 if it counts bytes. With ``min_words``, there are also tiles of words, of unit 1.
     """
+    tilings = [Tiling(min_length), *([] if min_words is None else [WordTiling(min_words)])]
     texts = keyed_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
-    tiles = shared_tiles(texts, Tiling(min_length))
-    variants = tiles.groupBy("key", "variant").agg(
+    tiles = reduce(
+        DataFrame.unionByName,
+        (shared_tiles(texts, way).withColumn("unit", F.lit(n)) for n, way in enumerate(tilings)),
+    )
+    variants = tiles.groupBy("key", "unit", "variant").agg(
         F.sum("copies").alias("copies"),
         F.min(F.struct("doc", "start", "windows", "anchor")).alias("first"),
     )
-    request = F.array("key", "variant", "copies", "first.start", "first.windows", "first.anchor")
+    request = F.array(
+        "key", "unit", "variant", "copies", "first.start", "first.windows", "first.anchor"
+    )
     requests = variants.groupBy("first.doc").agg(F.collect_list(request).alias("requests"))
     sources = attach(docs, requests, id_col, text_col).where("requests IS NOT NULL")
     distinct = map_rows(
         sources.select(text_of(text_col).cast("binary").alias("text"), "requests"),
-        partial(_read_tiles, min_length=min_length),
-        "key long, variant long, copies long, anchor int, left int, text binary",
+        partial(_read_tiles, tilings=tilings),
+        "key long, unit int, variant long, copies long, anchor int, lead int, text binary",
     )
     found = map_rows(
-        distinct.repartition("key").sortWithinPartitions("key"),
-        partial(_scan_keys, min_length=min_length, restart=restart_in_each_tile),
+        distinct.repartition("key").sortWithinPartitions("key", "unit"),
+        partial(_scan_keys, tilings=tilings, restart=restart_in_each_tile),
         f"key long, variant long, spans {_SPANS}",
     )
     with_spans = salted_lookup(tiles, found, ["key", "variant"]).where("spans IS NOT NULL")
@@ -94,33 +122,47 @@ def repeats_by_tile(
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document also stands elsewhere, and a checksum of the rest."""
-    cut = remove_repeats(load_documents(spark, data_dir).select("doc_id", "text"))
-    n_removed = F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start)")
+    """How much of each document also stands elsewhere, and a checksum of the rest.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, removed or not.
+    """
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    cut = remove_repeats(docs, min_words=MIN_WORDS)
+    n_removed = _covered("removed_spans")
     return cut.select(
         "doc_id",
         (F.length("kept_bytes") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _covered("repeated_words").alias("n_repeated_words"),
     )
 
 
-def _read_tiles(sources: Iterator[tuple], min_length: int) -> Iterator[tuple]:
-    for text, requests in sources:
-        for key, variant, copies, start, windows, anchor in requests:
-            left = text[start - 1] if start else DIVERSE
-            yield key, variant, copies, anchor, left, text[start : start + windows + min_length - 1]
+def _covered(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (n, span) -> n + span.end - span.start)")
 
 
-def _scan_keys(rows: Iterator[tuple], min_length: int, restart: bool) -> Iterator[tuple]:
-    for key, group in groupby(rows, itemgetter(0)):
-        tiles = {_Tile(*row[1:]) for row in group}
-        if restart:
-            tiles = [tile._replace(left=DIVERSE) for tile in tiles]
+def _read_tiles(sources: Iterator[tuple], tilings: Sequence[Tiling]) -> Iterator[tuple]:
+    """The text of each requested tile, led by the unit before it if there is one."""
+    for text, requests in sources:
+        units = [tiling.split(text) for tiling in tilings]
+        for key, unit, variant, copies, start, windows, anchor in requests:
+            tiling, lead = tilings[unit], min(start, 1)
+            tile = tiling.join(units[unit][start - lead : start + windows + tiling.min_length - 1])
+            yield key, unit, variant, copies, anchor, lead, tile
+
+
+def _scan_keys(rows: Iterator[tuple], tilings: Sequence[Tiling], restart: bool) -> Iterator[tuple]:
+    for (key, unit), group in groupby(rows, itemgetter(0, 1)):
+        tiling, tiles = tilings[unit], []
+        for variant, copies, anchor, lead, text in {row[2:] for row in group}:
+            symbols = tiling.symbols(text)
+            left = symbols[0] if lead and not restart else DIVERSE
+            tiles.append(_Tile(variant, copies, anchor, left, symbols[lead:]))
         spans = defaultdict(list)
-        for suffixes in _suffix_slices(tiles, min_length):
-            for variant, span in _longest_repeats(suffixes, min_length):
+        for suffixes in _suffix_slices(tiles, tiling.min_length):
+            for variant, span in _longest_repeats(suffixes, tiling.min_length):
                 spans[variant].append(span)
         for variant, found in spans.items():
             yield key, variant, _merged(found) if restart else sorted(set(found))
@@ -164,7 +206,8 @@ def _merged(spans: Iterable[Sequence[int]]) -> list[Span]:
     return runs
 
 
-def _cut_out(text: bytes, spans: list | None) -> tuple[list[Span], bytes]:
-    runs = _merged(spans or [])
-    edges = [0, *(edge for run in runs for edge in run), len(text)]
-    return runs, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+def _cut_out(text: bytes, *spans_by_unit: list | None) -> tuple:
+    """The maximal runs of each unit, and the text without the runs of bytes."""
+    runs = [_merged(spans or []) for spans in spans_by_unit]
+    edges = [0, *(edge for run in runs[0] for edge in run), len(text)]
+    return *runs, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -10,6 +10,7 @@ A passage that many documents share gives one key to many different tiles. Those
 narrower ones, whose windows have more in common and so give longer keys, down to single windows.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,8 +19,9 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
+from jamflow.llm.interval_tree import Symbols
 from jamflow.llm.tasks import BLOCK_SIZE, expand_texts
 from jamflow.operators.joins import key_counts, salted_lookup
 from jamflow.scratch import materialize
@@ -30,8 +32,15 @@ TILES_PER_KEY = 1_000
 # The bound on what is broadcast. A key outside these holds under a millionth of the tiles.
 MAX_CROWDED_KEYS = 1_000_000
 
+# Texts to be cut again are picked by hash bucket, which bounds that broadcast too.
+TEXT_BUCKETS = 1 << 22
+
 _SCHEMA = "key long, variant long, start long, windows long, anchor long, copies long"
 
+# As arrays, which NumPy need not convert in every call.
+_FIRST_FACTOR, _SECOND_FACTOR = np.array(0x9E3779B1, np.uint32), np.array(0x85EBCA6B, np.uint32)
+_SHIFT = np.array(15, np.uint32)
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -53,10 +62,22 @@ class Tiling:
         """The most windows in a tile, at each level of cutting."""
         return self.reach, round(self.reach**0.5), 1
 
-    def anchored_runs(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+    def split(self, text: bytes) -> Sequence:
+        """The units that lengths and places count."""
+        return text
+
+    def join(self, units: Sequence) -> bytes:
+        """A text that splits into these units."""
+        return units
+
+    def symbols(self, text: bytes) -> Symbols:
+        """A number for each unit of a text."""
+        return text
+
+    def anchored_runs(self, text: Symbols) -> Iterator[tuple[int, int, int]]:
         """First window, the window after the last, and the anchor of each run that shares one."""
         for base in range(0, len(text) - self.min_length + 1, BLOCK_SIZE):
-            stretch = np.frombuffer(text[base : base + BLOCK_SIZE + self.min_length - 1], np.uint8)
+            stretch = np.asarray(memoryview(text)[base : base + BLOCK_SIZE + self.min_length - 1])
             hashes = _slide(stretch.astype(np.uint32), self.min_length // 3, _roll)
             placed = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
             least = _slide(placed, self.reach, np.minimum)
@@ -69,6 +90,7 @@ class Tiling:
 
         ``crowded`` has the keys of each earlier level whose tiles are to be cut again.
         """
+        text = self.symbols(text)
         runs = self.anchored_runs(text)
         for keys, width, narrower in zip(crowded, self.widths, self.widths[1:]):
             chosen = [run for run in runs if self._key(text, run[0], run[2], width) in keys]
@@ -85,13 +107,26 @@ class Tiling:
             for start, stop, anchor in runs
         ]
 
-    def _key(self, text: bytes, start: int, anchor: int, width: int) -> int:
+    def _key(self, text: Symbols, start: int, anchor: int, width: int) -> int:
         nearest = (anchor - start) // width * width
         farthest = min(nearest + width, self.reach) - 1
         common = text[anchor - nearest : anchor - farthest + self.min_length]
         return xxh3_64_intdigest(common, nearest * self.reach + width)
 
 
+class WordTiling(Tiling):
+    """The same with words in place of bytes. Any run of ASCII white space parts two words."""
+
+    def split(self, text: bytes) -> Sequence:
+        return text.split()
+
+    def join(self, units: Sequence) -> bytes:
+        return b" ".join(units)
+
+    def symbols(self, text: bytes) -> Symbols:
+        return array("Q", b"".join(map(xxh3_64_digest, text.split())))
+
+
 def shared_tiles(texts: DataFrame, tiling: Tiling) -> DataFrame:
     """The tiles of each ``doc``'s binary ``text`` whose ``key`` occurs more than once.
 
@@ -112,6 +147,7 @@ def shared_tiles(texts: DataFrame, tiling: Tiling) -> DataFrame:
             if keys := full.toArrow()["key"].to_numpy().view(np.uint64).tolist():
                 crowded.append(frozenset(keys))
                 levels.append(tiles.join(F.broadcast(full), "key", "left_anti"))
+                texts = _texts_with(texts, tiles.join(F.broadcast(full), "key", "left_semi"))
                 continue
         levels.append(tiles)
         break
@@ -124,6 +160,13 @@ def _crowded_keys(tiles: DataFrame) -> DataFrame:
     return materialize(fullest.select("key"), "crowded-keys")
 
 
+def _texts_with(texts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Every text that has one of ``tiles``, and any other that shares its bucket."""
+    bucket = F.pmod(F.xxhash64("doc"), F.lit(TEXT_BUCKETS))
+    wanted = tiles.select(bucket.alias("bucket")).distinct()
+    return texts.join(F.broadcast(wanted), bucket == F.col("bucket"), "left_semi")
+
+
 def _cut_block(texts: list[bytes], tiling: Tiling, crowded: Sequence[Set[int]]) -> list[np.ndarray]:
     tiles = [(row, *tile) for row, text in enumerate(texts) for tile in tiling.cut(text, crowded)]
     table = np.array(tiles, dtype=np.uint64).reshape(-1, 6).view(np.int64)
@@ -150,4 +193,8 @@ def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
 
 
 def _roll(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    return (earlier * np.uint32(0x9E3779B1) ^ later) * np.uint32(0x85EBCA6B) + (earlier >> 15)
+    mixed = earlier * _FIRST_FACTOR
+    mixed ^= later
+    mixed *= _SECOND_FACTOR
+    mixed += earlier >> _SHIFT
+    return mixed

@@ -1,5 +1,6 @@
 """Repeated strings, against brute force."""
 
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
@@ -29,6 +30,21 @@ def removed_by_brute_force(texts: list[bytes], length: int) -> dict[bytes, tuple
     return results
 
 
+def passages_by_brute_force(texts: list[bytes], length: int) -> dict[bytes, list]:
+    def windows(text: bytes) -> list[tuple]:
+        words = re.findall(rb"[^\x20\x09-\x0D]+", text)
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    counts = Counter(window for text in texts for window in windows(text))
+    results = {}
+    for text in texts:
+        results[text] = runs = []
+        for at, window in enumerate(windows(text)):
+            if counts[window] > 1:
+                runs.append((runs.pop()[0] if runs and at <= runs[-1][1] else at, at + length))
+    return results
+
+
 def repeats_by_brute_force(texts: list[bytes], min_length: int) -> set[tuple]:
     places = defaultdict(list)
     for number, text in enumerate(texts):
@@ -107,14 +123,25 @@ def test_a_passage_in_every_document_makes_no_crowded_key(spark, monkeypatch):
     assert max(Counter(key for key, _ in variants).values()) <= 25
 
 
+def test_cutting_only_crowded_texts_again_loses_no_tile(spark, monkeypatch):
+    monkeypatch.setattr("jamflow.llm.suffix_tiles.TILES_PER_KEY", 4)
+    rows = [(n, f"{prose(n, 8)} {prose(0 if n % 2 else n // 4 + 100, 20)}") for n in range(1, 61)]
+    texts = documents(spark, rows).selectExpr("doc_id AS doc", "CAST(text AS binary) AS text")
+    from_some = shared_tiles(texts, Tiling(40)).collect()
+    monkeypatch.setattr("jamflow.llm.suffix_tiles.TEXT_BUCKETS", 1)
+    assert Counter(from_some) == Counter(shared_tiles(texts, Tiling(40)).collect())
+
+
 def test_the_sample_corpus_equals_brute_force(spark, small_dir):
     texts = dict(load_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     expected = removed_by_brute_force([text.encode() for text in texts.values()], 400)
+    passages = passages_by_brute_force([text.encode() for text in texts.values()], 51)
     result = documents_without_repeats(spark, small_dir).collect()
     assert len(result) == len(texts) and any(row["n_removed"] for row in result)
-    for doc_id, *figures in result:
+    for doc_id, *figures, n_repeated_words in result:
         runs, kept = expected[text := texts[doc_id].encode()]
         assert figures == [len(text), len(text) - len(kept), len(runs), sha256(kept).hexdigest()]
+        assert n_repeated_words == sum(end - start for start, end in passages[text])
 
 
 def test_a_shared_passage_goes_by_its_bytes_not_by_its_words(spark):
@@ -134,10 +161,46 @@ def test_a_shared_passage_goes_by_its_bytes_not_by_its_words(spark):
     assert removed == [0, 0, 0, 0, 400, 400, 401, 401, 900, 900, 0]
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_go(spark, tmp_path):
+    texts = [
+        f"{prose(2 * words + copy)}{mark} {prose(words, words)} {mark}{prose(4 * words + copy + 2)}"
+        for words in (50, 51, 55, 120)
+        for copy, mark in enumerate("<>")
+    ]
+    docs = documents(spark, [*enumerate([*texts, prose(0)])])
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    result = documents_without_repeats(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row["n_repeated_words"] for row in result] == [0, 0, 51, 51, 55, 55, 120, 120, 0]
+    assert [row["doc_id"] for row in result if row["n_removed"]] == [6, 7]
+
+
+def test_repeated_words_equal_brute_force_on_odd_and_crowded_texts(spark, monkeypatch):
+    monkeypatch.setattr("jamflow.llm.suffix_tiles.TILES_PER_KEY", 4)
+    random, halves = Random(2), (prose(3, 20), prose(4, 20))
+    spaces = [" ", "  ", "\t", "\r\n", "\v\f"]
+    texts = ["".join(c + random.choice(spaces) for c in text) for text in tangled_texts(40, 120)]
+    texts += [*halves, " ".join(halves), "a b c " * 40, "a " * 500]
+    texts += [prose(5, 30), prose(5, 30) + "s", prose(5, 30).replace(" ", "\xa0", 1)]
+    rows = [*enumerate(texts), *odd_rows()]
+    encoded = [(text or "").encode() for _, text in rows]
+    passages, removed = passages_by_brute_force(encoded, 30), removed_by_brute_force(encoded, 60)
+
+    result = collect_intact(remove_repeats(documents(spark, rows), min_length=60, min_words=30))
+
+    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(rows)
+    for row in result:
+        assert row["repeated_words"] == passages[text := (row["text"] or "").encode()]
+        assert (row["removed_spans"], row["kept_bytes"]) == removed[text]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_an_empty_table_has_no_repeated_words(spark):
+    assert remove_repeats(documents(spark, []), min_words=51).collect() == []
+
+
 def test_windows_must_have_room_for_an_anchor():
     with pytest.raises(ValueError, match="min_length"):
         Tiling(2)
