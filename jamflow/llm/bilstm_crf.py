document_pii (op4): tag texts without keeping every LSTM state

Symptom: Finding personal data took 1,475 CPU seconds a GB, nearly all of them in the Python workers.
Evidence: The tagging stage took 733 s of task time on 0.51 GB. A profile puts most of it in the LSTM, which ran the training pass and so stored every state of both directions and made new arrays at each step.
Fix: Tagging runs one direction at a time, updates its state in place and scores each state at once. The scores are bit for bit the same, and every character is still read.
Effect: at 0.6 GB of input CPU 696 -> 579 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5297 -> 4153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 119 -> 95 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 355 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,9 +1,10 @@
 """A bidirectional LSTM under a conditional random field (Lample et al., 2016), in NumPy.
 
 It works on many windows of equal length at once. Arrays have time first and windows last, so that
-one step in both directions of all windows is one matrix product and a few vector operations.
+one step of all windows is one matrix product and a few vector operations.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,16 @@ class Network(NamedTuple):
     transitions: np.ndarray
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """The score of each tag for each symbol, as time by tag by window."""
-        return self._emit(self._run(symbols))
+        """The score of each tag for each symbol, as time by tag by window.
+
+        Each state is scored as soon as it is known. Only training needs the earlier ones.
+        """
+        length, windows = symbols.shape
+        scores = np.full((length, len(self.bias), windows), self.bias[:, None])
+        for direction, order in ((1, slice(None, None, -1)), (0, slice(None))):
+            for score, hidden in zip(scores[order], self._hidden_states(symbols[order], direction)):
+                score += self.output[direction] @ hidden
+        return scores
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Network"]:
         """The negative log-likelihood of the windows' tags, and its gradients."""
@@ -52,7 +61,27 @@ class Network(NamedTuple):
             transitions=by_transition,
         )
 
-    def _run(self, symbols: np.ndarray, steps: list[tuple] | None = None) -> np.ndarray:
+    def _hidden_states(self, symbols: np.ndarray, direction: int) -> Iterator[np.ndarray]:
+        """One direction of :meth:`_run` without its history: each state overwrites the last."""
+        size, weights = self.output.shape[2], self.gates[direction]
+        state = np.zeros((weights.shape[1], symbols.shape[1]), dtype=weights.dtype)
+        gates = np.empty((len(weights), symbols.shape[1]), dtype=weights.dtype)
+        hidden, cell, opened = state[:size], np.zeros_like(state[:size]), gates[:-size]
+        keep, write, show, news = np.split(gates, 4)
+        for read in symbols:
+            state[size:] = self.embedding.take(read, axis=0).T
+            np.matmul(weights, state, out=gates)
+            np.tanh(gates, out=gates)
+            opened += 1
+            opened *= 0.5
+            news *= write
+            cell *= keep
+            cell += news
+            np.tanh(cell, out=hidden)
+            hidden *= show
+            yield hidden
+
+    def _run(self, symbols: np.ndarray, steps: list[tuple]) -> np.ndarray:
         """For each step, the hidden state before it stacked on the embedding that it reads."""
         size, (length, windows) = self.output.shape[2], symbols.shape
         states = np.zeros((length + 1, 2, self.gates.shape[2], windows), dtype=self.gates.dtype)
@@ -71,8 +100,7 @@ class Network(NamedTuple):
             cell += gates[:, write] * gates[:, news]
             squashed = np.tanh(cell)
             np.multiply(gates[:, show], squashed, out=states[t + 1, :, :size])
-            if steps is not None:
-                steps.append((gates, earlier_cell, squashed))
+            steps.append((gates, earlier_cell, squashed))
         return states
 
     def _emit(self, states: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Personal data. Every address and number here is made up for the test."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 from itertools import product
 
@@ -70,6 +71,25 @@ def test_gradients_equal_finite_differences():
             assert slope == pytest.approx(gradient[place], abs=1e-3)
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (7, 3), (WINDOW, 1), (WINDOW, 101)])
+def test_tagging_scores_exactly_as_training_does(tagger, shape):
+    network = tagger.network
+    symbols = np.random.default_rng(0).integers(len(network.embedding), size=shape)
+    in_training = network._emit(network._run(symbols, []))
+    np.testing.assert_array_equal(network.emissions(symbols), in_training, strict=True)
+
+
+def test_tagging_holds_little_besides_the_scores(tagger):
+    symbols = np.zeros((WINDOW, 500), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        scores = tagger.network.emissions(symbols)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * scores.nbytes
+
+
 def test_viterbi_finds_the_best_path_and_the_shortcut_never_hides_a_span():
     random = np.random.default_rng(0)
     emissions, transitions = random.normal(size=(4, 3, 300)), random.normal(size=(3, 3))
@@ -115,6 +135,15 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_odd_texts_alone(spark, tagge
     assert sorted(masked, key=repr) == sorted(expected, key=repr)
 
 
+def test_null_texts_and_repeated_ids_each_keep_their_row(spark, tagger):
+    call = "please call (212) 555-0187 today"
+    docs = documents(spark, [(1, call), (1, call), (1, None), (None, call), (2, "")])
+    rows = find_pii(docs, tagger).select("doc_id", "spans").collect()
+    found = [(doc_id, list(map(tuple, spans))) for doc_id, spans in rows]
+    phone = [("phone", 12, 26)]
+    assert sorted(found, key=repr) == [(1, phone), (1, phone), (1, []), (2, []), (None, phone)]
+
+
 def test_the_sample_corpus_equals_the_plain_patterns(spark, small_dir, tagger, monkeypatch):
     monkeypatch.setattr("jamflow.llm.pii.fit_tagger", lambda labelled: tagger)
     texts = dict(load_table(spark, small_dir, "documents").select("doc_id", "text").collect())
