repair_sightings: fill gaps from one scan, without a self-join

Symptom: Repairing a million sightings read 5,002,588 rows and shuffled 810 MB.
Evidence: The plan scanned the sightings three times: for rows with a jam and a time, for the rest, and for each half hour's last values, which took two more shuffles and a sort-merge join.
Fix: carry_forward lends the rows of a slot's last half hour to the next slot, so one window sees every value a row can take. Slots are two hours long to keep those copies few. Rows without a jam or a time are scattered through the same pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 788 s, shuffle 8.76 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.39 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5229 -> 3470 s, shuffle 51.81 -> 38.13 GB, spill 14.60 -> 10.75 GB, read 19.90 -> 8.38 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 1020 -> 919 MB; with hot keys, at 1 GB of input CPU 1200 -> 805 s, shuffle 8.47 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.48 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -15,6 +15,9 @@ from jamflow.operators.joins import salted_lookup
 
 _PAIRING_SLOT_SECONDS = 3_600
 
+# A carried value lasts for one period. Longer slots lend fewer rows, but make larger groups.
+_PERIODS_PER_SLOT = 4
+
 
 def as_spans(df: DataFrame, time: str = "tiempo") -> DataFrame:
     """Turn instants into spans that begin at ``tiempo_min`` and end at ``tiempo_max``."""
@@ -75,26 +78,30 @@ def carry_forward(
 ) -> DataFrame:
     """Replace nulls in ``columns`` by the key's last earlier value, unless that is too old.
 
-    Slots are as long as a value lasts, so it comes from the row's own slot or the one before. Rows
-    without key or time neither give nor take values.
+    A row whose values outlast its slot is also lent to the next slot, so one window sees all that
+    a row can take. Rows without key or time neither give nor take values.
     """
     placed = F.col(key).isNotNull() & F.col(time).isNotNull()
-    rows = df.where(placed).withColumn("_slot", time_slot(time, max_age_seconds))
     order = [time, *tie_breakers]
-    offers = {n: F.when(F.isnotnull(n), F.struct(*order, n)) for n in columns}
-    last_offers = F.struct(*(F.max(offer).alias(name) for name, offer in offers.items()))
-    handed_on = rows.groupBy(key, "_slot").agg(last_offers.alias("_before"))
-    handed_on = handed_on.withColumn("_slot", F.col("_slot") + 1)
-    in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
+    own_slot, last_slot = (F.floor((F.col("_period") + n) / _PERIODS_PER_SLOT) for n in (0, 1))
+    # Rows without key or time may be many, so they are scattered rather than sharing one slot.
+    slots = F.when(placed, F.sequence(own_slot, last_slot)).otherwise(F.array(F.xxhash64(*order)))
+    rows = (
+        df.withColumn("_period", time_slot(time, max_age_seconds))
+        .select(*df.columns, F.posexplode(slots).alias("_lent", "_slot"))
+        .repartition(key, "_slot")
+    )
+    # The values settle any tie that is left, so a lent row has the same place in both its slots.
+    in_slot = Window.partitionBy(key, "_slot").orderBy(*order, *columns)
     so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def carried(name: str) -> Column:
-        offer = F.coalesce(F.last(offers[name], True).over(so_far), F.col("_before")[name])
-        return F.when(exact_seconds(offer[time], time) <= max_age_seconds, offer[name])
+        offered_at = F.max(F.when(F.isnotnull(name), F.col(time))).over(so_far)
+        recent = placed & (exact_seconds(offered_at, time) <= max_age_seconds)
+        return F.coalesce(name, F.when(recent, F.last(name, ignorenulls=True).over(so_far)))
 
-    joined = rows.join(handed_on, [key, "_slot"], "left")
-    filled = joined.select([carried(n).alias(n) if n in columns else n for n in df.columns])
-    return filled.unionByName(df.where(~placed))
+    filled = rows.withColumns({name: carried(name) for name in columns})
+    return filled.where(F.col("_lent") == 0).select(df.columns)
 
 
 def totals_before(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from jamflow.operators import graphs, statistics
-from jamflow.plans.cleaning import archive, joining, pruning
+from jamflow.plans.cleaning import archive, joining, pruning, repairing
 from jamflow.plans.cleaning.flattening import typed_sightings
 from jamflow.plans.features.table import load_examples
 from jamflow.plans.lifetimes.blocks import snapshot_lifetimes
@@ -36,6 +36,12 @@ def test_lifetimes_take_one_scan_one_parse_and_one_shuffle(spark, small_dir, pla
     assert "partial_min_by" in plan and "Python" not in plan
 
 
+def test_filling_gaps_takes_one_scan_and_no_join(spark, small_dir, plan_of):
+    plan = plan_of(repairing.fill_gaps(load_table(spark, small_dir, "jam_sightings")))
+    assert plan.count(") Scan parquet") == 1 and plan.count(") Exchange") == 2
+    assert plan.count(") Window") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("build", [snapshot_lifetimes, typed_sightings])
 def test_unwanted_jam_fields_are_not_read(spark, small_dir, plan_of, build):
     plan = plan_of(build(load_table(spark, small_dir, "feed_snapshots")))
