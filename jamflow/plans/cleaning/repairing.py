repair_sightings: count the report's cells while writing the table

Symptom: The job read the whole repaired table again just to count its filled and missing cells.
Evidence: Of 2,993,268 rows read, 994,304 were that pass, which had a shuffle of its own.
Fix: The counts are observed metrics of the write. The report is the same, also for an empty table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 788 s, shuffle 8.76 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.39 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5229 -> 3470 s, shuffle 51.81 -> 38.13 GB, spill 14.60 -> 10.75 GB, read 19.90 -> 8.38 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 1020 -> 919 MB; with hot keys, at 1 GB of input CPU 1200 -> 805 s, shuffle 8.47 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.48 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,7 +4,7 @@ import logging
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jamflow.functions.values import all_of
@@ -47,12 +47,22 @@ def fill_gaps(sightings: DataFrame, max_age_seconds: int = MAX_AGE_SECONDS) -> D
 
 
 def run_repair(sightings: DataFrame, output: str) -> DataFrame:
-    """Write :func:`fill_gaps` to ``output/sightings``, and its counts to ``output/report``."""
-    repaired = write_parquet(fill_gaps(sightings), f"{output}/sightings")
+    """Write :func:`fill_gaps` to ``output/sightings``, and its counts to ``output/report``.
+
+    The cells are counted as they are written, so the report takes no pass of its own.
+    """
     columns = [name for name in sightings.columns if name not in _IDENTITY]
-    filled = {name: F.array_contains(F.split("filled_columns", ","), name) for name in columns}
-    counts = (F.struct(F.lit(n), F.count_if(filled[n]), F.count_if(F.isnull(n))) for n in columns)
-    report = repaired.agg(*counts).first()
+    was_filled = {name: F.find_in_set(F.lit(name), "filled_columns") > 0 for name in columns}
+    tally = Observation()
+    # Plain counts, since count_if is several times slower in an observation.
+    counted = fill_gaps(sightings).observe(
+        tally,
+        *(F.count(F.when(was_filled[name], 1)).alias(f"filled_{name}") for name in columns),
+        *((F.count("*") - F.count(name)).alias(f"missing_{name}") for name in columns),
+    )
+    repaired = write_parquet(counted, f"{output}/sightings")
+    counts = tally.get
+    report = [(name, counts[f"filled_{name}"], counts[f"missing_{name}"]) for name in columns]
     for row in report:
         log.info("%s: %d cells filled, %d still missing", *row)
     schema = "column_name string, filled long, still_missing long"

@@ -6,8 +6,10 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
-from jamflow.plans.cleaning.repairing import MAX_AGE_SECONDS, fill_gaps
-from tests.compare import rows_of
+from jamflow.plans.cleaning.repairing import MAX_AGE_SECONDS, fill_gaps, run_repair
+from jamflow.sinks.folders import write_parquet
+from jamflow.sources.tables import load_table
+from tests.compare import csv_rows, rows_of
 from tests.tables import at, frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -58,3 +60,30 @@ def test_no_task_gets_most_rows_of_one_jam_or_of_none(spark, uuid, step):
     filled = fill_gaps(frame(spark, "jam_sightings", rows))
     tasks = Counter(rows_of(filled.select(F.spark_partition_id())))
     assert tasks.total() == 500 and max(tasks.values()) < 200
+
+
+@pytest.mark.parametrize(
+    "folder, condition", [("awkward_dir", "true"), ("awkward_dir", "false"), ("empty_dir", "true")]
+)
+def test_the_report_counts_the_written_cells(spark, request, tmp_path, folder, condition):
+    sightings = load_table(spark, request.getfixturevalue(folder), "jam_sightings").where(condition)
+    rows = run_repair(sightings, str(tmp_path)).collect()
+    assert csv_rows(tmp_path / "report") == [
+        {
+            "column_name": name,
+            "filled": str(sum(name in row["filled_columns"].split(",") for row in rows)),
+            "still_missing": str(sum(row[name] is None for row in rows)),
+        }
+        for name in sightings.drop("snapshot_id", "pos", "tiempo", "uuid").columns
+    ]
+
+
+def test_the_report_does_not_read_the_repaired_table(spark, tmp_path, monkeypatch):
+    def write_unreadable(df, path):
+        return write_parquet(df, path).where(F.raise_error("read again").isNull())
+
+    monkeypatch.setattr("jamflow.plans.cleaning.repairing.write_parquet", write_unreadable)
+    rows = [sighting(0, "a", 0, speedkmh=9.0), sighting(1, "a", 60)]
+    run_repair(frame(spark, "jam_sightings", rows), str(tmp_path))
+    report = {tuple(row.values()) for row in csv_rows(tmp_path / "report")}
+    assert {("speedkmh", "1", "0"), ("speed", "0", "2")} <= report
