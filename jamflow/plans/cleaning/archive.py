@@ -27,7 +27,7 @@ from jamflow.scratch import cached, releasing_scratch, scratch_path
 from jamflow.session import alongside
 from jamflow.sinks.folders import DAY_FOLDER, write_indexed_csv, write_snapshot_csv
 from jamflow.sources.files import scan_tree
-from jamflow.sources.snapshots import typed_parser
+from jamflow.sources.snapshots import OK, typed_parser
 from jamflow.sources.tables import load_archive, spread
 
 _BOOKKEEPING = ("row_index", "_file", "_pos")
@@ -67,12 +67,18 @@ def run_cleaning(
     clean          the complete rows in the columns that are not sparse
     ============== ==============================================================
     """
-    with releasing_scratch(files.sparkSession), saving_pruned(files, output, strict) as snapshots:
-        pruned = snapshots.withColumn("file_name", file_name("file_path"))
-        found = collect_names(pruned.select(F.explode("jam_keys")), max_columns)
+    with (
+        releasing_scratch(files.sparkSession),
+        saving_pruned(files, output, strict) as (snapshots, listing),
+    ):
+        found = collect_names(listing.select(F.explode("jam_keys")), max_columns)
         flatten = partial(_flatten, keys=known_keys_first(set(found) - {"time"}))
-        sizes = pruned.selectExpr(*_FILE_ORDER, "sightings AS n")
-        with cached(unnest_in_order(pruned, flatten, sizes, _FILE_ORDER)) as rows:
+        name = file_name("file_path").alias("file_name")
+        sound = listing.where(F.col("status") == OK)
+        sizes = sound.select(name, "file_path", F.col("sightings").alias("n"))
+        numbered = unnest_in_order(snapshots.select("*", name), flatten, sizes, _FILE_ORDER)
+        listing.unpersist()
+        with cached(numbered) as rows:
             return _clean_and_save(rows, output, threshold)
 
 

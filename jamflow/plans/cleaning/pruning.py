@@ -14,12 +14,14 @@ from jamflow.functions.names import file_name, file_name_token, in_tree
 from jamflow.operators.columns import with_computed
 from jamflow.plans import sql
 from jamflow.schemas import ENVELOPE_KEYS, UNWANTED_JAM_KEYS
-from jamflow.scratch import materialize, scratch_path
+from jamflow.scratch import cached, materialize, scratch_path
 from jamflow.session import alongside
 from jamflow.sinks.folders import write_clean_json, write_csv
 from jamflow.sources.snapshots import CORRUPT, OK, read_json_documents
 from jamflow.sources.tables import load_archive, spread
 
+_FILE_STATUS = ("file_path", "size_bytes", "status")
+
 
 class CorruptFileError(ValueError):
     """A strict run met a file that is not exactly one JSON object."""
@@ -54,19 +56,24 @@ def prune_files(files: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def saving_pruned(files: DataFrame, output: str, strict: bool = False) -> Iterator[DataFrame]:
-    """:func:`run_pruning` for a ``with`` block, which gets the snapshots while they are saved."""
+def saving_pruned(
+    files: DataFrame, output: str, strict: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """:func:`run_pruning` for a ``with`` block, which gets the snapshots while they are saved.
+
+    It also gets a cached listing of all files, without their text: ``file_path``, ``size_bytes``,
+    ``status``, ``sightings`` and ``jam_keys``.
+    """
     outcome = materialize(prune_files(files.where(in_tree("file_path"))), "pruned")
-    set_aside = outcome.where(F.col("status") != OK).select("file_path", "size_bytes", "status")
-    if strict and (example := set_aside.where(F.col("status") == CORRUPT).first()):
-        raise CorruptFileError(f"{example['file_path']} is not exactly one JSON object")
     snapshots = outcome.where(F.col("status") == OK).drop("size_bytes", "status")
-    with alongside(
-        files.sparkSession,
-        lambda: write_csv(set_aside.orderBy("file_path"), f"{output}/set_aside"),
-        lambda: write_clean_json(snapshots, f"{output}/pruned"),
-    ):
-        yield snapshots
+    with cached(outcome.select(*_FILE_STATUS, "sightings", "jam_keys")) as listing:
+        set_aside = listing.where(F.col("status") != OK).select(*_FILE_STATUS)
+        if strict and (example := set_aside.where(F.col("status") == CORRUPT).first()):
+            raise CorruptFileError(f"{example['file_path']} is not exactly one JSON object")
+        with alongside(files.sparkSession, lambda: write_clean_json(snapshots, f"{output}/pruned")):
+            # Written before the block runs, so that only one job fills the cache.
+            write_csv(set_aside.orderBy("file_path"), f"{output}/set_aside")
+            yield snapshots, listing
 
 
 def run_pruning(files: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -75,7 +82,7 @@ def run_pruning(files: DataFrame, output: str, strict: bool = False) -> DataFram
     Writes them to ``output/pruned`` and lists the others in ``output/set_aside``. With ``strict``,
     a corrupt file stops the run before anything is written.
     """
-    with saving_pruned(files, output, strict) as snapshots:
+    with saving_pruned(files, output, strict) as (snapshots, _):
         return snapshots
 
 

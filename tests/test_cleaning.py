@@ -15,6 +15,7 @@ from jamflow.plans.cleaning.joining import join_csv_files
 from jamflow.plans.cleaning.pruning import CorruptFileError, prune_snapshots
 from jamflow.plans.steps import reducing, writing
 from jamflow.schemas import ENVELOPE_KEYS, MISSING_MARKERS, UNWANTED_JAM_KEYS
+from jamflow.scratch import materialize
 from jamflow.sinks.folders import read_clean_json
 from jamflow.sinks.versioned import VersionedTable
 from jamflow.sources.tables import load_archive, load_table
@@ -67,6 +68,37 @@ def test_cleaning_a_year_folder(spark, like_a_cluster, tmp_path):
     ]
 
 
+def test_the_pruned_table_is_read_once_for_its_listing(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_read(path):
+        reads.add(1)
+        return True
+
+    def counting(df, label):
+        return materialize(df, label).where(F.udf(count_read, "boolean")("file_path"))
+
+    monkeypatch.setattr("jamflow.plans.cleaning.pruning.materialize", counting)
+    run_cleaning(file_table(spark, twenty_sightings()), str(tmp_path))
+    # All four files for the listing; the two snapshots once to be saved and once to be flattened.
+    assert reads.value == 4 + 2 + 2
+
+
+def test_null_texts_quiet_polls_and_repeated_files_keep_the_numbering(spark, tmp_path):
+    line = [{"x": -0.0, "y": 1e-7}, None, {"x": None, "y": 0.1 + 0.2}]
+    jams = {"uuid": "a", "line": line}, None, 7, {"uuid": None, "line": []}
+    texts = {
+        "2024/01/c000_1.json": snapshot_text(START),
+        "2024/01/c000_2.json": snapshot_text(START, *jams),
+        "2024/01/c000_3.json": "",
+    }
+    files = file_table(spark, texts).withColumn("file_text", F.nullif("file_text", F.lit("")))
+    cleaned = run_cleaning(files.union(files), str(tmp_path))
+    assert cleaned.fractions == {"uuid": 0.5, "line": 0, "time": 0}
+    assert rows_of(cleaned.rows) == [(0, line, "2"), (1, [], "2"), (2, line, "2"), (3, [], "2")]
+    assert [row["file_path"][-6:] for row in csv_rows(tmp_path / "set_aside")] == ["3.json"] * 2
+
+
 def test_a_rerun_leaves_nothing_of_the_earlier_one(spark, tmp_path):
     run_cleaning(file_table(spark, twenty_sightings()), str(tmp_path))
     later = {"2025/01/c000_20250101080000.json": snapshot_text(START, {"uuid": "new"})}
